@@ -36,9 +36,9 @@ def any_of(columns: Iterable[str], template: str) -> Column:
     return F.expr(" OR ".join(for_each(columns, f"({template})")))
 
 
-def sum_of(columns: Iterable[str], template: str) -> Column:
-    """The sum of ``template`` over the columns."""
-    return F.expr(" + ".join(for_each(columns, f"({template})")))
+def how_many(columns: Iterable[str], template: str) -> Column:
+    """The number of columns for which the condition ``template`` holds."""
+    return F.size(F.array_remove(array_of(columns, f"({template}) IS TRUE"), False))
 
 
 def array_of(columns: Iterable[str], template: str) -> Column:
@@ -64,13 +64,15 @@ def same_as(other: str, columns: Iterable[str]) -> Column:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Pick and cast the columns of ``schema`` by name, so that no value can be misplaced."""
-    present = set(rows.columns)
+    present = dict(rows.dtypes)
     missing = [name for name in schema.names if name not in present]
     if missing:
         raise ValueError(f"the rows lack the columns {missing}")
-    return rows.selectExpr(
-        *(
-            f"CAST({quoted(field.name)} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
-            for field in schema
-        )
-    )
+
+    # A needless cast would leave an alias behind, and each alias under a filter on many columns
+    # doubles the constraints that the optimizer derives from it.
+    def picked(name: str, type_name: str) -> str:
+        column = quoted(name)
+        return column if present[name] == type_name else f"CAST({column} AS {type_name}) AS {column}"
+
+    return rows.selectExpr(*(picked(field.name, field.dataType.simpleString()) for field in schema))

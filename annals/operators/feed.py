@@ -121,7 +121,7 @@ def snapshot_mismatches(
     """Per run, the keys whose last change so far disagrees with that run's snapshot."""
     keys = dimension.keys
     runs = run_dates(snapshots)
-    runs_passed = sum(((_change_day() > run).cast("int") for run in runs), F.lit(0))
+    runs_passed = F.size(F.filter(date_array(runs), lambda run: run < _change_day()))
     next_change = F.lead("_run", 1, len(runs)).over(Window.partitionBy(*keys).orderBy("_run"))
     checked_runs = F.slice(date_array(runs), F.col("_run") + 1, F.expr("_next_run - _run"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from annals.dimension import Dimension
 from annals.functions.dates import day_before, is_open
-from annals.functions.rows import filled, row_per_column, same_as, sum_of
+from annals.functions.rows import all_of, filled, how_many, row_per_column, same_as
 from annals.operators.merge import CHANGED, MISSING, OPENED, UNCHANGED, classify, initial_history
 
 
@@ -51,11 +51,10 @@ def strict_compare_losses(
     ``null_columns`` counts the tracked columns with a null on either side, and ``really_changed``
     is the null-safe verdict.
     """
-    null_columns = sum_of(dimension.tracked, "int({c} IS NULL OR offer.{c} IS NULL)")
-    unequal_columns = sum_of(dimension.tracked, "IF({c} != offer.{c}, 1, 0)")
+    null_columns = how_many(dimension.tracked, "{c} IS NULL OR offer.{c} IS NULL")
     return (
         _judged(history, snapshot, dimension, run_date, UNCHANGED, CHANGED)
-        .where((null_columns > 0) & (unequal_columns == 0))
+        .where(all_of(dimension.tracked, "{c} = offer.{c}").isNull())
         .select(
             *dimension.keys,
             "eff_dt",

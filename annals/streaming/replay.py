@@ -16,7 +16,7 @@ def arrive_in_waves(rows: DataFrame, folder: str, time_column: str, waves: int)
     """
     timed = rows.withColumn("_seconds", F.col(time_column).cast("timestamp").cast("double"))
     cuts = timed.approxQuantile("_seconds", [wave / waves for wave in range(1, waves)], 0.01)
-    wave_of_row = sum((F.when(F.col("_seconds") > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    wave_of_row = F.size(F.filter(F.lit(cuts), lambda cut: cut < F.col("_seconds")))
 
     target = Location(rows.sparkSession, folder)
     waiting = target / unique_name("_waiting")
