@@ -13,8 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 OPEN_END = date(2099, 12, 31)
-EARLIEST_RUN = date(1900, 1, 1)
-LATEST_RUN = date(2099, 12, 30)
+
+# A run date as yyyyMMdd, from 1900 until the day before OPEN_END. Groups: year, month and day.
+RUN_DATE = "(?!20991231)((?:19|20)[0-9]{2})([0-9]{2})([0-9]{2})"
 
 
 def day_before(day: date) -> date:
@@ -22,13 +23,11 @@ def day_before(day: date) -> date:
     return day - timedelta(days=1)
 
 
-def try_parse_run_date(text: str | None) -> date | None:
-    """The run date that ``text`` spells as yyyyMMdd, or None if it spells none."""
-    if text is not None and re.fullmatch("[0-9]{8}", text):
+def try_parse_run_date(text: str | None, pattern: str = RUN_DATE) -> date | None:
+    """The run date in ``text``, or None. ``pattern`` may surround ``RUN_DATE`` with more text."""
+    if match := re.fullmatch(pattern, text or ""):
         with suppress(ValueError):
-            day = date(int(text[:4]), int(text[4:6]), int(text[6:]))
-            if EARLIEST_RUN <= day <= LATEST_RUN:
-                return day
+            return date(*map(int, match.groups()))
     return None
 
 
@@ -36,17 +35,14 @@ def parse_run_date(text: str) -> date:
     """The run date that ``text`` spells as yyyyMMdd. Nothing is trimmed or rolled over."""
     day = try_parse_run_date(text)
     if day is None:
-        raise ValueError(
-            f"{text!r} is no run date: expected yyyyMMdd from {EARLIEST_RUN} to {LATEST_RUN}"
-        )
+        raise ValueError(f"{text!r} is no run date: expected yyyyMMdd from 19000101 to 20991230")
     return day
 
 
-def to_run_date(text: Column) -> Column:
+def to_run_date(text: Column, pattern: str = RUN_DATE) -> Column:
     """``try_parse_run_date`` as a column expression."""
-    iso = F.regexp_replace(text, "(....)(..)(..)", "$1-$2-$3")
-    day = F.when(text.rlike(r"^[0-9]{8}\z"), iso.try_cast("date"))
-    return F.when(day.between(EARLIEST_RUN, LATEST_RUN), day)
+    # Text that doesn't match leaves the groups empty, and "--" is no date.
+    return F.regexp_replace(text, rf"(?s)^(?:{pattern}\z|.*)", "$1-$2-$3").try_cast("date")
 
 
 def date_array(days: Iterable[date]) -> Column:

@@ -1,7 +1,7 @@
 """Expressions over many columns of a row at once.
 
 They are handed to Spark as one SQL fragment each. Building them column by column would cost a
-round trip to the JVM per operand, which dominates planning time on wide tables.
+call into the JVM per operand, which dominates planning time on wide tables.
 """
 
 from collections.abc import Iterable
@@ -21,9 +21,14 @@ def for_each(columns: Iterable[str], template: str) -> list[str]:
     return [template.format(c=quoted(column), name=repr(column)) for column in columns]
 
 
+def listed(columns: Iterable[str], template: str = "{c}") -> str:
+    """The fragments of ``for_each``, separated by commas."""
+    return ", ".join(for_each(columns, template))
+
+
 def packed(columns: Iterable[str]) -> Column:
     """The columns as one struct. Structs order field by field, with nulls lowest."""
-    return F.expr(f"struct({', '.join(for_each(columns, '{c}'))})")
+    return F.expr(f"struct({listed(columns)})")
 
 
 def all_of(columns: Iterable[str], template: str) -> Column:
@@ -43,7 +48,7 @@ def how_many(columns: Iterable[str], template: str) -> Column:
 
 def array_of(columns: Iterable[str], template: str) -> Column:
     """An array with the value of ``template`` for each column."""
-    return F.expr(f"array({', '.join(for_each(columns, template))})")
+    return F.expr(f"array({listed(columns, template)})")
 
 
 def row_per_column(columns: Iterable[str], **templates: str) -> Column:
@@ -72,7 +77,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     # A needless cast would leave an alias behind, and each alias under a filter on many columns
     # doubles the constraints that the optimizer derives from it.
     def picked(name: str, type_name: str) -> str:
-        column = quoted(name)
-        return column if present[name] == type_name else f"CAST({column} AS {type_name}) AS {column}"
+        if present[name] == type_name:
+            return quoted(name)
+        return f"CAST({quoted(name)} AS {type_name}) AS {quoted(name)}"
 
     return rows.selectExpr(*(picked(field.name, field.dataType.simpleString()) for field in schema))

@@ -2,22 +2,22 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from annals.functions.rows import packed
+from annals.functions.rows import listed, packed
 from annals.operators.skew import HotKeys
 
 _COPIES_PER_BLOCK = 100_000
 
 
 def greatest_per(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
-    """Per key, the ``precedence`` columns of the row that is greatest in them, nulls lowest.
+    """Per key, the row that is greatest in the ``precedence`` columns, nulls lowest.
 
-    This is an aggregate rather than a window, so a hot key shrinks before the shuffle.
+    Of rows that tie, any one is taken. Spark applies a limit on a rank before the shuffle as well
+    as after it, so each task ships one row per key, however hot the key is.
     """
-    winners = rows.groupBy(*keys).agg(F.max(packed(precedence)).alias("_winner"))
-    return winners.select(*keys, "_winner.*")
+    return _placed(rows, keys, precedence).where("_place = 1").drop("_place")
 
 
 def deciding(precedence: Sequence[str], wanted: Iterable[str]) -> Sequence[str]:
@@ -33,8 +33,7 @@ def runners_up(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str])
     """The rows that ``greatest_per`` leaves out, further copies of a winner included."""
 
     def placed(entrants: DataFrame, group: Sequence[str]) -> DataFrame:
-        contest = Window.partitionBy(*group).orderBy(packed(precedence).desc())
-        return entrants.repartition(*group).withColumn("_place", F.row_number().over(contest))
+        return _placed(entrants.repartition(*group), group, precedence)
 
     hot = HotKeys.of(rows, keys)
     if not hot:
@@ -68,3 +67,8 @@ def bag_difference(old: DataFrame, new: DataFrame) -> DataFrame:
         .withColumn("effect", F.expr("IF(copies < 0, 'removed', 'added')"))
         .drop("copies", "_first", "_copy")
     )
+
+
+def _placed(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+    contest = f"PARTITION BY {listed(keys)} ORDER BY {listed(precedence, '{c} DESC')}"
+    return rows.selectExpr("*", f"row_number() OVER ({contest}) AS _place")

@@ -32,8 +32,8 @@ def is_delete() -> Column:
 
 def last_changes(changes: DataFrame, dimension: Dimension, per: Sequence[str] = ()) -> DataFrame:
     """Each key's last change, deletes included, overall or within each value of ``per``."""
-    keyed = changes.where(filled(dimension.keys))
-    return greatest_per(keyed, [*dimension.keys, *per], [*ORDER, "op", *dimension.attributes])
+    latest = greatest_per(changes.where(filled(dimension.keys)), [*dimension.keys, *per], ORDER)
+    return latest.select(*dimension.columns, *per, *ORDER, "op")
 
 
 def daily_history(changes: DataFrame, dimension: Dimension) -> DataFrame:
@@ -127,7 +127,7 @@ def snapshot_mismatches(
 
     numbered = changes.where(filled(keys)).withColumn("_run", runs_passed)
     expected = (
-        greatest_per(numbered, [*keys, "_run"], [*ORDER, "op", *dimension.tracked])
+        greatest_per(numbered, [*keys, "_run"], ORDER)
         .withColumn("_next_run", next_change)
         .withColumn("run_date", F.explode(checked_runs))
     )

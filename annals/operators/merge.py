@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from annals.dimension import EXTRACTED_ON, VALIDITY, Dimension
 from annals.functions.dates import OPEN_END, day_before, is_inverted, is_open
 from annals.functions.rows import conform, filled, packed, same_as
-from annals.operators.dedupe import deciding
+from annals.operators.dedupe import deciding, greatest_per
 from annals.operators.skew import HotKeys, is_small, lookup_join
 
 UNCHANGED = "unchanged"
@@ -83,9 +83,8 @@ def merge_overwriting(
     columns: Sequence[str],
 ) -> DataFrame:
     """A merge after which all versions of a snapshot's keys show its values in ``columns``."""
-    offered = initial_history(snapshot, dimension, run_date).where(filled(dimension.keys))
-    offer = packed(deciding(dimension.snapshot_precedence, columns))
-    offers = offered.groupBy(*dimension.keys).agg(F.max(offer).alias("offer"))
+    offered = initial_history(snapshot, dimension, run_date)
+    offers = _offers(offered, dimension, columns)
     overwritten = _from_offer(columns, filled(["offer"]))
 
     closed = lookup_join(history.where(~is_open()), offers, dimension.keys).withColumns(overwritten)
@@ -111,6 +110,12 @@ def merge_widening(
     return widened.where(~is_open()).unionByName(_settled(completed, run_date))
 
 
+def judge(stored: DataFrame, offered: DataFrame, dimension: Dimension) -> DataFrame:
+    """The stored rows as ``classify`` returns them. Without the opened ones, a join is enough."""
+    judged = lookup_join(stored, _offers(offered, dimension, _terms(dimension)), dimension.keys)
+    return judged.select(*stored.columns, "offer", _verdict(dimension).alias("outcome"))
+
+
 def classify(
     stored: DataFrame, offered: DataFrame, dimension: Dimension, *, one_per_key: bool = False
 ) -> DataFrame:
@@ -149,7 +154,7 @@ def _classify_by_shuffle(stored: DataFrame, offered: DataFrame, dimension: Dimen
         stored.withColumn("_offered", F.lit(False))
         .unionByName(offered.withColumn("_offered", F.lit(True)))
         .repartition(*dimension.keys)
-        .withColumn("_bid", F.when(is_offered, _bid(dimension)))
+        .withColumn("_bid", F.when(is_offered, packed(_terms(dimension))))
         .select(
             "*",
             F.row_number().over(best_bid_first).alias("_place"),
@@ -167,7 +172,7 @@ def _classify_by_broadcast(
 ) -> DataFrame:
     """For a bounded number of offered keys: the stored rows are judged where they lie."""
     keys = list(dimension.keys)
-    offers = offered.groupBy(*keys).agg(F.max(_bid(dimension)).alias("offer"))
+    offers = _offers(offered, dimension, _terms(dimension))
     judged = stored.join(F.broadcast(offers), keys, "left").select(
         *stored.columns, "offer", _verdict(dimension).alias("outcome")
     )
@@ -178,8 +183,16 @@ def _classify_by_broadcast(
     return judged.unionByName(opened)
 
 
-def _bid(dimension: Dimension) -> Column:
-    return packed([*dimension.snapshot_precedence, *VALIDITY])
+def _terms(dimension: Dimension) -> list[str]:
+    """The fields of an offer, in the order in which they decide between a key's rows."""
+    return [*dimension.snapshot_precedence, *VALIDITY]
+
+
+def _offers(offered: DataFrame, dimension: Dimension, columns: Sequence[str]) -> DataFrame:
+    """One row per key, with ``columns`` of the row that counts as the struct ``offer``."""
+    keys = dimension.keys
+    best = greatest_per(offered.where(filled(keys)), keys, deciding(_terms(dimension), columns))
+    return best.select(*keys, packed(columns).alias("offer"))
 
 
 def _verdict(dimension: Dimension) -> Column:

@@ -7,8 +7,16 @@ from pyspark.sql import functions as F
 
 from annals.dimension import Dimension
 from annals.functions.dates import day_before, is_open
-from annals.functions.rows import all_of, filled, how_many, row_per_column, same_as
-from annals.operators.merge import CHANGED, MISSING, OPENED, UNCHANGED, classify, initial_history
+from annals.functions.rows import filled, how_many, row_per_column, same_as
+from annals.operators.merge import (
+    CHANGED,
+    MISSING,
+    OPENED,
+    UNCHANGED,
+    classify,
+    initial_history,
+    judge,
+)
 
 
 def unchanged_versions(
@@ -24,8 +32,10 @@ def opened_versions(
     """The versions that the run opens, with the ``reason`` 'new', 'returned' or 'changed'."""
     known = history.groupBy(*dimension.keys).agg(F.max(is_open()).alias("_open"))
     reason = F.expr("CASE WHEN _open THEN 'changed' WHEN NOT _open THEN 'returned' ELSE 'new' END")
+    offered = initial_history(snapshot, dimension, run_date)
     return (
-        _judged(history, snapshot, dimension, run_date, OPENED)
+        classify(history.where(is_open()), offered, dimension)
+        .where(F.col("outcome") == OPENED)
         .join(known, list(dimension.keys), "left")
         .select(*history.columns, reason.alias("reason"))
     )
@@ -52,9 +62,10 @@ def strict_compare_losses(
     is the null-safe verdict.
     """
     null_columns = how_many(dimension.tracked, "{c} IS NULL OR offer.{c} IS NULL")
+    unequal_columns = how_many(dimension.tracked, "{c} != offer.{c}")
     return (
         _judged(history, snapshot, dimension, run_date, UNCHANGED, CHANGED)
-        .where(all_of(dimension.tracked, "{c} = offer.{c}").isNull())
+        .where((null_columns > 0) & (unequal_columns == 0))
         .select(
             *dimension.keys,
             "eff_dt",
@@ -101,5 +112,5 @@ def _judged(
     history: DataFrame, snapshot: DataFrame, dimension: Dimension, run_date: date, *outcomes: str
 ) -> DataFrame:
     offered = initial_history(snapshot, dimension, run_date)
-    judged = classify(history.where(is_open()), offered, dimension)
+    judged = judge(history.where(is_open()), offered, dimension)
     return judged.where(F.col("outcome").isin(*outcomes))

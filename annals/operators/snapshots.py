@@ -33,7 +33,7 @@ def counted_rows(snapshots: DataFrame, dimension: Dimension, columns: Sequence[s
     grain = [*dimension.keys, "run_date"]
     precedence = deciding(dimension.snapshot_precedence, columns)
     keyed = colocate(stamped(snapshots, dimension).where(filled(dimension.keys)), dimension.keys)
-    return greatest_per(keyed, grain, precedence).drop(*set(precedence) - set(columns))
+    return greatest_per(keyed, grain, precedence).select(*grain, *columns)
 
 
 def transitions(

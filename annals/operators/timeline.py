@@ -39,7 +39,7 @@ def one_per_start(
     precedence = [c for c in deciding(dimension.version_precedence, wanted) if c != "eff_dt"]
     rows = colocate(usable_rows(history, dimension), dimension.keys)
     versions = greatest_per(rows, [*dimension.keys, "eff_dt"], precedence)
-    return versions.drop(*set(precedence) - set(wanted))
+    return versions.select(*dimension.keys, "eff_dt", *wanted)
 
 
 def current(

@@ -12,7 +12,7 @@ from annals.functions.dates import parse_run_date
 from annals.functions.rows import filled
 from annals.operators.dedupe import runners_up
 from annals.operators.merge import stamped
-from annals.plans.runs import admit, first_run, monthly_run, pending
+from annals.plans.runs import admit, check_order, first_run, monthly_run, pending
 from annals.sources.deliveries import Landing
 from annals.sources.files import Location, unique_name
 from annals.sources.store import State, Store
@@ -25,7 +25,7 @@ class Intake:
 
         records/run_date=<day>/status=well_formed     the snapshots
         records/run_date=<day>/status=<fault>         malformed records, with their lines
-        ignored/<day>_<id>                            keyless and superseded records
+        ignored/batch_<id>                            keyless and superseded records
     """
 
     PARTITIONS = ("run_date", "status")
@@ -50,16 +50,15 @@ class Intake:
         records = self._records().where(f"NOT ({_WELL_FORMED})")
         return records.select("run_date", "file_name", "status", "bad_column", "line")
 
-    def set_aside_ignored(self, dimension: Dimension, run_date: date) -> None:
-        """Keep the well-formed records that a merge ignores: 'missing_key' and 'superseded'."""
-        snapshot = stamped(self.snapshot(run_date), dimension)
-        keyed = filled(dimension.keys)
-        beaten = runners_up(snapshot.where(keyed), dimension.keys, dimension.snapshot_precedence)
+    def set_aside_ignored(self, dimension: Dimension, run_dates: Sequence[date]) -> None:
+        """Keep the well-formed records that merges ignore: 'missing_key' and 'superseded'."""
+        records = self._records().where(F.col("run_date").isin(*run_dates)).where(_WELL_FORMED)
+        records = stamped(records.drop("line", "bad_column", "status"), dimension)
+        keyed, grain = filled(dimension.keys), [*dimension.keys, "run_date"]
+        beaten = runners_up(records.where(keyed), grain, dimension.snapshot_precedence)
         reason = F.when(keyed, "superseded").otherwise("missing_key")
-        ignored = beaten.unionByName(snapshot.where(~keyed))
-        ignored.withColumns({"run_date": F.lit(run_date), "reason": reason}).write.orc(
-            str(self.folder / "ignored" / unique_name(f"{run_date:%Y%m%d}")), compression="snappy"
-        )
+        ignored = beaten.unionByName(records.where(~keyed)).withColumn("reason", reason)
+        ignored.write.orc(str(self.folder / "ignored" / unique_name("batch")), compression="snappy")
 
     def ignored(self) -> DataFrame:
         """What ``set_aside_ignored`` has kept."""
@@ -72,10 +71,10 @@ class Intake:
         return self.folder.spark.read.schema(schema.add("run_date", "date")).orc(self.records_path)
 
 
-def take_in(landing: Landing, store: Store, run_dates: Sequence[date]) -> Intake:
-    """Parse deliveries into a new intake folder of the store."""
+def take_in(landing: Landing, store: Store, records: DataFrame) -> Intake:
+    """Write parsed records of the landing to a new intake folder of the store."""
     intake = Intake(store.root / "intake" / unique_name("batch"), landing.format.schema)
-    Intake.slimmed(landing.records(run_dates)).write.orc(
+    Intake.slimmed(records).write.orc(
         intake.records_path, partitionBy=list(Intake.PARTITIONS), compression="snappy"
     )
     return intake
@@ -84,10 +83,14 @@ def take_in(landing: Landing, store: Store, run_dates: Sequence[date]) -> Intake
 def first_run_from_files(
     landing: Landing, store: Store, dimension: Dimension, run_arg: str, *, partitioned: bool = False
 ) -> Intake:
-    """Open a version for every well-formed record of the delivery ``run_arg`` (yyyyMMdd)."""
+    """Open a version for every well-formed record of the delivery ``run_arg`` (yyyyMMdd).
+
+    These records are needed only once, so the intake gets the malformed ones alone.
+    """
     run_date = parse_run_date(run_arg)
-    intake = take_in(landing, store, [run_date])
-    first_run(store, intake.snapshot(run_date), dimension, run_date, partitioned=partitioned)
+    records = landing.records([run_date])
+    intake = take_in(landing, store, records.where(f"NOT ({_WELL_FORMED})"))
+    first_run(store, records.where(_WELL_FORMED), dimension, run_date, partitioned=partitioned)
     return intake
 
 
@@ -101,9 +104,9 @@ def monthly_run_from_files(
 ) -> Intake:
     """Merge the delivery ``run_arg`` (yyyyMMdd) into the published history."""
     run_date = parse_run_date(run_arg)
-    store.published()
-    intake = take_in(landing, store, [run_date])
-    intake.set_aside_ignored(dimension, run_date)
+    check_order(store, run_date)
+    intake = take_in(landing, store, landing.records([run_date]))
+    intake.set_aside_ignored(dimension, [run_date])
     monthly_run(store, intake.snapshot(run_date), dimension, run_date, close_missing=close_missing)
     return intake
 
@@ -115,7 +118,7 @@ def run_pending_deliveries(
     run_dates = pending(store, landing.deliveries())
     if not run_dates:
         return []
-    intake = take_in(landing, store, run_dates)
+    intake = take_in(landing, store, landing.records(run_dates))
     return run_intake(intake, store, dimension, run_dates, max_missing_share)
 
 
@@ -131,13 +134,14 @@ def run_intake(
     With ``max_missing_share``, snapshots that lack more of the open keys are skipped. Returns the
     run dates that were published.
     """
+    if run_dates:
+        intake.set_aside_ignored(dimension, run_dates)
     published = []
     for run_date in run_dates:
         snapshot = intake.snapshot(run_date)
         guarded = store.current and max_missing_share is not None
         if guarded and not admit(store, snapshot, dimension, run_date, max_missing_share):
             continue
-        intake.set_aside_ignored(dimension, run_date)
         if store.current:
             monthly_run(store, snapshot, dimension, run_date)
         else:

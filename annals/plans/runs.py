@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from annals.dimension import VALIDITY, Dimension
+from annals.dimension import Dimension
 from annals.functions.dates import OPEN_END, day_before, start_of
 from annals.functions.rows import filled
 from annals.operators.corrections import rewind
@@ -59,8 +59,7 @@ def first_run(
     history = initial_history(snapshot, dimension, run_date)
     if deduplicate:
         keyed = history.where(filled(dimension.keys))
-        winners = greatest_per(keyed, dimension.keys, [*dimension.snapshot_precedence, *VALIDITY])
-        history = winners.select(*history.columns)
+        history = greatest_per(keyed, dimension.keys, dimension.snapshot_precedence)
     partition_by = "exp_dt" if partitioned else None
     marks = {_LINEAGE: unique_name("first_run")}
     return store.publish(history, run_date, partition_by=partition_by, marks=marks)
@@ -141,9 +140,7 @@ def stage_run(
     Of a history that is partitioned by ``exp_dt``, ``merge`` is given the open versions alone and
     the files of the others are kept, unless it ``rewrites_closed`` versions as well.
     """
-    published = store.published()
-    if published.run_date and run_date < published.run_date:
-        raise ValueError(f"run {run_date} is out of order: {published.run_date} is published")
+    check_order(store, run_date)
     base = state_before(store, run_date)
     if base and base.partition_by == "exp_dt" and not rewrites_closed:
         rows = merge(store.read(base.only([OPEN_END])))
@@ -151,6 +148,13 @@ def stage_run(
     return store.stage(merge(history_before(store, run_date)), run_date, parent=base)
 
 
+def check_order(store: Store, run_date: date) -> None:
+    """Refuse a run that has no history to build on, or that lies before the published one."""
+    published = store.published()
+    if published.run_date and run_date < published.run_date:
+        raise ValueError(f"run {run_date} is out of order: {published.run_date} is published")
+
+
 def state_before(store: Store, run_date: date) -> State | None:
     """The latest ancestor of the current state without the runs from ``run_date`` on, if kept."""
     state = store.published()

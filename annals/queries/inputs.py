@@ -84,8 +84,7 @@ def landing(
     """A new landing folder with the archived CSV files: those of one run date, or all."""
     lines = read_table(spark, data_dir, "snapshot_lines")
     if run_arg is not None:
-        stem = f"{delivery_format.prefix}_{parse_run_date(run_arg):%Y%m%d}_"
-        lines = lines.where(F.col("file_name").startswith(stem))
+        lines = lines.where(F.col("file_name").startswith(f"user_{parse_run_date(run_arg):%Y%m%d}"))
     folder = Landing(spark, new_folder(spark, "landing"), delivery_format)
     restore_files(lines, folder)
     return folder

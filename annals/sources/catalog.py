@@ -16,10 +16,8 @@ class CatalogStore(Store):
     table's location avoids both, and leaves the old content in place until the new is complete.
     """
 
-    def __init__(
-        self, spark: SparkSession, name: str, root: str, retain: int | None = None
-    ) -> None:
-        super().__init__(spark, root, retain)
+    def __init__(self, spark: SparkSession, name: str, root: str, **options: int | None) -> None:
+        super().__init__(spark, root, **options)
         self.name = name
         if self.current:
             # A job may have stopped between writing the ledger and moving the table.

@@ -75,15 +75,19 @@ class Store:
     """The published states of one table, as of the moment the store was opened.
 
     A store has one writer at a time. A writer that was overtaken by another one fails with
-    ``FileExistsError`` when it commits. ``retain`` limits how many states stay readable.
+    ``FileExistsError`` when it commits. ``retain`` limits how many states stay readable, and
+    ``files`` fixes the number of files per write, which otherwise follows the size of the data.
     """
 
-    def __init__(self, spark: SparkSession, root: str, retain: int | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, retain: int | None = None, files: int | None = None
+    ) -> None:
         self.spark = spark
         self.root = Location(spark, root)
         self.states: list[State] = []
         self.current: State | None = None
         self._retain = retain
+        self._files = files
         self._sequence = 0
         self._own_writes: set[str] = set()
         self._load_ledger()
@@ -213,6 +217,8 @@ class Store:
     def _write(self, rows: DataFrame, partition_by: str | None) -> list[str]:
         name = unique_name(f"write={self._sequence + 1:06d}")
         target = self.root / "data" / name
+        if self._files:
+            rows = rows.repartition(self._files)
         rows.write.orc(str(target), partitionBy=partition_by, compression="snappy")
         self._own_writes.add(name)
         return [f"{name}/{part}" for part in target.names()] if partition_by else [name]
