@@ -38,6 +38,21 @@ class Dimension:
         if untrackable:
             raise ValueError(f"only attributes can be tracked, not {sorted(untrackable)}")
 
+    @classmethod
+    def of(
+        cls,
+        columns: StructType,
+        keys: Iterable[str],
+        tracked: Iterable[str] | None = None,
+        stamp: str | None = None,
+    ) -> Dimension:
+        """The dimension of an entity with these columns. By default all attributes are tracked."""
+        keys = tuple(keys)
+        if tracked is None:
+            tracked = (name for name in columns.names if name not in keys)
+        dates = [StructField(name, DateType()) for name in (*VALIDITY, stamp) if name]
+        return cls(StructType([*columns, *dates]), keys, tuple(tracked), stamp)
+
     @property
     def stamps(self) -> tuple[str, ...]:
         """The stamp column, if there is one, in a form that can be spliced into column lists."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from annals.dimension import Dimension
 from annals.functions.dates import day_before, is_open
-from annals.functions.rows import all_of, any_of, packed
+from annals.functions.rows import all_of, for_each, packed
 from annals.operators.merge import initial_history
 from annals.operators.skew import HotKeys, lookup_join
 
@@ -42,7 +42,8 @@ def legacy_merge(
     new = hot_stored.replicate(hot_offered.scatter(_boxed(offered, dimension, "new")))
     paired = (
         old.join(new, sorted({*hot_stored.columns, *hot_offered.columns}))
-        .select("old", "new", F.explode(_branches(dimension, also_closing)).alias("branch"))
+        .withColumn("equal", all_of(dimension.tracked, "old.{c} = new.{c}"))
+        .select("old", "new", F.explode(_branches(also_closing)).alias("branch"))
         .where("branch IS NOT NULL")
         .selectExpr("IF(branch = 'opened', new, old) AS version", "branch")
         .select("version.*", "branch")
@@ -61,10 +62,10 @@ def _boxed(rows: DataFrame, dimension: Dimension, name: str) -> DataFrame:
     return rows.select(*dimension.keys, packed(dimension.schema.names).alias(name))
 
 
-def _branches(dimension: Dimension, also_closing: Sequence[str]) -> Column:
+def _branches(also_closing: Sequence[str]) -> Column:
     """The branches that take a pair. A test that nulls leave undecided takes none."""
-    equal = all_of(dimension.tracked, "old.{c} = new.{c}")
-    closes = any_of([*dimension.tracked, *also_closing], "old.{c} != new.{c}")
+    equal = F.col("equal")
+    closes = F.expr(" OR ".join(["NOT equal", *for_each(also_closing, "old.{c} != new.{c}")]))
     return F.array(F.when(equal, "unchanged"), F.when(~equal, "opened"), F.when(closes, "closed"))
 
 

@@ -33,7 +33,8 @@ def fast_forward(store: Store, snapshots: DataFrame, dimension: Dimension) -> St
     runs = pending(store, run_dates(snapshots))
     if not runs:
         return store.published()
-    return store.publish(replay(store.read(), snapshots, dimension, runs), runs[-1])
+    replayed = replay(store.read(), snapshots, dimension, runs)
+    return store.publish(replayed, runs[-1], runs_from=runs[0])
 
 
 def restate(
@@ -51,7 +52,8 @@ def restate(
     runs = [run_date, *run_dates(later)]
 
     restated = replay(history_before(store, run_date), archive, dimension, runs)
-    new = store.stage(restated, old.run_date, parent=state_before(store, run_date))
+    base = state_before(store, run_date)
+    new = store.stage(restated, old.run_date, parent=base, runs_from=base and run_date)
     affected = F.col("exp_dt") >= day_before(run_date)
     difference = bag_difference(store.read(old).where(affected), store.read(new).where(affected))
     report = _keep_report(store, "restatement", difference)

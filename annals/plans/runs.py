@@ -34,8 +34,6 @@ log = logging.getLogger(__name__)
 
 Merge = Callable[[DataFrame], DataFrame]
 
-# Marks all states that descend from one first run.
-_LINEAGE = "lineage"
 _DECISIONS = (
     "run_date DATE, open_users BIGINT, snapshot_users BIGINT, missing_users BIGINT,"
     " accepted BOOLEAN"
@@ -60,9 +58,7 @@ def first_run(
     if deduplicate:
         keyed = history.where(filled(dimension.keys))
         history = greatest_per(keyed, dimension.keys, dimension.snapshot_precedence)
-    partition_by = "exp_dt" if partitioned else None
-    marks = {_LINEAGE: unique_name("first_run")}
-    return store.publish(history, run_date, partition_by=partition_by, marks=marks)
+    return store.publish(history, run_date, partition_by="exp_dt" if partitioned else None)
 
 
 def monthly_run(
@@ -143,9 +139,12 @@ def stage_run(
     check_order(store, run_date)
     base = state_before(store, run_date)
     if base and base.partition_by == "exp_dt" and not rewrites_closed:
-        rows = merge(store.read(base.only([OPEN_END])))
-        return store.stage(rows, run_date, parent=base, beside=base.without([OPEN_END]))
-    return store.stage(merge(history_before(store, run_date)), run_date, parent=base)
+        history, closed = store.read(base.only([OPEN_END])), base.without([OPEN_END])
+    else:
+        history, closed = history_before(store, run_date), None
+    return store.stage(
+        merge(history), run_date, parent=base, beside=closed, runs_from=base and run_date
+    )
 
 
 def check_order(store: Store, run_date: date) -> None:
@@ -156,12 +155,16 @@ def check_order(store: Store, run_date: date) -> None:
 
 
 def state_before(store: Store, run_date: date) -> State | None:
-    """The latest ancestor of the current state without the runs from ``run_date`` on, if kept."""
+    """The retained state that differs from the current one by just the runs from ``run_date`` on.
+
+    There is none if going back would also lose an earlier run, or a repair or other correction.
+    """
     state = store.published()
-    lineage = state.marks.get(_LINEAGE)
     while state and state.run_date and state.run_date >= run_date:
+        if state.runs_from is None or state.runs_from < run_date:
+            return None
         state = store.state(state.parent)
-    return state if state and state.marks.get(_LINEAGE) == lineage else None
+    return state
 
 
 def history_before(store: Store, run_date: date) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,8 @@ from pyspark.sql.types import StructType
 
 from annals.sources.files import Location, unique_name
 
+_DATE_FIELDS = ("run_date", "runs_from")
+
 
 @dataclass(frozen=True)
 class State:
@@ -34,6 +36,7 @@ class State:
         partition_by: The column whose values the folders are split by, if any.
         adopted_format: Set if the rows lie outside the store; ``folders`` is then a full path.
         marks: Notes of the jobs that published it or its ancestors.
+        runs_from: If nothing but runs leads from the parent to it, the date of the first of them.
     """
 
     id: str
@@ -44,6 +47,7 @@ class State:
     partition_by: str | None = None
     adopted_format: str | None = None
     marks: Mapping[str, str] = field(default_factory=dict)
+    runs_from: date | None = None
 
     def only(self, values: Iterable[object]) -> State:
         """The part of a partitioned state that has the given partition values."""
@@ -57,14 +61,14 @@ class State:
 
     def to_json(self) -> dict:
         """The state as a ledger entry."""
-        run_date = self.run_date and self.run_date.isoformat()
-        return asdict(self) | {"run_date": run_date, "schema": self.schema.jsonValue()}
+        entry = vars(self) | {"schema": self.schema.jsonValue()}
+        return entry | {name: entry[name] and entry[name].isoformat() for name in _DATE_FIELDS}
 
     @classmethod
     def from_json(cls, entry: dict) -> State:
         """The state that a ledger entry describes."""
         parsed = {
-            "run_date": entry["run_date"] and date.fromisoformat(entry["run_date"]),
+            **{name: entry[name] and date.fromisoformat(entry[name]) for name in _DATE_FIELDS},
             "schema": StructType.fromJson(entry["schema"]),
             "folders": tuple(entry["folders"]),
         }
@@ -75,7 +79,9 @@ class Store:
     """The published states of one table, as of the moment the store was opened.
 
     A store has one writer at a time. A writer that was overtaken by another one fails with
-    ``FileExistsError`` when it commits. ``retain`` limits how many states stay readable, and
+    ``FileExistsError`` when it commits.
+
+    ``retain`` limits the readable states to so many: the current one and its nearest ancestors.
     ``files`` fixes the number of files per write, which otherwise follows the size of the data.
     """
 
@@ -126,6 +132,7 @@ class Store:
         beside: State | None = None,
         partition_by: str | None = None,
         marks: Mapping[str, str] | None = None,
+        runs_from: date | None = None,
     ) -> State:
         """Write the next state without making it visible.
 
@@ -136,6 +143,7 @@ class Store:
             beside: Stored rows that belong to the new state too. Their files are not touched.
             partition_by: A column to split the rows by, by default the parent's.
             marks: Notes to add to the parent's.
+            runs_from: The first of the runs that made the rows from the parent's.
         """
         parent = parent or self.current
         if parent:
@@ -150,12 +158,18 @@ class Store:
             folders=(*(beside.folders if beside else ()), *self._write(rows, partition_by)),
             partition_by=partition_by,
             marks=marks or {},
+            runs_from=runs_from,
         )
 
     def commit(self, state: State) -> State:
         """Make a staged state the current one."""
-        states = [*self.states, state]
-        self._switch(states[-self._retain :] if self._retain else states, state)
+        if self._retain is None:
+            kept = [*self.states, state]
+        else:
+            kept = [state]
+            while len(kept) < self._retain and (parent := self.state(kept[0].parent)):
+                kept.insert(0, parent)
+        self._switch(kept, state)
         return state
 
     def publish(self, rows: DataFrame, run_date: date | None = None, **options) -> State:
