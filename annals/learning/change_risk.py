@@ -8,8 +8,8 @@ cells of rounded features, so the regression's passes don't grow with the number
 from datetime import date
 from itertools import pairwise
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -112,7 +112,9 @@ def _fit(cells: DataFrame) -> Column:
     )
     assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
     examples = assembler.transform(materialize(cells.unionByName(prior), "training_cells"))
-    regression = LogisticRegression(labelCol="changed", weightCol="examples", regParam=1e-3)
+    regression = GeneralizedLinearRegression(
+        family="binomial", labelCol="changed", weightCol="examples", regParam=1e-3, tol=1e-5
+    )
     model = regression.fit(examples)
 
     # Rounding removes the last bits, which depend on the order in which tasks finish.

@@ -7,7 +7,6 @@ kept with ``annals.operators.merge``.
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from annals.dimension import Dimension
 from annals.functions.dates import day_before, is_open
 from annals.functions.rows import all_of, for_each, packed
 from annals.operators.merge import initial_history
-from annals.operators.skew import HotKeys, lookup_join
+from annals.operators.skew import full_join
 
 
 def legacy_merge(
@@ -29,45 +28,30 @@ def legacy_merge(
     """The next history, with the ``branch`` 'carried', 'unchanged', 'opened' or 'closed'.
 
     ``also_closing`` names untracked columns whose change closes a version without opening one.
+    The old rules write rows for each pair of an open version and a snapshot row of one key, so a
+    key that is repeated on both sides makes the result itself grow with the product.
     """
-    keys = dimension.keys
-    stored = history.where(is_open())
-    offered = initial_history(snapshot, dimension, run_date)
-    hot_stored = HotKeys.of(stored, keys, salt="_stored_salt")
-    hot_offered = HotKeys.of(offered, keys, salt="_offered_salt")
-
-    # The old rules write rows for each pair of an open version and a snapshot row of one key.
-    # Either side may hold the hot key, so each is sliced by its own and copied for the other's.
-    old = hot_offered.replicate(hot_stored.scatter(_boxed(stored, dimension, "old")))
-    new = hot_stored.replicate(hot_offered.scatter(_boxed(offered, dimension, "new")))
-    paired = (
-        old.join(new, sorted({*hot_stored.columns, *hot_offered.columns}))
+    keys, version = dimension.keys, packed(dimension.schema.names)
+    stored = history.where(is_open()).select(*keys, version.alias("old"))
+    offered = initial_history(snapshot, dimension, run_date).select(*keys, version.alias("new"))
+    end = F.when(F.col("branch") == "closed", day_before(run_date)).otherwise(F.col("exp_dt"))
+    merged = (
+        full_join(stored, offered, keys)
         .withColumn("equal", all_of(dimension.tracked, "old.{c} = new.{c}"))
         .select("old", "new", F.explode(_branches(also_closing)).alias("branch"))
         .where("branch IS NOT NULL")
         .selectExpr("IF(branch = 'opened', new, old) AS version", "branch")
         .select("version.*", "branch")
+        .withColumn("exp_dt", end)
     )
-    unpaired = {
-        "carried": history.where(~is_open()),
-        "closed": _without_partner(stored, offered, hot_stored),
-        "opened": _without_partner(offered, stored, hot_offered),
-    }
-    labelled = [rows.withColumn("branch", F.lit(branch)) for branch, rows in unpaired.items()]
-    end = F.when(F.col("branch") == "closed", day_before(run_date)).otherwise(F.col("exp_dt"))
-    return reduce(DataFrame.unionByName, [*labelled, paired]).withColumn("exp_dt", end)
-
-
-def _boxed(rows: DataFrame, dimension: Dimension, name: str) -> DataFrame:
-    return rows.select(*dimension.keys, packed(dimension.schema.names).alias(name))
+    return history.where(~is_open()).withColumn("branch", F.lit("carried")).unionByName(merged)
 
 
 def _branches(also_closing: Sequence[str]) -> Column:
     """The branches that take a pair. A test that nulls leave undecided takes none."""
-    equal = F.col("equal")
-    closes = F.expr(" OR ".join(["NOT equal", *for_each(also_closing, "old.{c} != new.{c}")]))
-    return F.array(F.when(equal, "unchanged"), F.when(~equal, "opened"), F.when(closes, "closed"))
-
-
-def _without_partner(rows: DataFrame, others: DataFrame, hot: HotKeys) -> DataFrame:
-    return lookup_join(rows, others.select(*hot.keys).distinct(), hot.keys, "left_anti", hot)
+    closes = ["new IS NULL", "NOT equal", *for_each(also_closing, "old.{c} != new.{c}")]
+    return F.array(
+        F.when(F.col("equal"), "unchanged"),
+        F.when(F.expr("old IS NULL OR NOT equal"), "opened"),
+        F.when(F.expr(" OR ".join(closes)), "closed"),
+    )

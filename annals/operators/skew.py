@@ -112,6 +112,26 @@ def lookup_join(
     return hot.scatter(rows).join(hot.replicate(lookup), hot.columns, how).drop(hot.salt)
 
 
+def full_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A full outer join in which either side, or both, may hold hot keys.
+
+    Each side is then sliced by its own hot keys and copied for the other's. A slice can't tell
+    whether its key has a partner in another one, so the rows without any are found separately.
+    """
+    hot_left = HotKeys.of(left, keys, salt="_left_salt")
+    hot_right = HotKeys.of(right, keys, salt="_right_salt")
+    if not hot_left and not hot_right:
+        return left.join(right, list(keys), "full")
+
+    sliced_left = hot_right.replicate(hot_left.scatter(left))
+    sliced_right = hot_left.replicate(hot_right.scatter(right))
+    joined = sliced_left.join(sliced_right, list(dict.fromkeys(hot_left.columns + hot_right.columns)))
+    for rows, others, hot in ((left, right, hot_left), (right, left, hot_right)):
+        alone = lookup_join(rows, others.select(*keys).distinct(), keys, "left_anti", hot)
+        joined = joined.unionByName(alone, allowMissingColumns=True)
+    return joined.drop(hot_left.salt, hot_right.salt)
+
+
 def colocate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by key if no key is hot, so that all following steps per key share one shuffle.
 

@@ -15,6 +15,7 @@ from annals.operators.merge import stamped
 from annals.plans.runs import admit, check_order, first_run, monthly_run, pending
 from annals.sources.deliveries import Landing
 from annals.sources.files import Location, unique_name
+from annals.sources.orc import write_orc
 from annals.sources.store import State, Store
 
 _WELL_FORMED = "status = 'well_formed'"
@@ -32,7 +33,7 @@ class Intake:
 
     def __init__(self, folder: Location, snapshot_schema: StructType) -> None:
         self.folder = folder
-        self.records_path = str(folder / "records")
+        self.records_folder = folder / "records"
         self._snapshot_schema = snapshot_schema
 
     @staticmethod
@@ -58,7 +59,7 @@ class Intake:
         beaten = runners_up(records.where(keyed), grain, dimension.snapshot_precedence)
         reason = F.when(keyed, "superseded").otherwise("missing_key")
         ignored = beaten.unionByName(records.where(~keyed)).withColumn("reason", reason)
-        ignored.write.orc(str(self.folder / "ignored" / unique_name("batch")), compression="snappy")
+        write_orc(ignored, self.folder / "ignored" / unique_name("batch"))
 
     def ignored(self) -> DataFrame:
         """What ``set_aside_ignored`` has kept."""
@@ -68,20 +69,19 @@ class Intake:
         schema = StructType(list(self._snapshot_schema))
         for name in ("file_name", "line", "bad_column", "status"):
             schema.add(name, "string")
-        return self.folder.spark.read.schema(schema.add("run_date", "date")).orc(self.records_path)
+        schema.add("run_date", "date")
+        return self.folder.spark.read.schema(schema).orc(str(self.records_folder))
 
 
 def take_in(landing: Landing, store: Store, records: DataFrame) -> Intake:
     """Write parsed records of the landing to a new intake folder of the store."""
     intake = Intake(store.root / "intake" / unique_name("batch"), landing.format.schema)
-    Intake.slimmed(records).write.orc(
-        intake.records_path, partitionBy=list(Intake.PARTITIONS), compression="snappy"
-    )
+    write_orc(Intake.slimmed(records), intake.records_folder, Intake.PARTITIONS)
     return intake
 
 
 def first_run_from_files(
-    landing: Landing, store: Store, dimension: Dimension, run_arg: str, *, partitioned: bool = False
+    landing: Landing, store: Store, dimension: Dimension, run_arg: str
 ) -> Intake:
     """Open a version for every well-formed record of the delivery ``run_arg`` (yyyyMMdd).
 
@@ -90,7 +90,7 @@ def first_run_from_files(
     run_date = parse_run_date(run_arg)
     records = landing.records([run_date])
     intake = take_in(landing, store, records.where(f"NOT ({_WELL_FORMED})"))
-    first_run(store, records.where(_WELL_FORMED), dimension, run_date, partitioned=partitioned)
+    first_run(store, records.where(_WELL_FORMED), dimension, run_date)
     return intake
 
 

@@ -16,6 +16,7 @@ from annals.operators.skew import lookup_join
 from annals.operators.snapshots import backfill, run_dates
 from annals.plans.runs import history_before, pending, state_before
 from annals.sources.files import unique_name
+from annals.sources.orc import write_orc
 from annals.sources.store import State, Store
 
 # Marks a live state with the state of the archive that completes it.
@@ -178,6 +179,6 @@ def _archive_state(live: Store, archive: Store) -> State | None:
 
 def _keep_report(store: Store, kind: str, rows: DataFrame) -> DataFrame:
     """Write a job's side output next to the history and return it as stored."""
-    folder = str(store.root / kind / unique_name(kind))
-    rows.write.orc(folder, compression="snappy")
-    return store.spark.read.schema(rows.schema).orc(folder)
+    folder = store.root / kind / unique_name(kind)
+    write_orc(rows, folder)
+    return store.spark.read.schema(rows.schema).orc(str(folder))

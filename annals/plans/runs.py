@@ -47,18 +47,16 @@ def first_run(
     run_date: date,
     *,
     deduplicate: bool = False,
-    partitioned: bool = False,
 ) -> State:
     """Replace whatever the store holds by a history in which the snapshot's rows are open.
 
-    ``deduplicate`` keeps only the rows that a merge would use. ``partitioned`` splits the history
-    by ``exp_dt``, so that later runs neither read nor rewrite the versions that are closed.
+    ``deduplicate`` keeps only the rows that a merge would use.
     """
     history = initial_history(snapshot, dimension, run_date)
     if deduplicate:
         keyed = history.where(filled(dimension.keys))
         history = greatest_per(keyed, dimension.keys, dimension.snapshot_precedence)
-    return store.publish(history, run_date, partition_by="exp_dt" if partitioned else None)
+    return store.publish(history, run_date)
 
 
 def monthly_run(

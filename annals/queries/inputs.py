@@ -52,9 +52,9 @@ def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "reviews")
 
 
-def new_store(spark: SparkSession, purpose: str, retain: int | None = None) -> Store:
-    """An empty store in a new working folder."""
-    return Store(spark, new_folder(spark, purpose), retain)
+def new_store(spark: SparkSession, purpose: str, **options) -> Store:
+    """An empty store in a new working folder, with the given ``Store`` options."""
+    return Store(spark, new_folder(spark, purpose), **options)
 
 
 def new_history_table(spark: SparkSession, name: str | None) -> CatalogStore:
@@ -64,9 +64,9 @@ def new_history_table(spark: SparkSession, name: str | None) -> CatalogStore:
     return table
 
 
-def history_store(spark: SparkSession, data_dir: str) -> Store:
+def history_store(spark: SparkSession, data_dir: str, **options) -> Store:
     """A new store whose first state is the stored profile history, read where it lies."""
-    store = new_store(spark, "history")
+    store = new_store(spark, "history", **options)
     store.adopt(table_path(data_dir, "user_history"), LAST_STORED_RUN, "parquet", PROFILES.schema)
     return store
 

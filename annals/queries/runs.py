@@ -77,14 +77,14 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     The restarted job knows nothing but the store's folder.
     """
     snapshots = inputs.snapshots(spark, data_dir)
-    stopped = inputs.history_store(spark, data_dir)
+    stopped = inputs.history_store(spark, data_dir, partition_by="exp_dt")
     due = runs.pending(stopped, run_dates(snapshots))
     if len(due) >= 2:
         runs.monthly_run(stopped, snapshot_at(snapshots, due[0]), PROFILES, due[0])
         second = snapshot_at(snapshots, due[1])
         runs.stage_run(stopped, due[1], lambda rows: merge_snapshot(rows, second, PROFILES, due[1]))
 
-    restarted = Store(spark, str(stopped.root))
+    restarted = Store(spark, str(stopped.root), retain=2)
     runs.catch_up(restarted, snapshots, PROFILES)
     return restarted.read()
 
@@ -133,7 +133,7 @@ def guarded_run_chain(
     spark: SparkSession, data_dir: str, max_missing_share: float = 0.1
 ) -> DataFrame:
     """Run the pending snapshots, refusing those that lack too many users. Returns the decisions."""
-    store = inputs.history_store(spark, data_dir)
+    store = inputs.history_store(spark, data_dir, partition_by="exp_dt", retain=2)
     runs.guarded_catch_up(store, inputs.snapshots(spark, data_dir), PROFILES, max_missing_share)
     return runs.decisions(store)
 
@@ -142,8 +142,8 @@ def monthly_run_partitioned(
     spark: SparkSession, data_dir: str, days: Sequence[date] = NEXT_TWO_RUNS
 ) -> DataFrame:
     """Runs on a history partitioned by expiry date, which leave closed versions' files alone."""
-    store = inputs.new_store(spark, "partitioned_history")
-    store.publish(inputs.history(spark, data_dir), LAST_STORED_RUN, partition_by="exp_dt")
+    store = inputs.new_store(spark, "history", partition_by="exp_dt")
+    store.publish(inputs.history(spark, data_dir), LAST_STORED_RUN)
     for run_date in days:
         runs.monthly_run(store, inputs.snapshot(spark, data_dir, run_date), PROFILES, run_date)
     return store.read()

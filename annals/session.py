@@ -1,22 +1,25 @@
-"""A Spark session with the settings that suit the jobs. The library itself needs none of them."""
+"""The Spark session of the command line, and settings that hold for part of a job."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_PREFERRED = {
-    # Streaming state that never expires belongs on disk, not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def get_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The application's session. ``settings`` and those of ``spark-submit`` take precedence."""
-    spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
-    for key, value in _PREFERRED.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+    """The application's session. Jobs run unattended, so it serves no web page unless told to."""
+    config = {"spark.ui.enabled": "false", **(settings or {})}
+    return SparkSession.builder.appName(name).config(map=config).getOrCreate()
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings that the session leaves unset."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

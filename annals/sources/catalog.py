@@ -1,5 +1,6 @@
 """A store whose current state can be queried by name, as an external ORC table."""
 
+import json
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,30 +17,35 @@ class CatalogStore(Store):
     table's location avoids both, and leaves the old content in place until the new is complete.
     """
 
-    def __init__(self, spark: SparkSession, name: str, root: str, **options: int | None) -> None:
+    def __init__(self, spark: SparkSession, name: str, root: str, **options) -> None:
+        _refuse_partitions(options)
         super().__init__(spark, root, **options)
         self.name = name
+        self._identifier = ".".join(map(quoted, name.split(".")))
         if self.current:
             # A job may have stopped between writing the ledger and moving the table.
             self._announce(self.current)
+        elif self._exists():
+            self._check_storage()
 
     def create(self, schema: StructType) -> None:
         """Create the table, empty, unless it exists."""
-        if not self.spark.catalog.tableExists(self.name):
+        if not self._exists():
             (self.root / "empty").make_folder()
             self._create_at(str(self.root / "empty"), schema)
 
+    def location(self) -> str:
+        """The folder that the table shows. For a table that other jobs filled, ``adopt`` it."""
+        return self._description()["location"]
+
     def read(self, state: State | None = None) -> DataFrame:
         """The rows of the table, or those of the given state."""
-        if state in (None, self.current):
-            return self.spark.table(self.name)
-        return super().read(state)
+        return self.spark.table(self.name) if state in (None, self.current) else super().read(state)
 
     def stage(self, rows: DataFrame, run_date: date | None = None, **options) -> State:
         """Write the next state in the table's column order and types, matching columns by name."""
-        if options.get("partition_by") or options.get("beside"):
-            raise ValueError("each state of a catalog table is a single, unpartitioned folder")
-        if self.spark.catalog.tableExists(self.name):
+        _refuse_partitions(options)
+        if self._exists():
             schema = self.read().schema
             unknown = [column for column in rows.columns if column not in schema.names]
             if unknown:
@@ -50,19 +56,36 @@ class CatalogStore(Store):
     def adopt(
         self, path: str, run_date: date, file_format: str = "orc", schema: StructType | None = None
     ) -> State:
-        """Take over an existing ORC folder, such as the table's present location."""
+        """Take over an existing ORC folder, such as the table's present ``location``."""
         if file_format != "orc":
             raise ValueError(f"the table {self.name} is stored as ORC, not as {file_format}")
         return super().adopt(path, run_date, file_format, schema)
 
     def _announce(self, state: State) -> None:
         (path,) = self.paths(state)
-        if not self.spark.catalog.tableExists(self.name):
+        if not self._exists():
             self._create_at(path, state.schema)
             return
-        table = ".".join(map(quoted, self.name.split(".")))
-        self.spark.sql(f"ALTER TABLE {table} SET LOCATION :path", args={"path": path})
+        self.spark.sql(f"ALTER TABLE {self._identifier} SET LOCATION :path", args={"path": path})
         self.spark.catalog.refreshTable(self.name)
 
+    def _exists(self) -> bool:
+        return self.spark.catalog.tableExists(self.name)
+
     def _create_at(self, path: str, schema: StructType) -> None:
         self.spark.catalog.createTable(self.name, path, "orc", schema, compression="snappy")
+
+    def _description(self) -> dict:
+        return json.loads(self.spark.sql(f"DESC EXTENDED {self._identifier} AS JSON").first()[0])
+
+    def _check_storage(self) -> None:
+        """Refuse a table that could not read the folders which it would be pointed at."""
+        table = self._description()
+        is_orc = "orc" in f"{table.get('provider')} {table.get('serde_library')}".lower()
+        if not is_orc or table.get("partition_columns") or table.get("bucket_columns"):
+            raise ValueError(f"{self.name} is not an ORC table without partitions and buckets")
+
+
+def _refuse_partitions(options: dict) -> None:
+    if options.get("partition_by") or options.get("beside"):
+        raise ValueError("each state of a catalog table is a single, unpartitioned folder")

@@ -59,7 +59,11 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.move_to(self)
+        try:
+            draft.move_to(self)
+        except OSError:
+            draft.remove()
+            raise
 
     def move_to(self, target: Location) -> None:
         """Rename to a path that is not taken, in a folder that exists."""

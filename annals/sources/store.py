@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from annals.sources.files import Location, unique_name
+from annals.sources.orc import write_orc
 
 _DATE_FIELDS = ("run_date", "runs_from")
 
@@ -81,12 +82,23 @@ class Store:
     A store has one writer at a time. A writer that was overtaken by another one fails with
     ``FileExistsError`` when it commits.
 
-    ``retain`` limits the readable states to so many: the current one and its nearest ancestors.
-    ``files`` fixes the number of files per write, which otherwise follows the size of the data.
+    Args:
+        spark: The session.
+        root: The store's folder, which is created by the first write.
+        retain: How many states stay readable: the current one and its nearest ancestors.
+        files: The number of files per write, which otherwise follows the size of the data.
+        partition_by: A column to split all new states by. A history that is split by ``exp_dt``
+            lets runs neither read nor rewrite the versions that are closed.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, retain: int | None = None, files: int | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        *,
+        retain: int | None = None,
+        files: int | None = None,
+        partition_by: str | None = None,
     ) -> None:
         self.spark = spark
         self.root = Location(spark, root)
@@ -94,6 +106,7 @@ class Store:
         self.current: State | None = None
         self._retain = retain
         self._files = files
+        self._partition_by = partition_by
         self._sequence = 0
         self._own_writes: set[str] = set()
         self._load_ledger()
@@ -141,11 +154,12 @@ class Store:
             run_date: The state's run date, by default its parent's.
             parent: The state that the rows were derived from, by default the current one.
             beside: Stored rows that belong to the new state too. Their files are not touched.
-            partition_by: A column to split the rows by, by default the parent's.
+            partition_by: A column to split the rows by, by default the store's or the parent's.
             marks: Notes to add to the parent's.
             runs_from: The first of the runs that made the rows from the parent's.
         """
         parent = parent or self.current
+        partition_by = partition_by or self._partition_by
         if parent:
             run_date = run_date or parent.run_date
             partition_by = partition_by or parent.partition_by
@@ -233,7 +247,7 @@ class Store:
         target = self.root / "data" / name
         if self._files:
             rows = rows.repartition(self._files)
-        rows.write.orc(str(target), partitionBy=partition_by, compression="snappy")
+        write_orc(rows, target, [partition_by] if partition_by else [])
         self._own_writes.add(name)
         return [f"{name}/{part}" for part in target.names()] if partition_by else [name]
 

@@ -7,6 +7,7 @@ from annals.dimension import Dimension
 from annals.plans.file_runs import Intake, run_intake
 from annals.plans.runs import pending
 from annals.sources.deliveries import Landing
+from annals.sources.orc import ORC_OPTIONS
 from annals.sources.store import Store
 from annals.streaming.batches import FILE_SOURCE_OPTIONS, drain
 
@@ -24,7 +25,7 @@ def follow_deliveries(landing: Landing, store: Store, dimension: Dimension) -> l
     intake = stream_intake(landing, store)
     records = Intake.slimmed(landing.stream(**FILE_SOURCE_OPTIONS))
     writer = records.writeStream.format("orc").partitionBy(*Intake.PARTITIONS)
-    drain(writer.options(path=intake.records_path, compression="snappy"), store)
+    drain(writer.options(path=str(intake.records_folder), **ORC_OPTIONS), store)
     return run_intake(intake, store, dimension, complete)
 
 

@@ -13,10 +13,18 @@ from annals.dimension import Dimension
 from annals.functions.rows import filled, packed
 from annals.operators.feed import ORDER, is_delete, last_changes, with_validity
 from annals.operators.skew import HotKeys, lookup_join
+from annals.session import preferring
 from annals.sources.store import Store
 from annals.streaming.batches import append_increment, drain
 from annals.workspace import materialize
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class CurrentTable:
@@ -107,8 +115,8 @@ class ExactHistory:
 def follow_daily_counts(changes: DataFrame, store: Store, late_after_hours: int = 24) -> None:
     """Keep a table that counts each day's changes, by operation and by lateness of receipt.
 
-    A repeat may come at any time, so the state store remembers every ``change_id``. For a large
-    feed, run it in a session that keeps state in RocksDB, as ``annals.session`` does.
+    A repeat may come at any time, so the state store remembers every ``change_id``. The ids are
+    spread evenly by their hash and kept in RocksDB, and a batch checkpoints only those it adds.
     """
     late = f"received_at > changed_at + INTERVAL {late_after_hours} HOURS"
     counts = (
@@ -127,4 +135,5 @@ def follow_daily_counts(changes: DataFrame, store: Store, late_after_hours: int
     def publish(days: DataFrame, _: int) -> None:
         store.publish(days)
 
-    drain(counts.writeStream.outputMode("complete").foreachBatch(publish), store)
+    with preferring(changes.sparkSession, _STATE_ON_DISK):
+        drain(counts.writeStream.outputMode("complete").foreachBatch(publish), store)

@@ -18,11 +18,11 @@ from annals.sources.tables import SCHEMAS
 
 HOT_USER = "made-up-import-account"
 USERS = [
-    *(None, "", " ", "a", "A", " a", "a ", "é", "é", "￠", "\U0001f600", "#a"),
+    *(None, "", " ", "a", "A", " a", "a ", "e\u0301", "é", "\uffe0", "\U0001f600", "#a"),
     *(f"made-up-user-{number:09d}" for number in range(40)),
 ]
 NAMES = [None, "", " ", "Ann", " Ann ", "a,b", 'q"q', '"', "b\\", '\\"', "None", "Zoë", "x" * 5000]
-BROKEN_NAMES = ["two\nlines", "two\r\nlines", "return\r", "﻿mark", "\ttab"]
+BROKEN_NAMES = ["two\nlines", "two\r\nlines", "return\r", "\ufeffmark", "\ttab"]
 ELITE = [None, "", "None", "2016", "2016 2017", " 2017  2016 2016", "2016,2017", "20166", "2015\n"]
 COUNTS = [None, -1, 1, 2, 9, 10, 2**31 - 1, -(2**31)]
 STARS = [None, float("nan"), 0.0, -0.0, 3.7, 5.5]
@@ -37,7 +37,7 @@ ODD_FIELDS = [
     *("", '""', " ", '" "', " 7", '" 7"', "7 ", "\t7", "+7", "-0", "007", "7.", ".7", "1e3", "NaN"),
     *("2147483648", "-2147483648", "9" * 20, "٧", '"open', '"a"b', ' "a,b"', 'a""b', "\r"),
     *("2016-02-29", "2018-02-29", "2018-04-31", "2018-1-1", "0000-01-01", " 2018-01-01"),
-    *("2018-01-01 23:59:59", "2018-01-01 24:00:00", "2018-01-01T00:00:00"),
+    *("2018-01-01 23:59:59", "2018-01-01 24:00:00", "2018-01-01T00:00:00", "a\x00b", "a\uffffb"),
 ]
 ODD_LINES = ["", "  ", "\r", "\t", "junk", "#note", "," * 21, "," * 22, '"', "\x00"]
 
@@ -155,15 +155,17 @@ class Maker:
 
     def lines(self) -> list[dict]:
         header = ",".join(PROFILES.snapshot_schema.names)
-        first_lines = [header, f"﻿{header}\r", header.upper(), "", self.record(0), None]
+        first_lines = [header, f"\ufeff{header}\r", header.upper(), "", self.record(0), None]
         names = [f"user_{run:%Y%m%d}_{part}.csv" for run in RUNS[:3] for part in ("0", "01")]
         strays = ["user_20180831_x.csv", "user_20180831_1.csv.bak", "user_20180231_1.csv"]
         rows = []
         for name, first_line in zip(names + strays, first_lines * 2):
             body = [self.record() for _ in range(70)] + self.random.sample(ODD_LINES + [header], 6)
             self.random.shuffle(body)
+            # Deliveries are restored as files, where a line feed would end the line.
+            line_feed = "\n" if name in strays else ""
             rows += [
-                {"file_name": name, "line_no": number, "line": line}
+                {"file_name": name, "line_no": number, "line": line.replace("\n", line_feed)}
                 for number, line in enumerate([first_line, *body], start=1)
                 if line is not None
             ]
