@@ -10,12 +10,13 @@ from datetime import date
 from functools import cached_property
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from annals.dimension import Dimension
 from annals.functions.dates import parse_run_date
 from annals.operators import audits, timeline
-from annals.plans import file_runs, maintenance
+from annals.operators.preview import outcome_counts
+from annals.plans import file_runs, maintenance, runs
 from annals.profiles import FOLDER_PROFILES, PROFILES
 from annals.queries.index import all_queries
 from annals.session import get_session
@@ -37,12 +38,12 @@ class Job:
     @cached_property
     def spark(self) -> SparkSession:
         """The session, started only once the arguments have proved valid."""
-        return get_session(f"annals {self.args.command}")
+        return get_session(f"annals {self.args.command}", dict(self.args.conf))
 
     @cached_property
     def store(self) -> Store:
         """Where the history is published."""
-        options = {"retain": self.args.retain, "files": self.args.files}
+        options = {name: getattr(self.args, name) for name in ("retain", "files", "partition_by")}
         if self.args.table:
             return CatalogStore(self.spark, self.args.table, self.args.store, **options)
         return Store(self.spark, self.args.store, **options)
@@ -63,13 +64,21 @@ class Job:
         delivery_format = DeliveryFormat(schema, self.args.file_name, trim)
         return Landing(self.spark, self.args.landing, delivery_format)
 
+    @property
+    def snapshot(self) -> DataFrame:
+        """The well-formed records of the run date's delivery."""
+        return self.landing.snapshots([self.args.run_date]).drop("run_date")
+
+    @property
+    def snapshots(self) -> DataFrame:
+        """The archive of snapshots that the command ``stage`` has loaded."""
+        return Store(self.spark, self.args.staging).read()
+
 
 def first_run(job: Job) -> None:
     """Start the history from one delivery, with every record as an open version."""
-    run_arg, partitioned = f"{job.args.run_date:%Y%m%d}", job.args.partitioned
-    intake = file_runs.first_run_from_files(
-        job.landing, job.store, job.dimension, run_arg, partitioned=partitioned
-    )
+    run_arg = f"{job.args.run_date:%Y%m%d}"
+    intake = file_runs.first_run_from_files(job.landing, job.store, job.dimension, run_arg)
     print(f"published {job.args.run_date}; rejected records are in {intake.folder}")
 
 
@@ -82,6 +91,14 @@ def monthly_run(job: Job) -> None:
     print(f"published {job.args.run_date}; rejected records are in {intake.folder}")
 
 
+def preview(job: Job) -> None:
+    """Count the versions that a monthly run would keep, close and open, without writing."""
+    run_date = job.args.run_date
+    history = runs.history_before(job.store, run_date)
+    counts = outcome_counts(history, job.snapshot, job.dimension, run_date).first()
+    print(", ".join(f"{count} {outcome}" for outcome, count in counts.asDict().items()))
+
+
 def catch_up(job: Job) -> None:
     """Run every delivery that is newer than the history, in order."""
     share = job.args.max_missing_share
@@ -95,9 +112,46 @@ def follow(job: Job) -> None:
         print(f"published {run_date}")
 
 
+def apply_feed(job: Job) -> None:
+    """Do a run from a Parquet table of inserts, updates and deletes instead of a snapshot."""
+    changes = job.spark.read.parquet(job.args.changes)
+    runs.feed_run(job.store, changes, job.dimension, job.args.run_date)
+    print(f"published {job.args.run_date}")
+
+
+def stage(job: Job) -> None:
+    """Load all deliveries into a typed archive of snapshots, partitioned by run date."""
+    file_runs.stage_snapshots(job.landing, Store(job.spark, job.args.staging))
+
+
+def rebuild(job: Job) -> None:
+    """Replace the history by the one that follows from the archive of snapshots alone."""
+    print(f"published {maintenance.rebuild(job.store, job.snapshots, job.dimension).run_date}")
+
+
+def restate(job: Job) -> None:
+    """Redo an old run from a corrected delivery, and replay the archive's later snapshots."""
+    run_date = job.args.run_date
+    changed = maintenance.restate(job.store, job.snapshots, job.snapshot, job.dimension, run_date)
+    print(f"restated {run_date}; {changed.count()} rows were removed or added")
+
+
+def insert_run(job: Job) -> None:
+    """Splice the delivery of a skipped run into the middle of the history."""
+    days = job.args.run_date, job.args.next_run
+    maintenance.insert_skipped_run(job.store, job.snapshot, job.dimension, *days)
+
+
 def adopt(job: Job) -> None:
-    """Take over an existing ORC history folder without copying or changing it."""
-    job.store.adopt(job.args.folder, job.args.run_date)
+    """Take over an existing ORC history folder or table without copying or changing it."""
+    if not job.args.folder and not job.args.table:
+        raise ValueError("name the --folder or the --table that holds the history")
+    job.store.adopt(job.args.folder or job.store.location(), job.args.run_date)
+
+
+def migrate(job: Job) -> None:
+    """Copy a profile history from the folder layout to the table layout."""
+    maintenance.migrate(Store(job.spark, job.args.source), job.store, FOLDER_PROFILES, PROFILES)
 
 
 def states(job: Job) -> None:
@@ -187,39 +241,52 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="annals", description=__doc__)
+    parser.add_argument(
+        "--conf", action="append", default=[], type=_setting, help="a Spark setting, as KEY=VALUE"
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    store, landing, dated = _store_options(), _landing_options(), _run_date_argument()
 
-    def command(action: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(action: Callable, *shared: Callable) -> argparse.ArgumentParser:
         name, text = action.__name__.replace("_", "-"), action.__doc__
-        subparser = commands.add_parser(name, parents=parents, help=text, description=text)
+        subparser = commands.add_parser(name, help=text, description=text)
         subparser.set_defaults(action=action)
+        if shared:
+            _dimension(subparser)
+        for add_arguments in shared:
+            add_arguments(subparser)
         return subparser
 
-    command(first_run, dated, store, landing).add_argument(
-        "--partitioned", action="store_true", help="so that runs never rewrite closed versions"
-    )
-    command(monthly_run, dated, store, landing).add_argument(
+    command(first_run, _dated, _store, _landing)
+    command(monthly_run, _dated, _store, _landing).add_argument(
         "--partial", action="store_true", help="leave the keys that the delivery lacks open"
     )
-    command(catch_up, store, landing).add_argument(
+    command(preview, _dated, _store, _landing)
+    command(catch_up, _store, _landing).add_argument(
         "--max-missing-share", type=float, help="skip deliveries that lack more of the open keys"
     )
-    command(follow, store, landing)
-    command(adopt, dated, store).add_argument("folder", help="the history after that run")
-    command(states, store)
-    command(roll_back, store)
-    command(rewind, dated, store)
-    command(audit, store)
-    command(repair, store)
-    command(compact, store).add_argument("file_count", type=int)
-    command(erase, store).add_argument("requests", help="has the key, erasure_id and requested_on")
-
-    archiving = command(archive, store)
+    command(follow, _store, _landing)
+    command(apply_feed, _dated, _store).add_argument("changes", help="the change feed")
+    command(stage, _landing, _staging)
+    command(rebuild, _store, _staging)
+    command(restate, _dated, _store, _landing, _staging)
+    command(insert_run, _dated, _store, _landing).add_argument(
+        "next_run", type=_run_date, help="the run that followed, as yyyyMMdd"
+    )
+    command(adopt, _dated, _store).add_argument("--folder", help="the history after that run")
+    command(migrate, _store).add_argument("source", help="the store in the folder layout")
+    command(states, _store)
+    command(roll_back, _store)
+    command(rewind, _dated, _store)
+    command(audit, _store)
+    command(repair, _store)
+    command(compact, _store).add_argument("file_count", type=int)
+    command(erase, _store).add_argument("requests", help="has the key, erasure_id and requested_on")
+
+    archiving = command(archive, _store)
     archiving.add_argument("folder", help="the archive's own store")
     archiving.add_argument("--before", type=date.fromisoformat, required=True, metavar="DAY")
 
-    exporting = command(export, store)
+    exporting = command(export, _store)
     exporting.add_argument("folder", help="must not exist yet")
     exporting.add_argument("--as-of", type=date.fromisoformat, metavar="DAY")
     exporting.add_argument("--columns", nargs="+", default=["*"], metavar="COLUMN")
@@ -232,33 +299,48 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _store_options() -> argparse.ArgumentParser:
-    options = argparse.ArgumentParser(add_help=False)
-    options.add_argument("--store", required=True, help="the folder that holds the history")
-    options.add_argument("--table", help="a catalog table that shows the current state")
-    options.add_argument(
-        "--dimension", default="profiles", help=f"{', '.join(_DIMENSIONS)} or a JSON file"
+def _dimension(parser: argparse.ArgumentParser) -> None:
+    choices = f"{', '.join(_DIMENSIONS)} or a JSON file (default: %(default)s)"
+    parser.add_argument("--dimension", default="profiles", help=choices)
+
+
+def _store(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--store", required=True, help="the folder that holds the history")
+    parser.add_argument("--table", help="a catalog table that shows the current state")
+    parser.add_argument("--retain", type=int, help="how many states stay readable (default: all)")
+    parser.add_argument("--files", type=int, help="files per write (default: by size)")
+    parser.add_argument(
+        "--partitioned",
+        action="store_const",
+        const="exp_dt",
+        dest="partition_by",
+        help="split the history by expiry date, so that runs never rewrite closed versions",
     )
-    options.add_argument("--retain", type=int, help="how many states stay readable (default: all)")
-    options.add_argument("--files", type=int, help="files per write (default: by size)")
-    return options
 
 
-def _landing_options() -> argparse.ArgumentParser:
-    options = argparse.ArgumentParser(add_help=False)
-    options.add_argument("--landing", required=True, help="the folder that holds the CSV files")
-    options.add_argument("--file-name", default=DEFAULT_FILE_NAME, help="default: %(default)s")
-    options.add_argument("--keep-spaces", action="store_true", help="before unquoted text")
-    return options
+def _landing(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--landing", required=True, help="the folder that holds the CSV files")
+    parser.add_argument("--file-name", default=DEFAULT_FILE_NAME, help="default: %(default)s")
+    parser.add_argument("--keep-spaces", action="store_true", help="before unquoted text")
+
+
+def _staging(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--staging", required=True, help="the store of the snapshot archive")
+
 
+def _dated(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("run_date", type=_run_date, help="yyyyMMdd")
+
+
+def _run_date(text: str) -> date:
+    try:
+        return parse_run_date(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from None
 
-def _run_date_argument() -> argparse.ArgumentParser:
-    def run_date(text: str) -> date:
-        try:
-            return parse_run_date(text)
-        except ValueError as error:
-            raise argparse.ArgumentTypeError(str(error)) from None
 
-    options = argparse.ArgumentParser(add_help=False)
-    options.add_argument("run_date", type=run_date, help="yyyyMMdd")
-    return options
+def _setting(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form KEY=VALUE")
+    return key, value

@@ -23,6 +23,13 @@ def day_before(day: date) -> date:
     return day - timedelta(days=1)
 
 
+def quarter_ends(first: date, last: date) -> list[date]:
+    """The last days of the calendar quarters that end from ``first`` to ``last``."""
+    years = range(first.year, last.year + 2)
+    ends = (day_before(date(year, month, 1)) for year in years for month in (1, 4, 7, 10))
+    return [day for day in ends if first <= day <= last]
+
+
 def try_parse_run_date(text: str | None, pattern: str = RUN_DATE) -> date | None:
     """The run date in ``text``, or None. ``pattern`` may surround ``RUN_DATE`` with more text."""
     if match := re.fullmatch(pattern, text or ""):

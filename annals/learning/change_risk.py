@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from annals.functions.dates import date_array, is_open
 from annals.functions.rows import filled, same_as
 from annals.operators.dedupe import greatest_per
-from annals.operators.timeline import by_start
-from annals.operators.trends import with_predecessors
+from annals.operators.timeline import by_start, with_predecessors
 from annals.profiles import COUNTERS, PROFILES
 from annals.workspace import materialize
 

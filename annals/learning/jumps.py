@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from annals.dimension import Dimension
 from annals.functions.rows import filled, packed, row_per_column, same_as
 from annals.operators.snapshots import counted_rows
-from annals.operators.timeline import current, usable_rows
-from annals.operators.trends import with_predecessors
+from annals.operators.timeline import current, usable_rows, with_predecessors
 
 _RISE_QUANTILE = 0.99
 _FALL_QUANTILE = 0.001
@@ -47,7 +46,9 @@ def growth_limits(
         .groupBy("column_name", _band(), F.expr(bucket).alias("_bucket"))
         .count()
         .groupBy("column_name", "band")
-        .agg(limit(1, _RISE_QUANTILE).alias("monthly_rise"), limit(-1, _FALL_QUANTILE).alias("fall"))
+        .agg(
+            limit(1, _RISE_QUANTILE).alias("monthly_rise"), limit(-1, _FALL_QUANTILE).alias("fall")
+        )
         .withColumn("_next_band", F.lead("band", 1, _LAST_BAND + 1).over(by_band))
         .withColumn("band", F.expr("explode(sequence(band, _next_band - 1))"))
         .drop("_next_band")

@@ -89,6 +89,17 @@ def stale_untracked_values(
     )
 
 
+def outcome_counts(
+    history: DataFrame, snapshot: DataFrame, dimension: Dimension, run_date: date
+) -> DataFrame:
+    """One row that counts the versions ``unchanged``, ``changed``, ``missing`` and ``opened``."""
+    offered = initial_history(snapshot, dimension, run_date)
+    outcomes = (UNCHANGED, CHANGED, MISSING, OPENED)
+    return classify(history.where(is_open()), offered, dimension).agg(
+        *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in outcomes)
+    )
+
+
 def key_coverage(history: DataFrame, snapshot: DataFrame, dimension: Dimension) -> DataFrame:
     """One row that counts ``open_keys``, ``snapshot_keys`` and the open ``missing_keys``."""
     keys = dimension.keys

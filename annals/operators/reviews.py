@@ -49,6 +49,19 @@ def with_author_profiles(
     return as_of_join(reviews.distinct(), periods, _AUTHOR, review_day(), hot)
 
 
+def restamped_reviews(reviews: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The reviews that belong to another version in the history ``after`` a correction.
+
+    Versions are named by their start: ``old_eff_dt`` and ``new_eff_dt``, null where there is none.
+    """
+    hot = HotKeys.of(reviews, _AUTHOR)
+    stamped = reviews.select("review_id", "user_id", "written_at").distinct()
+    for name, history in (("old_eff_dt", before), ("new_eff_dt", after)):
+        periods = effective_periods(history, PROFILES, []).withColumnRenamed("eff_dt", name)
+        stamped = as_of_join(stamped, periods.drop("exp_dt"), _AUTHOR, review_day(), hot)
+    return stamped.where("old_eff_dt IS DISTINCT FROM new_eff_dt")
+
+
 def placeholder_versions(reviews: DataFrame, history: DataFrame) -> DataFrame:
     """Per author and stretch without a version, the period that would cover its reviews."""
     days = _daily_sums(reviews.where(filled(_AUTHOR))).select("user_id", "day", "reviews")

@@ -2,6 +2,7 @@
 
 Series over days or months never expand a version into its days. Each interval adds its values
 where it starts and takes them back after it ends; a running sum over the calendar does the rest.
+Only these running sums lack a partition, and they see one row per day at most.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,14 +13,8 @@ from pyspark.sql import functions as F
 
 from annals.dimension import Dimension
 from annals.functions.dates import covers, is_open, touches
-from annals.functions.rows import all_of, any_of, array_of, filled, packed
-from annals.operators.timeline import (
-    by_start,
-    effective_periods,
-    one_per_start,
-    stretches,
-    usable_rows,
-)
+from annals.functions.rows import all_of, any_of, array_of, filled, how_many, packed
+from annals.operators.timeline import effective_periods, stretches, usable_rows, with_predecessors
 
 
 def daily_totals(
@@ -97,14 +92,6 @@ def net_changes(
     )
 
 
-def with_predecessors(
-    history: DataFrame, dimension: Dimension, columns: Sequence[str]
-) -> DataFrame:
-    """Each version, with the dates and ``columns`` of the key's previous one as ``before``."""
-    before = F.lag(packed(["eff_dt", "exp_dt", *columns])).over(by_start(dimension.keys))
-    return one_per_start(history, dimension, columns).withColumn("before", before)
-
-
 def version_deltas(history: DataFrame, dimension: Dimension, counters: Sequence[str]) -> DataFrame:
     """``with_predecessors``, plus the ``changed_columns`` and whether some ``counter_fell``."""
     changed = array_of(dimension.tracked, "IF({c} <=> before.{c}, NULL, {name})")
@@ -118,6 +105,26 @@ def version_deltas(history: DataFrame, dimension: Dimension, counters: Sequence[
     )
 
 
+def column_volatility(history: DataFrame, dimension: Dimension) -> DataFrame:
+    """Per tracked column, its ``changes`` between adjoining versions and its ``sole_changes``.
+
+    In a sole change no other tracked column differs, so without this one there would be no version.
+    """
+    differs = "NOT ({c} <=> before.{c})"
+    counts = f"""struct(
+        {{name}} AS column_name,
+        count_if({differs}) AS changes,
+        count_if({differs} AND _changed = 1) AS sole_changes
+    )"""
+    return (
+        with_predecessors(history, dimension, dimension.tracked)
+        .where("eff_dt <= date_add(before.exp_dt, 1)")
+        .withColumn("_changed", how_many(dimension.tracked, differs))
+        .agg(array_of(dimension.tracked, counts).alias("_counts"))
+        .select(F.inline("_counts"))
+    )
+
+
 def top_gainers(history: DataFrame, dimension: Dimension, column: str, places: int) -> DataFrame:
     """Per run, the keys whose ``column`` grew most. Each task ships only its own best rows."""
     ranking = Window.partitionBy("eff_dt").orderBy(F.desc("gain"), *dimension.keys)

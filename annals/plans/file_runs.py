@@ -13,13 +13,11 @@ from annals.functions.rows import filled
 from annals.operators.dedupe import runners_up
 from annals.operators.merge import stamped
 from annals.plans.runs import admit, check_order, first_run, monthly_run, pending
-from annals.sources.deliveries import Landing
+from annals.sources.deliveries import WELL_FORMED, Landing
 from annals.sources.files import Location, unique_name
 from annals.sources.orc import write_orc
 from annals.sources.store import State, Store
 
-_WELL_FORMED = "status = 'well_formed'"
-
 
 class Intake:
     """Parsed deliveries, kept as ORC so that no file is parsed twice, and what was set aside.
@@ -39,21 +37,21 @@ class Intake:
     @staticmethod
     def slimmed(records: DataFrame) -> DataFrame:
         """Parsed records as they are stored: only the malformed ones keep their line."""
-        return records.withColumn("line", F.expr(f"IF({_WELL_FORMED}, NULL, line)"))
+        return records.withColumn("line", F.expr(f"IF({WELL_FORMED}, NULL, line)"))
 
     def snapshot(self, run_date: date) -> DataFrame:
         """The well-formed records of a delivery."""
-        records = self._records().where(F.col("run_date") == run_date).where(_WELL_FORMED)
+        records = self._records().where(F.col("run_date") == run_date).where(WELL_FORMED)
         return records.drop("file_name", "line", "bad_column", *self.PARTITIONS)
 
     def malformed(self) -> DataFrame:
         """The records that could not be typed, each with its file, fault and line."""
-        records = self._records().where(f"NOT ({_WELL_FORMED})")
+        records = self._records().where(f"NOT ({WELL_FORMED})")
         return records.select("run_date", "file_name", "status", "bad_column", "line")
 
     def set_aside_ignored(self, dimension: Dimension, run_dates: Sequence[date]) -> None:
         """Keep the well-formed records that merges ignore: 'missing_key' and 'superseded'."""
-        records = self._records().where(F.col("run_date").isin(*run_dates)).where(_WELL_FORMED)
+        records = self._records().where(F.col("run_date").isin(*run_dates)).where(WELL_FORMED)
         records = stamped(records.drop("line", "bad_column", "status"), dimension)
         keyed, grain = filled(dimension.keys), [*dimension.keys, "run_date"]
         beaten = runners_up(records.where(keyed), grain, dimension.snapshot_precedence)
@@ -89,8 +87,8 @@ def first_run_from_files(
     """
     run_date = parse_run_date(run_arg)
     records = landing.records([run_date])
-    intake = take_in(landing, store, records.where(f"NOT ({_WELL_FORMED})"))
-    first_run(store, records.where(_WELL_FORMED), dimension, run_date)
+    intake = take_in(landing, store, records.where(f"NOT ({WELL_FORMED})"))
+    first_run(store, records.where(WELL_FORMED), dimension, run_date)
     return intake
 
 
@@ -158,9 +156,8 @@ def stage_snapshots(
     Loading a run date again replaces its partition and leaves the others' files alone.
     """
     run_dates = list(landing.deliveries()) if run_dates is None else run_dates
-    records = landing.records(run_dates).where(_WELL_FORMED)
     return staging.publish(
-        records.select(*landing.format.schema.names, "run_date"),
+        landing.snapshots(run_dates),
         partition_by="run_date",
         beside=staging.current and staging.current.without(run_dates),
     )

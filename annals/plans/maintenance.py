@@ -110,12 +110,11 @@ def erase(store: Store, requests: DataFrame, dimension: Dimension) -> Erasure:
     wanted = requests.groupBy(*keys).agg(
         F.min(packed(["requested_on", "erasure_id"]))["erasure_id"].alias("erasure_id")
     )
-    removed = lookup_join(store.read().select(*keys), wanted, keys, "inner")
+    removed = store.read().groupBy(*keys).count().join(wanted, keys)
     receipt = (
-        removed.selectExpr("erasure_id", "1 AS rows")
-        .unionByName(requests.selectExpr("erasure_id", "0 AS rows"))
-        .groupBy("erasure_id")
-        .agg(F.sum("rows").alias("rows_removed"))
+        requests.select("erasure_id")
+        .join(removed, "erasure_id", "left")
+        .selectExpr("erasure_id", "coalesce(count, 0) AS rows_removed")
     )
     receipt = _keep_report(store, "erasure_receipt", receipt)
 

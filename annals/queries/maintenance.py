@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from annals.dimension import VALIDITY
+from annals.operators.reviews import restamped_reviews
 from annals.plans import maintenance
 from annals.profiles import FOLDER_PROFILES, PROFILES
 from annals.queries import inputs
@@ -14,13 +15,11 @@ from annals.sources.tables import read_table
 from annals.workspace import new_folder
 
 _EXTRACT = ("user_id", "name", "member_since", "useful", "elite", "average_stars", *VALIDITY)
+_SKIPPED_RUN, _RUN_AFTER = date(2018, 3, 31), date(2018, 4, 30)
 
 
 def insert_late_snapshot(
-    spark: SparkSession,
-    data_dir: str,
-    run_date: date = date(2018, 3, 31),
-    next_run: date = date(2018, 4, 30),
+    spark: SparkSession, data_dir: str, run_date: date = _SKIPPED_RUN, next_run: date = _RUN_AFTER
 ) -> DataFrame:
     """Splice the snapshot of a skipped run into the middle of the history."""
     store = inputs.history_store(spark, data_dir)
@@ -29,6 +28,15 @@ def insert_late_snapshot(
     return store.read()
 
 
+def reviews_to_restamp(
+    spark: SparkSession, data_dir: str, run_date: date = _SKIPPED_RUN, next_run: date = _RUN_AFTER
+) -> DataFrame:
+    """Splice in a skipped run, and list the reviews that now belong to another version."""
+    corrected = insert_late_snapshot(spark, data_dir, run_date, next_run)
+    history, reviews = inputs.history(spark, data_dir), inputs.reviews(spark, data_dir)
+    return restamped_reviews(reviews, history, corrected)
+
+
 def restate_and_replay(spark: SparkSession, data_dir: str, run_date: date = NEXT_RUN) -> DataFrame:
     """Bring the history up to date, restate an old faulty run, and list the rows that changed."""
     store = inputs.history_store(spark, data_dir)

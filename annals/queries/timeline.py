@@ -5,7 +5,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from annals.operators import identity, timeline, trends
+from annals.functions.dates import quarter_ends
+from annals.operators import identity, reshaping, timeline, trends
 from annals.profiles import COUNTERS, PROFILES
 from annals.queries import inputs
 from annals.queries.inputs import LAST_STORED_RUN
@@ -36,6 +37,27 @@ def narrow_tracked_columns(
     return timeline.stretches(inputs.history(spark, data_dir), PROFILES, tracked)
 
 
+def versions_with_current_values(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = ("fans", "average_stars")
+) -> DataFrame:
+    """Each version's values beside the ones that they replaced and the ones that hold today."""
+    return reshaping.with_previous_and_current(inputs.history(spark, data_dir), PROFILES, columns)
+
+
+def activity_band_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A slowly changing history of orders of magnitude, in place of fast-changing counters."""
+    edges = dict.fromkeys(("review_count", "useful", "fans"), (0, 1, 10, 100, 1000))
+    return reshaping.banded(inputs.history(spark, data_dir), PROFILES, edges)
+
+
+def quarterly_history(
+    spark: SparkSession, data_dir: str, first: date = date(2017, 1, 1), last: date = LAST_STORED_RUN
+) -> DataFrame:
+    """The history thinned out to the states at the ends of quarters, for long-term keeping."""
+    days = quarter_ends(first, last)
+    return reshaping.thinned(inputs.history(spark, data_dir), PROFILES, days)
+
+
 def assign_version_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """A surrogate key, a sequence number and a current flag for each version."""
     return identity.with_version_keys(inputs.history(spark, data_dir), PROFILES)
@@ -83,6 +105,11 @@ def version_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def column_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each tracked column changed, and how many versions exist for its sake alone."""
+    return trends.column_volatility(inputs.history(spark, data_dir), PROFILES)
+
+
 def run_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users each past run brought in, changed and closed."""
     return trends.run_movements(inputs.history(spark, data_dir), PROFILES)
