@@ -199,8 +199,9 @@ def archive(job: Job) -> None:
 
 def erase(job: Job) -> None:
     """Remove the keys in a Parquet table of erasure requests from every retained state."""
-    erasure = maintenance.erase(job.store, job.spark.read.parquet(job.args.requests), job.dimension)
-    for path in erasure.leftover_paths:
+    requests = job.spark.read.parquet(job.args.requests)
+    archived = job.args.archive and Store(job.spark, job.args.archive)
+    for path in maintenance.erase(job.store, requests, job.dimension, archived).leftover_paths:
         print("still to be deleted:", path)
 
 
@@ -280,7 +281,10 @@ def _parser() -> argparse.ArgumentParser:
     command(audit, _store)
     command(repair, _store)
     command(compact, _store).add_argument("file_count", type=int)
-    command(erase, _store).add_argument("requests", help="has the key, erasure_id and requested_on")
+
+    erasing = command(erase, _store)
+    erasing.add_argument("requests", help="has the key, erasure_id and requested_on")
+    erasing.add_argument("--archive", help="the store of the history's archive, if it has one")
 
     archiving = command(archive, _store)
     archiving.add_argument("folder", help="the archive's own store")

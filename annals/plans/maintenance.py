@@ -10,11 +10,11 @@ from annals.dimension import Dimension
 from annals.functions.dates import day_before
 from annals.functions.rows import conform, packed
 from annals.operators.audits import unsound_starts
-from annals.operators.corrections import dropped_by_repair, repair, replay, rewind, splice
+from annals.operators.corrections import dropped_by_repair, repair, replay, splice
 from annals.operators.dedupe import bag_difference
 from annals.operators.skew import lookup_join
 from annals.operators.snapshots import backfill, run_dates
-from annals.plans.runs import history_before, pending, state_before
+from annals.plans.runs import ARCHIVED_BEFORE, history_before, pending, rewound, state_before
 from annals.sources.files import unique_name
 from annals.sources.orc import write_orc
 from annals.sources.store import State, Store
@@ -45,12 +45,12 @@ def restate(
 
     Returns the rows that this took out of the history or put into it, with their ``effect``.
     """
-    old = store.published()
-    if old.run_date is None or run_date > old.run_date:
-        raise ValueError(f"run {run_date} has not been published, so it cannot be restated")
+    old = _including(store, run_date)
     later = snapshots.where((F.col("run_date") > run_date) & (F.col("run_date") <= old.run_date))
     archive = later.unionByName(corrected.withColumn("run_date", F.lit(run_date)))
     runs = [run_date, *run_dates(later)]
+    if runs[-1] != old.run_date:
+        raise ValueError(f"the archive lacks the snapshot of the published run {old.run_date}")
 
     restated = replay(history_before(store, run_date), archive, dimension, runs)
     base = state_before(store, run_date)
@@ -64,13 +64,15 @@ def restate(
 
 def undo_runs(store: Store, run_date: date) -> State:
     """Publish the history without the runs from ``run_date`` on, which become pending again."""
-    return store.publish(rewind(store.read(), run_date), day_before(run_date))
+    _including(store, run_date)
+    return store.publish(rewound(store, run_date), day_before(run_date))
 
 
 def insert_skipped_run(
     store: Store, snapshot: DataFrame, dimension: Dimension, run_date: date, next_run: date
 ) -> State:
     """Publish the history with a late snapshot spliced in between two runs."""
+    _including(store, next_run)
     return store.publish(splice(store.read(), snapshot, dimension, run_date, next_run))
 
 
@@ -100,17 +102,22 @@ class Erasure:
     leftover_paths: list[str]
 
 
-def erase(store: Store, requests: DataFrame, dimension: Dimension) -> Erasure:
+def erase(
+    store: Store, requests: DataFrame, dimension: Dimension, archive: Store | None = None
+) -> Erasure:
     """Remove the requested keys from every retained state, so that no rollback brings them back.
 
     ``requests`` has the key, ``erasure_id`` and ``requested_on``. Of several requests for one key,
-    the earliest is credited with the rows.
+    the earliest is credited with the rows. If the history has an ``archive``, it must be given.
     """
+    if archive is None and _ARCHIVE_STATE in store.published().marks:
+        raise ValueError(f"{store.root} has an archive, from which keys must be erased as well")
     keys = list(dimension.keys)
     wanted = requests.groupBy(*keys).agg(
         F.min(packed(["requested_on", "erasure_id"]))["erasure_id"].alias("erasure_id")
     )
-    removed = store.read().groupBy(*keys).count().join(wanted, keys)
+    history = with_archive(store, archive) if archive else store.read()
+    removed = history.groupBy(*keys).count().join(wanted, keys)
     receipt = (
         requests.select("erasure_id")
         .join(removed, "erasure_id", "left")
@@ -118,11 +125,12 @@ def erase(store: Store, requests: DataFrame, dimension: Dimension) -> Erasure:
     )
     receipt = _keep_report(store, "erasure_receipt", receipt)
 
-    adopted = [path for state in store.states if state.adopted_format for path in state.folders]
-    store.rewrite(lambda history: lookup_join(history, wanted, keys, "left_anti"))
+    leftovers = [path for state in store.states if state.adopted_format for path in state.folders]
+    for holder in filter(None, (store, archive)):
+        holder.rewrite(lambda rows: lookup_join(rows, wanted, keys, "left_anti"))
+        leftovers += holder.abandoned_paths()
     side_outputs = (store.root / name for name in ("intake", "quarantine", "restatement"))
-    side_paths = [str(folder) for folder in side_outputs if folder.exists()]
-    return Erasure(receipt, [*adopted, *store.abandoned_paths(), *side_paths])
+    return Erasure(receipt, leftovers + [str(folder) for folder in side_outputs if folder.exists()])
 
 
 def archive_closed(live: Store, archive: Store, cut_off: date) -> None:
@@ -138,7 +146,9 @@ def archive_closed(live: Store, archive: Store, cut_off: date) -> None:
         return
     moved = history.where(due).withColumn("archive_year", F.year("exp_dt"))
     archived = archive.publish(moved, partition_by="archive_year", beside=so_far)
-    live.publish(history.where(~due), marks={_ARCHIVE_STATE: archived.id})
+    latest_cut_off = max(cut_off.isoformat(), live.published().marks.get(ARCHIVED_BEFORE, ""))
+    marks = {_ARCHIVE_STATE: archived.id, ARCHIVED_BEFORE: latest_cut_off}
+    live.publish(history.where(~due), marks=marks)
 
 
 def with_archive(live: Store, archive: Store) -> DataFrame:
@@ -168,6 +178,14 @@ def migrate(source: Store, target: Store, old: Dimension, new: Dimension) -> Sta
     return target.publish(conform(renamed, new.schema), source.published().run_date)
 
 
+def _including(store: Store, run_date: date) -> State:
+    """The current state, which must include the run."""
+    state = store.published()
+    if state.run_date is None or run_date > state.run_date:
+        raise ValueError(f"run {run_date} has not been published in {store.root}")
+    return state
+
+
 def _archive_state(live: Store, archive: Store) -> State | None:
     state_id = live.published().marks.get(_ARCHIVE_STATE)
     state = archive.state(state_id)

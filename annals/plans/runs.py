@@ -34,6 +34,9 @@ log = logging.getLogger(__name__)
 
 Merge = Callable[[DataFrame], DataFrame]
 
+# Marks a state that lacks the versions which ended before some day.
+ARCHIVED_BEFORE = "archived_before"
+
 _DECISIONS = (
     "run_date DATE, open_users BIGINT, snapshot_users BIGINT, missing_users BIGINT,"
     " accepted BOOLEAN"
@@ -168,7 +171,15 @@ def state_before(store: Store, run_date: date) -> State | None:
 def history_before(store: Store, run_date: date) -> DataFrame:
     """The history as it was before a run: from a retained state, or else by rewinding."""
     base = state_before(store, run_date)
-    return store.read(base) if base else rewind(store.read(), run_date)
+    return store.read(base) if base else rewound(store, run_date)
+
+
+def rewound(store: Store, run_date: date) -> DataFrame:
+    """The current state without the runs from ``run_date`` on, if it has all that they closed."""
+    cut_off = store.published().marks.get(ARCHIVED_BEFORE)
+    if cut_off and day_before(run_date) < date.fromisoformat(cut_off):
+        raise ValueError(f"run {run_date} cannot be undone: what it closed is in the archive")
+    return rewind(store.read(), run_date)
 
 
 def pending(store: Store, available: Iterable[date]) -> list[date]:

@@ -249,7 +249,10 @@ class Store:
             rows = rows.repartition(self._files)
         write_orc(rows, target, [partition_by] if partition_by else [])
         self._own_writes.add(name)
-        return [f"{name}/{part}" for part in target.names()] if partition_by else [name]
+        folders = [f"{name}/{part}" for part in target.names()] if partition_by else [name]
+        if not folders:
+            self._remove_own_writes([name])
+        return folders
 
     def _load_ledger(self) -> None:
         names = (self.root / "ledger").names()

@@ -1,15 +1,18 @@
 """The Spark session and the data folders that all tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from annals.session import get_session
+from annals.sources.deliveries import DeliveryFormat, Landing
 from annals.sources.store import Store
 from tests.hostile import write_hostile_tables
+from tests.support import ACCOUNTS
 
 
 @pytest.fixture(scope="session")
@@ -21,11 +24,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("FATAL")
     return session
 
 
@@ -46,14 +53,47 @@ def hostile_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(params=["sample_dir", "hostile_dir"])
+def any_dir(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def setting(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
+    """Changes settings of the session until the end of the test."""
+    with ExitStack() as undo:
+
+        def change(key: str, value: str) -> None:
+            before = spark.conf.get(key, None)
+            undo.callback(lambda: spark.conf.set(key, before) if before else spark.conf.unset(key))
+            spark.conf.set(key, value)
+
+        yield change
+
+
 @pytest.fixture
-def as_if_large(spark: SparkSession) -> Iterator[None]:
+def as_if_large(setting: Callable[[str, str], None]) -> None:
     """No table counts as small, so operators look for hot keys and take their large-scale paths."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture(params=["small", "large"])
+def any_size(request: pytest.FixtureRequest) -> None:
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
 
 
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> Store:
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture(params=[None, "exp_dt"], ids=["flat", "partitioned"])
+def any_layout(spark: SparkSession, tmp_path: Path, request: pytest.FixtureRequest) -> Store:
+    return Store(spark, str(tmp_path / "store"), partition_by=request.param)
+
+
+@pytest.fixture
+def landing(spark: SparkSession, tmp_path: Path) -> Landing:
+    (tmp_path / "landing").mkdir()
+    return Landing(spark, str(tmp_path / "landing"), DeliveryFormat(ACCOUNTS.snapshot_schema))

@@ -4,6 +4,7 @@ import math
 from collections import Counter
 from collections.abc import Iterable
 from datetime import date
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -11,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from annals import Dimension
+from annals import Dimension, Store
+from annals.sources.deliveries import Landing
 from annals.sources.tables import SCHEMAS, table_path
 
 # Snapshot rows are (id, label, balance). Versions add (eff_dt, exp_dt).
@@ -21,9 +23,9 @@ ACCOUNTS = Dimension.of(
     tracked=["balance"],
 )
 
-JAN, FEB, MAR, APR, MAY = (date(2020, month, 10) for month in range(1, 6))
-# The days on which the runs of February to May close versions.
-FEB_9, MAR_9, APR_9, MAY_9 = (date(2020, month, 9) for month in range(2, 6))
+JAN, FEB, MAR, APR = (date(2020, month, 10) for month in range(1, 5))
+# The days on which the runs of February to April close versions.
+FEB_9, MAR_9, APR_9 = (date(2020, month, 9) for month in range(2, 5))
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
@@ -46,6 +48,30 @@ def archive(spark: SparkSession, snapshots: dict[date, list[tuple]]) -> DataFram
     return frame(spark, rows, ACCOUNTS.snapshot_schema.add("run_date", "date"))
 
 
+def changes(spark: SparkSession, *rows: tuple) -> DataFrame:
+    """A feed of (change_id, op, changed_at, id, label, balance), received without delay."""
+    schema = StructType.fromDDL("change_id BIGINT, op STRING, changed_at TIMESTAMP_NTZ")
+    feed = frame(spark, rows, StructType([*schema, *ACCOUNTS.snapshot_schema]))
+    return feed.selectExpr("*", "changed_at AS received_at")
+
+
+def deliver(landing: Landing, run_date: date, *records: str, part: int = 0) -> None:
+    """Put one file of a delivery into a local landing folder."""
+    name = landing.format.file_name.format(run_date=f"{run_date:%Y%m%d}", part=part)
+    text = "".join(f"{line}\n" for line in (landing.format.header, *records))
+    Path(str(landing.folder), name).write_text(text, encoding="utf-8")
+
+
+def reopened(store: Store, **options) -> Store:
+    """The store as a new job finds it."""
+    return Store(store.spark, str(store.root), **options)
+
+
+def data_files(store: Store) -> list[Path]:
+    """The files of a local store's current state."""
+    return [file for folder in store.paths(store.current) for file in Path(folder).glob("*.orc")]
+
+
 def bag(rows: DataFrame | pa.Table | Iterable[tuple]) -> Counter:
     """The rows without their order. NaN equals NaN, and floats count to ten digits."""
     if isinstance(rows, DataFrame):
