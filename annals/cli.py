@@ -84,9 +84,13 @@ def first_run(job: Job) -> None:
 
 def monthly_run(job: Job) -> None:
     """Merge one delivery into the history, or redo the latest run."""
-    run_arg, close_missing = f"{job.args.run_date:%Y%m%d}", not job.args.partial
     intake = file_runs.monthly_run_from_files(
-        job.landing, job.store, job.dimension, run_arg, close_missing=close_missing
+        job.landing,
+        job.store,
+        job.dimension,
+        f"{job.args.run_date:%Y%m%d}",
+        close_missing=not job.args.partial,
+        max_missing_share=job.args.max_missing_share,
     )
     print(f"published {job.args.run_date}; rejected records are in {intake.folder}")
 
@@ -108,7 +112,8 @@ def catch_up(job: Job) -> None:
 
 def follow(job: Job) -> None:
     """Take in newly arrived files, and run the deliveries that are sealed as complete."""
-    for run_date in follow_deliveries(job.landing, job.store, job.dimension):
+    share = job.args.max_missing_share
+    for run_date in follow_deliveries(job.landing, job.store, job.dimension, share):
         print(f"published {run_date}")
 
 
@@ -258,14 +263,12 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command(first_run, _dated, _store, _landing)
-    command(monthly_run, _dated, _store, _landing).add_argument(
+    command(monthly_run, _dated, _store, _landing, _guard).add_argument(
         "--partial", action="store_true", help="leave the keys that the delivery lacks open"
     )
     command(preview, _dated, _store, _landing)
-    command(catch_up, _store, _landing).add_argument(
-        "--max-missing-share", type=float, help="skip deliveries that lack more of the open keys"
-    )
-    command(follow, _store, _landing)
+    command(catch_up, _store, _landing, _guard)
+    command(follow, _store, _landing, _guard)
     command(apply_feed, _dated, _store).add_argument("changes", help="the change feed")
     command(stage, _landing, _staging)
     command(rebuild, _store, _staging)
@@ -328,6 +331,12 @@ def _landing(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--keep-spaces", action="store_true", help="before unquoted text")
 
 
+def _guard(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--max-missing-share", type=float, help="refuse deliveries that lack more of the open keys"
+    )
+
+
 def _staging(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--staging", required=True, help="the store of the snapshot archive")
 

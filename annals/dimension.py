@@ -11,8 +11,11 @@ from pyspark.sql.types import DateType, StructField, StructType
 VALIDITY = ("eff_dt", "exp_dt")
 EXTRACTED_ON = "date"
 
-# The columns that operators put beside an entity's own. Their scratch columns start with "_".
-_RESERVED = {"run_date", "as_of", "valid_from", "valid_to", "before", "offer", "outcome"}
+# The columns that jobs put beside an entity's own. Their scratch columns start with "_".
+_RESERVED = re.compile(
+    "run_date|as_of|valid_from|valid_to|before|offer|outcome|reason|effect"
+    "|file_name|line|record_status|bad_column|_.*|.*[.`].*"
+)
 
 
 @dataclass(frozen=True)
@@ -38,10 +41,11 @@ class Dimension:
         missing = {*self.keys, *VALIDITY, *self.stamps} - set(self.schema.names)
         if missing:
             raise ValueError(f"the history schema lacks {sorted(missing)}")
-        names = [name.lower() for name in self.schema.names]
-        taken = {n for n in names if n in _RESERVED or names.count(n) > 1 or re.search("^_|[.`]", n)}
-        if taken:
-            raise ValueError(f"rename the columns {sorted(taken)}: a history cannot hold them")
+        for schema in (self.schema, self.snapshot_schema):
+            names = [name.lower() for name in schema.names]
+            taken = {name for name in names if _RESERVED.fullmatch(name) or names.count(name) > 1}
+            if taken:
+                raise ValueError(f"rename the columns {sorted(taken)}: a history cannot hold them")
         untrackable = set(self.tracked) - set(self.attributes)
         if untrackable:
             raise ValueError(f"only attributes can be tracked, not {sorted(untrackable)}")

@@ -42,17 +42,20 @@ def change_probabilities(history: DataFrame) -> DataFrame:
     runs = sorted(row.eff_dt for row in versions.select("eff_dt").distinct().collect())
     log_odds = _fit(training_cells(versions, runs))
 
-    record = [column for column in versions.columns if column != "user_id"]
+    # A user whose only open rows are damaged has no track record, and gets the neutral features.
+    active = history.where(is_open() & filled(["user_id"])).select("user_id")
+    records = versions.where(is_open()).unionByName(active, allowMissingColumns=True)
     return (
-        greatest_per(versions.where(is_open()), ["user_id"], record)
+        greatest_per(records, ["user_id"], ["eff_dt"])
         .withColumn("cut_off", F.lit(max(runs, default=None)).cast("date"))
         .select("user_id", *_features())
+        .fillna(0.0)
         .select("user_id", (1 / (1 + F.exp(-log_odds))).alias("change_probability"))
     )
 
 
 def training_cells(versions: DataFrame, runs: list[date]) -> DataFrame:
-    """The number of ``examples`` per combination of features and label (``changed``).
+    """Per combination of features, the number of ``examples`` and the share that ``changed``.
 
     A month that is followed by one without a run gives no examples, nor does a user who left.
     """
@@ -63,8 +66,11 @@ def training_cells(versions: DataFrame, runs: list[date]) -> DataFrame:
         versions.select("*", F.explode(horizons).alias("cut_off", "horizon"))
         .where("cut_off BETWEEN eff_dt AND least(exp_dt, date_sub(next_start, 1))")
         .where("exp_dt >= horizon OR next_start <= horizon")
-        .groupBy(*_features(), F.expr("double((next_change <= horizon) IS TRUE) AS changed"))
-        .agg(F.count("*").alias("examples"))
+        .groupBy(*_features())
+        .agg(
+            F.expr("count_if(next_change <= horizon) / count(*) AS changed"),
+            F.count("*").alias("examples"),
+        )
     )
 
 

@@ -20,13 +20,13 @@ def integrity_faults(history: DataFrame, dimension: Dimension) -> DataFrame:
     Rows without a key form one group, which is always reported.
     """
     keys = dimension.keys
-    copies = F.col("copies")
+    copies = F.col("_copies")
     sums = ("row_count", "open_rows", "inverted_rows", "repeated_rows")
     faulty = F.expr("open_rows > 1 OR inverted_rows + repeated_rows + conflicting_starts > 0")
     return (
         colocate(history, keys)
         .groupBy(*history.columns)
-        .agg(F.count("*").alias("copies"))
+        .agg(F.count("*").alias("_copies"))
         .groupBy(*keys, "eff_dt")
         .agg(
             F.sum(copies).alias("row_count"),

@@ -46,9 +46,9 @@ def runners_up(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str])
 
 
 def net_copies(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Each row whose number of copies differs between two tables, with the gain as ``copies``."""
-    signed = old.withColumn("copies", F.lit(-1)).unionByName(new.withColumn("copies", F.lit(1)))
-    return signed.groupBy(*old.columns).agg(F.sum("copies").alias("copies")).where("copies != 0")
+    """Each row whose number of copies differs between two tables, with the change as ``_gain``."""
+    signed = old.withColumn("_gain", F.lit(-1)).unionByName(new.withColumn("_gain", F.lit(1)))
+    return signed.groupBy(*old.columns).agg(F.sum("_gain").alias("_gain")).where("_gain != 0")
 
 
 def bag_difference(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -57,15 +57,15 @@ def bag_difference(old: DataFrame, new: DataFrame) -> DataFrame:
     One aggregation finds both directions. Copies are written out again in blocks, which are
     shuffled so that a much-repeated row is not expanded by a single task.
     """
-    block_starts = F.expr(f"explode(sequence(1, abs(copies), {_COPIES_PER_BLOCK}))")
-    block = F.expr(f"sequence(_first, least(_first + {_COPIES_PER_BLOCK} - 1, abs(copies)))")
+    block_starts = F.expr(f"explode(sequence(1, abs(_gain), {_COPIES_PER_BLOCK}))")
+    block = F.expr(f"sequence(_first, least(_first + {_COPIES_PER_BLOCK} - 1, abs(_gain)))")
     return (
         net_copies(old, new)
         .withColumn("_first", block_starts)
         .repartition(packed([*old.columns, "_first"]))
         .withColumn("_copy", F.explode(block))
-        .withColumn("effect", F.expr("IF(copies < 0, 'removed', 'added')"))
-        .drop("copies", "_first", "_copy")
+        .withColumn("effect", F.expr("IF(_gain < 0, 'removed', 'added')"))
+        .drop("_gain", "_first", "_copy")
     )
 
 

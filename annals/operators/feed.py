@@ -62,18 +62,18 @@ def with_validity(changes: DataFrame, dimension: Dimension, hot: HotKeys) -> Dat
 
     def annotated(rows: DataFrame) -> DataFrame:
         rows = with_neighbour(rows, dimension.keys, ORDER, "before", _compared(dimension))
-        rows = rows.withColumn("effective", _takes_effect(dimension)).drop("before")
+        once = rows.where("change_id IS DISTINCT FROM before.change_id")
+        judged = once.withColumn("effective", _takes_effect(dimension)).drop("before")
         start = F.expr("IF(effective, changed_at, NULL)")
-        return with_neighbour(rows, dimension.keys, ORDER, "valid_to", start, following=True)
-
-    def once(rows: DataFrame) -> DataFrame:
-        return rows.dropDuplicates([*dimension.keys, *ORDER])
+        return with_neighbour(judged, dimension.keys, ORDER, "valid_to", start, following=True)
 
     ordinary, crowded = hot.split(changes)
-    result = annotated(once(ordinary.repartition(*dimension.keys)))
+    result = annotated(ordinary.repartition(*dimension.keys))
     if not hot:
         return result
-    return result.unionByName(annotated(sliced(once(crowded), dimension.keys, ORDER)).drop(SLICE))
+    # Copies would all fall into one slice, so they go first.
+    slices = sliced(crowded.distinct(), dimension.keys, ORDER)
+    return result.unionByName(annotated(slices).drop(SLICE))
 
 
 def merge_changes(
@@ -152,7 +152,7 @@ def _change_day() -> Column:
 
 
 def _compared(dimension: Dimension) -> Column:
-    return packed(["op", *dimension.tracked])
+    return packed(["change_id", "op", *dimension.tracked])
 
 
 def _takes_effect(dimension: Dimension) -> Column:

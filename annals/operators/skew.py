@@ -125,7 +125,7 @@ def full_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
 
     sliced_left = hot_right.replicate(hot_left.scatter(left))
     sliced_right = hot_left.replicate(hot_right.scatter(right))
-    joined = sliced_left.join(sliced_right, list(dict.fromkeys(hot_left.columns + hot_right.columns)))
+    joined = sliced_left.join(sliced_right, sorted({*hot_left.columns, *hot_right.columns}))
     for rows, others, hot in ((left, right, hot_left), (right, left, hot_right)):
         alone = lookup_join(rows, others.select(*keys).distinct(), keys, "left_anti", hot)
         joined = joined.unionByName(alone, allowMissingColumns=True)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from annals.dimension import Dimension
 from annals.functions.dates import covers, is_open, touches
-from annals.functions.rows import all_of, any_of, array_of, filled, how_many, packed
+from annals.functions.rows import all_of, any_of, array_of, filled, packed
 from annals.operators.timeline import effective_periods, stretches, usable_rows, with_predecessors
 
 
@@ -110,18 +110,16 @@ def column_volatility(history: DataFrame, dimension: Dimension) -> DataFrame:
 
     In a sole change no other tracked column differs, so without this one there would be no version.
     """
-    differs = "NOT ({c} <=> before.{c})"
-    counts = f"""struct(
-        {{name}} AS column_name,
-        count_if({differs}) AS changes,
-        count_if({differs} AND _changed = 1) AS sole_changes
-    )"""
+    changed = array_of(dimension.tracked, "IF({c} <=> before.{c}, '', {name})")
+    all_columns = history.sparkSession.tvf.explode(array_of(dimension.tracked, "{name}"))
     return (
         with_predecessors(history, dimension, dimension.tracked)
         .where("eff_dt <= date_add(before.exp_dt, 1)")
-        .withColumn("_changed", how_many(dimension.tracked, differs))
-        .agg(array_of(dimension.tracked, counts).alias("_counts"))
-        .select(F.inline("_counts"))
+        .select(F.array_remove(changed, "").alias("_changed"))
+        .selectExpr("explode(_changed) AS column_name", "size(_changed) = 1 AS _alone")
+        .unionByName(all_columns.toDF("column_name"), allowMissingColumns=True)
+        .groupBy("column_name")
+        .agg(F.count("_alone").alias("changes"), F.count_if("_alone").alias("sole_changes"))
     )
 
 

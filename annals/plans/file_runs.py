@@ -22,12 +22,12 @@ from annals.sources.store import State, Store
 class Intake:
     """Parsed deliveries, kept as ORC so that no file is parsed twice, and what was set aside.
 
-        records/run_date=<day>/status=well_formed     the snapshots
-        records/run_date=<day>/status=<fault>         malformed records, with their lines
-        ignored/batch_<id>                            keyless and superseded records
+        records/run_date=<day>/record_status=well_formed     the snapshots
+        records/run_date=<day>/record_status=<fault>         malformed records, with their lines
+        ignored/batch_<id>                                   keyless and superseded records
     """
 
-    PARTITIONS = ("run_date", "status")
+    PARTITIONS = ("run_date", "record_status")
 
     def __init__(self, folder: Location, snapshot_schema: StructType) -> None:
         self.folder = folder
@@ -47,12 +47,12 @@ class Intake:
     def malformed(self) -> DataFrame:
         """The records that could not be typed, each with its file, fault and line."""
         records = self._records().where(f"NOT ({WELL_FORMED})")
-        return records.select("run_date", "file_name", "status", "bad_column", "line")
+        return records.select("run_date", "file_name", "record_status", "bad_column", "line")
 
     def set_aside_ignored(self, dimension: Dimension, run_dates: Sequence[date]) -> None:
         """Keep the well-formed records that merges ignore: 'missing_key' and 'superseded'."""
         records = self._records().where(F.col("run_date").isin(*run_dates)).where(WELL_FORMED)
-        records = stamped(records.drop("line", "bad_column", "status"), dimension)
+        records = stamped(records.drop("line", "bad_column", "record_status"), dimension)
         keyed, grain = filled(dimension.keys), [*dimension.keys, "run_date"]
         beaten = runners_up(records.where(keyed), grain, dimension.snapshot_precedence)
         reason = F.when(keyed, "superseded").otherwise("missing_key")
@@ -65,7 +65,7 @@ class Intake:
 
     def _records(self) -> DataFrame:
         schema = StructType(list(self._snapshot_schema))
-        for name in ("file_name", "line", "bad_column", "status"):
+        for name in ("file_name", "line", "bad_column", "record_status"):
             schema.add(name, "string")
         schema.add("run_date", "date")
         return self.folder.spark.read.schema(schema).orc(str(self.records_folder))
@@ -99,13 +99,20 @@ def monthly_run_from_files(
     run_arg: str,
     *,
     close_missing: bool = True,
+    max_missing_share: float | None = None,
 ) -> Intake:
-    """Merge the delivery ``run_arg`` (yyyyMMdd) into the published history."""
+    """Merge the delivery ``run_arg`` (yyyyMMdd) into the published history.
+
+    With ``max_missing_share``, a delivery that lacks more of the open keys is refused.
+    """
     run_date = parse_run_date(run_arg)
     check_order(store, run_date)
     intake = take_in(landing, store, landing.records([run_date]))
     intake.set_aside_ignored(dimension, [run_date])
-    monthly_run(store, intake.snapshot(run_date), dimension, run_date, close_missing=close_missing)
+    snapshot = intake.snapshot(run_date)
+    if not admit(store, snapshot, dimension, run_date, max_missing_share):
+        raise ValueError(f"the delivery {run_arg} lacks too many keys; see {intake.folder}")
+    monthly_run(store, snapshot, dimension, run_date, close_missing=close_missing)
     return intake
 
 
@@ -137,15 +144,11 @@ def run_intake(
     published = []
     for run_date in run_dates:
         snapshot = intake.snapshot(run_date)
-        guarded = store.current and max_missing_share is not None
-        if guarded and not admit(store, snapshot, dimension, run_date, max_missing_share):
-            continue
-        if store.current:
-            monthly_run(store, snapshot, dimension, run_date)
-        else:
-            first_run(store, snapshot, dimension, run_date, deduplicate=True)
-        published.append(run_date)
-    return published
+        if store.current is None:
+            published.append(first_run(store, snapshot, dimension, run_date, deduplicate=True))
+        elif admit(store, snapshot, dimension, run_date, max_missing_share):
+            published.append(monthly_run(store, snapshot, dimension, run_date))
+    return [state.run_date for state in published]
 
 
 def stage_snapshots(

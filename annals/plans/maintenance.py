@@ -49,8 +49,9 @@ def restate(
     later = snapshots.where((F.col("run_date") > run_date) & (F.col("run_date") <= old.run_date))
     archive = later.unionByName(corrected.withColumn("run_date", F.lit(run_date)))
     runs = [run_date, *run_dates(later)]
-    if runs[-1] != old.run_date:
-        raise ValueError(f"the archive lacks the snapshot of the published run {old.run_date}")
+    published = {old.run_date, *(s.run_date for s in store.ancestry(old) if s.runs_from)}
+    if lost := sorted(str(day) for day in published - set(runs) if day > run_date):
+        raise ValueError(f"the archive lacks the snapshots of the published runs {lost}")
 
     restated = replay(history_before(store, run_date), archive, dimension, runs)
     base = state_before(store, run_date)

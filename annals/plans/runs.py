@@ -160,12 +160,12 @@ def state_before(store: Store, run_date: date) -> State | None:
 
     There is none if going back would also lose an earlier run, or a repair or other correction.
     """
-    state = store.published()
-    while state and state.run_date and state.run_date >= run_date:
+    for state in store.ancestry(store.published()):
+        if state.run_date is None or state.run_date < run_date:
+            return state
         if state.runs_from is None or state.runs_from < run_date:
-            return None
-        state = store.state(state.parent)
-    return state
+            break
+    return None
 
 
 def history_before(store: Store, run_date: date) -> DataFrame:
@@ -211,9 +211,14 @@ def admit(
     snapshot: DataFrame,
     dimension: Dimension,
     run_date: date,
-    max_missing_share: float,
+    max_missing_share: float | None,
 ) -> bool:
-    """Decide and record whether a snapshot is complete enough to have absent keys closed."""
+    """Decide and record whether a snapshot is complete enough to have absent keys closed.
+
+    It is if it lacks at most ``max_missing_share`` of the open keys, or if there is no such limit.
+    """
+    if max_missing_share is None:
+        return True
     coverage = key_coverage(history_before(store, run_date), snapshot, dimension).first()
     accepted = coverage.missing_keys <= Fraction(str(max_missing_share)) * coverage.open_keys
     decision = {

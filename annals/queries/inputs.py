@@ -52,6 +52,11 @@ def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "reviews")
 
 
+def lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive of delivered CSV files, with one row per line."""
+    return read_table(spark, data_dir, "snapshot_lines")
+
+
 def new_store(spark: SparkSession, purpose: str, **options) -> Store:
     """An empty store in a new working folder, with the given ``Store`` options."""
     return Store(spark, new_folder(spark, purpose), **options)
@@ -82,9 +87,10 @@ def landing(
     spark: SparkSession, data_dir: str, delivery_format: DeliveryFormat, run_arg: str | None = None
 ) -> Landing:
     """A new landing folder with the archived CSV files: those of one run date, or all."""
-    lines = read_table(spark, data_dir, "snapshot_lines")
+    archived = lines(spark, data_dir)
     if run_arg is not None:
-        lines = lines.where(F.col("file_name").startswith(f"user_{parse_run_date(run_arg):%Y%m%d}"))
+        stem = f"user_{parse_run_date(run_arg):%Y%m%d}"
+        archived = archived.where(F.col("file_name").startswith(stem))
     folder = Landing(spark, new_folder(spark, "landing"), delivery_format)
-    restore_files(lines, folder)
+    restore_files(archived, folder)
     return folder

@@ -30,6 +30,6 @@ def profile_segments(
 
 
 def suspicious_counter_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counters of pending snapshots that rose or fell further than the history ever suggests."""
+    """The counters of pending snapshots that rose or fell further than the history suggests."""
     history, snapshots = inputs.history(spark, data_dir), inputs.snapshots(spark, data_dir)
     return suspicious_jumps(history, snapshots, PROFILES, COUNTERS)

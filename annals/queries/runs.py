@@ -84,7 +84,7 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
         second = snapshot_at(snapshots, due[1])
         runs.stage_run(stopped, due[1], lambda rows: merge_snapshot(rows, second, PROFILES, due[1]))
 
-    restarted = Store(spark, str(stopped.root), retain=2)
+    restarted = Store(spark, str(stopped.root))
     runs.catch_up(restarted, snapshots, PROFILES)
     return restarted.read()
 
@@ -133,7 +133,7 @@ def guarded_run_chain(
     spark: SparkSession, data_dir: str, max_missing_share: float = 0.1
 ) -> DataFrame:
     """Run the pending snapshots, refusing those that lack too many users. Returns the decisions."""
-    store = inputs.history_store(spark, data_dir, partition_by="exp_dt", retain=2)
+    store = inputs.history_store(spark, data_dir, partition_by="exp_dt")
     runs.guarded_catch_up(store, inputs.snapshots(spark, data_dir), PROFILES, max_missing_share)
     return runs.decisions(store)
 

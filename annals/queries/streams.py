@@ -24,10 +24,9 @@ from annals.workspace import materialize, new_folder
 def stream_snapshot_files(spark: SparkSession, data_dir: str, waves: int = 3) -> DataFrame:
     """Watch a folder and do one monthly run for each CSV delivery that arrives in full."""
     delivery_format = DeliveryFormat(FOLDER_PROFILES.snapshot_schema)
-    recorded = inputs.landing(spark, data_dir, delivery_format)
     watched = Landing(spark, new_folder(spark, "watched"), delivery_format)
     root = str(inputs.folder_history_store(spark, data_dir).root)
-    for _ in deliver_in_waves(recorded, watched, waves):
+    for _ in deliver_in_waves(inputs.lines(spark, data_dir), watched, waves):
         follow_deliveries(watched, Store(spark, root), FOLDER_PROFILES)
     return Store(spark, root).read()
 
@@ -38,7 +37,7 @@ def stream_changes_to_history(spark: SparkSession, data_dir: str, waves: int = 3
     def job(changes: DataFrame, store: Store) -> None:
         ExactHistory(store, PROFILES).follow(changes)
 
-    store = _replay(inputs.changes(spark, data_dir), "received_at", waves, job)
+    store = _replay(inputs.changes(spark, data_dir), waves, job)
     return ExactHistory(store, PROFILES).read()
 
 
@@ -48,7 +47,7 @@ def stream_current_profiles(spark: SparkSession, data_dir: str, waves: int = 3)
     def job(changes: DataFrame, store: Store) -> None:
         CurrentTable(store, PROFILES).follow(changes)
 
-    store = _replay(inputs.changes(spark, data_dir), "received_at", waves, job)
+    store = _replay(inputs.changes(spark, data_dir), waves, job)
     return CurrentTable(store, PROFILES).read()
 
 
@@ -60,20 +59,18 @@ def stream_review_lookup(spark: SparkSession, data_dir: str, waves: int = 3) ->
     def job(reviews: DataFrame, store: Store) -> None:
         follow_reviews(reviews, periods, store)
 
-    return _replay(inputs.reviews(spark, data_dir), "written_at", waves, job).read()
+    return _replay(inputs.reviews(spark, data_dir), waves, job).read()
 
 
 def stream_daily_change_counts(spark: SparkSession, data_dir: str, waves: int = 3) -> DataFrame:
     """Count inserts, updates, deletes and late arrivals per day of change."""
     changes = inputs.changes(spark, data_dir).select("change_id", "op", "changed_at", "received_at")
-    return _replay(changes, "received_at", waves, follow_daily_counts).read()
+    return _replay(changes, waves, follow_daily_counts).read()
 
 
-def _replay(
-    rows: DataFrame, time_column: str, waves: int, job: Callable[[DataFrame, Store], None]
-) -> Store:
+def _replay(rows: DataFrame, waves: int, job: Callable[[DataFrame, Store], None]) -> Store:
     spark = rows.sparkSession
     inbox, root = new_folder(spark, "inbox"), new_folder(spark, "streamed")
-    for _ in arrive_in_waves(rows, inbox, time_column, waves):
+    for _ in arrive_in_waves(rows, inbox, waves):
         job(parquet_stream(spark, inbox, rows.schema), Store(spark, root, retain=2))
     return Store(spark, root)

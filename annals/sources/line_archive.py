@@ -7,12 +7,13 @@ from annals.sources.deliveries import Landing
 from annals.sources.files import unique_name
 
 
-def restore_files(lines: DataFrame, landing: Landing, lines_per_file: int = 1_000_000) -> None:
+def restore_files(lines: DataFrame, landing: Landing, first_piece: int = 4096) -> None:
     """Write the deliveries among ``lines`` (``file_name``, ``line_no``, ``line``) to a landing.
 
-    A file of more than ``lines_per_file`` lines comes back as several files of the same delivery,
-    so that no task has to write all of it. Wherever a restored file would start without a header,
-    the standard one is put in, or its first record would be taken for one.
+    A file of more than ``first_piece`` lines comes back as several files of its delivery. Their
+    number and size both grow with the square root of its length, so no task writes much of it and
+    there are never many to rename. Wherever a restored file would start without a header, the
+    standard one is put in, or its first record would be taken for one.
     """
     delivered = landing.format.run_date_column(F.col("file_name")).isNotNull()
     is_first = F.row_number().over(Window.partitionBy("file_name", "piece").orderBy("line_no")) == 1
@@ -23,7 +24,7 @@ def restore_files(lines: DataFrame, landing: Landing, lines_per_file: int = 1_00
     unpacked = landing.folder / unique_name("_unpacking")
     (
         lines.where(delivered & (F.col("line_no") >= 1))
-        .withColumn("piece", F.expr(f"(line_no - 1) DIV {lines_per_file}"))
+        .withColumn("piece", F.expr(f"floor(sqrt((line_no - 1) / {first_piece}))"))
         .select("file_name", "piece", text.alias("text"))
         .write.partitionBy("file_name", "piece")
         .option("maxRecordsPerFile", 0)

@@ -11,7 +11,7 @@ is replacing, and a job that stops half-way leaves nothing that anyone reads.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
 
@@ -100,6 +100,8 @@ class Store:
         files: int | None = None,
         partition_by: str | None = None,
     ) -> None:
+        if retain is not None and retain < 1:
+            raise ValueError("a store must retain at least its current state")
         self.spark = spark
         self.root = Location(spark, root)
         self.states: list[State] = []
@@ -115,6 +117,12 @@ class Store:
         """The retained state with this id, if there is one."""
         return next((state for state in self.states if state.id == state_id), None)
 
+    def ancestry(self, state: State | None) -> Iterator[State]:
+        """The state and the retained states that it was derived from, the latest first."""
+        while state:
+            yield state
+            state = self.state(state.parent)
+
     def published(self) -> State:
         """The current state, which must exist."""
         if self.current is None:
@@ -180,9 +188,7 @@ class Store:
         if self._retain is None:
             kept = [*self.states, state]
         else:
-            kept = [state]
-            while len(kept) < self._retain and (parent := self.state(kept[0].parent)):
-                kept.insert(0, parent)
+            kept = list(self.ancestry(state))[: self._retain][::-1]
         self._switch(kept, state)
         return state
 

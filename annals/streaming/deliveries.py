@@ -12,12 +12,14 @@ from annals.sources.store import Store
 from annals.streaming.batches import FILE_SOURCE_OPTIONS, drain
 
 
-def follow_deliveries(landing: Landing, store: Store, dimension: Dimension) -> list[date]:
+def follow_deliveries(
+    landing: Landing, store: Store, dimension: Dimension, max_missing_share: float | None = None
+) -> list[date]:
     """Take in the files that have arrived since the last call, and run the complete deliveries.
 
     Files are parsed once, as they come and in any batches. A delivery is run only after it was
     sealed, and only after all earlier ones, so some of its files are never taken for the whole.
-    Returns the run dates that were published.
+    Returns the run dates that were published; see ``run_intake`` for ``max_missing_share``.
     """
     # Seals are read first: the stream then takes in at least the files that they vouch for.
     complete = list(takewhile(landing.is_sealed, pending(store, landing.deliveries())))
@@ -26,7 +28,7 @@ def follow_deliveries(landing: Landing, store: Store, dimension: Dimension) -> l
     records = Intake.slimmed(landing.stream(**FILE_SOURCE_OPTIONS))
     writer = records.writeStream.format("orc").partitionBy(*Intake.PARTITIONS)
     drain(writer.options(path=str(intake.records_folder), **ORC_OPTIONS), store)
-    return run_intake(intake, store, dimension, complete)
+    return run_intake(intake, store, dimension, complete, max_missing_share)
 
 
 def stream_intake(landing: Landing, store: Store) -> Intake:

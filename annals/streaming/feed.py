@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from annals.dimension import Dimension
-from annals.functions.rows import filled, packed
+from annals.functions.rows import filled
 from annals.operators.feed import ORDER, is_delete, last_changes, with_validity
 from annals.operators.skew import HotKeys, lookup_join
 from annals.session import preferring
@@ -102,14 +102,8 @@ class ExactHistory:
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         """Cancel each retraction against the row that it takes back."""
-        identity = ["change_id", "effective", "valid_to"]
-        content = packed(["changed_at", "op", *self.dimension.columns])
-        return (
-            rows.groupBy(*identity)
-            .agg(F.sum("_sign").cast("int").alias("_sign"), F.any_value(content).alias("_content"))
-            .where("_sign > 0")
-            .select(*identity, "_content.*", "_sign")
-        )
+        content = rows.drop("_sign").columns
+        return rows.groupBy(*content).agg(F.expr("int(sum(_sign)) AS _sign")).where("_sign > 0")
 
 
 def follow_daily_counts(changes: DataFrame, store: Store, late_after_hours: int = 24) -> None:

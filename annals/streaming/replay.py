@@ -1,50 +1,50 @@
-"""Playing recorded rows into a streaming job, as when a new job has to catch up on the past."""
+"""Playing recorded rows into a streaming job, as when a new job has to catch up on the past.
 
-from collections.abc import Iterator
+Files are written out of the job's sight and then appear whole, by a rename, in waves.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from annals.sources.deliveries import Landing
-from annals.sources.files import Location, unique_name
-
-
-def arrive_in_waves(rows: DataFrame, folder: str, time_column: str, waves: int) -> Iterator[int]:
-    """Let the rows appear in ``folder`` as Parquet, oldest first, pausing after each wave.
-
-    The waves are of about equal size, and each appears at once. Rows without a time come first.
-    """
-    timed = rows.withColumn("_seconds", F.col(time_column).cast("timestamp").cast("double"))
-    cuts = timed.approxQuantile("_seconds", [wave / waves for wave in range(1, waves)], 0.01)
-    wave_of_row = F.size(F.filter(F.lit(cuts), lambda cut: cut < F.col("_seconds")))
-
-    target = Location(rows.sparkSession, folder)
-    waiting = target / unique_name("_waiting")
-    timed.withColumn("wave", wave_of_row).drop("_seconds").write.parquet(
-        str(waiting), partitionBy="wave"
-    )
-    for wave in range(waves):
-        files, arrived = waiting / f"wave={wave}", target / unique_name(f"wave_{wave}")
-        if files.exists():
-            files.move_to(arrived)
-        else:
-            rows.limit(0).write.parquet(str(arrived))
+from annals.sources.files import Location
+from annals.sources.line_archive import restore_files
+from annals.workspace import new_folder
+
+
+def arrive_in_waves(rows: DataFrame, folder: str, waves: int) -> Iterator[int]:
+    """Let the rows appear in ``folder`` as Parquet, in stored order, pausing after each wave."""
+    spark = rows.sparkSession
+    waiting, inbox = Location(spark, new_folder(spark, "waiting")), Location(spark, folder)
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / waves)).parquet(str(waiting))
+    inbox.make_folder()
+    for wave, names in enumerate(_cut(waiting.names(), waves)):
+        for name in names:
+            (waiting / name).move_to(inbox / name)
         yield wave
     waiting.remove()
 
 
-def deliver_in_waves(recorded: Landing, watched: Landing, waves: int) -> Iterator[int]:
-    """Move delivered files to the watched folder in name order, pausing after each wave.
+def deliver_in_waves(lines: DataFrame, watched: Landing, waves: int) -> Iterator[int]:
+    """Let archived CSV files appear in a landing in name order, pausing after each wave.
 
     A wave may end in the middle of a delivery. Each delivery is sealed after its last file.
     """
-    deliveries = recorded.deliveries()
+    waiting = Landing(watched.spark, new_folder(watched.spark, "waiting"), watched.format)
+    restore_files(lines, waiting)
+    deliveries = waiting.deliveries()
     files = [(run_date, name) for run_date, names in deliveries.items() for name in names]
-    cuts = [len(files) * wave // waves for wave in range(waves + 1)]
     watched.folder.make_folder()
-    for wave in range(waves):
-        for run_date, name in files[cuts[wave] : cuts[wave + 1]]:
-            (recorded.folder / name).move_to(watched.folder / name)
+    for wave, arriving in enumerate(_cut(files, waves)):
+        for run_date, name in arriving:
+            (waiting.folder / name).move_to(watched.folder / name)
             if name == deliveries[run_date][-1]:
                 watched.seal(run_date)
         yield wave
+    waiting.folder.remove()
+
+
+def _cut(items: Sequence, parts: int) -> list[Sequence]:
+    return [items[len(items) * n // parts : len(items) * (n + 1) // parts] for n in range(parts)]

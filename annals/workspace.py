@@ -1,7 +1,6 @@
 """Working space that all executors can reach and that outlives any of them."""
 
 import tempfile
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,7 +31,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    scratch = Path(tempfile.mkdtemp(prefix="annals-")).as_uri()
+    scratch = "file:" + tempfile.mkdtemp(prefix="annals-")
     Location(spark, scratch).remove_on_exit()
     context.setCheckpointDir(scratch)
     return context.getCheckpointDir()

@@ -35,7 +35,8 @@ def annals(landing, store, tmp_path, capsys):
     """Runs a command on three deliveries of accounts, checks its status and returns its output."""
     for run_date, record in {JAN: "a,x,1", FEB: "a,x,2", MAR: "b,x,3"}.items():
         deliver(landing, run_date, record)
-    spec = {"columns": "id STRING, label STRING, balance INT", "keys": ["id"], "tracked": ["balance"]}
+    columns = "id STRING, label STRING, balance INT"
+    spec = {"columns": columns, "keys": ["id"], "tracked": ["balance"]}
     (tmp_path / "accounts.json").write_text(json.dumps(spec))
     places = {
         "store": f"--store {store.root}",

@@ -51,7 +51,7 @@ def test_well_formed_records(spark):
         ",,,": (None, None, None, None),
     }
     rows = parsed(spark, records, TYPED)
-    assert {row.status for row in rows} == {"well_formed"}
+    assert {row.record_status for row in rows} == {"well_formed"}
     assert [row[-4:] for row in rows] == list(records.values())
 
 
@@ -67,7 +67,7 @@ def test_faulty_records(spark):
         },
     }
     rows = parsed(spark, faults, TYPED)
-    assert [(row.status, row.bad_column) for row in rows] == list(faults.values())
+    assert [(row.record_status, row.bad_column) for row in rows] == list(faults.values())
 
 
 @pytest.mark.parametrize("trim", [True, False])
@@ -78,7 +78,7 @@ def test_random_lines_are_split_by_the_rules(spark, trim):
     schema = StructType().add("a", "string").add("b", "string").add("c", "string")
     for line, row in zip(lines, parsed(spark, lines, schema, trim=trim), strict=True):
         fields = fields_of(line, trim)
-        assert (row.status == "well_formed") == (len(fields) == 3), repr(line)
+        assert (row.record_status == "well_formed") == (len(fields) == 3), repr(line)
         assert len(fields) != 3 or list(row[-3:]) == fields, repr(line)
 
 
@@ -129,7 +129,7 @@ def test_archived_lines_are_restored_as_they_were(spark, landing, tmp_path):
 
 def test_a_long_file_is_restored_in_pieces(spark, landing):
     rows = [("user_20200110_0.csv", number, f"a,x,{number}") for number in range(2, 11)]
-    restore_files(frame(spark, rows, LINES), landing, lines_per_file=4)
+    restore_files(frame(spark, rows, LINES), landing, first_piece=2)
     assert len(landing.deliveries()[JAN]) == 3
     assert bag(landing.snapshots([JAN]).select("balance")) == bag(zip(range(2, 11)))
 

@@ -14,8 +14,9 @@ def test_the_example_in_the_readme(spark, tmp_path):
     (example,) = re.findall(r"```python\n(.*?)```", (ROOT / "README.md").read_text(), re.DOTALL)
     names = {"spark": spark, "folder": str(tmp_path)}
     exec(example, names)
+    february, march = date(2024, 2, 1), date(2024, 3, 1)
     assert bag(names["prices"].select("as_of", "sku", "price")) == bag(
-        [(date(2024, 2, 1), "tea", 3.0), (date(2024, 2, 1), "jam", 4.0), (date(2024, 3, 1), "tea", 3.5)]
+        [(february, "tea", 3.0), (february, "jam", 4.0), (march, "tea", 3.5)]
     )
 
 

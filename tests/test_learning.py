@@ -77,8 +77,10 @@ def test_every_active_user_gets_the_same_probability_each_time(spark, hostile_di
 
 
 def test_a_history_of_one_run_teaches_nothing(spark, tmp_path):
-    write_tables(tmp_path, user_history=[{"user_id": "a", "eff_dt": JAN, "exp_dt": OPEN_END}])
-    assert bag(learning.predict_next_change(spark, str(tmp_path))) == bag([("a", 0.5)])
+    starts = {"sound": JAN, "inverted": date(2100, 1, 1)}
+    rows = [{"user_id": user, "eff_dt": starts[user], "exp_dt": OPEN_END} for user in starts]
+    write_tables(tmp_path, user_history=rows)
+    assert bag(learning.predict_next_change(spark, str(tmp_path))) == bag((u, 0.5) for u in starts)
 
 
 def test_segments_are_about_as_tight_as_the_best_of_many_tries(spark, any_dir):
@@ -110,7 +112,7 @@ def test_five_different_points_give_five_segments_however_close(spark, partition
 def test_jumps_and_drops_stand_out_from_steady_growth(spark):
     starts = [date(2020, month, 1) for month in range(1, 7)]
     ends = [start - timedelta(days=1) for start in starts[1:]] + [OPEN_END]
-    delivered = {"steady": 112, "idle": 110, "unknown": None, "jump": 900, "drop": 3, "negative": -1}
+    delivered = {"steady": 112, "idle": 110, "null": None, "jump": 900, "drop": 3, "negative": -1}
     versions = [
         (key, "x", 100 + 2 * month, *validity)
         for key in delivered

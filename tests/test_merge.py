@@ -95,7 +95,7 @@ def test_hot_keys_are_merged_alike(sides):
 def test_a_small_snapshot_is_brought_to_a_large_history(spark, sides):
     stored, delivered = sides
     long_closed = spark.range(1_000_000).selectExpr(
-        "string(id)", "'padding'", "0", "DATE'2000-01-01'", "date_add(DATE'2000-01-01', int(id % 9))"
+        "string(id)", "'padding'", "0", "date_from_unix_date(0)", "date_from_unix_date(id % 9)"
     )
     merged = merge_snapshot(stored.union(long_closed), delivered, ACCOUNTS, MAR)
     assert "BroadcastHashJoin" in physical_plan(merged)
@@ -155,7 +155,7 @@ def test_four_month_ends_give_four_adjoining_versions(spark):
 
 def test_overwritten_columns_change_in_closed_versions_too(spark):
     stored = history(
-        spark, ("a", "old", 1, JAN, FEB_9), ("a", "old", 2, FEB, OPEN_END), ("b", "x", 1, JAN, FEB_9)
+        spark, ("a", "x", 1, JAN, FEB_9), ("a", "x", 2, FEB, OPEN_END), ("b", "x", 1, JAN, FEB_9)
     )
     merged = merge_overwriting(stored, snapshot(spark, ("a", None, 2)), ACCOUNTS, MAR, ["label"])
     assert bag(merged) == bag(

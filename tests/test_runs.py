@@ -3,10 +3,12 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql.types import StructType
 
-from annals import OPEN_END, first_run, merge_snapshot, monthly_run
+from annals import OPEN_END, Dimension, first_run, merge_snapshot, monthly_run
 from annals.plans import file_runs, maintenance, runs
 from annals.plans.current_table import upsert_pending
+from annals.sources.deliveries import DeliveryFormat, Landing
 from tests.support import (
     ACCOUNTS,
     APR,
@@ -81,7 +83,8 @@ def test_a_rerun_does_not_undo_a_repair_that_came_between(store):
 def test_a_restart_does_only_the_unpublished_runs(spark, any_layout):
     snapshots = archive(spark, {JAN: [("a", "x", 1)], FEB: [("a", "x", 2)], MAR: [("b", "x", 3)]})
     run(any_layout, JAN, ("a", "x", 1))
-    runs.stage_run(any_layout, FEB, lambda rows: merge_snapshot(rows, snapshot(spark), ACCOUNTS, FEB))
+    nobody = snapshot(spark)
+    runs.stage_run(any_layout, FEB, lambda rows: merge_snapshot(rows, nobody, ACCOUNTS, FEB))
 
     restarted = reopened(any_layout)
     assert bag(restarted.read()) == bag([("a", "x", 1, JAN, OPEN_END)])
@@ -101,7 +104,9 @@ def test_partitioned_runs_leave_the_files_of_closed_versions_alone(spark, store)
     run(store, APR, ("a", "x", 1))
     kept = {path for path in data_files(store) if before.get(path) == path.stat().st_mtime_ns}
     assert kept == {path for path in before if path.parent.name != f"exp_dt={OPEN_END}"}
-    assert bag(store.read()) == bag([*closed, ("a", "x", 1, FEB, MAR_9), ("a", "x", 1, APR, OPEN_END)])
+    assert bag(store.read()) == bag(
+        [*closed, ("a", "x", 1, FEB, MAR_9), ("a", "x", 1, APR, OPEN_END)]
+    )
 
 
 def test_a_snapshot_that_lacks_too_many_keys_is_refused(spark, store):
@@ -160,7 +165,7 @@ def test_every_record_is_either_used_or_set_aside(landing, store):
     first = file_runs.first_run_from_files(landing, store, ACCOUNTS, "20200110")
     second = file_runs.monthly_run_from_files(landing, store, ACCOUNTS, "20200210")
 
-    faults = ("status", "bad_column", "line")
+    faults = ("record_status", "bad_column", "line")
     assert bag(first.malformed().select(*faults)) == bag([("field_count", None, "junk")])
     assert bag(second.malformed().select(*faults)) == bag([("bad_value", "balance", "b,x,many")])
     assert bag(second.ignored().select("balance", "reason")) == bag(
@@ -169,6 +174,30 @@ def test_every_record_is_either_used_or_set_aside(landing, store):
     assert bag(store.read()) == bag([("a", "x", 1, JAN, FEB_9), ("a", "x", 3, FEB, OPEN_END)])
 
 
+def test_a_delivery_in_another_format_closes_nobody_if_guarded(landing, store):
+    published = run(store, JAN, ("a", "x", 1))
+    deliver(landing, FEB, "a;x;1")
+    with pytest.raises(ValueError, match="too many"):
+        file_runs.monthly_run_from_files(
+            landing, store, ACCOUNTS, "20200210", max_missing_share=0.5
+        )
+    assert reopened(store).current == published
+
+
+def test_everyday_column_names_do_not_clash_with_those_of_the_jobs(spark, store, tmp_path):
+    columns = StructType.fromDDL("store INT, status STRING, count INT, copies INT, date DATE")
+    orders = Dimension.of(columns, ["store"])
+    landing = Landing(spark, str(tmp_path), DeliveryFormat(columns))
+    deliver(landing, JAN, "1,new,1,1,2020-01-10")
+    deliver(landing, FEB, "1,paid,1,1,2020-01-10")
+    file_runs.run_pending_deliveries(landing, store, orders)
+    deliver(landing, FEB, "1,paid,1,2,2020-01-10")
+    file_runs.monthly_run_from_files(landing, store, orders, "20200210")
+    assert bag(store.read()) == bag(
+        [(1, "new", 1, 1, JAN, JAN, FEB_9), (1, "paid", 1, 2, JAN, FEB, OPEN_END)]
+    )
+
+
 def test_pending_deliveries_are_run_in_order_and_guarded(landing, store):
     deliver(landing, MAR, "a,x,2", "b,x,1")
     deliver(landing, FEB, "a,x,1")

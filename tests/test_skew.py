@@ -25,7 +25,8 @@ def fixed_tasks(as_if_large, setting):
 def skewed(spark, request):
     """Snapshot rows, of which one key holds a third."""
     key = f"IF(id % 3 = 0, {request.param}, string(id DIV 3))"
-    return spark.range(0, ROWS, 1, 8).selectExpr(f"{key} AS id", "'x' AS label", "int(id) AS balance")
+    numbers = spark.range(0, ROWS, 1, 8)
+    return numbers.selectExpr(f"{key} AS id", "'x' AS label", "int(id) AS balance")
 
 
 def largest_task(rows):

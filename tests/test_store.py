@@ -42,7 +42,8 @@ def test_staged_rows_are_invisible_until_committed(spark, any_store):
 
 def test_a_failed_write_leaves_the_old_state_readable(spark, any_store):
     any_store.publish(history(spark, *OLD), JAN)
-    failing = any_store.read().withColumn("label", F.raise_error("failed on purpose").cast("string"))
+    failure = F.raise_error("failed on purpose").cast("string")
+    failing = any_store.read().withColumn("label", failure)
     with pytest.raises((PySparkException, Py4JJavaError), match="failed on purpose"):
         any_store.publish(failing, FEB)
     assert reopened(any_store).current.run_date == JAN
