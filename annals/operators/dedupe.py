@@ -31,18 +31,15 @@ def deciding(precedence: Sequence[str], wanted: Iterable[str]) -> Sequence[str]:
 
 def runners_up(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """The rows that ``greatest_per`` leaves out, further copies of a winner included."""
-
-    def placed(entrants: DataFrame, group: Sequence[str]) -> DataFrame:
-        return _placed(entrants.repartition(*group), group, precedence)
-
     hot = HotKeys.of(rows, keys)
-    if not hot:
-        return placed(rows, keys).where("_place > 1").drop("_place")
-    # A hot key holds one heat per slice, and only the heats' winners meet in the final.
     ordinary, crowded = hot.split(rows)
-    heats = placed(hot.scatter(crowded), hot.columns).drop(hot.salt)
-    final = placed(ordinary.unionByName(heats.where("_place = 1").drop("_place")), keys)
-    return heats.unionByName(final).where("_place > 1").drop("_place")
+    placed = _placed(ordinary.repartition(*keys), keys, precedence)
+    beaten = placed.where("_place > 1").drop("_place")
+    if not hot:
+        return beaten
+    # Ranking all rows of a hot key would take one task, whereas its winner is cheap to find.
+    all_but_winners = bag_difference(crowded, greatest_per(crowded, keys, precedence))
+    return beaten.unionByName(all_but_winners.drop("effect"))
 
 
 def net_copies(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -9,14 +9,14 @@ treat them apart. Without hot keys, their plans carry no trace of this.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annals.functions.rows import packed
+from annals.functions.rows import packed, quoted
 
 # A key is hot, and is cut into slices, once it would fill this share of a shuffle partition.
 _SLICE_SHARE = 0.25
@@ -35,17 +35,19 @@ class HotKeys:
     """The keys that hold too many rows for one task. False if there are none.
 
     Which keys are listed affects only how work is spread, never a result. Each of them holds more
-    than a quarter of a shuffle partition's rows, so there are fewer than four per partition and
-    the list is safe to broadcast at any data size.
+    than a quarter of a shuffle partition's rows, so there are fewer than four per partition at any
+    data size.
 
     Attributes:
         keys: The key columns.
-        table: One row per hot key: the struct ``_hot_key`` and its number of ``_slices``.
+        key_hash: SQL for the hash by which a key is recognized.
+        slices: For the hash of each hot key, the number of slices that its rows are cut into.
         salt: The name of the column that tells the slices of a key apart.
     """
 
     keys: tuple[str, ...]
-    table: DataFrame | None = None
+    key_hash: str = ""
+    slices: Mapping[int, int] = field(default_factory=dict)
     salt: str = "_salt"
 
     @classmethod
@@ -54,11 +56,18 @@ class HotKeys:
 
         This runs a job unless the rows are small, so pass rows that are cheap to scan.
         """
-        table = None if is_small(rows) else _sample_hot_keys(rows, keys)
-        return cls(tuple(keys), table, salt)
+        if is_small(rows):
+            return cls(tuple(keys), salt=salt)
+        types = dict(rows.select(*keys).dtypes)
+        if any("collate" in kind for kind in types.values()):
+            raise ValueError(f"keys must compare exactly, without a collation: {types}")
+        # The casts give equal keys equal hashes in tables whose key types differ.
+        casts = (f"try_cast({quoted(key)} AS {kind})" for key, kind in types.items())
+        key_hash = f"xxhash64({', '.join(casts)})"
+        return cls(tuple(keys), key_hash, _sample_slices(rows, key_hash), salt)
 
     def __bool__(self) -> bool:
-        return self.table is not None
+        return bool(self.slices)
 
     @property
     def columns(self) -> list[str]:
@@ -74,24 +83,30 @@ class HotKeys:
         if not self:
             return rows
         draw = F.xxhash64(packed(rows.columns), F.spark_partition_id())
-        salt = F.coalesce(F.pmod(draw, "_slices").cast("int"), F.lit(0))
-        return self._matched(rows, "left").withColumn(self.salt, salt).drop("_hot_key", "_slices")
+        salt = F.when(self._is_among(self.slices), F.pmod(draw, self._slice_count())).otherwise(0)
+        return rows.withColumn(self.salt, salt.cast("int"))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy each row of a hot key to all of the key's slices."""
         if not self:
             return rows
-        salt = F.expr("explode(sequence(0, coalesce(_slices, 1) - 1))")
-        return self._matched(rows, "left").withColumn(self.salt, salt).drop("_hot_key", "_slices")
+        return rows.withColumn(self.salt, F.explode(F.sequence(F.lit(0), self._slice_count() - 1)))
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys, and the rows of hot keys."""
         if not self:
             return rows, rows.limit(0)
-        return self._matched(rows, "left_anti"), self._matched(rows, "left_semi")
+        is_hot = self._is_among(self.slices)
+        return rows.where(~is_hot), rows.where(is_hot)
 
-    def _matched(self, rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(F.broadcast(self.table), packed(self.keys) == F.col("_hot_key"), how)
+    def _is_among(self, hashes: Iterable[int]) -> Column:
+        return F.expr(f"{self.key_hash} IN ({', '.join(f'{value}L' for value in hashes)})")
+
+    def _slice_count(self) -> Column:
+        hashes = defaultdict(list)
+        for value, count in self.slices.items():
+            hashes[count].append(value)
+        return F.coalesce(*(F.when(self._is_among(hashes[n]), n) for n in hashes), F.lit(1))
 
 
 def lookup_join(
@@ -101,15 +116,20 @@ def lookup_join(
     how: str = "left",
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Join rows of any skew to a side with few rows per key. ``how`` must not preserve that side.
+    """Join rows of any skew to a side with one row per key. ``how`` must not preserve that side.
 
-    Pass ``hot`` if the rows are costly to compute and their skew is known from their source.
+    The rows of hot keys are not shuffled: their few partners are broadcast to them. Pass ``hot``
+    if the rows are costly to sample and their skew is known from their source.
     """
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     if hot is None:
         hot = HotKeys.of(rows, keys)
-    return hot.scatter(rows).join(hot.replicate(lookup), hot.columns, how).drop(hot.salt)
+    if not hot:
+        return rows.join(lookup, list(keys), how)
+    (ordinary, crowded), (_, partners) = hot.split(rows), hot.split(lookup)
+    in_place = crowded.join(F.broadcast(partners), list(keys), how)
+    return ordinary.join(lookup, list(keys), how).unionByName(in_place)
 
 
 def full_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -141,28 +161,22 @@ def colocate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows if HotKeys.of(rows, keys) else rows.repartition(*keys)
 
 
-def _sample_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def _sample_slices(rows: DataFrame, key_hash: str) -> dict[int, int]:
     partitions = _shuffle_partitions(rows.sparkSession)
     all_slices = math.ceil(partitions / _SLICE_SHARE)
     fraction = _SAMPLE_BYTES_PER_PARTITION * partitions / max(_estimated_bytes(rows), 1)
-    counted = (
-        rows.select(packed(keys).alias("_hot_key"))
+    most_frequent = (
+        rows.selectExpr(f"{key_hash} AS hash")
         .sample(min(max(fraction, _LEAST_SAMPLE_FRACTION), 1.0), seed=0)
-        .rollup("_hot_key")
+        .rollup("hash")
         .count()
-        .orderBy(F.desc("count"), F.asc_nulls_first("_hot_key"))
-        .limit(all_slices + 1)
-        .toArrow()
+        .orderBy(F.desc("count"))
+        .take(all_slices + 1)
     )
-    # The rollup's grand total comes first, then the keys from the most frequent down.
-    total, *counts = counted["count"].to_pylist() or [0]
-    slice_rows = max(total / all_slices, 1)
-    slices = [math.ceil(count / slice_rows) for count in counts if count > slice_rows]
-    if not slices:
-        return None
-    hot_keys = counted["_hot_key"].slice(1, len(slices))
-    table = pa.table({"_hot_key": hot_keys, "_slices": pa.array(slices, pa.int32())})
-    return rows.sparkSession.createDataFrame(table)
+    counts = dict(most_frequent)
+    # The rollup's grand total has no hash.
+    slice_rows = max(counts.pop(None, 0) / all_slices, 1)
+    return {value: math.ceil(n / slice_rows) for value, n in counts.items() if n > slice_rows}
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -67,7 +67,7 @@ def run_chain_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = inputs.landing(spark, data_dir, DeliveryFormat(PROFILES.snapshot_schema))
     store = inputs.new_store(spark, "history", retain=2)
     if not file_runs.run_pending_deliveries(landing, store, PROFILES):
-        return spark.createDataFrame([], PROFILES.schema)
+        return spark.range(0).to(PROFILES.schema)
     return store.read()
 
 

@@ -15,8 +15,9 @@ from annals.sources.deliveries import DeliveryFormat, Landing
 from annals.sources.store import Store
 from annals.streaming.batches import parquet_stream
 from annals.streaming.deliveries import follow_deliveries
-from annals.streaming.feed import CurrentTable, ExactHistory, follow_daily_counts
+from annals.streaming.feed import CurrentTable, ExactHistory
 from annals.streaming.lookup import follow_reviews
+from annals.streaming.monitor import follow_daily_counts
 from annals.streaming.replay import arrive_in_waves, deliver_in_waves
 from annals.workspace import materialize, new_folder
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -30,6 +31,16 @@ def drain(writer: DataStreamWriter, store: Store) -> None:
         query.stop()
 
 
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it. Needs update mode.
+
+    Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a row that is
+    repeated over and over doesn't overload a task. The time is that of the batch, also in a rerun.
+    """
+    arrivals = rows.withColumn("_time", F.current_timestamp()).groupBy(*rows.columns)
+    return arrivals.agg(F.expr("min(_time) = max(_time) AS _new")).where("_new").drop("_new")
+
+
 def append_increment(
     store: Store,
     increment: DataFrame,

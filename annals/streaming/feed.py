@@ -6,25 +6,17 @@ which makes Spark's repetition of the last batch after a stop harmless.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from annals.dimension import Dimension
 from annals.functions.rows import filled
 from annals.operators.feed import ORDER, is_delete, last_changes, with_validity
 from annals.operators.skew import HotKeys, lookup_join
-from annals.session import preferring
 from annals.sources.store import Store
 from annals.streaming.batches import append_increment, drain
 from annals.workspace import materialize
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class CurrentTable:
@@ -96,8 +88,10 @@ class ExactHistory:
     def _outdated_by(self, arrived: DataFrame) -> DataFrame:
         keys = self.dimension.keys
         earliest = arrived.groupBy(*keys).agg(F.min("changed_at").alias("_since"))
-        touched = lookup_join(self.store.read(), earliest, keys, "inner")
-        still_valid = touched.where("valid_to IS NULL OR valid_to >= _since").drop("_since")
+        # Whatever ended before the whole batch is left out at the scan, and never shuffled.
+        recent = self.store.read().where(_lasts_until(arrived.agg(F.min("changed_at")).scalar()))
+        touched = lookup_join(recent, earliest, keys, "inner")
+        still_valid = touched.where(_lasts_until(F.col("_since"))).drop("_since")
         return materialize(self._resolve(still_valid), "outdated_changes")
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
@@ -106,28 +100,5 @@ class ExactHistory:
         return rows.groupBy(*content).agg(F.expr("int(sum(_sign)) AS _sign")).where("_sign > 0")
 
 
-def follow_daily_counts(changes: DataFrame, store: Store, late_after_hours: int = 24) -> None:
-    """Keep a table that counts each day's changes, by operation and by lateness of receipt.
-
-    A repeat may come at any time, so the state store remembers every ``change_id``. The ids are
-    spread evenly by their hash and kept in RocksDB, and a batch checkpoints only those it adds.
-    """
-    late = f"received_at > changed_at + INTERVAL {late_after_hours} HOURS"
-    counts = (
-        changes.selectExpr("change_id", "op", "date(changed_at) AS change_day", f"{late} AS late")
-        .dropDuplicates(["change_id"])
-        .groupBy("change_day")
-        .agg(
-            F.expr("count(*) AS total_changes"),
-            F.expr("count_if(op = 'I') AS inserts"),
-            F.expr("count_if(op = 'U') AS updates"),
-            F.expr("count_if(op = 'D') AS deletes"),
-            F.expr("count_if(late) AS late_changes"),
-        )
-    )
-
-    def publish(days: DataFrame, _: int) -> None:
-        store.publish(days)
-
-    with preferring(changes.sparkSession, _STATE_ON_DISK):
-        drain(counts.writeStream.outputMode("complete").foreachBatch(publish), store)
+def _lasts_until(moment: Column) -> Column:
+    return F.col("valid_to").isNull() | (F.col("valid_to") >= moment)

@@ -60,6 +60,16 @@ def test_a_lookup_join_equals_the_plain_join(skewed, how):
     assert largest_task(joined) < ROWS / 4
 
 
+def test_copies_of_one_row_stay_spread_in_a_lookup_join(spark):
+    copies = spark.range(0, ROWS, 1, 8).selectExpr("IF(id % 3 = 0, -1, id) AS id")
+    assert largest_task(lookup_join(copies, spark.range(-1, ROWS), ["id"])) < ROWS / 8
+
+
+def test_a_hot_key_finds_a_partner_whose_key_has_a_wider_type(spark):
+    rows = spark.range(ROWS).selectExpr("int(id % 2) AS id")
+    assert lookup_join(rows, spark.range(0, 2**40, 2**39), ["id"], "inner").count() == ROWS / 2
+
+
 def test_a_full_join_with_hot_keys_on_both_sides_equals_the_plain_join(spark, skewed):
     other = spark.range(40).selectExpr(
         "elt(int(id % 5) + 1, 'hot', '7', 'stranger', NULL, string(id)) AS id", "id AS number"

@@ -15,8 +15,9 @@ from annals.queries.expected import expected_sql
 from annals.sources.tables import SCHEMAS, table_path
 from annals.streaming.batches import parquet_stream
 from annals.streaming.deliveries import follow_deliveries, stream_intake
-from annals.streaming.feed import CurrentTable, ExactHistory, follow_daily_counts
+from annals.streaming.feed import CurrentTable, ExactHistory
 from annals.streaming.lookup import follow_reviews
+from annals.streaming.monitor import follow_daily_counts
 from tests.support import (
     ACCOUNTS,
     FEB,
