@@ -11,8 +11,9 @@ from annals.dimension import Dimension
 from annals.functions.dates import parse_run_date
 from annals.functions.rows import filled
 from annals.operators.dedupe import runners_up
-from annals.operators.merge import stamped
-from annals.plans.runs import admit, check_order, first_run, monthly_run, pending
+from annals.operators.merge import initial_history, stamped
+from annals.plans import runs
+from annals.session import side_by_side
 from annals.sources.deliveries import WELL_FORMED, Landing
 from annals.sources.files import Location, unique_name
 from annals.sources.orc import write_orc
@@ -87,8 +88,13 @@ def first_run_from_files(
     """
     run_date = parse_run_date(run_arg)
     records = landing.records([run_date])
-    intake = take_in(landing, store, records.where(f"NOT ({WELL_FORMED})"))
-    first_run(store, records.where(WELL_FORMED), dimension, run_date)
+    history = initial_history(records.where(WELL_FORMED), dimension, run_date)
+    staged, intake = side_by_side(
+        store.spark,
+        lambda: store.stage(history, run_date),
+        lambda: take_in(landing, store, records.where(f"NOT ({WELL_FORMED})")),
+    )
+    store.commit(staged)
     return intake
 
 
@@ -106,13 +112,19 @@ def monthly_run_from_files(
     With ``max_missing_share``, a delivery that lacks more of the open keys is refused.
     """
     run_date = parse_run_date(run_arg)
-    check_order(store, run_date)
+    runs.check_order(store, run_date)
     intake = take_in(landing, store, landing.records([run_date]))
-    intake.set_aside_ignored(dimension, [run_date])
     snapshot = intake.snapshot(run_date)
-    if not admit(store, snapshot, dimension, run_date, max_missing_share):
+    if not runs.admit(store, snapshot, dimension, run_date, max_missing_share):
         raise ValueError(f"the delivery {run_arg} lacks too many keys; see {intake.folder}")
-    monthly_run(store, snapshot, dimension, run_date, close_missing=close_missing)
+    staged, _ = side_by_side(
+        store.spark,
+        lambda: runs.stage_monthly_run(
+            store, snapshot, dimension, run_date, close_missing=close_missing
+        ),
+        lambda: intake.set_aside_ignored(dimension, [run_date]),
+    )
+    runs.commit_run(store, staged)
     return intake
 
 
@@ -120,7 +132,7 @@ def run_pending_deliveries(
     landing: Landing, store: Store, dimension: Dimension, max_missing_share: float | None = None
 ) -> list[date]:
     """Find the deliveries that are newer than the history and ``run_intake`` on them."""
-    run_dates = pending(store, landing.deliveries())
+    run_dates = runs.pending(store, landing.deliveries())
     if not run_dates:
         return []
     intake = take_in(landing, store, landing.records(run_dates))
@@ -145,9 +157,9 @@ def run_intake(
     for run_date in run_dates:
         snapshot = intake.snapshot(run_date)
         if store.current is None:
-            published.append(first_run(store, snapshot, dimension, run_date, deduplicate=True))
-        elif admit(store, snapshot, dimension, run_date, max_missing_share):
-            published.append(monthly_run(store, snapshot, dimension, run_date))
+            published.append(runs.first_run(store, snapshot, dimension, run_date, deduplicate=True))
+        elif runs.admit(store, snapshot, dimension, run_date, max_missing_share):
+            published.append(runs.monthly_run(store, snapshot, dimension, run_date))
     return [state.run_date for state in published]
 
 

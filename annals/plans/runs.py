@@ -71,11 +71,24 @@ def monthly_run(
     close_missing: bool = True,
 ) -> State:
     """Merge a snapshot into the store's history and publish the result; see ``publish_run``."""
+    staged = stage_monthly_run(store, snapshot, dimension, run_date, close_missing=close_missing)
+    return commit_run(store, staged)
+
+
+def stage_monthly_run(
+    store: Store,
+    snapshot: DataFrame,
+    dimension: Dimension,
+    run_date: date,
+    *,
+    close_missing: bool = True,
+) -> State:
+    """The first half of ``monthly_run``, which ``commit_run`` completes."""
 
     def merge(history: DataFrame) -> DataFrame:
         return merge_snapshot(history, snapshot, dimension, run_date, close_missing=close_missing)
 
-    return publish_run(store, run_date, merge)
+    return stage_run(store, run_date, merge)
 
 
 def overwriting_run(
@@ -117,16 +130,8 @@ def publish_run(
     Submitting the latest run again redoes it from the state before it. If that changes nothing,
     the published state stays. An earlier run date is refused.
     """
-    published = store.published()
     staged = stage_run(store, run_date, merge, rewrites_closed=rewrites_closed)
-    if run_date == published.run_date and staged.schema.names == published.schema.names:
-        affected = F.lit(True) if rewrites_closed else F.col("exp_dt") >= day_before(run_date)
-        if net_copies(store.read().where(affected), store.read(staged).where(affected)).isEmpty():
-            log.info("run %s was already published with the same result", run_date)
-            store.discard(staged)
-            return published
-    log.info("publishing run %s in %s", run_date, store.root)
-    return store.commit(staged)
+    return commit_run(store, staged, rewrites_closed=rewrites_closed)
 
 
 def stage_run(
@@ -148,6 +153,18 @@ def stage_run(
     )
 
 
+def commit_run(store: Store, staged: State, *, rewrites_closed: bool = False) -> State:
+    """Publish a staged run, unless the same run is published with the same rows."""
+    published, run_date = store.published(), staged.run_date
+    if run_date == published.run_date and staged.schema.names == published.schema.names:
+        affected = F.lit(True) if rewrites_closed else F.col("exp_dt") >= day_before(run_date)
+        if net_copies(store.read().where(affected), store.read(staged).where(affected)).isEmpty():
+            log.info("run %s was already published with the same result", run_date)
+            store.discard(staged)
+            return published
+    return store.commit(staged)
+
+
 def check_order(store: Store, run_date: date) -> None:
     """Refuse a run that has no history to build on, or that lies before the published one."""
     published = store.published()

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annals.functions.dates import is_open
-from annals.operators.merge import merge_snapshot, stamped
+from annals.operators.merge import stamped
 from annals.operators.snapshots import run_dates, snapshot_at
 from annals.plans import file_runs, runs
 from annals.plans.current_table import upsert_pending
 from annals.profiles import FOLDER_PROFILES, PROFILES
 from annals.queries import inputs
 from annals.queries.inputs import LAST_STORED_RUN, NEXT_RUN, NEXT_TWO_RUNS
+from annals.session import side_by_side
 from annals.sources.deliveries import DeliveryFormat
 from annals.sources.store import Store
 from annals.sources.tables import read_table
@@ -45,8 +46,11 @@ def monthly_run_to_folder(
     spark: SparkSession, data_dir: str, run_arg: str = "20180831"
 ) -> DataFrame:
     """Merge a CSV delivery into the ORC history folder, comparing 15 columns."""
-    landing = inputs.landing(spark, data_dir, _FOLDER_FORMAT, run_arg)
-    store = inputs.folder_history_store(spark, data_dir)
+    landing, store = side_by_side(
+        spark,
+        lambda: inputs.landing(spark, data_dir, _FOLDER_FORMAT, run_arg),
+        lambda: inputs.folder_history_store(spark, data_dir),
+    )
     file_runs.monthly_run_from_files(landing, store, FOLDER_PROFILES, run_arg)
     return store.read()
 
@@ -55,9 +59,13 @@ def monthly_run_to_table(
     spark: SparkSession, data_dir: str, run_arg: str = "20180831", table: str | None = None
 ) -> DataFrame:
     """Merge a CSV delivery into a catalog table, comparing 17 columns."""
-    landing = inputs.landing(spark, data_dir, _TABLE_FORMAT, run_arg)
     store = inputs.new_history_table(spark, table)
-    store.publish(stamped(read_table(spark, data_dir, "folder_history"), PROFILES), LAST_STORED_RUN)
+    history = stamped(read_table(spark, data_dir, "folder_history"), PROFILES)
+    landing, _ = side_by_side(
+        spark,
+        lambda: inputs.landing(spark, data_dir, _TABLE_FORMAT, run_arg),
+        lambda: store.publish(history, LAST_STORED_RUN),
+    )
     file_runs.monthly_run_from_files(landing, store, PROFILES, run_arg)
     return store.read()
 
@@ -81,8 +89,7 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     due = runs.pending(stopped, run_dates(snapshots))
     if len(due) >= 2:
         runs.monthly_run(stopped, snapshot_at(snapshots, due[0]), PROFILES, due[0])
-        second = snapshot_at(snapshots, due[1])
-        runs.stage_run(stopped, due[1], lambda rows: merge_snapshot(rows, second, PROFILES, due[1]))
+        runs.stage_monthly_run(stopped, snapshot_at(snapshots, due[1]), PROFILES, due[1])
 
     restarted = Store(spark, str(stopped.root))
     runs.catch_up(restarted, snapshots, PROFILES)

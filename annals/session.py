@@ -1,8 +1,10 @@
-"""The Spark session of the command line, and settings that hold for part of a job."""
+"""Starting a Spark session, and using it for several writes at once or with passing settings."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -12,6 +14,16 @@ def get_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSe
     return SparkSession.builder.appName(name).config(map=config).getOrCreate()
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at the same time, so that one fills the cores that another leaves idle.
+
+    Returns their results, or raises the first one's failure, once all of them have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of the settings that the session leaves unset."""

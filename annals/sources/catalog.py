@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from annals.functions.rows import conform, quoted
+from annals.sources.files import Location
 from annals.sources.store import State, Store
 
 
@@ -19,7 +20,8 @@ class CatalogStore(Store):
 
     def __init__(self, spark: SparkSession, name: str, root: str, **options) -> None:
         _refuse_partitions(options)
-        super().__init__(spark, root, **options)
+        # The catalog would look for a relative path in its warehouse.
+        super().__init__(spark, Location(spark, root).absolute(), **options)
         self.name = name
         self._identifier = ".".join(map(quoted, name.split(".")))
         if self.current:

@@ -27,6 +27,10 @@ class Location:
     def __str__(self) -> str:
         return self.path
 
+    def absolute(self) -> str:
+        """The path with its file system, so that it means the same wherever it is used."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._hadoop_path)

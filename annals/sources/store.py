@@ -11,6 +11,7 @@ is replacing, and a job that stops half-way leaves nothing that anyone reads.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
@@ -21,6 +22,8 @@ from pyspark.sql.types import StructType
 from annals.sources.files import Location, unique_name
 from annals.sources.orc import write_orc
 
+log = logging.getLogger(__name__)
+
 _DATE_FIELDS = ("run_date", "runs_from")
 
 
@@ -207,7 +210,8 @@ class Store:
         if self.current:
             raise ValueError(f"{self.root} already holds a published state")
         schema = schema or self.spark.read.format(file_format).load(path).schema
-        state = State(unique_name("state"), None, run_date, schema, (path,), None, file_format)
+        folders = (Location(self.spark, path).absolute(),)
+        state = State(unique_name("state"), None, run_date, schema, folders, None, file_format)
         return self.commit(state)
 
     def roll_back(self) -> State:
@@ -275,6 +279,7 @@ class Store:
         self._sequence += 1
         self.states, self.current = list(states), current
         self._announce(current)
+        log.info("%s shows %s, with run date %s", self.root, current.id, current.run_date)
         self._remove_own_writes(formerly_used)
 
     def _announce(self, state: State) -> None:

@@ -31,10 +31,8 @@ def append_stamped(reviews: DataFrame, periods: DataFrame, output: Store) -> Non
     """
     unseen = reviews.select("review_id", "user_id", "written_at").distinct()
     if output.current:
-        unseen = unseen.join(_ids_in_range(output.read(), reviews), "review_id", "left_anti")
-    authors = reviews.select("user_id")
-    if is_small(authors) and not is_small(periods):
-        periods = periods.join(F.broadcast(authors.distinct()), "user_id", "left_semi")
+        unseen = unseen.join(_seen_before(output.read(), reviews), "review_id", "left_anti")
+    periods = _narrowed(periods, reviews.select("user_id"))
 
     status = (
         F.when(~filled(["user_id", "written_at"]), "unusable")
@@ -49,7 +47,16 @@ def append_stamped(reviews: DataFrame, periods: DataFrame, output: Store) -> Non
     output.publish(rows, beside=output.current)
 
 
-def _ids_in_range(stored: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The stored ids within the batch's range. ORC statistics skip the files outside it."""
-    least, greatest = reviews.agg(F.min("review_id"), F.max("review_id")).first()
-    return stored.select("review_id").where(F.col("review_id").between(least, greatest))
+def _seen_before(stored: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The stored ids that the batch may repeat. ORC statistics skip files outside its range."""
+    ids = reviews.select("review_id")
+    least, greatest = ids.agg(F.min("review_id"), F.max("review_id")).first()
+    seen = stored.select("review_id").where(F.col("review_id").between(least, greatest))
+    return _narrowed(seen, ids)
+
+
+def _narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep a small batch from shuffling a large table, by first picking the rows with its keys."""
+    if is_small(keys) and not is_small(rows):
+        return rows.join(F.broadcast(keys.distinct()), keys.columns, "left_semi")
+    return rows

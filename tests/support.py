@@ -69,7 +69,8 @@ def reopened(store: Store, **options) -> Store:
 
 def data_files(store: Store) -> list[Path]:
     """The files of a local store's current state."""
-    return [file for folder in store.paths(store.current) for file in Path(folder).glob("*.orc")]
+    folders = (Path(path.removeprefix("file:")) for path in store.paths(store.current))
+    return [file for folder in folders for file in folder.glob("*.orc")]
 
 
 def bag(rows: DataFrame | pa.Table | Iterable[tuple]) -> Counter:

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql.types import StructType
 
-from annals import OPEN_END, Dimension, first_run, merge_snapshot, monthly_run
+from annals import OPEN_END, Dimension, first_run, monthly_run
 from annals.plans import file_runs, maintenance, runs
 from annals.plans.current_table import upsert_pending
 from annals.sources.deliveries import DeliveryFormat, Landing
@@ -83,8 +83,7 @@ def test_a_rerun_does_not_undo_a_repair_that_came_between(store):
 def test_a_restart_does_only_the_unpublished_runs(spark, any_layout):
     snapshots = archive(spark, {JAN: [("a", "x", 1)], FEB: [("a", "x", 2)], MAR: [("b", "x", 3)]})
     run(any_layout, JAN, ("a", "x", 1))
-    nobody = snapshot(spark)
-    runs.stage_run(any_layout, FEB, lambda rows: merge_snapshot(rows, nobody, ACCOUNTS, FEB))
+    runs.stage_monthly_run(any_layout, snapshot(spark), ACCOUNTS, FEB)
 
     restarted = reopened(any_layout)
     assert bag(restarted.read()) == bag([("a", "x", 1, JAN, OPEN_END)])
@@ -159,6 +158,20 @@ def test_a_run_from_files_needs_a_valid_date_and_a_delivery(landing, store, job)
     assert reopened(store).current == published
 
 
+@pytest.mark.parametrize("job", [file_runs.first_run_from_files, file_runs.monthly_run_from_files])
+def test_nothing_is_published_unless_the_rejects_are_kept(landing, store, job, monkeypatch):
+    def fail(*_):
+        raise OSError("failed on purpose")
+
+    published = run(store, JAN, ("a", "x", 1))
+    deliver(landing, FEB, "a,x,2")
+    last_step = "slimmed" if job is file_runs.first_run_from_files else "set_aside_ignored"
+    monkeypatch.setattr(file_runs.Intake, last_step, fail)
+    with pytest.raises(OSError, match="on purpose"):
+        job(landing, store, ACCOUNTS, "20200210")
+    assert reopened(store).current == published
+
+
 def test_every_record_is_either_used_or_set_aside(landing, store):
     deliver(landing, JAN, "a,x,1", "junk")
     deliver(landing, FEB, "a,x,2", "a,x,3", ",x,4", "b,x,many", "")

@@ -1,5 +1,6 @@
 """Publishing states in folders and as catalog tables."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -115,6 +116,13 @@ def test_a_table_takes_columns_by_name_and_answers_sql(spark, table):
     assert bag(spark.sql(f"SELECT * FROM {table.name}")) == bag(NEW)
 
 
+def test_a_table_can_be_stored_under_a_relative_path(spark, tmp_path):
+    table = CatalogStore(spark, unique_name("accounts"), os.path.relpath(tmp_path))
+    table.publish(history(spark, *OLD), JAN)
+    table.publish(history(spark, *NEW), FEB)
+    assert bag(spark.table(table.name)) == bag(NEW)
+
+
 def test_a_table_refuses_missing_and_unknown_columns(spark, table):
     table.create(ACCOUNTS.schema)
     with pytest.raises(ValueError, match="label"):
