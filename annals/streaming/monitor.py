@@ -48,4 +48,5 @@ def _add(new_changes: DataFrame, batch: str, store: Store) -> None:
     if store.current:
         counts = counts.unionByName(store.read())
     totals = counts.groupBy("change_day").agg(*(F.sum(name).alias(name) for name in _COUNTED))
-    store.publish(totals, marks={_LAST_BATCH: batch})
+    # One row per day needs no more than one file.
+    store.publish(totals.coalesce(1), marks={_LAST_BATCH: batch})
