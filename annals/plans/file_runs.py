@@ -91,7 +91,7 @@ def first_run_from_files(
     history = initial_history(records.where(WELL_FORMED), dimension, run_date)
     staged, intake = side_by_side(
         store.spark,
-        lambda: store.stage(history, run_date),
+        lambda: store.stage(history, run_date, marks={}),
         lambda: take_in(landing, store, records.where(f"NOT ({WELL_FORMED})")),
     )
     store.commit(staged)

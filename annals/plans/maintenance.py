@@ -26,7 +26,7 @@ _ARCHIVE_STATE = "archive_state"
 def rebuild(store: Store, snapshots: DataFrame, dimension: Dimension) -> State:
     """Publish the history that follows from an archive of snapshots alone."""
     runs = run_dates(snapshots)
-    return store.publish(backfill(snapshots, dimension, runs), max(runs, default=None))
+    return store.publish(backfill(snapshots, dimension, runs), max(runs, default=None), marks={})
 
 
 def fast_forward(store: Store, snapshots: DataFrame, dimension: Dimension) -> State:

@@ -59,7 +59,7 @@ def first_run(
     if deduplicate:
         keyed = history.where(filled(dimension.keys))
         history = greatest_per(keyed, dimension.keys, dimension.snapshot_precedence)
-    return store.publish(history, run_date)
+    return store.publish(history, run_date, marks={})
 
 
 def monthly_run(
@@ -205,22 +205,19 @@ def pending(store: Store, available: Iterable[date]) -> list[date]:
     return sorted(run_date for run_date in available if not done or run_date > done)
 
 
-def catch_up(store: Store, snapshots: DataFrame, dimension: Dimension) -> list[date]:
-    """Publish a run for each pending snapshot of an archive, and return their run dates."""
-    runs = pending(store, run_dates(snapshots))
-    for run_date in runs:
-        monthly_run(store, snapshot_at(snapshots, run_date), dimension, run_date)
-    return runs
+def catch_up(
+    store: Store, snapshots: DataFrame, dimension: Dimension, max_missing_share: float | None = None
+) -> list[date]:
+    """Publish a run for each pending snapshot of an archive, and return their run dates.
 
-
-def guarded_catch_up(
-    store: Store, snapshots: DataFrame, dimension: Dimension, max_missing_share: float = 0.1
-) -> None:
-    """Like ``catch_up``, but skip each snapshot that ``admit`` refuses."""
+    With ``max_missing_share``, the snapshots that ``admit`` refuses are skipped.
+    """
+    published = []
     for run_date in pending(store, run_dates(snapshots)):
         snapshot = snapshot_at(snapshots, run_date)
         if admit(store, snapshot, dimension, run_date, max_missing_share):
-            monthly_run(store, snapshot, dimension, run_date)
+            published.append(monthly_run(store, snapshot, dimension, run_date).run_date)
+    return published
 
 
 def admit(

@@ -141,7 +141,7 @@ def guarded_run_chain(
 ) -> DataFrame:
     """Run the pending snapshots, refusing those that lack too many users. Returns the decisions."""
     store = inputs.history_store(spark, data_dir, partition_by="exp_dt")
-    runs.guarded_catch_up(store, inputs.snapshots(spark, data_dir), PROFILES, max_missing_share)
+    runs.catch_up(store, inputs.snapshots(spark, data_dir), PROFILES, max_missing_share)
     return runs.decisions(store)
 
 

@@ -39,7 +39,7 @@ class State:
         folders: Where its rows lie, relative to the store. States may share folders.
         partition_by: The column whose values the folders are split by, if any.
         adopted_format: Set if the rows lie outside the store; ``folders`` is then a full path.
-        marks: Notes of the jobs that published it or its ancestors.
+        marks: Notes that a job leaves for later ones. They pass on from state to state.
         runs_from: If nothing but runs leads from the parent to it, the date of the first of them.
     """
 
@@ -166,7 +166,7 @@ class Store:
             parent: The state that the rows were derived from, by default the current one.
             beside: Stored rows that belong to the new state too. Their files are not touched.
             partition_by: A column to split the rows by, by default the store's or the parent's.
-            marks: Notes to add to the parent's.
+            marks: The state's notes, by default its parent's.
             runs_from: The first of the runs that made the rows from the parent's.
         """
         parent = parent or self.current
@@ -174,7 +174,7 @@ class Store:
         if parent:
             run_date = run_date or parent.run_date
             partition_by = partition_by or parent.partition_by
-            marks = {**parent.marks, **(marks or {})}
+            marks = parent.marks if marks is None else marks
         return State(
             id=unique_name("state"),
             parent=parent and parent.id,

@@ -163,6 +163,12 @@ def test_runs_whose_versions_are_archived_cannot_be_undone(spark, live, cold):
         monthly_run(live, snapshot(spark), ACCOUNTS, MAR)
 
 
+def test_a_rebuilt_history_has_no_archive(spark, live, cold):
+    maintenance.archive_closed(live, cold, MAR)
+    maintenance.rebuild(live, archive(spark, SNAPSHOTS), ACCOUNTS)
+    assert bag(maintenance.with_archive(live, cold)) == bag((*v, "live", None) for v in VERSIONS)
+
+
 def test_compaction_gives_equal_files_even_of_identical_rows(spark, store):
     store.publish(spark.range(0, 400, 1, 16).select(F.lit("copy").alias("id")), JAN)
     maintenance.compact(store, files=2)

@@ -112,7 +112,7 @@ def test_a_snapshot_that_lacks_too_many_keys_is_refused(spark, store):
     accounts = [(str(number), "x", 1) for number in range(10)]
     run(store, JAN, *accounts)
     snapshots = archive(spark, {FEB: accounts[:6], MAR: accounts[:6] * 2, APR: accounts[:7]})
-    runs.guarded_catch_up(store, snapshots, ACCOUNTS, max_missing_share=0.3)
+    assert runs.catch_up(store, snapshots, ACCOUNTS, max_missing_share=0.3) == [APR]
     assert bag(runs.decisions(store)) == bag(
         [(FEB, 10, 6, 4, False), (MAR, 10, 6, 4, False), (APR, 10, 7, 3, True)]
     )

@@ -1,10 +1,11 @@
-"""Working space lies in the shared folder, and settings are left as they were found."""
+"""Working space in the shared folder, and the ways in which jobs use their session."""
 
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
 
-from annals.session import preferring
+from annals.session import preferring, side_by_side
 from annals.workspace import materialize, new_folder
 from tests.support import bag
 
@@ -21,6 +22,17 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         new_folder(SimpleNamespace(conf={}, sparkContext=context), "anything")
 
 
+def test_steps_side_by_side_overlap_and_belong_to_the_callers_job(spark):
+    both_running = Barrier(2, timeout=60)
+
+    def step():
+        both_running.wait()
+        return spark.sparkContext.getLocalProperty("owner")
+
+    spark.sparkContext.setLocalProperty("owner", "test")
+    assert side_by_side(spark, step, step) == ["test", "test"]
+
+
 def test_preferred_settings_yield_to_the_session_and_do_not_last(spark):
     chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
     with preferring(spark, {chosen: "3", unset: "5"}):
