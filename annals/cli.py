@@ -75,6 +75,15 @@ class Job:
         return Store(self.spark, self.args.staging).read()
 
 
+def check(job: Job) -> int:
+    """Count a delivery's records by their status. The exit status is 1 if any is malformed."""
+    records = job.landing.records([job.args.run_date])
+    counts = records.groupBy("record_status", "bad_column").count().fillna("").collect()
+    for status, column, count in sorted(counts):
+        print(f"{count} {status} {column}".rstrip())
+    return int(any(row.record_status != "well_formed" for row in counts))
+
+
 def first_run(job: Job) -> None:
     """Start the history from one delivery, with every record as an open version."""
     run_arg = f"{job.args.run_date:%Y%m%d}"
@@ -262,6 +271,7 @@ def _parser() -> argparse.ArgumentParser:
             add_arguments(subparser)
         return subparser
 
+    command(check, _dated, _landing)
     command(first_run, _dated, _store, _landing)
     command(monthly_run, _dated, _store, _landing, _guard).add_argument(
         "--partial", action="store_true", help="leave the keys that the delivery lacks open"

@@ -93,13 +93,20 @@ def merge_overwriting(
 
 
 def merge_widening(
-    history: DataFrame, snapshot: DataFrame, dimension: Dimension, run_date: date
+    history: DataFrame,
+    snapshot: DataFrame,
+    dimension: Dimension,
+    run_date: date,
+    *,
+    close_missing: bool = True,
 ) -> DataFrame:
     """A merge into a history that lacks some of the dimension's attributes.
 
     The new columns are not compared in this run, or every key would get a new version. Versions
     that are open afterwards take the snapshot's values for them, and closed ones hold null.
     """
+    if dropped := [c for c in history.columns if c not in dimension.schema.names]:
+        raise ValueError(f"the dimension lacks the history's columns {dropped}")
     added = [c for c in dimension.attributes if c not in history.columns]
     widened = conform(history.withColumns({c: F.lit(None) for c in added}), dimension.schema)
     comparable = dimension.tracking(c for c in dimension.tracked if c not in added)
@@ -107,7 +114,7 @@ def merge_widening(
     offered = initial_history(snapshot, dimension, run_date)
     judged = classify(widened.where(is_open()), offered, comparable)
     completed = judged.withColumns(_from_offer(added, F.col("outcome") == UNCHANGED))
-    return widened.where(~is_open()).unionByName(_settled(completed, run_date))
+    return widened.where(~is_open()).unionByName(_settled(completed, run_date, close_missing))
 
 
 def judge(stored: DataFrame, offered: DataFrame, dimension: Dimension) -> DataFrame:

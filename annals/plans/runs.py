@@ -70,7 +70,10 @@ def monthly_run(
     *,
     close_missing: bool = True,
 ) -> State:
-    """Merge a snapshot into the store's history and publish the result; see ``publish_run``."""
+    """Merge a snapshot into the store's history and publish the result; see ``publish_run``.
+
+    Attributes of the dimension that the stored history lacks are added, by ``merge_widening``.
+    """
     staged = stage_monthly_run(store, snapshot, dimension, run_date, close_missing=close_missing)
     return commit_run(store, staged)
 
@@ -84,11 +87,14 @@ def stage_monthly_run(
     close_missing: bool = True,
 ) -> State:
     """The first half of ``monthly_run``, which ``commit_run`` completes."""
+    stored = (state_before(store, run_date) or store.published()).schema.names
+    widens = any(column not in stored for column in dimension.attributes)
+    operator = merge_widening if widens else merge_snapshot
 
     def merge(history: DataFrame) -> DataFrame:
-        return merge_snapshot(history, snapshot, dimension, run_date, close_missing=close_missing)
+        return operator(history, snapshot, dimension, run_date, close_missing=close_missing)
 
-    return stage_run(store, run_date, merge)
+    return stage_run(store, run_date, merge, rewrites_closed=widens)
 
 
 def overwriting_run(
@@ -102,15 +108,6 @@ def overwriting_run(
     return publish_run(store, run_date, merge, rewrites_closed=True)
 
 
-def widening_run(store: Store, snapshot: DataFrame, dimension: Dimension, run_date: date) -> State:
-    """A run that adds the dimension's columns which the stored history lacks."""
-
-    def merge(history: DataFrame) -> DataFrame:
-        return merge_widening(history, snapshot, dimension, run_date)
-
-    return publish_run(store, run_date, merge, rewrites_closed=True)
-
-
 def feed_run(store: Store, changes: DataFrame, dimension: Dimension, run_date: date) -> State:
     """A run from a change feed, with the changes made and received by the end of ``run_date``."""
     cut_off = start_of(run_date + timedelta(days=1))

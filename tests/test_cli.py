@@ -2,6 +2,7 @@
 
 import json
 import shlex
+from datetime import datetime
 
 import pytest
 
@@ -22,6 +23,7 @@ from tests.support import (
     MAR_9,
     assert_matches_sql,
     bag,
+    changes,
     deliver,
     frame,
     reopened,
@@ -102,6 +104,20 @@ def test_following_archiving_and_erasing(spark, annals, landing, tmp_path):
     assert Store(spark, f"{tmp_path}/archive").read().isEmpty()
 
 
+def test_a_check_counts_the_faults_of_a_delivery(annals, landing):
+    assert annals("check 20200110 {landing}") == "1 well_formed\n"
+    # These damaged records are made up for the test.
+    deliver(landing, JAN, "a,x,many", "b,x,few", "junk")
+    assert annals("check 20200110 {landing}", status=1) == "2 bad_value balance\n1 field_count\n"
+
+
+def test_a_run_from_a_feed(spark, annals, store, tmp_path):
+    changes(spark, (1, "D", datetime(2020, 2, 1), "a", None, None)).write.parquet(f"{tmp_path}/in")
+    annals("first-run 20200110 {store} {landing}")
+    annals("apply-feed 20200210 {tmp}/in {store}")
+    assert bag(reopened(store).read()) == bag(VERSIONS[:1])
+
+
 def test_an_audit_fails_until_the_history_is_repaired(annals, landing):
     deliver(landing, JAN, "a,x,1", "a,x,1")
     annals("first-run 20200110 {store} {landing}")

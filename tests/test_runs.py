@@ -108,6 +108,21 @@ def test_partitioned_runs_leave_the_files_of_closed_versions_alone(spark, store)
     )
 
 
+def test_a_run_adds_new_columns_also_when_it_is_redone(spark, any_layout):
+    closed = ("a", None, 0, JAN, FEB_9)
+    any_layout.publish(history(spark, closed, ("a", None, 1, FEB, OPEN_END)).drop("label"), FEB)
+    run(any_layout, MAR, ("a", "wrong", 1))
+    run(any_layout, MAR, ("a", "right", 1))
+    assert bag(any_layout.read()) == bag([closed, ("a", "right", 1, FEB, OPEN_END)])
+
+
+def test_a_renamed_column_is_not_taken_for_a_new_one(spark, store):
+    stored = history(spark, ("a", "x", 1, JAN, OPEN_END))
+    store.publish(stored.withColumnRenamed("label", "title"), JAN)
+    with pytest.raises(ValueError, match="title"):
+        run(store, FEB, ("a", "x", 1))
+
+
 def test_a_snapshot_that_lacks_too_many_keys_is_refused(spark, store):
     accounts = [(str(number), "x", 1) for number in range(10)]
     run(store, JAN, *accounts)
