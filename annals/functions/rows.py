@@ -67,6 +67,15 @@ def same_as(other: str, columns: Iterable[str]) -> Column:
     return filled([other]) & all_of(columns, f"{{c}} <=> {other}.{{c}}")
 
 
+def where_computed(rows: DataFrame, column: str) -> DataFrame:
+    """The rows in which a column that is costly to compute is not null.
+
+    Spark would push a plain filter below the computation and so do it twice. It cannot push one
+    through a generator.
+    """
+    return rows.withColumn(column, F.explode(F.array(column))).where(filled([column]))
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Pick and cast the columns of ``schema`` by name, so that no value can be misplaced."""
     present = dict(rows.dtypes)

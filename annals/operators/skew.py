@@ -56,11 +56,10 @@ class HotKeys:
 
         This runs a job unless the rows are small, so pass rows that are cheap to scan.
         """
-        if is_small(rows):
+        types = {key: rows.schema[key].dataType.simpleString() for key in keys}
+        # Under a collation, equal keys can have different hashes.
+        if is_small(rows) or any("collate" in kind for kind in types.values()):
             return cls(tuple(keys), salt=salt)
-        types = dict(rows.select(*keys).dtypes)
-        if any("collate" in kind for kind in types.values()):
-            raise ValueError(f"keys must compare exactly, without a collation: {types}")
         # The casts give equal keys equal hashes in tables whose key types differ.
         casts = (f"try_cast({quoted(key)} AS {kind})" for key, kind in types.items())
         key_hash = f"xxhash64({', '.join(casts)})"

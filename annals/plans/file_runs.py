@@ -87,12 +87,11 @@ def first_run_from_files(
     These records are needed only once, so the intake gets the malformed ones alone.
     """
     run_date = parse_run_date(run_arg)
-    records = landing.records([run_date])
-    history = initial_history(records.where(WELL_FORMED), dimension, run_date)
+    history = initial_history(landing.snapshots([run_date]), dimension, run_date)
     staged, intake = side_by_side(
         store.spark,
         lambda: store.stage(history, run_date, marks={}),
-        lambda: take_in(landing, store, records.where(f"NOT ({WELL_FORMED})")),
+        lambda: take_in(landing, store, landing.records([run_date]).where(f"NOT ({WELL_FORMED})")),
     )
     store.commit(staged)
     return intake

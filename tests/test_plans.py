@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from annals.profiles import PROFILES
+from annals.queries import inputs
 from annals.queries.index import all_queries
+from annals.sources.deliveries import DeliveryFormat
 from tests.support import physical_plan
 
 QUERIES = all_queries()
@@ -48,6 +51,13 @@ def test_only_the_needed_columns_are_read(spark, hostile_dir, name):
     assert set(re.findall(r"(\w+):", ",".join(scans))) == COLUMNS_READ[name]
 
 
+def test_well_formed_records_are_checked_and_parsed_once(spark, sample_dir):
+    records = DeliveryFormat(PROFILES.snapshot_schema).well_formed(inputs.lines(spark, sample_dir))
+    plan = physical_plan(records)
+    assert plan.count("from_csv") == 1
+    assert plan.count("EndsWith") == 1
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", ["changed_values", "coverage_gaps", "current_profiles"])
 def test_a_hot_key_is_reduced_before_its_first_shuffle(spark, hostile_dir, name):

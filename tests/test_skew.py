@@ -70,6 +70,12 @@ def test_a_hot_key_finds_a_partner_whose_key_has_a_wider_type(spark):
     assert lookup_join(rows, spark.range(0, 2**40, 2**39), ["id"], "inner").count() == ROWS / 2
 
 
+def test_a_hot_key_finds_a_partner_that_is_equal_under_a_collation(spark):
+    rows = spark.range(ROWS).selectExpr("chr(65 + id % 2) COLLATE UTF8_LCASE AS id")
+    lookup = spark.range(1).selectExpr("chr(97 + id) COLLATE UTF8_LCASE AS id")
+    assert lookup_join(rows, lookup, ["id"], "inner").count() == ROWS / 2
+
+
 def test_a_full_join_with_hot_keys_on_both_sides_equals_the_plain_join(spark, skewed):
     other = spark.range(40).selectExpr(
         "elt(int(id % 5) + 1, 'hot', '7', 'stranger', NULL, string(id)) AS id", "id AS number"
