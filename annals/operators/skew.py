@@ -2,19 +2,20 @@
 
 An import account, a null id or a row that was loaded over and over can hold a large share of a
 table. Adaptive execution splits such keys only in plain joins between two fresh shuffles, never
-in windows or behind an aggregation. The operators therefore look for hot keys in a sample and
-treat them apart. Without hot keys, their plans carry no trace of this.
+in windows or behind an aggregation. The operators therefore count the keys in a sample and treat
+the hot ones apart. Without hot keys, their plans carry no trace of this.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from annals.functions.rows import packed, quoted
 
@@ -23,11 +24,18 @@ _SLICE_SHARE = 0.25
 _SAMPLE_BYTES_PER_PARTITION = 32 * 1024
 _LEAST_SAMPLE_FRACTION = 1e-4
 
+Mark = str | int | None
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for the rows is within the session's broadcast threshold."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= _broadcast_bytes(rows.sparkSession)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @dataclass(frozen=True)
@@ -36,34 +44,39 @@ class HotKeys:
 
     Which keys are listed affects only how work is spread, never a result. Each of them holds more
     than a quarter of a shuffle partition's rows, so there are fewer than four per partition at any
-    data size.
+    data size. Its rows, uncompressed, are also more than the session would broadcast to every task.
 
     Attributes:
         keys: The key columns.
-        key_hash: SQL for the hash by which a key is recognized.
-        slices: For the hash of each hot key, the number of slices that its rows are cut into.
+        mark: SQL for what a key is recognized by. A single text or integer is its own mark, so that
+            filters on it reach the files. Other keys are hashed.
+        slices: For the mark of each hot key, the number of slices that its rows are cut into.
         salt: The name of the column that tells the slices of a key apart.
     """
 
     keys: tuple[str, ...]
-    key_hash: str = ""
-    slices: Mapping[int, int] = field(default_factory=dict)
+    mark: str = ""
+    slices: Mapping[Mark, int] = field(default_factory=dict)
     salt: str = "_salt"
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], salt: str = "_salt") -> HotKeys:
         """Find the hot keys of ``rows``, null among them, from a sample of the key columns.
 
-        This runs a job unless the rows are small, so pass rows that are cheap to scan.
+        This runs a job, so pass rows that are cheap to scan. Their size on disk would tell nothing,
+        because it is repeated rows that compress best.
         """
-        types = {key: rows.schema[key].dataType.simpleString() for key in keys}
-        # Under a collation, equal keys can have different hashes.
-        if is_small(rows) or any("collate" in kind for kind in types.values()):
+        types = {key: rows.schema[key].dataType for key in keys}
+        if len(keys) == 1 and isinstance(types[keys[0]], StringType | IntegralType):
+            mark = quoted(keys[0])
+        elif any("collate" in kind.simpleString() for kind in types.values()):
+            # Under a collation, equal keys can have different hashes.
             return cls(tuple(keys), salt=salt)
-        # The casts give equal keys equal hashes in tables whose key types differ.
-        casts = (f"try_cast({quoted(key)} AS {kind})" for key, kind in types.items())
-        key_hash = f"xxhash64({', '.join(casts)})"
-        return cls(tuple(keys), key_hash, _sample_slices(rows, key_hash), salt)
+        else:
+            # The casts give equal keys equal hashes in tables whose key types differ.
+            casts = (f"try_cast({quoted(key)} AS {types[key].simpleString()})" for key in keys)
+            mark = f"xxhash64({', '.join(casts)})"
+        return cls(tuple(keys), mark, _sample_slices(rows, mark), salt)
 
     def __bool__(self) -> bool:
         return bool(self.slices)
@@ -98,14 +111,17 @@ class HotKeys:
         is_hot = self._is_among(self.slices)
         return rows.where(~is_hot), rows.where(is_hot)
 
-    def _is_among(self, hashes: Iterable[int]) -> Column:
-        return F.expr(f"{self.key_hash} IN ({', '.join(f'{value}L' for value in hashes)})")
+    def _is_among(self, marks: Collection[Mark]) -> Column:
+        """Never null, so that its negation picks all other rows."""
+        mark, values = F.expr(self.mark), [value for value in marks if value is not None]
+        listed = mark.isin(values) if values else F.lit(False)
+        return mark.isNull() | listed if None in marks else mark.isNotNull() & listed
 
     def _slice_count(self) -> Column:
-        hashes = defaultdict(list)
+        marks = defaultdict(list)
         for value, count in self.slices.items():
-            hashes[count].append(value)
-        return F.coalesce(*(F.when(self._is_among(hashes[n]), n) for n in hashes), F.lit(1))
+            marks[count].append(value)
+        return F.coalesce(*(F.when(self._is_among(marks[n]), n) for n in marks), F.lit(1))
 
 
 def lookup_join(
@@ -160,28 +176,31 @@ def colocate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows if HotKeys.of(rows, keys) else rows.repartition(*keys)
 
 
-def _sample_slices(rows: DataFrame, key_hash: str) -> dict[int, int]:
-    partitions = _shuffle_partitions(rows.sparkSession)
+def _sample_slices(rows: DataFrame, mark: str) -> dict[Mark, int]:
+    spark, estimate = rows.sparkSession, _estimated_bytes(rows)
+    partitions, little = shuffle_partitions(spark), _broadcast_bytes(spark)
     all_slices = math.ceil(partitions / _SLICE_SHARE)
-    fraction = _SAMPLE_BYTES_PER_PARTITION * partitions / max(_estimated_bytes(rows), 1)
+    fraction = _SAMPLE_BYTES_PER_PARTITION * partitions / max(estimate, 1)
+    fraction = min(max(fraction, _LEAST_SAMPLE_FRACTION), 1.0)
+    sample = rows.selectExpr(f"{mark} AS mark").sample(fraction, seed=0)
     most_frequent = (
-        rows.selectExpr(f"{key_hash} AS hash")
-        .sample(min(max(fraction, _LEAST_SAMPLE_FRACTION), 1.0), seed=0)
-        .rollup("hash")
-        .count()
-        .orderBy(F.desc("count"))
+        # One task counts a few files sooner than a shuffle can start.
+        (sample.coalesce(1) if estimate <= little else sample)
+        .rollup("mark")
+        .agg(F.expr("count(*) AS n"), F.expr("grouping_id() AS is_total"))
+        .orderBy(F.desc("is_total"), F.desc("n"))
         .take(all_slices + 1)
     )
-    counts = dict(most_frequent)
-    # The rollup's grand total has no hash.
-    slice_rows = max(counts.pop(None, 0) / all_slices, 1)
-    return {value: math.ceil(n / slice_rows) for value, n in counts.items() if n > slice_rows}
+    if not most_frequent:
+        return {}
+    total, *counts = most_frequent
+    slice_rows = max(total.n / all_slices, fraction * little / rows._jdf.schema().defaultSize(), 1)
+    return {row.mark: math.ceil(row.n / slice_rows) for row in counts if row.n > slice_rows}
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+def _broadcast_bytes(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

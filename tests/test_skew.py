@@ -1,5 +1,7 @@
 """Hot keys are found and spread over tasks, and spreading them changes no result."""
 
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -7,10 +9,10 @@ from pyspark.sql import functions as F
 from annals import initial_history, merge_snapshot
 from annals.operators.dedupe import bag_difference, greatest_per, runners_up
 from annals.operators.sequences import sliced, with_neighbour
-from annals.operators.skew import HotKeys, full_join, lookup_join
+from annals.operators.skew import HotKeys, full_join, is_small, lookup_join
 from annals.operators.temporal_joins import as_of_join
-from annals.operators.timeline import effective_periods
-from tests.support import ACCOUNTS, FEB, JAN, bag
+from annals.operators.timeline import effective_periods, one_per_start
+from tests.support import ACCOUNTS, FEB, JAN, bag, physical_plan
 
 ROWS = 6000
 
@@ -42,6 +44,16 @@ def test_only_the_hot_key_is_listed(skewed):
     assert not HotKeys.of(skewed.limit(0), ["id"])
 
 
+def test_a_hot_key_that_compresses_to_little_is_reduced_before_its_shuffle(spark, setting, tmp_path):
+    setting("spark.sql.autoBroadcastJoinThreshold", "10m")
+    copies = spark.range(1_000_000).selectExpr("string(int(id < 9)) AS id", "'x' AS label", "1 AS balance")
+    initial_history(copies, ACCOUNTS, JAN).write.orc(str(tmp_path / "copies"))
+    stored = spark.read.orc(str(tmp_path / "copies"))
+    assert is_small(stored)
+    first_stage = physical_plan(one_per_start(stored, ACCOUNTS)).rpartition("Exchange")[2]
+    assert re.search("WindowGroupLimit .* Partial", first_stage)
+
+
 def test_a_merge_spreads_a_hot_key(skewed):
     merged = merge_snapshot(initial_history(skewed, ACCOUNTS, JAN), skewed, ACCOUNTS, FEB)
     assert largest_task(merged) < ROWS / 5
@@ -73,6 +85,7 @@ def test_a_hot_key_finds_a_partner_whose_key_has_a_wider_type(spark):
 def test_a_hot_key_finds_a_partner_that_is_equal_under_a_collation(spark):
     rows = spark.range(ROWS).selectExpr("chr(65 + id % 2) COLLATE UTF8_LCASE AS id")
     lookup = spark.range(1).selectExpr("chr(97 + id) COLLATE UTF8_LCASE AS id")
+    assert len(HotKeys.of(rows, ["id"]).slices) == 2
     assert lookup_join(rows, lookup, ["id"], "inner").count() == ROWS / 2
 
 
