@@ -11,10 +11,12 @@ corpus would fit no machine, so the suffixes are dealt out by their content:
    megabytes at a time. Equal windows are then neighbours, and all but the first document's go.
 
 The segments of a *crowded* anchor, as in boilerplate, are first suffix-sorted within their block
-of the corpus. Only the windows that are the first of their kind there move on, each under a hash
-of all its bytes, so they spread over all tasks.
+of the corpus. A window moves on only from the first document that has it there, and under a hash
+of all its bytes, so that a crowded anchor's windows spread over all tasks.
 """
 
+from __future__ import annotations
+
 import math
 from collections.abc import Iterator
 from functools import partial
@@ -63,7 +65,7 @@ _SPANS = "ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 50, sort_bytes: int = 2 << 20, crowded_from: int = 4096
+    docs: DataFrame, window: int = 50, sort_bytes: int = 2 << 20, crowded_from: int | None = None
 ) -> DataFrame:
     """Cut each byte that lies in ``window`` bytes which a document with a smaller id has too.
 
@@ -73,7 +75,8 @@ def remove_repeated_passages(
     only decide where bytes are compared.
 
     A task sorts about ``sort_bytes`` at once, and an anchor is crowded from ``crowded_from``
-    segments on. Neither changes the result.
+    segments on. By default that is between 4,096 and 65,536, where reducing them in their blocks
+    begins to pay. Neither setting changes the result.
 
     A null text counts as empty, and a long one is spread over tasks. Rows with the same id take
     nothing from each other, so repeated rows get the same result. A row with a null id has no place
@@ -113,11 +116,12 @@ def remove_repeated_passages(
     return attach(docs, key, stored(repeated, "repeated_runs"), results)
 
 
-def _shared_stretches(texts: DataFrame, window: int, crowded_from: int) -> DataFrame:
+def _shared_stretches(texts: DataFrame, window: int, crowded_from: int | None) -> DataFrame:
     """The segments whose anchor occurs again, and the runs that crowded ones repeat in a block."""
     total_bytes = texts.agg(F.sum(F.length("content"))).first()[0] or 0
     parallelism = texts.sparkSession.sparkContext.defaultParallelism
     blocks = max(math.ceil(total_bytes / _BLOCK_BYTES), parallelism)
+    crowded_from = crowded_from or min(max(16 * blocks, 1 << 12), 1 << 16)
     starts = F.sequence(F.lit(0), F.length("content") - window, F.lit(_PIECE_BYTES))
     pieces = (
         texts.withColumn("start", F.explode(starts))
@@ -225,16 +229,26 @@ def _select_segments(block: pa.Table, answers: pa.Table, window: int, shards: in
     crowded = crowded[np.argsort(tags[crowded], stable=True)]
     for first in range(0, len(crowded), 1 << 14):
         some = crowded[first : first + (1 << 14)]
-        local = _Stretches(pieces.segments(starts[some], counts[some] + window - 1, tags[some]))
-        repeated, originals = local.compare_windows(window)
-        routes = np.zeros(len(originals), np.uint64)
-        for word in _window_words(eight_bytes(local.text), originals, window):
-            routes = scramble(routes + word)
-        lengths = np.full(len(originals), window)
-        selected += [repeated, local.segments(originals, lengths, routes.view(np.int64))]
+        segments = pieces.segments(starts[some], counts[some] + window - 1, tags[some])
+        selected += _reduce_crowded(_Stretches(segments), window)
     return pa.concat_tables(selected, promote_options="default")
 
 
+def _reduce_crowded(segments: _Stretches, window: int) -> list[pa.Table]:
+    """The runs that are repeats even among these segments, and the rest routed window by window."""
+    is_repeat, _ = segments.compare_windows(window)
+    undecided = segments.window_starts(window)
+    undecided = undecided[~is_repeat[undecided]]
+    routes = np.zeros(len(undecided), np.uint64)
+    for word in _window_words(eight_bytes(segments.text), undecided, window):
+        routes = scramble(routes + word)
+    # Neighbours that are equal, as in a row of dashes, still travel together.
+    firsts = np.flatnonzero(changes(routes) | changes(undecided - np.arange(len(undecided))))
+    lengths = np.diff(firsts, append=len(undecided)) + window - 1
+    rest = segments.segments(undecided[firsts], lengths, routes[firsts].view(np.int64))
+    return [segments.covered_runs(is_repeat, window), rest]
+
+
 def _sort_segments(
     window: int, sort_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -246,8 +260,8 @@ def _sort_segments(
     carried = []
     for portion in _portions(batches, sort_bytes):
         segments = _Stretches(pa.concat_tables([*carried, portion]))
-        repeated, originals = segments.compare_windows(window)
-        yield from repeated.to_batches()
+        is_repeat, originals = segments.compare_windows(window)
+        yield from segments.covered_runs(is_repeat, window).to_batches()
         routes = segments.rows["route"].to_numpy()
         last_route_at = segments.offsets[np.searchsorted(routes, routes[-1])]
         unfinished = np.unique(segments.row_at(originals[originals >= last_route_at]))
@@ -290,25 +304,31 @@ class _Stretches:
         contents = pa.array([text[start:end] for start, end in bounds], pa.binary())
         return pa.table([*self.runs(starts, lengths).columns, routes, contents], schema=_STRETCHES)
 
-    def compare_windows(self, window: int) -> tuple[pa.Table, np.ndarray]:
-        """The runs of windows that a smaller id has too, and where each window is first seen.
+    def window_starts(self, window: int) -> np.ndarray:
+        """The positions at which a window fits into its stretch."""
+        return ranges(self.offsets[:-1], np.diff(self.offsets) - window + 1)
+
+    def covered_runs(self, is_start: np.ndarray, window: int) -> pa.Table:
+        """The ``runs`` that the windows at the flagged positions cover."""
+        first, end = true_runs(is_start)
+        return self.runs(first, end - first + window - 1)
+
+    def compare_windows(self, window: int) -> tuple[np.ndarray, np.ndarray]:
+        """Whether a smaller id has the window at each position, and where each is first seen.
 
         Stretches that share a window must be in the order of their ids.
         """
-        lengths = np.diff(self.offsets)
-        owner = np.repeat(self.rows["doc_id"].to_numpy(), lengths)
+        owner = np.repeat(self.rows["doc_id"].to_numpy(), np.diff(self.offsets))
         words = eight_bytes(self.text)
         is_repeat, is_original = np.zeros((2, len(self.text)), bool)
-        starts = ranges(self.offsets[:-1], lengths - window + 1)
-        for suffixes in sorted_buckets(self.text, starts, depth=window):
+        for suffixes in sorted_buckets(self.text, self.window_starts(window), depth=window):
             differs = [changes(word) for word in _window_words(words, suffixes, window)]
             firsts = np.flatnonzero(np.logical_or.reduce(differs))
             originals = np.minimum.reduceat(suffixes, firsts)
             first_owner = np.repeat(owner[originals], np.diff(firsts, append=len(suffixes)))
             is_repeat[suffixes] = first_owner < owner[suffixes]
             is_original[originals] = True
-        first, end = true_runs(is_repeat)
-        return self.runs(first, end - first + window - 1), np.flatnonzero(is_original)
+        return is_repeat, np.flatnonzero(is_original)
 
 
 def _window_words(words: np.ndarray, starts: np.ndarray, window: int) -> Iterator[np.ndarray]:
