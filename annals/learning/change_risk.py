@@ -22,7 +22,7 @@ from annals.workspace import materialize
 
 # Each feature describes a user on the day ``cut_off``, from what was known by then.
 _FEATURES = {
-    "activity": "log1p(least(greatest(review_count, 0), 100000))",
+    "activity": "log1p(greatest(review_count, 0))",
     "change_odds": "ln((changes + 1) / (greatest({known_for} - changes, 0) + 4))",
     "idle_time": "log1p({idle_for})",
     "account_age": "log1p({member_for})",

@@ -1,10 +1,12 @@
 """Activity segments by k-means: a small, stable stand-in for counters that change all the time.
 
-Lloyd's iterations run over all points, as aggregations. They start from the best of several
-k-means++ draws on a grid summary of bounded size. Unlike a random sample, the grid misses no
-outlier and doesn't depend on partitioning, so the same input always gives the same segments.
+Lloyd's iterations run over all points, as aggregations. They are seeded by k-means|| (Bahmani et
+al., 2012), in the same way at every size: a few passes draw candidates, the likelier the farther
+they lie from earlier ones, and those are clustered by the weight of the points nearest to them.
+Hashes of the keys make the draws, so the same input always gives the same segments.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,10 +17,12 @@ from pyspark.sql import functions as F
 from annals.functions.rows import for_each, packed, quoted
 from annals.workspace import materialize
 
-_FINEST_CELL = 0.25
-_MOST_CELLS = 20_000
+log = logging.getLogger(__name__)
+
+_SEEDING_PASSES = 3
+_CANDIDATES_PER_SEGMENT = 4
 _DRAWS = 10
-_MOST_ITERATIONS = 30
+_STEPS_PER_DRAW = 30
 _LEAST_IMPROVEMENT = 0.005
 
 
@@ -29,14 +33,20 @@ class Segmentation:
     Attributes:
         members: Per key, its ``segment`` and its ``distance`` from the segment's centre.
         centres: Per segment, its number of ``members`` and their mean point.
+        converged: False if the limit on iterations was reached while the centres still moved.
     """
 
     members: DataFrame
     centres: DataFrame
+    converged: bool
 
 
 def segment(
-    entities: DataFrame, keys: Sequence[str], counters: Sequence[str], segments: int
+    entities: DataFrame,
+    keys: Sequence[str],
+    counters: Sequence[str],
+    segments: int,
+    max_iterations: int = 100,
 ) -> Segmentation:
     """Cluster entities by ln(1 + counter), where nulls and negative counters count as 0.
 
@@ -45,8 +55,11 @@ def segment(
     """
     coordinates = for_each(counters, "log1p(greatest({c}, 0)) AS {c}")
     points = materialize(entities.selectExpr(*keys, *coordinates), "segment_points")
-    seeds = _seed_centres(*_grid_summary(points, counters), segments)
-    centres, sizes, means = _converge(points, counters, seeds, segments)
+    weights, summary, _ = _clusters(points, counters, _candidates(points, keys, counters, segments))
+    seeds = _seed_centres(summary[weights > 0], weights[weights > 0], segments)
+    centres, sizes, means, converged = _converge(points, counters, seeds, segments, max_iterations)
+    if not converged:
+        log.warning("the segments' centres still moved after %d iterations", max_iterations)
 
     order = sorted(np.flatnonzero(sizes), key=lambda cluster: tuple(means[cluster]))
     numbers = [order.index(cluster) + 1 if size else 0 for cluster, size in enumerate(sizes)]
@@ -60,49 +73,61 @@ def segment(
         .groupBy(F.lit(numbers)[F.col("_cluster")].alias("segment"))
         .agg(F.count("*").alias("members"), *map(F.expr, _exact_means(counters)))
     )
-    return Segmentation(members, table)
+    return Segmentation(members, table, converged)
 
 
 def _converge(
-    points: DataFrame, counters: Sequence[str], centres: np.ndarray, segments: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The centres that make the final assignment, and each cluster's size and mean under it."""
-    for _ in range(_MOST_ITERATIONS):
-        assigned = _assigned(points, counters, centres)
-        clusters = assigned.groupBy("_cluster").agg(
-            F.count("*").alias("_size"), *map(F.expr, _exact_means([*counters, "_cost"]))
-        )
-        sizes, means, cost = np.zeros(len(centres)), centres.copy(), 0.0
-        for row in sorted(clusters.collect()):
-            sizes[row["_cluster"]] = row["_size"]
-            means[row["_cluster"]] = [row[counter] for counter in counters]
-            cost += row["_size"] * row["_cost"]
-        outcome = centres, sizes, means
-
+    points: DataFrame, counters: Sequence[str], seeds: np.ndarray, segments: int, iterations: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, bool]:
+    """The centres of the last assignment, each cluster's size and mean, and if they are at rest."""
+    following = seeds
+    for _ in range(max(iterations, 1)):
+        centres = following
+        sizes, means, cost = _clusters(points, counters, centres)
+        following = means
         if np.count_nonzero(sizes) < segments:
+            assigned = _assigned(points, counters, centres)
             farthest = assigned.agg(F.max(packed(["_cost", *counters]))).first()[0]
             if farthest and farthest["_cost"] > 1e-20:
-                centres = np.vstack([centres[sizes > 0], farthest[1:]])
+                following = np.vstack([centres[sizes > 0], farthest[1:]])
                 continue
         if sizes @ ((means - centres) ** 2).sum(axis=1) <= _LEAST_IMPROVEMENT * cost:
-            break
-        centres = means
-    return outcome
-
-
-def _grid_summary(points: DataFrame, counters: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and weight of each occupied cell, on the finest grid that has few enough of them."""
-    width = _FINEST_CELL
-    while True:
-        cell = F.expr(f"struct({', '.join(for_each(counters, f'floor({{c}} / {width})'))})")
-        summary = points.groupBy(cell.alias("_cell")).agg(
-            *map(F.expr, _exact_means(counters)), F.count("*")
+            return centres, sizes, means, True
+    return centres, sizes, means, False
+
+
+def _clusters(
+    points: DataFrame, counters: Sequence[str], centres: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """The number and the mean of the points nearest to each centre, and their summed cost."""
+    clusters = (
+        _assigned(points, counters, centres)
+        .groupBy("_cluster")
+        .agg(F.count("*").alias("_size"), *map(F.expr, _exact_means([*counters, "_cost"])))
+    )
+    sizes, means, cost = np.zeros(len(centres)), centres.copy(), 0.0
+    for row in sorted(clusters.collect()):
+        sizes[row["_cluster"]] = row["_size"]
+        means[row["_cluster"]] = [row[counter] for counter in counters]
+        cost += row["_size"] * row["_cost"]
+    return sizes, means, cost
+
+
+def _candidates(
+    points: DataFrame, keys: Sequence[str], counters: Sequence[str], segments: int
+) -> np.ndarray:
+    """In each pass, the points that are first in a race where speed is the cost so far."""
+    candidates = np.zeros((1, len(counters)))
+    for number in range(_SEEDING_PASSES):
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(number), *keys), 11) + 1) / 2**53
+        drawn = (
+            _assigned(points, counters, candidates)
+            .select(F.try_divide(-F.ln(uniform), "_cost").alias("_time"), *counters)
+            .orderBy(F.asc_nulls_last("_time"), *counters)
+            .take(_CANDIDATES_PER_SEGMENT * segments)
         )
-        rows = summary.drop("_cell").limit(_MOST_CELLS + 1).collect()
-        if len(rows) <= _MOST_CELLS:
-            cells = np.array(sorted(rows), dtype=float).reshape(-1, len(counters) + 1)
-            return cells[:, :-1], cells[:, -1]
-        width *= 2
+        candidates = np.unique(np.vstack([candidates, *(row[1:] for row in drawn)]), axis=0)
+    return candidates
 
 
 def _seed_centres(cells: np.ndarray, weights: np.ndarray, segments: int) -> np.ndarray:
@@ -119,7 +144,7 @@ def _seed_centres(cells: np.ndarray, weights: np.ndarray, segments: int) -> np.n
         for _ in range(segments):
             centres = np.vstack([centres, random.choice(cells, p=odds / odds.sum())])
             odds = weights * costs(centres).min(axis=1)
-        for _ in range(_MOST_ITERATIONS):
+        for _ in range(_STEPS_PER_DRAW):
             shares = np.eye(segments)[costs(centres).argmin(axis=1)].T * weights
             held = shares.sum(axis=1, keepdims=True)
             centres = np.where(held > 0, shares @ cells / np.maximum(held, 1), centres)
@@ -137,10 +162,10 @@ def _assigned(points: DataFrame, counters: Sequence[str], centres: np.ndarray) -
 
 
 def _squared_distances(counters: Sequence[str], centres: np.ndarray) -> str:
-    def squared_distance(centre: list[float]) -> str:
-        return " + ".join(f"pow({quoted(c)} - {x!r}D, 2)" for c, x in zip(counters, centre))
-
-    return f"array({', '.join(map(squared_distance, centres.tolist()))})"
+    rows = (", ".join(f"{x!r}D" for x in centre) for centre in centres.tolist())
+    table = ", ".join(f"array({row})" for row in rows)
+    terms = (f"pow({quoted(counter)} - _centre[{n}], 2)" for n, counter in enumerate(counters))
+    return f"transform(array({table}), _centre -> {' + '.join(terms)})"
 
 
 def _exact_means(columns: Sequence[str]) -> list[str]:

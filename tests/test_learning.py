@@ -109,6 +109,15 @@ def test_five_different_points_give_five_segments_however_close(spark, partition
     assert [row.segment for row in members] == [1, 1, 1, 2, 3, 4, 5]
 
 
+def test_segments_do_not_depend_on_partitions_and_tell_if_they_were_cut_short(spark, caplog):
+    counters = [f"n{number}" for number in range(5)]
+    values = (f"int(exp(pmod(xxhash64(id, '{name}'), 1000) / 100)) AS {name}" for name in counters)
+    entities = spark.range(30_000).selectExpr("id", *values)
+    first, second = (segment(entities.repartition(n), ["id"], counters, 5, 1) for n in (1, 7))
+    assert bag(first.centres) == bag(second.centres)
+    assert not first.converged and "still moved after 1 iterations" in caplog.text
+
+
 def test_jumps_and_drops_stand_out_from_steady_growth(spark):
     starts = [date(2020, month, 1) for month in range(1, 7)]
     ends = [start - timedelta(days=1) for start in starts[1:]] + [OPEN_END]
