@@ -9,9 +9,9 @@ from annals.dimension import VALIDITY, Dimension
 from annals.functions.dates import covers, is_inverted, is_open
 from annals.functions.rows import all_of, filled, packed
 from annals.operators.merge import initial_history
-from annals.operators.skew import HotKeys, colocate
+from annals.operators.skew import colocate
 from annals.operators.temporal_joins import overlap_join
-from annals.operators.timeline import by_start, one_per_start, usable_rows
+from annals.operators.timeline import by_start, distinct_intervals, one_per_start
 
 
 def integrity_faults(history: DataFrame, dimension: Dimension) -> DataFrame:
@@ -44,7 +44,7 @@ def integrity_faults(history: DataFrame, dimension: Dimension) -> DataFrame:
 def overlaps(history: DataFrame, dimension: Dimension) -> DataFrame:
     """Each pair of a key's different intervals that share days, the earlier one first."""
     keys = dimension.keys
-    intervals = usable_rows(history, dimension).select(*keys, *VALIDITY).distinct()
+    intervals = distinct_intervals(history, dimension)
     first, second = ("first_eff_dt", "first_exp_dt"), ("second_eff_dt", "second_exp_dt")
     pairs = overlap_join(
         intervals.toDF(*keys, *second),
@@ -52,7 +52,6 @@ def overlaps(history: DataFrame, dimension: Dimension) -> DataFrame:
         keys,
         ("second_eff_dt", "second_eff_dt"),
         first,
-        hot=HotKeys(keys),
     )
     shared_days = F.datediff(F.least("first_exp_dt", "second_exp_dt"), "second_eff_dt") + 1
     return pairs.where("first_eff_dt < second_eff_dt OR first_exp_dt < second_exp_dt").select(

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from annals.functions.rows import listed, packed
-from annals.operators.skew import HotKeys
+from annals.operators.skew import HotKeys, lookup_join, shuffle_partitions
+from annals.workspace import materialize
 
 _COPIES_PER_BLOCK = 100_000
 
@@ -30,9 +31,14 @@ def deciding(precedence: Sequence[str], wanted: Iterable[str]) -> Sequence[str]:
 
 
 def runners_up(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
-    """The rows that ``greatest_per`` leaves out, further copies of a winner included."""
+    """The rows that ``greatest_per`` leaves out, further copies of a winner included.
+
+    The key columns alone show which keys are repeated, and only the rows of those are ranked.
+    """
+    keyed = rows.withColumn("_key", packed(keys))
+    repeated = materialize(keyed.groupBy("_key").count().where("count > 1"), "repeated_keys")
     hot = HotKeys.of(rows, keys)
-    ordinary, crowded = hot.split(rows)
+    ordinary, crowded = hot.split(lookup_join(keyed, repeated, ["_key"], "left_semi").drop("_key"))
     placed = _placed(ordinary.repartition(*keys), keys, precedence)
     beaten = placed.where("_place > 1").drop("_place")
     if not hot:
@@ -43,26 +49,46 @@ def runners_up(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str])
 
 
 def net_copies(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Each row whose number of copies differs between two tables, with the change as ``_gain``."""
-    signed = old.withColumn("_gain", F.lit(-1)).unionByName(new.withColumn("_gain", F.lit(1)))
-    return signed.groupBy(*old.columns).agg(F.sum("_gain").alias("_gain")).where("_gain != 0")
+    """Each row whose number of copies differs between two tables, with the change as ``_gain``.
+
+    In a table with the column ``_copies``, a row counts that many times.
+    """
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        copies = F.col("_copies") if "_copies" in rows.columns else F.lit(1)
+        return rows.withColumn("_gain", sign * copies).drop("_copies")
+
+    both = signed(old, -1).unionByName(signed(new, 1))
+    content = both.drop("_gain").columns
+    return both.groupBy(*content).agg(F.sum("_gain").alias("_gain")).where("_gain != 0")
+
+
+def counted_difference(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``net_copies``, as an ``effect`` 'removed' or 'added' and its number of ``_copies``."""
+    return (
+        net_copies(old, new)
+        .selectExpr("*", "IF(_gain < 0, 'removed', 'added') AS effect", "abs(_gain) AS _copies")
+        .drop("_gain")
+    )
 
 
 def bag_difference(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows of only one table, counting repeats, with ``effect`` 'removed' or 'added'.
+    """The rows of only one table, counting repeats, with ``effect`` 'removed' or 'added'."""
+    return written_out(counted_difference(old, new))
 
-    One aggregation finds both directions. Copies are written out again in blocks, which are
-    shuffled so that a much-repeated row is not expanded by a single task.
+
+def written_out(counted: DataFrame) -> DataFrame:
+    """Each row as often as its ``_copies`` say.
+
+    That is done in blocks, which are shuffled so that no single task expands a much-repeated row.
     """
-    block_starts = F.expr(f"explode(sequence(1, abs(_gain), {_COPIES_PER_BLOCK}))")
-    block = F.expr(f"sequence(_first, least(_first + {_COPIES_PER_BLOCK} - 1, abs(_gain)))")
+    block_starts = F.expr(f"explode(sequence(1, _copies, {_COPIES_PER_BLOCK}))")
+    block = F.expr(f"sequence(_first, least(_first + {_COPIES_PER_BLOCK} - 1, _copies))")
+    blocks = counted.withColumn("_first", block_starts)
     return (
-        net_copies(old, new)
-        .withColumn("_first", block_starts)
-        .repartition(packed([*old.columns, "_first"]))
+        blocks.repartition(shuffle_partitions(counted.sparkSession), packed(blocks.columns))
         .withColumn("_copy", F.explode(block))
-        .withColumn("effect", F.expr("IF(_gain < 0, 'removed', 'added')"))
-        .drop("_gain", "_first", "_copy")
+        .drop("_copies", "_first", "_copy")
     )
 
 

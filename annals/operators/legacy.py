@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from annals.dimension import Dimension
 from annals.functions.dates import day_before, is_open
 from annals.functions.rows import all_of, for_each, packed
-from annals.operators.merge import initial_history
-from annals.operators.skew import full_join
+from annals.operators.dedupe import counted_difference, written_out
+from annals.operators.merge import initial_history, merge_snapshot
+from annals.operators.skew import HotKeys, full_join
+from annals.workspace import materialize
 
 
 def legacy_merge(
@@ -31,20 +33,68 @@ def legacy_merge(
     The old rules write rows for each pair of an open version and a snapshot row of one key, so a
     key that is repeated on both sides makes the result itself grow with the product.
     """
+    stored, offered = _sides(history, snapshot, dimension, run_date)
+    keys = list(dimension.keys)
+    hot = HotKeys.of(stored.unionByName(offered, allowMissingColumns=True), keys)
+    (stored, hot_stored), (offered, hot_offered) = hot.split(stored), hot.split(offered)
+    merged = _written(stored.join(offered, keys, "full"), dimension, run_date, also_closing)
+    if hot:
+        pairs = _counted_pairs(hot_stored, hot_offered, keys)
+        merged = merged.unionByName(written_out(_written(pairs, dimension, run_date, also_closing)))
+    return history.where(~is_open()).withColumn("branch", F.lit("carried")).unionByName(merged)
+
+
+def legacy_differences(
+    history: DataFrame,
+    snapshot: DataFrame,
+    dimension: Dimension,
+    run_date: date,
+    also_closing: Sequence[str] = (),
+) -> DataFrame:
+    """The rows that moving from the old rules to the null-safe merge removes from a run or adds.
+
+    Each comes once, with its ``effect`` and its ``copies``, so repeated rows never multiply.
+    """
+    pairs = _counted_pairs(*_sides(history, snapshot, dimension, run_date), dimension.keys)
+    old = _written(pairs, dimension, run_date, also_closing).drop("branch")
+    new = merge_snapshot(history.where(is_open()), snapshot, dimension, run_date)
+    return counted_difference(old, new).withColumnRenamed("_copies", "copies")
+
+
+def _sides(
+    history: DataFrame, snapshot: DataFrame, dimension: Dimension, run_date: date
+) -> tuple[DataFrame, DataFrame]:
+    """The open versions as the struct ``old`` and the snapshot's as ``new``, beside their keys."""
     keys, version = dimension.keys, packed(dimension.schema.names)
     stored = history.where(is_open()).select(*keys, version.alias("old"))
     offered = initial_history(snapshot, dimension, run_date).select(*keys, version.alias("new"))
+    return stored, offered
+
+
+def _counted_pairs(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The full join of both sides, with equal rows paired once and counted as ``_copies``."""
+    both = stored.unionByName(offered, allowMissingColumns=True)
+    counted = materialize(both.groupBy(*both.columns).agg(F.count("*").alias("_n")), "counted_rows")
+    olds = counted.where("old IS NOT NULL").select(*keys, "old", F.col("_n").alias("_olds"))
+    news = counted.where("new IS NOT NULL").select(*keys, "new", F.col("_n").alias("_news"))
+    copies = "coalesce(_olds, 1) * coalesce(_news, 1) AS _copies"
+    return full_join(olds, news, keys).selectExpr("old", "new", copies)
+
+
+def _written(
+    pairs: DataFrame, dimension: Dimension, run_date: date, also_closing: Sequence[str]
+) -> DataFrame:
+    """The rows that the branches write for each pair, with its ``_copies`` if it is counted."""
+    counts = {"_copies"} & set(pairs.columns)
     end = F.when(F.col("branch") == "closed", day_before(run_date)).otherwise(F.col("exp_dt"))
-    merged = (
-        full_join(stored, offered, keys)
-        .withColumn("equal", all_of(dimension.tracked, "old.{c} = new.{c}"))
-        .select("old", "new", F.explode(_branches(also_closing)).alias("branch"))
+    return (
+        pairs.withColumn("equal", all_of(dimension.tracked, "old.{c} = new.{c}"))
+        .select("old", "new", *counts, F.explode(_branches(also_closing)).alias("branch"))
         .where("branch IS NOT NULL")
-        .selectExpr("IF(branch = 'opened', new, old) AS version", "branch")
-        .select("version.*", "branch")
+        .selectExpr("IF(branch = 'opened', new, old) AS version", "branch", *counts)
+        .select("version.*", "branch", *counts)
         .withColumn("exp_dt", end)
     )
-    return history.where(~is_open()).withColumn("branch", F.lit("carried")).unionByName(merged)
 
 
 def _branches(also_closing: Sequence[str]) -> Column:

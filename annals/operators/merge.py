@@ -138,15 +138,20 @@ def classify(
     keys = dimension.keys
     offered = offered.where(filled(keys))
     if is_small(offered) and not is_small(stored):
-        return _classify_by_broadcast(stored, offered, dimension)
+        offers = _offers(offered, dimension, _terms(dimension))
+        return _classify_by_broadcast(stored, offers, dimension)
 
     hot = HotKeys.of(stored if one_per_key else stored.unionByName(offered), keys)
     if not hot:
         return _classify_by_shuffle(stored, offered, dimension)
     ordinary_stored, hot_stored = hot.split(stored)
     ordinary_offered, hot_offered = hot.split(offered)
+    # The hot keys are few, so their offers are chosen once and not at each of their three uses. If
+    # there are none, as for the null key, Spark drops the joins and the rows just pass by.
+    offers = _offers(hot_offered, dimension, _terms(dimension))
+    offers = stored.sparkSession.createDataFrame(offers.toArrow(), offers.schema)
     return _classify_by_shuffle(ordinary_stored, ordinary_offered, dimension).unionByName(
-        _classify_by_broadcast(hot_stored, hot_offered, dimension)
+        _classify_by_broadcast(hot_stored, offers, dimension)
     )
 
 
@@ -174,12 +179,9 @@ def _classify_by_shuffle(stored: DataFrame, offered: DataFrame, dimension: Dimen
     )
 
 
-def _classify_by_broadcast(
-    stored: DataFrame, offered: DataFrame, dimension: Dimension
-) -> DataFrame:
-    """For a bounded number of offered keys: the stored rows are judged where they lie."""
+def _classify_by_broadcast(stored: DataFrame, offers: DataFrame, dimension: Dimension) -> DataFrame:
+    """For a bounded number of offers: the stored rows are judged where they lie."""
     keys = list(dimension.keys)
-    offers = _offers(offered, dimension, _terms(dimension))
     judged = stored.join(F.broadcast(offers), keys, "left").select(
         *stored.columns, "offer", _verdict(dimension).alias("outcome")
     )

@@ -17,8 +17,14 @@ from annals.functions.rows import filled
 from annals.operators.feed import daily_history
 from annals.operators.skew import HotKeys, colocate
 from annals.operators.temporal_joins import as_of_join, overlap_join
-from annals.operators.timeline import effective_periods, one_per_start, usable_rows
+from annals.operators.timeline import (
+    distinct_intervals,
+    effective_periods,
+    one_per_start,
+    usable_rows,
+)
 from annals.profiles import PROFILES
+from annals.workspace import materialize
 
 _AUTHOR = PROFILES.keys
 
@@ -133,8 +139,9 @@ def reviews_per_version(reviews: DataFrame, history: DataFrame) -> DataFrame:
             *(F.sum(c).alias(c) for c in ("reviews", "rated", "star_sum")),
         )
     )
-    intervals = usable_rows(history, PROFILES).select("user_id", *VALIDITY).distinct()
-    matched = overlap_join(days, intervals, _AUTHOR, ("day", "day"), VALIDITY, HotKeys(_AUTHOR))
+    intervals = distinct_intervals(history, PROFILES)
+    hot = HotKeys.of(reviews.where(filled(_AUTHOR)), _AUTHOR)
+    matched = overlap_join(days, intervals, _AUTHOR, ("day", "day"), VALIDITY, hot)
     return (
         matched.unionByName(intervals, allowMissingColumns=True)
         .groupBy("user_id", *VALIDITY)
@@ -160,11 +167,8 @@ def standing_reviews_by_profile(reviews: DataFrame, history: DataFrame) -> DataF
     standing = rating_history(reviews, ["review_id"]).withColumnsRenamed(
         dict(zip(VALIDITY, stands))
     )
-    periods = (
-        usable_rows(history, PROFILES)
-        .groupBy("user_id", *VALIDITY)
-        .agg(F.max("fans").alias("fans"))
-    )
+    by_interval = usable_rows(history, PROFILES).groupBy("user_id", *VALIDITY)
+    periods = materialize(by_interval.agg(F.max("fans").alias("fans")), "intervals")
     hot = HotKeys.of(reviews.where(filled(_AUTHOR)), _AUTHOR)
     return overlap_join(standing, periods, _AUTHOR, stands, VALIDITY, hot).selectExpr(
         "review_id",

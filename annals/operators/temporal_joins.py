@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from annals.functions.rows import packed
-from annals.operators.skew import HotKeys
+from annals.operators.skew import HotKeys, lookup_join
+from annals.workspace import materialize
 
 Interval = tuple[str, str]
 
-_INTERVALS_PER_CELL = 32
-_MOST_GRIDDED_KEYS = 10_000
+_STARTS_PER_CELL = 32
 
 
 def as_of_join(
@@ -60,62 +60,55 @@ def overlap_join(
 ) -> DataFrame:
     """Join the rows of one key whose intervals share a day. No interval may be inverted.
 
-    An interval is given as the names of its first and last day. For the keys with the most right
-    intervals, time is cut into cells that hold a few starts each, and only rows that meet in a
-    cell are compared, so the work follows the size of the result. Any other key is a single cell.
-    ``hot`` lists the hot keys of the left side, which are sampled if it is not given.
+    An interval is given as the names of its first and last day. ``right`` is read twice, so store
+    it if it is costly. For each key with many right intervals, time is cut into cells that hold a
+    few starts each, and only rows that meet in a cell are compared, so the work follows the size
+    of the result. Without such keys, this is a plain join with a test of the days. ``hot`` lists
+    the hot keys of the left side, which are sampled if it is not given.
     """
     if hot is None:
         hot = HotKeys.of(left, keys)
     (left_from, left_to), (right_from, right_to) = left_interval, right_interval
-    grids = _grids(right, keys, right_from)
-
-    # Two intervals meet exactly once, in the cell where the later one starts. That is spot 2c if
-    # the left interval starts in cell c, and spot 2c + 1 if it started in an earlier one. No cell
-    # is earlier than cell 0, so nothing meets in spot 1.
-    left_spot = "2 * (_first_cell + _step) + least(_step, 1)"
-    right_spot = "IF(_step < 0, 2 * _first_cell + 1, 2 * (_first_cell + _step))"
-    spotted_left = _spotted(hot.scatter(left), grids, keys, left_interval, 0, left_spot)
-    spotted_right = _spotted(hot.replicate(right), grids, keys, right_interval, -1, right_spot)
+    grids = materialize(time_grids(right, keys, right_from), "time_grids")
+    left, right, meeting = hot.scatter(left), hot.replicate(right), hot.columns
+    if not grids.isEmpty():
+        # Two intervals meet exactly once, in the cell where the later one starts. That is spot 2c
+        # if the left interval starts in cell c, and spot 2c + 1 if it started in an earlier one.
+        # No cell is earlier than cell 0, so nothing meets in spot 1.
+        left_spot = "2 * (_first_cell + _step) + least(_step, 1)"
+        right_spot = "IF(_step < 0, 2 * _first_cell + 1, 2 * (_first_cell + _step))"
+        left = _spotted(lookup_join(left, grids, keys, hot=hot), left_interval, 0, left_spot)
+        right = _spotted(lookup_join(right, grids, keys), right_interval, -1, right_spot)
+        right, meeting = right.where("_spot != 1"), [*meeting, "_spot"]
     return (
-        spotted_left.join(spotted_right.where("_spot != 1"), [*hot.columns, "_spot"])
+        left.join(right, meeting)
         .where((F.col(left_from) <= F.col(right_to)) & (F.col(right_from) <= F.col(left_to)))
         .drop("_spot", hot.salt)
     )
 
 
-def _grids(intervals: DataFrame, keys: Sequence[str], start: str) -> DataFrame:
-    """For a bounded number of crowded keys, equal cells from their first to their last start."""
+def time_grids(intervals: DataFrame, keys: Sequence[str], start: str) -> DataFrame:
+    """For every key with many different starts, the days on which its cells begin, as ``_cuts``.
+
+    Cells hold equally many starts, however those cluster. The calendar bounds a key's starts.
+    """
+    cuts = f"filter(sort_array(_starts), (_, n) -> n > 0 AND n % {_STARTS_PER_CELL} = 0) AS _cuts"
     return (
         intervals.groupBy(*keys)
-        .agg(
-            F.min(start).alias("_origin"),
-            F.datediff(F.max(start), F.min(start)).alias("_span"),
-            F.ceil(F.count("*") / _INTERVALS_PER_CELL).alias("_cells"),
-        )
-        .where("_cells > 1")
-        .orderBy(F.desc("_cells"), *keys)
-        .limit(_MOST_GRIDDED_KEYS)
-        .select(*keys, "_origin", "_span", F.expr("_span DIV _cells + 1").alias("_width"))
+        .agg(F.collect_set(start).alias("_starts"))
+        .where(F.size("_starts") > _STARTS_PER_CELL)
+        .select(*keys, F.expr(cuts))
     )
 
 
-def _spotted(
-    rows: DataFrame,
-    grids: DataFrame,
-    keys: Sequence[str],
-    interval: Interval,
-    first_step: int,
-    spot: str,
-) -> DataFrame:
+def _spotted(rows: DataFrame, interval: Interval, first_step: int, spot: str) -> DataFrame:
     """One copy of each row for every step from ``first_step`` to the last cell of its interval."""
     first_cell, last_cell = (
-        f"coalesce(least(greatest(datediff({day}, _origin), 0), _span) DIV _width, 0)"
-        for day in interval
+        f"size(filter(coalesce(_cuts, array()), _cut -> _cut <= {day}))" for day in interval
     )
     return (
-        rows.join(F.broadcast(grids), list(keys), "left")
-        .withColumn("_first_cell", F.expr(first_cell))
+        rows.withColumn("_first_cell", F.expr(first_cell))
         .withColumn("_step", F.expr(f"explode(sequence({first_step}, {last_cell} - _first_cell))"))
-        .select(*rows.columns, F.expr(spot).alias("_spot"))
+        .withColumn("_spot", F.expr(spot))
+        .drop("_cuts", "_first_cell", "_step")
     )

@@ -19,6 +19,7 @@ from annals.functions.dates import covers, date_array, is_inverted, is_open
 from annals.functions.rows import filled, packed
 from annals.operators.dedupe import deciding, greatest_per
 from annals.operators.skew import colocate
+from annals.workspace import materialize
 
 
 def by_start(keys: Sequence[str]) -> WindowSpec:
@@ -31,6 +32,12 @@ def usable_rows(history: DataFrame, dimension: Dimension) -> DataFrame:
     return history.where(filled(dimension.keys) & ~is_inverted())
 
 
+def distinct_intervals(history: DataFrame, dimension: Dimension) -> DataFrame:
+    """The different validity intervals of each key, stored so that they can be read many times."""
+    intervals = usable_rows(history, dimension).select(*dimension.keys, *VALIDITY)
+    return materialize(intervals.distinct(), "intervals")
+
+
 def one_per_start(
     history: DataFrame, dimension: Dimension, columns: Sequence[str] = ()
 ) -> DataFrame:

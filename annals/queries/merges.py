@@ -4,10 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from annals.functions.dates import is_open
 from annals.operators import preview
-from annals.operators.dedupe import bag_difference
-from annals.operators.legacy import legacy_merge
+from annals.operators.legacy import legacy_differences, legacy_merge
 from annals.operators.merge import merge_snapshot
 from annals.plans import runs
 from annals.profiles import PROFILES
@@ -67,10 +65,8 @@ def legacy_merge_differences(
     spark: SparkSession, data_dir: str, run_date: date = NEXT_RUN
 ) -> DataFrame:
     """The rows that moving from the old rules to the null-safe merge removes from a run or adds."""
-    history, snapshot = _sides(spark, data_dir, run_date)
-    in_force = history.where(is_open())
-    old = legacy_merge(in_force, snapshot, PROFILES, run_date, also_closing=["name"]).drop("branch")
-    return bag_difference(old, merge_snapshot(in_force, snapshot, PROFILES, run_date))
+    sides = _sides(spark, data_dir, run_date)
+    return legacy_differences(*sides, PROFILES, run_date, also_closing=["name"])
 
 
 def upsert_partial_snapshot(

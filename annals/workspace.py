@@ -1,11 +1,16 @@
 """Working space that all executors can reach and that outlives any of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from annals.sources.files import Location, unique_name
 
+_passing_tables: ContextVar[list[Location] | None] = ContextVar("passing_tables", default=None)
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder that ``spark.checkpoint.dir`` names."""
@@ -20,10 +25,29 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, purpose)
     rows.write.parquet(folder)
-    Location(spark, folder).remove_on_exit()
+    if (passing := _passing_tables.get()) is None:
+        Location(spark, folder).remove_on_exit()
+    else:
+        passing.append(Location(spark, folder))
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def passing_tables() -> Iterator[None]:
+    """Remove the tables that ``materialize`` writes within the block when the block ends.
+
+    A job that runs for long, such as a stream, would otherwise pile them up.
+    """
+    written: list[Location] = []
+    token = _passing_tables.set(written)
+    try:
+        yield
+    finally:
+        _passing_tables.reset(token)
+        for table in written:
+            table.remove()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -4,11 +4,12 @@ import re
 
 import pytest
 
+from annals import initial_history, merge_snapshot
 from annals.profiles import PROFILES
 from annals.queries import inputs
 from annals.queries.index import all_queries
 from annals.sources.deliveries import DeliveryFormat
-from tests.support import physical_plan
+from tests.support import ACCOUNTS, FEB, JAN, physical_plan
 
 QUERIES = all_queries()
 
@@ -29,6 +30,12 @@ SHUFFLES = {
     "monthly_merge_legacy_rules": 2,
     "reviews_point_in_time": 3,
 }
+# Scans and shuffles of the joins on intervals, once these are stored and if no key is crowded.
+INTERVAL_JOINS = {
+    "overlap_audit": (2, 2),
+    "reviews_per_version": (3, 5),
+    "join_two_histories": (2, 3),
+}
 COLUMNS_READ = {
     "approx_changed_users": {"user_id", "changed_at"},
     "assign_version_keys": {"user_id", "eff_dt", "exp_dt"},
@@ -44,6 +51,31 @@ def test_steps_per_key_share_their_shuffle(spark, sample_dir, name):
     assert physical_plan(QUERIES[name](spark, sample_dir)).count("Exchange") == SHUFFLES[name]
 
 
+@pytest.mark.parametrize("name", INTERVAL_JOINS)
+def test_interval_joins_of_ordinary_keys_are_plain_joins(spark, sample_dir, setting, name):
+    result = QUERIES[name](spark, sample_dir)
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = physical_plan(result)
+    assert (plan.count("FileScan"), plan.count("Exchange")) == INTERVAL_JOINS[name]
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    ("hot_key", "scans", "pushed"), [("'hot'", 5, "EqualTo"), ("NULL", 4, "IsNull")]
+)
+def test_a_hot_key_adds_few_scans_to_a_merge(spark, tmp_path, setting, hot_key, scans, pushed):
+    setting("spark.sql.maxMetadataStringLength", "1000")
+    rows = spark.range(900).selectExpr(
+        f"IF(id % 3 = 0, {hot_key}, string(id)) AS id", "'x' AS label", "int(id) AS balance"
+    )
+    initial_history(rows, ACCOUNTS, JAN).write.orc(str(tmp_path / "rows"))
+    stored = spark.read.orc(str(tmp_path / "rows"))
+    plan = physical_plan(merge_snapshot(stored, stored, ACCOUNTS, FEB))
+    assert plan.count("FileScan") == scans
+    assert len(re.findall(r"PushedFilters: .*\(id[,)]", plan)) == scans - 1
+    assert re.search(rf"PushedFilters: .* {pushed}\(id[,)]", plan)
+
+
 @pytest.mark.usefixtures("any_size")
 @pytest.mark.parametrize("name", COLUMNS_READ)
 def test_only_the_needed_columns_are_read(spark, hostile_dir, name):

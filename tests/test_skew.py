@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from annals import initial_history, merge_snapshot
 from annals.operators.dedupe import bag_difference, greatest_per, runners_up
+from annals.operators.legacy import legacy_differences
 from annals.operators.sequences import sliced, with_neighbour
 from annals.operators.skew import HotKeys, full_join, is_small, lookup_join
-from annals.operators.temporal_joins import as_of_join
+from annals.operators.temporal_joins import as_of_join, overlap_join, time_grids
 from annals.operators.timeline import effective_periods, one_per_start
 from tests.support import ACCOUNTS, FEB, JAN, bag, physical_plan
 
@@ -44,9 +45,10 @@ def test_only_the_hot_key_is_listed(skewed):
     assert not HotKeys.of(skewed.limit(0), ["id"])
 
 
-def test_a_hot_key_that_compresses_to_little_is_reduced_before_its_shuffle(spark, setting, tmp_path):
+def test_a_highly_compressed_hot_key_is_reduced_before_its_shuffle(spark, setting, tmp_path):
     setting("spark.sql.autoBroadcastJoinThreshold", "10m")
-    copies = spark.range(1_000_000).selectExpr("string(int(id < 9)) AS id", "'x' AS label", "1 AS balance")
+    columns = ("string(int(id < 9)) AS id", "'x' AS label", "1 AS balance")
+    copies = spark.range(1_000_000).selectExpr(*columns)
     initial_history(copies, ACCOUNTS, JAN).write.orc(str(tmp_path / "copies"))
     stored = spark.read.orc(str(tmp_path / "copies"))
     assert is_small(stored)
@@ -96,6 +98,27 @@ def test_a_full_join_with_hot_keys_on_both_sides_equals_the_plain_join(spark, sk
     assert bag(full_join(skewed, other, ["id"])) == bag(skewed.join(other, "id", "full"))
 
 
+def test_legacy_differences_count_the_pairs_of_repeated_rows_without_making_them(spark):
+    copies = spark.range(200_000).selectExpr("'a' AS id", "'x' AS label", "1 AS balance")
+    differences = legacy_differences(initial_history(copies, ACCOUNTS, JAN), copies, ACCOUNTS, FEB)
+    assert bag(differences.select("effect", "copies")) == bag([("removed", 200_000 * 199_999)])
+
+
+def test_every_crowded_key_gets_a_grid(spark):
+    starts = spark.range(40 * 10_500).selectExpr("id DIV 40 AS id", "int(id % 40) AS start")
+    assert bag(time_grids(starts, ["id"], "start").selectExpr("_cuts[0]")) == {(32,): 10_500}
+
+
+def test_clustered_starts_with_an_outlier_are_spread_over_tasks(spark):
+    day = "date_add(DATE'2000-01-01', int(IF(id = 0, -700000, id)))"
+    days = spark.range(3000).selectExpr("'hot' AS id", f"{day} AS day")
+    others = days.toDF("id", "other")
+    unsalted = HotKeys(("id",))
+    joined = overlap_join(days, others, ["id"], ("day", "day"), ("other", "other"), unsalted)
+    assert joined.count() == 3000
+    assert largest_task(joined) < 3000 / 4
+
+
 def test_winners_and_runners_up_make_up_all_rows(skewed):
     rows = skewed.union(skewed)
     contest = (rows, ["id"], ["balance"])

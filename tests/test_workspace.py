@@ -6,7 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from annals.session import preferring, side_by_side
-from annals.workspace import materialize, new_folder
+from annals.sources.files import Location
+from annals.workspace import materialize, new_folder, passing_tables
 from tests.support import bag
 
 
@@ -16,6 +17,13 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_passing_tables_go_when_their_block_ends(spark):
+    lasting = materialize(spark.range(3), "numbers").inputFiles()
+    with passing_tables():
+        passing = materialize(spark.range(3), "numbers").inputFiles()
+    assert {path for path in lasting + passing if Location(spark, path).exists()} == set(lasting)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
