@@ -11,18 +11,23 @@ from functools import cached_property
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from annals.dimension import Dimension
+from annals.dimension import EXTRACTED_ON, VALIDITY, Dimension
 from annals.functions.dates import parse_run_date
+from annals.functions.rows import conform
 from annals.operators import audits, timeline
+from annals.operators.legacy import legacy_differences
 from annals.operators.preview import outcome_counts
 from annals.plans import file_runs, maintenance, runs
 from annals.profiles import FOLDER_PROFILES, PROFILES
 from annals.queries.index import all_queries
 from annals.session import get_session
 from annals.sources.catalog import CatalogStore
-from annals.sources.deliveries import DEFAULT_FILE_NAME, DeliveryFormat, Landing
+from annals.sources.deliveries import DEFAULT_FILE_NAME, FAULTS, DeliveryFormat, Landing
 from annals.sources.extracts import write_extract
+from annals.sources.files import Location
+from annals.sources.orc import write_orc
 from annals.sources.store import Store
 from annals.streaming.deliveries import follow_deliveries
 
@@ -50,23 +55,52 @@ class Job:
 
     @cached_property
     def dimension(self) -> Dimension:
-        """A built-in dimension, or the one whose ``Dimension.of`` arguments a JSON file holds."""
+        """A built-in dimension, or the one whose ``Dimension.of`` arguments a JSON file holds.
+
+        Without ``columns`` there, they are those of the history, or else of the first delivery.
+        """
         if self.args.dimension in _DIMENSIONS:
             return _DIMENSIONS[self.args.dimension]
         spec = json.loads(Path(self.args.dimension).read_text(encoding="utf-8"))
-        columns = self.spark.createDataFrame([], spec.pop("columns")).schema
+        stamp = spec.get("stamp")
+        if "columns" in spec:
+            columns = StructType.fromDDL(spec.pop("columns"))
+        elif "store" in self.args and self.store.current:
+            columns = self.store.read().drop(*VALIDITY, stamp or "").schema
+        elif getattr(self.args, "by_header", False):
+            delivered = self._landing(StructType()).snapshot_by_header(self.args.run_date)
+            columns = delivered.drop(EXTRACTED_ON if stamp else "").schema
+        else:
+            raise ValueError("name the dimension's columns, or do the first run --by-header")
         return Dimension.of(columns, **spec)
 
     @cached_property
     def landing(self) -> Landing:
         """Where the deliveries arrive."""
-        schema, trim = self.dimension.snapshot_schema, not self.args.keep_spaces
-        delivery_format = DeliveryFormat(schema, self.args.file_name, trim)
-        return Landing(self.spark, self.args.landing, delivery_format)
+        return self._landing(self.dimension.snapshot_schema)
 
-    @property
+    @cached_property
+    def archive(self) -> Store | None:
+        """Where long-closed versions were moved, if that was named."""
+        return Store(self.spark, self.args.archive) if self.args.archive else None
+
+    @cached_property
     def snapshot(self) -> DataFrame:
-        """The well-formed records of the run date's delivery."""
+        """The well-formed records of the run date's delivery, unless it is refused."""
+        run_date, force = self.args.run_date, self.args.force
+        if not self.args.by_header:
+            intake = file_runs.accepted_intake(self.landing, self.store, run_date, force=force)
+            return intake.snapshot()
+        rows = self.landing.snapshot_by_header(run_date)
+        if not force and rows.isEmpty():
+            raise ValueError(f"the delivery {run_date:%Y%m%d} has no well-formed record")
+        return rows
+
+    @property
+    def delivered(self) -> DataFrame:
+        """Like ``snapshot``, but only read: nothing is written and nothing refused."""
+        if self.args.by_header:
+            return self.landing.snapshot_by_header(self.args.run_date)
         return self.landing.snapshots([self.args.run_date]).drop("run_date")
 
     @property
@@ -74,55 +108,86 @@ class Job:
         """The archive of snapshots that the command ``stage`` has loaded."""
         return Store(self.spark, self.args.staging).read()
 
+    def _landing(self, schema: StructType) -> Landing:
+        delivery_format = DeliveryFormat(schema, self.args.file_name, not self.args.keep_spaces)
+        return Landing(self.spark, self.args.landing, delivery_format)
+
 
 def check(job: Job) -> int:
-    """Count a delivery's records by their status. The exit status is 1 if any is malformed."""
+    """Count all lines of a delivery by their status. The exit status is 1 if any is malformed."""
     records = job.landing.records([job.args.run_date])
     counts = records.groupBy("record_status", "bad_column").count().fillna("").collect()
     for status, column, count in sorted(counts):
         print(f"{count} {status} {column}".rstrip())
-    return int(any(row.record_status != "well_formed" for row in counts))
+    return int(any(row.record_status in FAULTS for row in counts))
 
 
 def first_run(job: Job) -> None:
     """Start the history from one delivery, with every record as an open version."""
-    run_arg = f"{job.args.run_date:%Y%m%d}"
-    intake = file_runs.first_run_from_files(job.landing, job.store, job.dimension, run_arg)
-    print(f"published {job.args.run_date}; rejected records are in {intake.folder}")
+    run_date = job.args.run_date
+    if job.args.by_header:
+        runs.first_run(job.store, job.snapshot, job.dimension, run_date)
+    else:
+        intake = file_runs.first_run_from_files(
+            job.landing, job.store, job.dimension, f"{run_date:%Y%m%d}", force=job.args.force
+        )
+        print(f"rejected records are in {intake.folder}")
+    print(f"published {run_date}")
 
 
 def monthly_run(job: Job) -> None:
     """Merge one delivery into the history, or redo the latest run."""
-    intake = file_runs.monthly_run_from_files(
-        job.landing,
-        job.store,
-        job.dimension,
-        f"{job.args.run_date:%Y%m%d}",
-        close_missing=not job.args.partial,
-        max_missing_share=job.args.max_missing_share,
-    )
-    print(f"published {job.args.run_date}; rejected records are in {intake.folder}")
+    run_date, share, is_full = job.args.run_date, job.args.max_missing_share, not job.args.partial
+    if not job.args.by_header:
+        intake = file_runs.monthly_run_from_files(
+            job.landing,
+            job.store,
+            job.dimension,
+            f"{run_date:%Y%m%d}",
+            close_missing=is_full,
+            max_missing_share=share,
+            force=job.args.force,
+        )
+        print(f"rejected records are in {intake.folder}")
+    elif runs.admit(job.store, job.snapshot, job.dimension, run_date, share):
+        runs.monthly_run(job.store, job.snapshot, job.dimension, run_date, close_missing=is_full)
+    else:
+        raise ValueError(f"the delivery {run_date:%Y%m%d} lacks too many keys")
+    print(f"published {run_date}")
 
 
 def preview(job: Job) -> None:
     """Count the versions that a monthly run would keep, close and open, without writing."""
     run_date = job.args.run_date
     history = runs.history_before(job.store, run_date)
-    counts = outcome_counts(history, job.snapshot, job.dimension, run_date).first()
+    counts = outcome_counts(history, job.delivered, job.dimension, run_date).first()
     print(", ".join(f"{count} {outcome}" for outcome, count in counts.asDict().items()))
 
 
+def compare_legacy(job: Job) -> int:
+    """List the rows in which older four-branch jobs differ. The exit status is 1 if any do."""
+    run_date = job.args.run_date
+    sides = runs.history_before(job.store, run_date), job.delivered
+    differences = legacy_differences(*sides, job.dimension, run_date, job.args.also_closing)
+    write_orc(differences, Location(job.spark, job.args.folder))
+    counts = job.spark.read.orc(job.args.folder).groupBy("effect").sum("copies").collect()
+    print(", ".join(f"{copies} {effect}" for effect, copies in sorted(counts)) or "no difference")
+    return int(bool(counts))
+
+
 def catch_up(job: Job) -> None:
     """Run every delivery that is newer than the history, in order."""
-    share = job.args.max_missing_share
-    for run_date in file_runs.run_pending_deliveries(job.landing, job.store, job.dimension, share):
-        print(f"published {run_date}")
+    _run_deliveries(job, file_runs.run_pending_deliveries)
 
 
 def follow(job: Job) -> None:
     """Take in newly arrived files, and run the deliveries that are sealed as complete."""
-    share = job.args.max_missing_share
-    for run_date in follow_deliveries(job.landing, job.store, job.dimension, share):
+    _run_deliveries(job, follow_deliveries)
+
+
+def _run_deliveries(job: Job, run: Callable[..., list[date]]) -> None:
+    share, force = job.args.max_missing_share, job.args.force
+    for run_date in run(job.landing, job.store, job.dimension, share, force=force):
         print(f"published {run_date}")
 
 
@@ -163,9 +228,18 @@ def adopt(job: Job) -> None:
     job.store.adopt(job.args.folder or job.store.location(), job.args.run_date)
 
 
+def copy_table(job: Job) -> None:
+    """Start from a copy of a catalog table of any format and layout, which stays as it is."""
+    if job.store.current:
+        raise ValueError(f"{job.store.root} already holds a published state")
+    rows = conform(job.spark.table(job.args.source), job.dimension.schema)
+    job.store.publish(rows, job.args.run_date)
+
+
 def migrate(job: Job) -> None:
     """Copy a profile history from the folder layout to the table layout."""
-    maintenance.migrate(Store(job.spark, job.args.source), job.store, FOLDER_PROFILES, PROFILES)
+    source = Store(job.spark, job.args.source)
+    maintenance.migrate(source, job.store, FOLDER_PROFILES, PROFILES, job.archive)
 
 
 def states(job: Job) -> None:
@@ -177,6 +251,14 @@ def states(job: Job) -> None:
         print("unused", path)
 
 
+def leftovers(job: Job) -> int:
+    """List the store's folders that can be deleted. The exit status is 1 if there are any."""
+    paths = maintenance.leftovers(job.store, job.archive, side_outputs=job.args.side_outputs)
+    for path in paths:
+        print(path)
+    return int(bool(paths))
+
+
 def roll_back(job: Job) -> None:
     """Switch readers back to the state before the current one."""
     print(f"readers get the state of {job.store.roll_back().run_date}")
@@ -212,19 +294,21 @@ def archive(job: Job) -> None:
 
 
 def erase(job: Job) -> None:
-    """Remove the keys in a Parquet table of erasure requests from every retained state."""
+    """Remove the keys in a Parquet table of erasure requests from every state, for good."""
     requests = job.spark.read.parquet(job.args.requests)
-    archived = job.args.archive and Store(job.spark, job.args.archive)
-    for path in maintenance.erase(job.store, requests, job.dimension, archived).leftover_paths:
+    for path in maintenance.erase(job.store, requests, job.dimension, job.archive).leftover_paths:
         print("still to be deleted:", path)
 
 
 def export(job: Job) -> None:
-    """Write the history, or the versions that held on one day, as CSV."""
-    rows = job.store.read()
+    """Write the history, or the versions that held on one day, as a folder of CSV or ORC files."""
+    rows = maintenance.whole_history(job.store, job.archive, job.args.as_of or date.min)
     if job.args.as_of:
         rows = timeline.as_of(rows, job.dimension, [job.args.as_of])
-    write_extract(rows.select(*job.args.columns), job.args.folder)
+    if job.args.orc:
+        write_orc(rows.select(*job.args.columns), Location(job.spark, job.args.folder))
+    else:
+        write_extract(rows.select(*job.args.columns), job.args.folder)
 
 
 def query(job: Job) -> None:
@@ -272,39 +356,49 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command(check, _dated, _landing)
-    command(first_run, _dated, _store, _landing)
-    command(monthly_run, _dated, _store, _landing, _guard).add_argument(
+    command(first_run, _dated, _store, _landing, _by_header, _force)
+    command(monthly_run, _dated, _store, _landing, _by_header, _force, _guard).add_argument(
         "--partial", action="store_true", help="leave the keys that the delivery lacks open"
     )
-    command(preview, _dated, _store, _landing)
-    command(catch_up, _store, _landing, _guard)
-    command(follow, _store, _landing, _guard)
+    command(preview, _dated, _store, _landing, _by_header)
+    command(catch_up, _store, _landing, _force, _guard)
+    command(follow, _store, _landing, _force, _guard)
     command(apply_feed, _dated, _store).add_argument("changes", help="the change feed")
     command(stage, _landing, _staging)
     command(rebuild, _store, _staging)
-    command(restate, _dated, _store, _landing, _staging)
-    command(insert_run, _dated, _store, _landing).add_argument(
+    command(restate, _dated, _store, _landing, _by_header, _force, _staging)
+    command(insert_run, _dated, _store, _landing, _by_header, _force).add_argument(
         "next_run", type=_run_date, help="the run that followed, as yyyyMMdd"
     )
     command(adopt, _dated, _store).add_argument("--folder", help="the history after that run")
-    command(migrate, _store).add_argument("source", help="the store in the folder layout")
+    command(copy_table, _dated, _store).add_argument("source", help="the history after that run")
+    command(migrate, _store, _archive).add_argument("source", help="the store in the folder layout")
     command(states, _store)
+    command(leftovers, _store, _archive).add_argument(
+        "--side-outputs", action="store_true", help="also list intakes, quarantines and reports"
+    )
     command(roll_back, _store)
     command(rewind, _dated, _store)
     command(audit, _store)
     command(repair, _store)
     command(compact, _store).add_argument("file_count", type=int)
+    command(erase, _store, _archive).add_argument(
+        "requests", help="has the key, erasure_id and requested_on"
+    )
 
-    erasing = command(erase, _store)
-    erasing.add_argument("requests", help="has the key, erasure_id and requested_on")
-    erasing.add_argument("--archive", help="the store of the history's archive, if it has one")
+    comparing = command(compare_legacy, _dated, _store, _landing, _by_header)
+    comparing.add_argument("folder", help="gets the differing rows as ORC; must not exist yet")
+    comparing.add_argument(
+        "--also-closing", nargs="+", default=[], metavar="COLUMN", help="closes without reopening"
+    )
 
     archiving = command(archive, _store)
     archiving.add_argument("folder", help="the archive's own store")
     archiving.add_argument("--before", type=date.fromisoformat, required=True, metavar="DAY")
 
-    exporting = command(export, _store)
+    exporting = command(export, _store, _archive)
     exporting.add_argument("folder", help="must not exist yet")
+    exporting.add_argument("--orc", action="store_true", help="write plain ORC instead of CSV")
     exporting.add_argument("--as-of", type=date.fromisoformat, metavar="DAY")
     exporting.add_argument("--columns", nargs="+", default=["*"], metavar="COLUMN")
 
@@ -341,6 +435,24 @@ def _landing(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--keep-spaces", action="store_true", help="before unquoted text")
 
 
+def _by_header(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--by-header", action="store_true", help="match clean CSV's fields by name, not by position"
+    )
+
+
+def _force(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--force",
+        action="store_true",
+        help="run a delivery even if no record is well-formed or its header is in another order",
+    )
+
+
+def _archive(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--archive", help="the store of the history's archive, if it has one")
+
+
 def _guard(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--max-missing-share", type=float, help="refuse deliveries that lack more of the open keys"

@@ -16,6 +16,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """A text as a SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def for_each(columns: Iterable[str], template: str) -> list[str]:
     """One SQL fragment per column, with ``{c}`` for the column and ``{name}`` for its name."""
     return [template.format(c=quoted(column), name=repr(column)) for column in columns]

@@ -1,7 +1,9 @@
 """Changing the past of a history: undoing, replaying and inserting runs, and repairing damage."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from enum import StrEnum, auto
+from itertools import groupby, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +12,43 @@ from annals.dimension import VALIDITY, Dimension
 from annals.functions.dates import OPEN_END, covers, day_before, is_inverted
 from annals.functions.rows import filled, packed
 from annals.operators.dedupe import runners_up
-from annals.operators.merge import CHANGED, MISSING, classify, initial_history, merge_versions
-from annals.operators.snapshots import backfill
+from annals.operators.merge import (
+    CHANGED,
+    MISSING,
+    classify,
+    initial_history,
+    merge_overwriting,
+    merge_snapshot,
+    merge_versions,
+)
+from annals.operators.snapshots import backfill, snapshot_at
 from annals.operators.timeline import by_start, one_per_start, usable_rows
 from annals.workspace import materialize
 
 
+class RunKind(StrEnum):
+    """How a run changed the history, which decides how it is replayed."""
+
+    FIRST = auto()
+    FULL = auto()
+    PARTIAL = auto()
+    OVERWRITING = auto()
+    INSERTED = auto()
+    WIDENING = auto()
+    FEED = auto()
+    UNRECORDED = auto()
+
+    @property
+    def rewrites_closed(self) -> bool:
+        """Whether it changes versions that were closed before it."""
+        return self in (RunKind.OVERWRITING, RunKind.WIDENING)
+
+    @property
+    def is_replayable(self) -> bool:
+        """Whether its snapshot and the present dimension are enough to do it again."""
+        return self not in (RunKind.WIDENING, RunKind.FEED, RunKind.UNRECORDED)
+
+
 def rewind(history: DataFrame, run_date: date) -> DataFrame:
     """Undo the runs from ``run_date`` on: drop what they opened and reopen what they closed."""
     end = F.when(F.col("exp_dt") >= day_before(run_date), OPEN_END).otherwise(F.col("exp_dt"))
@@ -40,6 +73,51 @@ def replay(
     return merged.unionByName(versions.where(~of_first_run))
 
 
+def replay_as_run(
+    history: DataFrame | None,
+    snapshots: DataFrame,
+    dimension: Dimension,
+    kinds: Mapping[date, RunKind],
+) -> DataFrame:
+    """The history, or an empty one, after doing each archived snapshot's run in its own way.
+
+    Each stretch of full runs costs one merge. Skipped runs are spliced in last, as they once were.
+    """
+    in_turn = sorted(day for day in kinds if kinds[day] != RunKind.INSERTED)
+    steps = []
+    for kind, days in groupby(in_turn, kinds.get):
+        steps += [list(days)] if kind == RunKind.FULL else [[day] for day in days]
+    steps += [list(days) for days in pairwise(sorted(kinds)) if kinds[days[0]] == RunKind.INSERTED]
+
+    if history is None:
+        leading = steps.pop(0) if steps and kinds[steps[0][0]] == RunKind.FULL else []
+        history = backfill(snapshots.where(F.col("run_date").isin(leading)), dimension, leading)
+        history = materialize(history, "replayed_history") if steps else history
+    for number, days in enumerate(steps):
+        # A merge reads its history twice, so a chain of them must not be left to the planner.
+        history = materialize(history, "replayed_history") if number else history
+        history = _redo(history, snapshots, dimension, kinds[days[0]], days)
+    return history
+
+
+def _redo(
+    history: DataFrame, snapshots: DataFrame, dimension: Dimension, kind: RunKind, days: list[date]
+) -> DataFrame:
+    snapshot = snapshot_at(snapshots, days[0])
+    match kind:
+        case RunKind.FULL:
+            return replay(history, snapshots, dimension, days)
+        case RunKind.FIRST:
+            return initial_history(snapshot, dimension, *days)
+        case RunKind.PARTIAL:
+            return merge_snapshot(history, snapshot, dimension, *days, close_missing=False)
+        case RunKind.OVERWRITING:
+            return merge_overwriting(history, snapshot, dimension, *days, dimension.untracked)
+        case RunKind.INSERTED:
+            return splice(history, snapshot, dimension, *days)
+    raise ValueError(f"the {kind} run of {days[0]} cannot be replayed from snapshots")
+
+
 def splice(
     history: DataFrame, snapshot: DataFrame, dimension: Dimension, run_date: date, next_run: date
 ) -> DataFrame:

@@ -1,99 +1,31 @@
-"""Runs whose snapshots arrive as CSV deliveries."""
+"""Runs whose snapshots arrive as CSV deliveries.
 
+Unless a job is given ``force``, it refuses a delivery that has no well-formed record, which would
+close every version, or whose header lists the columns in another order than they are read in.
+"""
+
+import logging
 from collections.abc import Sequence
 from datetime import date
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from functools import partial
 
 from annals.dimension import Dimension
 from annals.functions.dates import parse_run_date
-from annals.functions.rows import filled
-from annals.operators.dedupe import runners_up
-from annals.operators.merge import initial_history, stamped
 from annals.plans import runs
+from annals.plans.intake import Intake, take_in
 from annals.session import side_by_side
-from annals.sources.deliveries import WELL_FORMED, Landing
-from annals.sources.files import Location, unique_name
-from annals.sources.orc import write_orc
+from annals.sources.deliveries import Landing
 from annals.sources.store import State, Store
 
-
-class Intake:
-    """Parsed deliveries, kept as ORC so that no file is parsed twice, and what was set aside.
-
-        records/run_date=<day>/record_status=well_formed     the snapshots
-        records/run_date=<day>/record_status=<fault>         malformed records, with their lines
-        ignored/batch_<id>                                   keyless and superseded records
-    """
-
-    PARTITIONS = ("run_date", "record_status")
-
-    def __init__(self, folder: Location, snapshot_schema: StructType) -> None:
-        self.folder = folder
-        self.records_folder = folder / "records"
-        self._snapshot_schema = snapshot_schema
-
-    @staticmethod
-    def slimmed(records: DataFrame) -> DataFrame:
-        """Parsed records as they are stored: only the malformed ones keep their line."""
-        return records.withColumn("line", F.expr(f"IF({WELL_FORMED}, NULL, line)"))
-
-    def snapshot(self, run_date: date) -> DataFrame:
-        """The well-formed records of a delivery."""
-        records = self._records().where(F.col("run_date") == run_date).where(WELL_FORMED)
-        return records.drop("file_name", "line", "bad_column", *self.PARTITIONS)
-
-    def malformed(self) -> DataFrame:
-        """The records that could not be typed, each with its file, fault and line."""
-        records = self._records().where(f"NOT ({WELL_FORMED})")
-        return records.select("run_date", "file_name", "record_status", "bad_column", "line")
-
-    def set_aside_ignored(self, dimension: Dimension, run_dates: Sequence[date]) -> None:
-        """Keep the well-formed records that merges ignore: 'missing_key' and 'superseded'."""
-        records = self._records().where(F.col("run_date").isin(*run_dates)).where(WELL_FORMED)
-        records = stamped(records.drop("line", "bad_column", "record_status"), dimension)
-        keyed, grain = filled(dimension.keys), [*dimension.keys, "run_date"]
-        beaten = runners_up(records.where(keyed), grain, dimension.snapshot_precedence)
-        reason = F.when(keyed, "superseded").otherwise("missing_key")
-        ignored = beaten.unionByName(records.where(~keyed)).withColumn("reason", reason)
-        write_orc(ignored, self.folder / "ignored" / unique_name("batch"))
-
-    def ignored(self) -> DataFrame:
-        """What ``set_aside_ignored`` has kept."""
-        return self.folder.spark.read.orc(str(self.folder / "ignored"), recursiveFileLookup=True)
-
-    def _records(self) -> DataFrame:
-        schema = StructType(list(self._snapshot_schema))
-        for name in ("file_name", "line", "bad_column", "record_status"):
-            schema.add(name, "string")
-        schema.add("run_date", "date")
-        return self.folder.spark.read.schema(schema).orc(str(self.records_folder))
-
-
-def take_in(landing: Landing, store: Store, records: DataFrame) -> Intake:
-    """Write parsed records of the landing to a new intake folder of the store."""
-    intake = Intake(store.root / "intake" / unique_name("batch"), landing.format.schema)
-    write_orc(Intake.slimmed(records), intake.records_folder, Intake.PARTITIONS)
-    return intake
+log = logging.getLogger(__name__)
 
 
 def first_run_from_files(
-    landing: Landing, store: Store, dimension: Dimension, run_arg: str
+    landing: Landing, store: Store, dimension: Dimension, run_arg: str, *, force: bool = False
 ) -> Intake:
-    """Open a version for every well-formed record of the delivery ``run_arg`` (yyyyMMdd).
-
-    These records are needed only once, so the intake gets the malformed ones alone.
-    """
-    run_date = parse_run_date(run_arg)
-    history = initial_history(landing.snapshots([run_date]), dimension, run_date)
-    staged, intake = side_by_side(
-        store.spark,
-        lambda: store.stage(history, run_date, marks={}),
-        lambda: take_in(landing, store, landing.records([run_date]).where(f"NOT ({WELL_FORMED})")),
-    )
-    store.commit(staged)
+    """Open a version for every well-formed record of the delivery ``run_arg`` (yyyyMMdd)."""
+    intake = accepted_intake(landing, store, parse_run_date(run_arg), force=force)
+    runs.first_run(store, intake.snapshot(), dimension, intake.run_date)
     return intake
 
 
@@ -105,6 +37,7 @@ def monthly_run_from_files(
     *,
     close_missing: bool = True,
     max_missing_share: float | None = None,
+    force: bool = False,
 ) -> Intake:
     """Merge the delivery ``run_arg`` (yyyyMMdd) into the published history.
 
@@ -112,8 +45,8 @@ def monthly_run_from_files(
     """
     run_date = parse_run_date(run_arg)
     runs.check_order(store, run_date)
-    intake = take_in(landing, store, landing.records([run_date]))
-    snapshot = intake.snapshot(run_date)
+    intake = accepted_intake(landing, store, run_date, force=force)
+    snapshot = intake.snapshot()
     if not runs.admit(store, snapshot, dimension, run_date, max_missing_share):
         raise ValueError(f"the delivery {run_arg} lacks too many keys; see {intake.folder}")
     staged, _ = side_by_side(
@@ -121,41 +54,56 @@ def monthly_run_from_files(
         lambda: runs.stage_monthly_run(
             store, snapshot, dimension, run_date, close_missing=close_missing
         ),
-        lambda: intake.set_aside_ignored(dimension, [run_date]),
+        lambda: intake.set_aside_ignored(dimension),
     )
     runs.commit_run(store, staged)
     return intake
 
 
+def accepted_intake(landing: Landing, store: Store, run_date: date, *, force: bool) -> Intake:
+    """Take in a delivery, and refuse it if there is an objection."""
+    intake = take_in(landing, store, run_date)
+    if not force and (objection := intake.objection()):
+        raise ValueError(f"the delivery {run_date:%Y%m%d} {objection}; see {intake.folder}")
+    return intake
+
+
 def run_pending_deliveries(
-    landing: Landing, store: Store, dimension: Dimension, max_missing_share: float | None = None
+    landing: Landing,
+    store: Store,
+    dimension: Dimension,
+    max_missing_share: float | None = None,
+    *,
+    force: bool = False,
 ) -> list[date]:
-    """Find the deliveries that are newer than the history and ``run_intake`` on them."""
+    """Take in the deliveries that are newer than the history, and ``run_intakes`` on them."""
     run_dates = runs.pending(store, landing.deliveries())
-    if not run_dates:
-        return []
-    intake = take_in(landing, store, landing.records(run_dates))
-    return run_intake(intake, store, dimension, run_dates, max_missing_share)
+    steps = (partial(take_in, landing, store, run_date) for run_date in run_dates)
+    intakes = side_by_side(store.spark, *steps)
+    return run_intakes(intakes, store, dimension, max_missing_share, force=force)
 
 
-def run_intake(
-    intake: Intake,
+def run_intakes(
+    intakes: Sequence[Intake],
     store: Store,
     dimension: Dimension,
-    run_dates: Sequence[date],
     max_missing_share: float | None = None,
+    *,
+    force: bool = False,
 ) -> list[date]:
-    """Publish one run per date, starting with a first run if the store is empty.
+    """Publish one run per intake, starting with a first run if the store is empty.
 
-    With ``max_missing_share``, snapshots that lack more of the open keys are skipped. Returns the
-    run dates that were published.
+    Refused deliveries are skipped, and with ``max_missing_share`` so are those that lack more of
+    the open keys. Returns the run dates that were published.
     """
-    if run_dates:
-        intake.set_aside_ignored(dimension, run_dates)
+    side_by_side(store.spark, *(partial(each.set_aside_ignored, dimension) for each in intakes))
     published = []
-    for run_date in run_dates:
-        snapshot = intake.snapshot(run_date)
-        if store.current is None:
+    for intake in intakes:
+        run_date, snapshot = intake.run_date, intake.snapshot()
+        if not force and (objection := intake.objection()):
+            log.warning("refused the delivery of %s, which %s", run_date, objection)
+            runs.record_decision(store, run_date, accepted=False)
+        elif store.current is None:
             published.append(runs.first_run(store, snapshot, dimension, run_date, deduplicate=True))
         elif runs.admit(store, snapshot, dimension, run_date, max_missing_share):
             published.append(runs.monthly_run(store, snapshot, dimension, run_date))
@@ -174,4 +122,5 @@ def stage_snapshots(
         landing.snapshots(run_dates),
         partition_by="run_date",
         beside=staging.current and staging.current.without(run_dates),
+        clustered=True,
     )

@@ -10,53 +10,85 @@ from annals.dimension import Dimension
 from annals.functions.dates import day_before
 from annals.functions.rows import conform, packed
 from annals.operators.audits import unsound_starts
-from annals.operators.corrections import dropped_by_repair, repair, replay, splice
+from annals.operators.corrections import (
+    RunKind,
+    dropped_by_repair,
+    repair,
+    replay,
+    replay_as_run,
+    splice,
+)
 from annals.operators.dedupe import bag_difference
 from annals.operators.skew import lookup_join
-from annals.operators.snapshots import backfill, run_dates
-from annals.plans.runs import ARCHIVED_BEFORE, history_before, pending, rewound, state_before
+from annals.operators.snapshots import run_dates
+from annals.plans import runs
+from annals.plans.suppression import suppress, without_erased
 from annals.sources.files import unique_name
 from annals.sources.orc import write_orc
 from annals.sources.store import State, Store
 
 # Marks a live state with the state of the archive that completes it.
 _ARCHIVE_STATE = "archive_state"
+# The folders of a store in which jobs set rows aside.
+_SIDE_OUTPUTS = ("intake", "quarantine", "restatement")
 
 
 def rebuild(store: Store, snapshots: DataFrame, dimension: Dimension) -> State:
-    """Publish the history that follows from an archive of snapshots alone."""
-    runs = run_dates(snapshots)
-    return store.publish(backfill(snapshots, dimension, runs), max(runs, default=None), marks={})
+    """Publish the history that follows from an archive of snapshots.
+
+    Snapshots that the store has refused are left out, and those that it has run as partial or
+    overwriting ones are run so again. All others count as full.
+    """
+    known = runs.recorded_runs(store.current) if store.current else {}
+    as_before = (RunKind.PARTIAL, RunKind.OVERWRITING)
+    kinds = {
+        day: known[day] if known.get(day) in as_before else RunKind.FULL
+        for day in set(run_dates(snapshots)) - runs.refused_runs(store)
+    }
+    history = replay_as_run(None, without_erased(store, snapshots, dimension), dimension, kinds)
+    return store.publish(history, max(kinds, default=None), marks={}, runs=kinds)
 
 
 def fast_forward(store: Store, snapshots: DataFrame, dimension: Dimension) -> State:
-    """Apply all pending snapshots of an archive at once, publishing only the final state."""
-    runs = pending(store, run_dates(snapshots))
-    if not runs:
+    """Apply an archive's pending snapshots at once, except refused ones, and publish the result."""
+    due = runs.pending(store, set(run_dates(snapshots)) - runs.refused_runs(store))
+    if not due:
         return store.published()
-    replayed = replay(store.read(), snapshots, dimension, runs)
-    return store.publish(replayed, runs[-1], runs_from=runs[0])
+    replayed = replay(store.read(), without_erased(store, snapshots, dimension), dimension, due)
+    kinds = runs.recorded_runs(store.published()) | dict.fromkeys(due, RunKind.FULL)
+    return store.publish(replayed, due[-1], runs_from=due[0], runs=kinds)
 
 
 def restate(
     store: Store, snapshots: DataFrame, corrected: DataFrame, dimension: Dimension, run_date: date
 ) -> DataFrame:
-    """Redo an old run with a ``corrected`` snapshot, and the archive's later runs after it.
+    """Redo an old run with a ``corrected`` snapshot, and the runs that were published after it.
+
+    Each is done as it was then, a partial one as partial, from its snapshot in the archive. Other
+    snapshots of the archive, such as refused ones, play no part. If one of the runs came from a
+    feed or added columns, the restatement is refused.
 
     Returns the rows that this took out of the history or put into it, with their ``effect``.
     """
     old = _including(store, run_date)
-    later = snapshots.where((F.col("run_date") > run_date) & (F.col("run_date") <= old.run_date))
-    archive = later.unionByName(corrected.withColumn("run_date", F.lit(run_date)))
-    runs = [run_date, *run_dates(later)]
-    published = {old.run_date, *(s.run_date for s in store.ancestry(old) if s.runs_from)}
-    if lost := sorted(str(day) for day in published - set(runs) if day > run_date):
+    kinds = {run_date: RunKind.FULL} | _runs_from(store, run_date)
+    if stuck := [f"{day} ({kind})" for day, kind in kinds.items() if not kind.is_replayable]:
+        raise ValueError(f"these runs cannot be replayed from snapshots: {', '.join(stuck)}")
+    later = snapshots.where(F.col("run_date").isin(kinds.keys() - {run_date}))
+    if lost := sorted(map(str, kinds.keys() - {run_date, *run_dates(later)})):
         raise ValueError(f"the archive lacks the snapshots of the published runs {lost}")
 
-    restated = replay(history_before(store, run_date), archive, dimension, runs)
-    base = state_before(store, run_date)
-    new = store.stage(restated, old.run_date, parent=base, runs_from=base and run_date)
-    affected = F.col("exp_dt") >= day_before(run_date)
+    archive = later.unionByName(corrected.withColumn("run_date", F.lit(run_date)))
+    archive = without_erased(store, archive, dimension)
+    base = runs.state_before(store, run_date)
+    new = store.stage(
+        replay_as_run(runs.history_before(store, run_date), archive, dimension, kinds),
+        old.run_date,
+        parent=base,
+        runs_from=base and run_date,
+        runs=runs.runs_before(old, run_date) | kinds,
+    )
+    affected = runs.affected_by(kinds)
     difference = bag_difference(store.read(old).where(affected), store.read(new).where(affected))
     report = _keep_report(store, "restatement", difference)
     store.commit(new)
@@ -65,16 +97,19 @@ def restate(
 
 def undo_runs(store: Store, run_date: date) -> State:
     """Publish the history without the runs from ``run_date`` on, which become pending again."""
-    _including(store, run_date)
-    return store.publish(rewound(store, run_date), day_before(run_date))
+    remaining = runs.runs_before(_including(store, run_date), run_date)
+    return store.publish(runs.rewound(store, run_date), day_before(run_date), runs=remaining)
 
 
 def insert_skipped_run(
     store: Store, snapshot: DataFrame, dimension: Dimension, run_date: date, next_run: date
 ) -> State:
     """Publish the history with a late snapshot spliced in between two runs."""
-    _including(store, next_run)
-    return store.publish(splice(store.read(), snapshot, dimension, run_date, next_run))
+    kinds = {run_date: RunKind.INSERTED} | runs.recorded_runs(_including(store, next_run))
+    if runs.lacks_day(store, run_date):
+        raise ValueError(f"run {run_date} cannot be inserted: its versions are in the archive")
+    snapshot = without_erased(store, snapshot, dimension)
+    return store.publish(splice(store.read(), snapshot, dimension, run_date, next_run), runs=kinds)
 
 
 def repair_history(store: Store, dimension: Dimension) -> DataFrame:
@@ -106,18 +141,17 @@ class Erasure:
 def erase(
     store: Store, requests: DataFrame, dimension: Dimension, archive: Store | None = None
 ) -> Erasure:
-    """Remove the requested keys from every retained state, so that no rollback brings them back.
+    """Remove the requested keys from every retained state, and keep them out for good.
 
+    No rollback brings them back, and later runs, restatements and rebuilds ignore their rows.
     ``requests`` has the key, ``erasure_id`` and ``requested_on``. Of several requests for one key,
     the earliest is credited with the rows. If the history has an ``archive``, it must be given.
     """
-    if archive is None and _ARCHIVE_STATE in store.published().marks:
-        raise ValueError(f"{store.root} has an archive, from which keys must be erased as well")
+    history = whole_history(store, archive)
     keys = list(dimension.keys)
     wanted = requests.groupBy(*keys).agg(
         F.min(packed(["requested_on", "erasure_id"]))["erasure_id"].alias("erasure_id")
     )
-    history = with_archive(store, archive) if archive else store.read()
     removed = history.groupBy(*keys).count().join(wanted, keys)
     receipt = (
         requests.select("erasure_id")
@@ -126,12 +160,23 @@ def erase(
     )
     receipt = _keep_report(store, "erasure_receipt", receipt)
 
-    leftovers = [path for state in store.states if state.adopted_format for path in state.folders]
+    suppress(store, wanted, dimension)
+    adopted = [path for state in store.states if state.adopted_format for path in state.folders]
     for holder in filter(None, (store, archive)):
         holder.rewrite(lambda rows: lookup_join(rows, wanted, keys, "left_anti"))
-        leftovers += holder.abandoned_paths()
-    side_outputs = (store.root / name for name in ("intake", "quarantine", "restatement"))
-    return Erasure(receipt, leftovers + [str(folder) for folder in side_outputs if folder.exists()])
+    return Erasure(receipt, adopted + leftovers(store, archive, side_outputs=True))
+
+
+def leftovers(
+    store: Store, archive: Store | None = None, *, side_outputs: bool = False
+) -> list[str]:
+    """The store's own folders that no retained state uses, and on request its set-aside rows.
+
+    They can be deleted while no job is running. Adopted folders are never among them.
+    """
+    unused = store.abandoned_paths() + (archive.abandoned_paths() if archive else [])
+    set_aside = [store.root / name for name in _SIDE_OUTPUTS if side_outputs]
+    return unused + [str(folder) for folder in set_aside if folder.exists()]
 
 
 def archive_closed(live: Store, archive: Store, cut_off: date) -> None:
@@ -147,8 +192,8 @@ def archive_closed(live: Store, archive: Store, cut_off: date) -> None:
         return
     moved = history.where(due).withColumn("archive_year", F.year("exp_dt"))
     archived = archive.publish(moved, partition_by="archive_year", beside=so_far)
-    latest_cut_off = max(cut_off.isoformat(), live.published().marks.get(ARCHIVED_BEFORE, ""))
-    marks = {_ARCHIVE_STATE: archived.id, ARCHIVED_BEFORE: latest_cut_off}
+    latest_cut_off = max(cut_off, runs.archived_before(live) or cut_off)
+    marks = {_ARCHIVE_STATE: archived.id, runs.ARCHIVED_BEFORE: latest_cut_off.isoformat()}
     live.publish(history.where(~due), marks=marks)
 
 
@@ -158,12 +203,27 @@ def with_archive(live: Store, archive: Store) -> DataFrame:
     archived = _archive_state(live, archive)
     if archived is None:
         return rows
-    return rows.unionByName(archive.read(archived).withColumn("store", F.lit("archive")))
+    moved = archive.read(archived).withColumn("store", F.lit("archive"))
+    return rows.unionByName(moved, allowMissingColumns=True)
+
+
+def whole_history(live: Store, archive: Store | None = None, since: date = date.min) -> DataFrame:
+    """At least the versions that cover ``since`` or a later day.
+
+    If some of them may have been archived, the archive must be given.
+    """
+    if not runs.lacks_day(live, since):
+        return live.read()
+    if archive is None:
+        cut_off = runs.archived_before(live)
+        raise ValueError(f"name the archive, which has the versions that ended before {cut_off}")
+    archived = archive.read(_archive_state(live, archive)).drop("archive_year")
+    return live.read().unionByName(archived, allowMissingColumns=True)
 
 
 def compact(store: Store, files: int) -> State:
-    """Publish the same rows in ``files`` files of equal size, per partition if there are any."""
-    return store.publish(store.read().repartition(files))
+    """Publish the same rows in ``files`` files of equal size, or at most so many per partition."""
+    return store.publish(store.read(), files=files)
 
 
 def with_file_numbers(stored: DataFrame) -> DataFrame:
@@ -173,10 +233,41 @@ def with_file_numbers(stored: DataFrame) -> DataFrame:
     return stored.withColumn("file_no", place.cast("int"))
 
 
-def migrate(source: Store, target: Store, old: Dimension, new: Dimension) -> State:
-    """Publish a history in another layout. Columns are matched by name, and none may be missing."""
-    renamed = source.read().withColumnsRenamed(dict(zip(old.stamps, new.stamps)))
-    return target.publish(conform(renamed, new.schema), source.published().run_date)
+def migrate(
+    source: Store, target: Store, old: Dimension, new: Dimension, archive: Store | None = None
+) -> State:
+    """Publish a history in another layout. Columns are matched by name, and none may be missing.
+
+    If the history has an ``archive``, it must be given, and gets a state in the new layout too.
+    """
+
+    def converted(rows: DataFrame) -> DataFrame:
+        return conform(rows.withColumnsRenamed(dict(zip(old.stamps, new.stamps))), new.schema)
+
+    state = source.published()
+    marks = dict(state.marks)
+    if _ARCHIVE_STATE in marks:
+        if archive is None:
+            raise ValueError(f"{source.root} has an archive, which must be migrated with it")
+        archived = converted(archive.read(_archive_state(source, archive)))
+        by_year = archived.withColumn("archive_year", F.year("exp_dt"))
+        marks[_ARCHIVE_STATE] = archive.publish(by_year, partition_by="archive_year").id
+    return target.publish(converted(source.read()), state.run_date, marks=marks, runs=state.runs)
+
+
+def _runs_from(store: Store, run_date: date) -> dict[date, RunKind]:
+    """The published runs from ``run_date`` on.
+
+    Those of other jobs count as full, and are told by the days on which versions began or ended.
+    """
+    recorded = runs.recorded_runs(store.published())
+    kinds = {day: kind for day, kind in recorded.items() if day >= run_date}
+    for until in [day for day, kind in kinds.items() if kind == RunKind.UNRECORDED]:
+        del kinds[until]
+        days = store.read().selectExpr("explode(array(eff_dt, date_add(exp_dt, 1))) AS run_date")
+        traced = run_dates(days.where(F.col("run_date").between(run_date, until)))
+        kinds = dict.fromkeys(traced, RunKind.FULL) | kinds
+    return kinds
 
 
 def _including(store: Store, run_date: date) -> State:

@@ -6,17 +6,17 @@ point and submitted again.
 
 import json
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date, timedelta
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from annals.dimension import Dimension
 from annals.functions.dates import OPEN_END, day_before, start_of
 from annals.functions.rows import filled
-from annals.operators.corrections import rewind
+from annals.operators.corrections import RunKind, rewind
 from annals.operators.dedupe import greatest_per, net_copies
 from annals.operators.feed import merge_changes
 from annals.operators.merge import (
@@ -27,7 +27,8 @@ from annals.operators.merge import (
 )
 from annals.operators.preview import key_coverage
 from annals.operators.snapshots import run_dates, snapshot_at
-from annals.sources.files import unique_name
+from annals.plans.suppression import without_erased
+from annals.sources.files import name_for
 from annals.sources.store import State, Store
 
 log = logging.getLogger(__name__)
@@ -55,11 +56,12 @@ def first_run(
 
     ``deduplicate`` keeps only the rows that a merge would use.
     """
-    history = initial_history(snapshot, dimension, run_date)
+    history = initial_history(without_erased(store, snapshot, dimension), dimension, run_date)
     if deduplicate:
         keyed = history.where(filled(dimension.keys))
         history = greatest_per(keyed, dimension.keys, dimension.snapshot_precedence)
-    return store.publish(history, run_date, marks={})
+    kind = RunKind.FULL if deduplicate else RunKind.FIRST
+    return store.publish(history, run_date, marks={}, runs={run_date: kind}, clustered=True)
 
 
 def monthly_run(
@@ -90,22 +92,30 @@ def stage_monthly_run(
     stored = (state_before(store, run_date) or store.published()).schema.names
     widens = any(column not in stored for column in dimension.attributes)
     operator = merge_widening if widens else merge_snapshot
+    kind = RunKind.WIDENING if widens else RunKind.FULL if close_missing else RunKind.PARTIAL
+    snapshot = without_erased(store, snapshot, dimension)
 
     def merge(history: DataFrame) -> DataFrame:
         return operator(history, snapshot, dimension, run_date, close_missing=close_missing)
 
-    return stage_run(store, run_date, merge, rewrites_closed=widens)
+    return stage_run(store, run_date, kind, merge)
 
 
 def overwriting_run(
     store: Store, snapshot: DataFrame, dimension: Dimension, run_date: date
 ) -> State:
-    """A run that also overwrites the untracked columns in all versions of the snapshot's keys."""
+    """A run that also overwrites the untracked columns in all versions of the snapshot's keys.
+
+    It is refused if some versions are archived, since those would keep their old values.
+    """
+    if archived_before(store):
+        raise ValueError(f"{store.root} has an archive, whose versions a run cannot overwrite")
+    snapshot = without_erased(store, snapshot, dimension)
 
     def merge(history: DataFrame) -> DataFrame:
         return merge_overwriting(history, snapshot, dimension, run_date, dimension.untracked)
 
-    return publish_run(store, run_date, merge, rewrites_closed=True)
+    return publish_run(store, run_date, RunKind.OVERWRITING, merge)
 
 
 def feed_run(store: Store, changes: DataFrame, dimension: Dimension, run_date: date) -> State:
@@ -114,47 +124,48 @@ def feed_run(store: Store, changes: DataFrame, dimension: Dimension, run_date: d
     known = changes.where((F.col("changed_at") < cut_off) & (F.col("received_at") < cut_off))
 
     def merge(history: DataFrame) -> DataFrame:
-        return merge_changes(history, known, dimension, run_date)
+        return merge_changes(history, without_erased(store, known, dimension), dimension, run_date)
 
-    return publish_run(store, run_date, merge)
+    return publish_run(store, run_date, RunKind.FEED, merge)
 
 
-def publish_run(
-    store: Store, run_date: date, merge: Merge, *, rewrites_closed: bool = False
-) -> State:
+def publish_run(store: Store, run_date: date, kind: RunKind, merge: Merge) -> State:
     """Publish what ``merge`` makes of the history, as the run at ``run_date``.
 
     Submitting the latest run again redoes it from the state before it. If that changes nothing,
     the published state stays. An earlier run date is refused.
     """
-    staged = stage_run(store, run_date, merge, rewrites_closed=rewrites_closed)
-    return commit_run(store, staged, rewrites_closed=rewrites_closed)
+    return commit_run(store, stage_run(store, run_date, kind, merge))
 
 
-def stage_run(
-    store: Store, run_date: date, merge: Merge, *, rewrites_closed: bool = False
-) -> State:
+def stage_run(store: Store, run_date: date, kind: RunKind, merge: Merge) -> State:
     """Write the result of a run without publishing it.
 
     Of a history that is partitioned by ``exp_dt``, ``merge`` is given the open versions alone and
-    the files of the others are kept, unless it ``rewrites_closed`` versions as well.
+    the files of the others are kept, unless its ``kind`` changes closed versions as well.
     """
     check_order(store, run_date)
     base = state_before(store, run_date)
-    if base and base.partition_by == "exp_dt" and not rewrites_closed:
+    if base and base.partition_by == "exp_dt" and not kind.rewrites_closed:
         history, closed = store.read(base.only([OPEN_END])), base.without([OPEN_END])
     else:
         history, closed = history_before(store, run_date), None
     return store.stage(
-        merge(history), run_date, parent=base, beside=closed, runs_from=base and run_date
+        merge(history),
+        run_date,
+        parent=base,
+        beside=closed,
+        runs_from=base and run_date,
+        runs=runs_before(store.published(), run_date) | {run_date: kind},
+        clustered=closed is not None,
     )
 
 
-def commit_run(store: Store, staged: State, *, rewrites_closed: bool = False) -> State:
+def commit_run(store: Store, staged: State) -> State:
     """Publish a staged run, unless the same run is published with the same rows."""
     published, run_date = store.published(), staged.run_date
-    if run_date == published.run_date and staged.schema.names == published.schema.names:
-        affected = F.lit(True) if rewrites_closed else F.col("exp_dt") >= day_before(run_date)
+    if staged.runs == published.runs and staged.schema.names == published.schema.names:
+        affected = affected_by({run_date: RunKind(staged.runs[run_date])})
         if net_copies(store.read().where(affected), store.read(staged).where(affected)).isEmpty():
             log.info("run %s was already published with the same result", run_date)
             store.discard(staged)
@@ -162,6 +173,31 @@ def commit_run(store: Store, staged: State, *, rewrites_closed: bool = False) ->
     return store.commit(staged)
 
 
+def affected_by(kinds: Mapping[date, RunKind]) -> Column:
+    """The version is one that these runs may have written."""
+    if any(kind.rewrites_closed for kind in kinds.values()):
+        return F.lit(True)
+    return F.col("exp_dt") >= day_before(min(kinds))
+
+
+def recorded_runs(state: State) -> dict[date, RunKind]:
+    """The runs that a state includes, in order.
+
+    If other jobs began the history, one unrecorded entry stands for all their runs up to its day.
+    """
+    runs = state.runs or ({state.run_date: RunKind.UNRECORDED} if state.run_date else {})
+    return {day: RunKind(runs[day]) for day in sorted(runs)}
+
+
+def runs_before(state: State, run_date: date) -> dict[date, RunKind]:
+    """The ``recorded_runs`` that remain when those from ``run_date`` on are undone."""
+    return {
+        min(day, day_before(run_date)): kind
+        for day, kind in recorded_runs(state).items()
+        if day < run_date or kind == RunKind.UNRECORDED
+    }
+
+
 def check_order(store: Store, run_date: date) -> None:
     """Refuse a run that has no history to build on, or that lies before the published one."""
     published = store.published()
@@ -190,12 +226,22 @@ def history_before(store: Store, run_date: date) -> DataFrame:
 
 def rewound(store: Store, run_date: date) -> DataFrame:
     """The current state without the runs from ``run_date`` on, if it has all that they closed."""
-    cut_off = store.published().marks.get(ARCHIVED_BEFORE)
-    if cut_off and day_before(run_date) < date.fromisoformat(cut_off):
+    if lacks_day(store, day_before(run_date)):
         raise ValueError(f"run {run_date} cannot be undone: what it closed is in the archive")
     return rewind(store.read(), run_date)
 
 
+def archived_before(store: Store) -> date | None:
+    """The day before which ended versions were moved to an archive, if any were."""
+    cut_off = store.published().marks.get(ARCHIVED_BEFORE)
+    return cut_off and date.fromisoformat(cut_off)
+
+
+def lacks_day(store: Store, day: date) -> bool:
+    """Whether versions that cover ``day`` may be in the archive rather than in the store."""
+    return day < (archived_before(store) or date.min)
+
+
 def pending(store: Store, available: Iterable[date]) -> list[date]:
     """The run dates that come after the last published one, in order."""
     done = store.current and store.current.run_date
@@ -232,22 +278,37 @@ def admit(
         return True
     coverage = key_coverage(history_before(store, run_date), snapshot, dimension).first()
     accepted = coverage.missing_keys <= Fraction(str(max_missing_share)) * coverage.open_keys
-    decision = {
-        "run_date": run_date.isoformat(),
+    counts = {
         "open_users": coverage.open_keys,
         "snapshot_users": coverage.snapshot_keys,
         "missing_users": coverage.missing_keys,
-        "accepted": accepted,
     }
-    name = unique_name(f"{run_date:%Y%m%d}")
-    (store.root / "decisions" / f"{name}.json").create(json.dumps(decision))
+    record_decision(store, run_date, accepted, **counts)
     if not accepted:
-        log.warning("refused a snapshot that lacks too many users: %s", decision)
+        log.warning("refused the snapshot of %s, which lacks too many users: %s", run_date, counts)
     return accepted
 
 
+def record_decision(store: Store, run_date: date, accepted: bool, **counts: int) -> None:
+    """Note whether a snapshot was accepted. A retry that comes to the same result adds nothing."""
+    decision = {"run_date": run_date.isoformat(), **counts, "accepted": accepted}
+    note = store.root / "decisions" / f"{name_for(f'{run_date:%Y%m%d}', decision)}.json"
+    if not note.exists():
+        note.create(json.dumps(decision))
+
+
 def decisions(store: Store) -> DataFrame:
-    """Every decision that ``admit`` has recorded for the store."""
+    """Every decision that was recorded for the store."""
     folder = store.root / "decisions"
     folder.make_folder()
     return store.spark.read.json(str(folder), _DECISIONS)
+
+
+def refused_runs(store: Store) -> set[date]:
+    """The run dates for which a snapshot was refused, and none was accepted or published."""
+    folder = store.root / "decisions"
+    days = {True: set(store.current.runs if store.current else ()), False: set()}
+    for name in folder.names():
+        decision = json.loads((folder / name).read_text())
+        days[decision["accepted"]].add(date.fromisoformat(decision["run_date"]))
+    return days[False] - days[True]

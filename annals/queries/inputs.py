@@ -63,8 +63,9 @@ def new_store(spark: SparkSession, purpose: str, **options) -> Store:
 
 
 def new_history_table(spark: SparkSession, name: str | None) -> CatalogStore:
-    """A catalog table in the history's layout. Without a name, it gets one that is not in use."""
-    table = CatalogStore(spark, name or unique_name("user_history"), new_folder(spark, "table"))
+    """A partitioned history in the catalog. Without a name, it gets one that is not in use."""
+    name = name or unique_name("user_history")
+    table = CatalogStore(spark, name, new_folder(spark, "table"), partition_by="exp_dt")
     table.create(PROFILES.schema)
     return table
 
@@ -77,8 +78,8 @@ def history_store(spark: SparkSession, data_dir: str, **options) -> Store:
 
 
 def folder_history_store(spark: SparkSession, data_dir: str) -> Store:
-    """A new store that holds the sister site's history as an ORC folder."""
-    store = new_store(spark, "folder_history")
+    """A new store that holds the sister site's history as ORC, partitioned by expiry date."""
+    store = new_store(spark, "folder_history", partition_by="exp_dt")
     store.publish(read_table(spark, data_dir, "folder_history"), LAST_STORED_RUN)
     return store
 

@@ -1,4 +1,7 @@
-"""First runs, monthly runs, reruns and chains of runs, each returning what it published."""
+"""First runs, monthly runs, reruns and chains of runs, each returning what it published.
+
+The archived deliveries are read by position whatever their headers say, so runs on them are forced.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -28,7 +31,7 @@ def first_run_to_folder(spark: SparkSession, data_dir: str, run_arg: str = "2018
     """Load one CSV delivery as a new ORC history folder in which every record is open."""
     landing = inputs.landing(spark, data_dir, _FOLDER_FORMAT, run_arg)
     store = inputs.new_store(spark, "folder_history")
-    file_runs.first_run_from_files(landing, store, FOLDER_PROFILES, run_arg)
+    file_runs.first_run_from_files(landing, store, FOLDER_PROFILES, run_arg, force=True)
     return store.read()
 
 
@@ -38,7 +41,7 @@ def first_run_to_table(
     """Replace a catalog table's content by one CSV delivery, cast to the table's schema."""
     landing = inputs.landing(spark, data_dir, _TABLE_FORMAT, run_arg)
     store = inputs.new_history_table(spark, table)
-    file_runs.first_run_from_files(landing, store, PROFILES, run_arg)
+    file_runs.first_run_from_files(landing, store, PROFILES, run_arg, force=True)
     return store.read()
 
 
@@ -51,7 +54,7 @@ def monthly_run_to_folder(
         lambda: inputs.landing(spark, data_dir, _FOLDER_FORMAT, run_arg),
         lambda: inputs.folder_history_store(spark, data_dir),
     )
-    file_runs.monthly_run_from_files(landing, store, FOLDER_PROFILES, run_arg)
+    file_runs.monthly_run_from_files(landing, store, FOLDER_PROFILES, run_arg, force=True)
     return store.read()
 
 
@@ -66,15 +69,15 @@ def monthly_run_to_table(
         lambda: inputs.landing(spark, data_dir, _TABLE_FORMAT, run_arg),
         lambda: store.publish(history, LAST_STORED_RUN),
     )
-    file_runs.monthly_run_from_files(landing, store, PROFILES, run_arg)
+    file_runs.monthly_run_from_files(landing, store, PROFILES, run_arg, force=True)
     return store.read()
 
 
 def run_chain_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a history from nothing, with one published run per CSV delivery."""
     landing = inputs.landing(spark, data_dir, DeliveryFormat(PROFILES.snapshot_schema))
-    store = inputs.new_store(spark, "history", retain=2)
-    if not file_runs.run_pending_deliveries(landing, store, PROFILES):
+    store = inputs.new_store(spark, "history", retain=2, partition_by="exp_dt")
+    if not file_runs.run_pending_deliveries(landing, store, PROFILES, force=True):
         return spark.range(0).to(PROFILES.schema)
     return store.read()
 

@@ -28,7 +28,7 @@ def stream_snapshot_files(spark: SparkSession, data_dir: str, waves: int = 3) ->
     watched = Landing(spark, new_folder(spark, "watched"), delivery_format)
     root = str(inputs.folder_history_store(spark, data_dir).root)
     for _ in deliver_in_waves(inputs.lines(spark, data_dir), watched, waves):
-        follow_deliveries(watched, Store(spark, root), FOLDER_PROFILES)
+        follow_deliveries(watched, Store(spark, root), FOLDER_PROFILES, force=True)
     return Store(spark, root).read()
 
 

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_STEPS_AT_ONCE = 8
+
 
 def get_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The application's session. Jobs run unattended, so it serves no web page unless told to."""
@@ -19,7 +21,7 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
 
     Returns their results, or raises the first one's failure, once all of them have ended.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(_STEPS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
 

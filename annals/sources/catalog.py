@@ -1,40 +1,57 @@
-"""A store whose current state can be queried by name, as an external ORC table."""
+"""A store whose current state can be queried by name, as ORC in the catalog."""
 
 import json
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from annals.functions.rows import conform, quoted
+from annals.functions.rows import conform, listed, quoted, text_literal
 from annals.sources.files import Location
 from annals.sources.store import State, Store
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class CatalogStore(Store):
-    """A ``Store`` that points the catalog table ``name`` at each state that becomes current.
+    """A ``Store`` that points the catalog entry ``name`` at each state that becomes current.
+
+    Spark cannot overwrite a table that the same job reads, and inserts by position. Repointing the
+    name avoids both, and leaves the old content in place until the new is complete.
 
-    Spark cannot overwrite a table that the same job reads, and inserts by position. Moving the
-    table's location avoids both, and leaves the old content in place until the new is complete.
+    Without partitions, ``name`` is an external table whose location moves. A partitioned state is
+    many folders, and a catalog can't move several partitions at once. These become partitions of
+    the external table ``<name>_parts``, and ``name`` is a view of the current ones. Either way, one
+    statement switches all readers.
     """
 
     def __init__(self, spark: SparkSession, name: str, root: str, **options) -> None:
-        _refuse_partitions(options)
         # The catalog would look for a relative path in its warehouse.
         super().__init__(spark, Location(spark, root).absolute(), **options)
         self.name = name
-        self._identifier = ".".join(map(quoted, name.split(".")))
+        self._identifier, self._parts = (
+            ".".join(map(quoted, full.split("."))) for full in (name, f"{name}_parts")
+        )
+        self._partition_by = self._partition_by or self.current and self.current.partition_by
         if self.current:
-            # A job may have stopped between writing the ledger and moving the table.
+            self._check_layout(self.current.partition_by)
+            # A job may have stopped between writing the ledger and repointing the name.
             self._announce(self.current)
         elif self._exists():
             self._check_storage()
 
     def create(self, schema: StructType) -> None:
         """Create the table, empty, unless it exists."""
-        if not self._exists():
-            (self.root / "empty").make_folder()
-            self._create_at(str(self.root / "empty"), schema)
+        if self._exists():
+            return
+        (self.root / "empty").make_folder()
+        if self._partition_by:
+            self._create_parts(schema)
+            self._show_parts(schema, ())
+        else:
+            path = str(self.root / "empty")
+            self.spark.catalog.createTable(self.name, path, "orc", schema, compression="snappy")
 
     def location(self) -> str:
         """The folder that the table shows. For a table that other jobs filled, ``adopt`` it."""
@@ -46,7 +63,9 @@ class CatalogStore(Store):
 
     def stage(self, rows: DataFrame, run_date: date | None = None, **options) -> State:
         """Write the next state in the table's column order and types, matching columns by name."""
-        _refuse_partitions(options)
+        self._check_layout(options.get("partition_by") or self._partition_by)
+        if options.get("beside") and not self._partition_by:
+            raise ValueError(f"each state of the unpartitioned table {self.name} is one folder")
         if self._exists():
             schema = self.read().schema
             unknown = [column for column in rows.columns if column not in schema.names]
@@ -61,33 +80,64 @@ class CatalogStore(Store):
         """Take over an existing ORC folder, such as the table's present ``location``."""
         if file_format != "orc":
             raise ValueError(f"the table {self.name} is stored as ORC, not as {file_format}")
+        self._check_layout(None)
         return super().adopt(path, run_date, file_format, schema)
 
     def _announce(self, state: State) -> None:
-        (path,) = self.paths(state)
-        if not self._exists():
-            self._create_at(path, state.schema)
+        self.create(state.schema)
+        if self._partition_by:
+            self._add_parts(state)
+            self._show_parts(state.schema, state.folders)
             return
-        self.spark.sql(f"ALTER TABLE {self._identifier} SET LOCATION :path", args={"path": path})
+        (path,) = self.paths(state)
+        self.spark.sql(f"ALTER TABLE {self._identifier} SET LOCATION {text_literal(path)}")
         self.spark.catalog.refreshTable(self.name)
 
+    def _create_parts(self, schema: StructType) -> None:
+        columns = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in schema)
+        self.spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {self._parts} ({columns}, _folder STRING)
+            USING orc OPTIONS (compression 'snappy')
+            PARTITIONED BY ({quoted(self._partition_by)}, _folder)
+            LOCATION {text_literal(str(self.root / "empty"))}"""
+        )
+
+    def _add_parts(self, state: State) -> None:
+        """Readers of the view see nothing of these partitions until it lists them."""
+
+        def partition(folder: str, path: str) -> str:
+            value = unquote(folder.rpartition("=")[2])
+            value = "NULL" if value == _NULL_PARTITION else text_literal(value)
+            values = f"{quoted(self._partition_by)} = {value}, _folder = {text_literal(folder)}"
+            return f"PARTITION ({values}) LOCATION {text_literal(path)}"
+
+        if partitions := " ".join(map(partition, state.folders, self.paths(state))):
+            self.spark.sql(f"ALTER TABLE {self._parts} ADD IF NOT EXISTS {partitions}")
+
+    def _show_parts(self, schema: StructType, folders: tuple[str, ...]) -> None:
+        shown = ", ".join(map(text_literal, folders or [""]))
+        self.spark.sql(
+            f"""{"ALTER" if self._exists() else "CREATE"} VIEW {self._identifier}
+            AS SELECT {listed(schema.names)} FROM {self._parts} WHERE _folder IN ({shown})"""
+        )
+
     def _exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
-    def _create_at(self, path: str, schema: StructType) -> None:
-        self.spark.catalog.createTable(self.name, path, "orc", schema, compression="snappy")
-
     def _description(self) -> dict:
         return json.loads(self.spark.sql(f"DESC EXTENDED {self._identifier} AS JSON").first()[0])
 
+    def _check_layout(self, partition_by: str | None) -> None:
+        if partition_by != self._partition_by:
+            raise ValueError(f"all states of {self.name} must be partitioned in the same way")
+
     def _check_storage(self) -> None:
-        """Refuse a table that could not read the folders which it would be pointed at."""
+        """Refuse an entry that could not show the folders which it would be pointed at."""
         table = self._description()
+        if self._partition_by:
+            if table["type"] != "VIEW" or self._parts not in table["view_text"]:
+                raise ValueError(f"{self.name} is taken; a partitioned history needs a new name")
+            return
         is_orc = "orc" in f"{table.get('provider')} {table.get('serde_library')}".lower()
         if not is_orc or table.get("partition_columns") or table.get("bucket_columns"):
             raise ValueError(f"{self.name} is not an ORC table without partitions and buckets")
-
-
-def _refuse_partitions(options: dict) -> None:
-    if options.get("partition_by") or options.get("beside"):
-        raise ValueError("each state of a catalog table is a single, unpartitioned folder")

@@ -2,18 +2,39 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# The names that Spark passes over. A partition folder may begin with an underscore.
+_HIDDEN = r"(?s)\..*|_[^=]*"
+
 
 def unique_name(prefix: str) -> str:
     """A name that no other run will choose."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
 
+def name_for(prefix: str, facts: object) -> str:
+    """A name that every run with the same facts will choose, so that it can tell what is done."""
+    return f"{prefix}_{hashlib.sha256(repr(facts).encode()).hexdigest()[:16]}"
+
+
+class Entry(NamedTuple):
+    """A file as it is listed: its name, its bytes, and the millisecond of its last change."""
+
+    name: str
+    size: int
+    modified: int
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder. ``location / name`` is an entry in it and ``str(location)`` its path."""
@@ -37,11 +58,12 @@ class Location:
 
     def names(self) -> list[str]:
         """The folder's entries in order, without those that Spark hides. Empty if it is missing."""
-        if not self.exists():
-            return []
-        entries = self._file_system.listStatus(self._hadoop_path)
-        names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(self._statuses())
+
+    def entries(self) -> list[Entry]:
+        """Like ``names``, with each entry's size and time."""
+        statuses = self._statuses().items()
+        return sorted(Entry(name, s.getLen(), s.getModificationTime()) for name, s in statuses)
 
     def make_folder(self) -> None:
         """Create the folder and its parents where they are missing."""
@@ -57,15 +79,21 @@ class Location:
 
     def create(self, text: str) -> None:
         """Make a small text file that appears complete or not at all, and replaces nothing."""
+        with self.drafted() as draft:
+            stream = self._file_system.create(draft._hadoop_path, False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+
+    @contextmanager
+    def drafted(self) -> Iterator[Location]:
+        """A hidden place to write to, which takes this path once the block has succeeded."""
         draft = self._parent / unique_name("_draft")
-        stream = self._file_system.create(draft._hadoop_path, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
         try:
+            yield draft
             draft.move_to(self)
-        except OSError:
+        except BaseException:
             draft.remove()
             raise
 
@@ -84,6 +112,11 @@ class Location:
         """Like ``remove``, but when the application ends."""
         self._file_system.deleteOnExit(self._hadoop_path)
 
+    def _statuses(self) -> dict:
+        listed = self._file_system.listStatus(self._hadoop_path) if self.exists() else []
+        named = ((status.getPath().getName(), status) for status in listed)
+        return {name: status for name, status in named if not re.fullmatch(_HIDDEN, name)}
+
     @property
     def _parent(self) -> Location:
         return Location(self.spark, self._hadoop_path.getParent().toString())

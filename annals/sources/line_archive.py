@@ -1,25 +1,27 @@
 """Restoring delivered files from an archive with one row per line."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from annals.sources.deliveries import Landing
+from annals.sources.deliveries import Landing, piece_name
 from annals.sources.files import unique_name
 
 
 def restore_files(lines: DataFrame, landing: Landing, first_piece: int = 4096) -> None:
     """Write the deliveries among ``lines`` (``file_name``, ``line_no``, ``line``) to a landing.
 
-    A file of more than ``first_piece`` lines comes back as several files of its delivery. Their
-    number and size both grow with the square root of its length, so no task writes much of it and
-    there are never many to rename. Wherever a restored file would start without a header, the
-    standard one is put in, or its first record would be taken for one.
+    A file of more than ``first_piece`` lines comes back in several pieces, which the landing reads
+    under the file's own name. Their number and size both grow with the square root of its length,
+    so no task writes much of it and there are never many to rename. If the archive lacks a file's
+    line 1, the standard header is put in, or its first record would be taken for one.
     """
     delivered = landing.format.run_date_column(F.col("file_name")).isNotNull()
     is_first = F.row_number().over(Window.partitionBy("file_name", "piece").orderBy("line_no")) == 1
-    is_header = (F.col("line_no") == 1) & F.col("line").rlike(r"[^\x00-\x20\ufeff]")
-    with_header = F.concat(F.lit(landing.format.header + "\n"), "line")
-    text = F.when(is_first & ~is_header, with_header).otherwise(F.col("line"))
+    with_header = F.concat_ws("", F.lit(landing.format.header + "\n"), "line")
+    lacks_header = is_first & F.expr("piece = 0 AND line_no > 1")
+    text = F.when(lacks_header, with_header).otherwise(F.col("line"))
 
     unpacked = landing.folder / unique_name("_unpacking")
     (
@@ -31,10 +33,9 @@ def restore_files(lines: DataFrame, landing: Landing, first_piece: int = 4096) -
         .text(str(unpacked), compression="none")
     )
     for file_folder in unpacked.names():
-        stem = file_folder.removeprefix("file_name=").removesuffix(".csv")
+        file_name = unquote(file_folder.removeprefix("file_name="))
         for piece_folder in (unpacked / file_folder).names():
-            piece = int(piece_folder.removeprefix("piece="))
-            name = f"{stem}{piece:09d}.csv" if piece else f"{stem}.csv"
+            name = piece_name(file_name, int(piece_folder.removeprefix("piece=")))
             (part,) = (unpacked / file_folder / piece_folder).names()
             (unpacked / file_folder / piece_folder / part).move_to(landing.folder / name)
     unpacked.remove()

@@ -1,6 +1,6 @@
 """The one way in which jobs write ORC."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -13,3 +13,12 @@ ORC_OPTIONS = {"compression": "snappy", "orc.dictionary.implementation": "hash"}
 def write_orc(rows: DataFrame, folder: Location, partition_by: Sequence[str] = ()) -> None:
     """Write a new folder of Snappy-compressed ORC files. An existing folder is refused."""
     rows.write.options(**ORC_OPTIONS).orc(str(folder), partitionBy=list(partition_by))
+
+
+def write_orc_once(
+    rows: Callable[[], DataFrame], folder: Location, partition_by: Sequence[str] = ()
+) -> None:
+    """Write a folder that appears complete or not at all, unless an earlier attempt has done so."""
+    if not folder.exists():
+        with folder.drafted() as draft:
+            write_orc(rows(), draft, partition_by)

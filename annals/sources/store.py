@@ -17,8 +17,11 @@ from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from annals.functions.rows import packed
+from annals.operators.skew import shuffle_partitions
 from annals.sources.files import Location, unique_name
 from annals.sources.orc import write_orc
 
@@ -41,6 +44,7 @@ class State:
         adopted_format: Set if the rows lie outside the store; ``folders`` is then a full path.
         marks: Notes that a job leaves for later ones. They pass on from state to state.
         runs_from: If nothing but runs leads from the parent to it, the date of the first of them.
+        runs: The kind of each run that it includes, by date, however few states are retained.
     """
 
     id: str
@@ -52,6 +56,12 @@ class State:
     adopted_format: str | None = None
     marks: Mapping[str, str] = field(default_factory=dict)
     runs_from: date | None = None
+    runs: Mapping[date, str] = field(default_factory=dict)
+
+    @property
+    def writes(self) -> int:
+        """The number of writes that its folders come from."""
+        return len(set(map(_write_name, self.folders)))
 
     def only(self, values: Iterable[object]) -> State:
         """The part of a partitioned state that has the given partition values."""
@@ -65,7 +75,8 @@ class State:
 
     def to_json(self) -> dict:
         """The state as a ledger entry."""
-        entry = vars(self) | {"schema": self.schema.jsonValue()}
+        runs = {day.isoformat(): kind for day, kind in sorted(self.runs.items())}
+        entry = vars(self) | {"schema": self.schema.jsonValue(), "runs": runs}
         return entry | {name: entry[name] and entry[name].isoformat() for name in _DATE_FIELDS}
 
     @classmethod
@@ -75,6 +86,7 @@ class State:
             **{name: entry[name] and date.fromisoformat(entry[name]) for name in _DATE_FIELDS},
             "schema": StructType.fromJson(entry["schema"]),
             "folders": tuple(entry["folders"]),
+            "runs": {date.fromisoformat(day): kind for day, kind in entry.get("runs", {}).items()},
         }
         return cls(**entry | parsed)
 
@@ -89,7 +101,8 @@ class Store:
         spark: The session.
         root: The store's folder, which is created by the first write.
         retain: How many states stay readable: the current one and its nearest ancestors.
-        files: The number of files per write, which otherwise follows the size of the data.
+        files: The number of files per write, or the most per partition. Otherwise it follows the
+            size of the data.
         partition_by: A column to split all new states by. A history that is split by ``exp_dt``
             lets runs neither read nor rewrite the versions that are closed.
     """
@@ -157,6 +170,9 @@ class Store:
         partition_by: str | None = None,
         marks: Mapping[str, str] | None = None,
         runs_from: date | None = None,
+        runs: Mapping[date, str] | None = None,
+        files: int | None = None,
+        clustered: bool = False,
     ) -> State:
         """Write the next state without making it visible.
 
@@ -168,6 +184,10 @@ class Store:
             partition_by: A column to split the rows by, by default the store's or the parent's.
             marks: The state's notes, by default its parent's.
             runs_from: The first of the runs that made the rows from the parent's.
+            runs: The runs that the state includes, by default its parent's.
+            files: The number of files, by default the store's.
+            clustered: A promise that each task's rows fall into few partitions. Other rows are
+                gathered by partition first, or every task would write a file into each.
         """
         parent = parent or self.current
         partition_by = partition_by or self._partition_by
@@ -175,15 +195,18 @@ class Store:
             run_date = run_date or parent.run_date
             partition_by = partition_by or parent.partition_by
             marks = parent.marks if marks is None else marks
+            runs = parent.runs if runs is None else runs
+        written = self._write(rows, partition_by, files, clustered)
         return State(
             id=unique_name("state"),
             parent=parent and parent.id,
             run_date=run_date,
             schema=rows.schema,
-            folders=(*(beside.folders if beside else ()), *self._write(rows, partition_by)),
+            folders=(*(beside.folders if beside else ()), *written),
             partition_by=partition_by,
             marks=marks or {},
             runs_from=runs_from,
+            runs=runs or {},
         )
 
     def commit(self, state: State) -> State:
@@ -252,11 +275,20 @@ class Store:
             folders += [f"{name}/{part}" for part in parts] or [name]
         return [str(data / folder) for folder in folders if folder not in used]
 
-    def _write(self, rows: DataFrame, partition_by: str | None) -> list[str]:
+    def _write(
+        self,
+        rows: DataFrame,
+        partition_by: str | None,
+        files: int | None = None,
+        clustered: bool = False,
+    ) -> list[str]:
         name = unique_name(f"write={self._sequence + 1:06d}")
         target = self.root / "data" / name
-        if self._files:
-            rows = rows.repartition(self._files)
+        if files := files or self._files:
+            rows = _dealt_into_files(rows, files, partition_by)
+        elif partition_by and not clustered:
+            # Unlike a repartition, this splits a large partition, such as that of the open rows.
+            rows = rows.hint("rebalance", F.col(partition_by))
         write_orc(rows, target, [partition_by] if partition_by else [])
         self._own_writes.add(name)
         folders = [f"{name}/{part}" for part in target.names()] if partition_by else [name]
@@ -292,6 +324,15 @@ class Store:
             self._own_writes.remove(name)
 
 
+def _dealt_into_files(rows: DataFrame, files: int, partition_by: str | None) -> DataFrame:
+    if partition_by is None:
+        return rows.repartition(files)
+    file_number = F.pmod(F.xxhash64(packed(rows.columns), F.spark_partition_id()), F.lit(files))
+    tasks = files * shuffle_partitions(rows.sparkSession)
+    numbered = rows.withColumn("_file", file_number)
+    return numbered.repartition(tasks, partition_by, "_file").drop("_file")
+
+
 def _write_name(folder: str) -> str:
     return folder.partition("/")[0]
 

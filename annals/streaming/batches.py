@@ -1,6 +1,7 @@
 """What the streaming jobs share: bounded batches, and tables that grow by one batch at a time."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from annals.sources.store import Store
+from annals.workspace import passing_tables
 
 # Batches are bounded in size, and no file is passed over for being older than the newest one.
 FILE_SOURCE_OPTIONS = {"maxBytesPerTrigger": str(64 * 2**30), "maxFileAge": "36500d"}
@@ -31,6 +33,16 @@ def drain(writer: DataStreamWriter, store: Store) -> None:
         query.stop()
 
 
+def drain_batches(rows: DataFrame, apply: Callable[[DataFrame], None], store: Store) -> None:
+    """``drain`` a stream through ``apply``. The scratch tables of a batch go when it is done."""
+
+    def handle(batch: DataFrame, _: int) -> None:
+        with passing_tables():
+            apply(batch)
+
+    drain(rows.writeStream.foreachBatch(handle), store)
+
+
 def first_arrivals(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch that first brings it. Needs update mode.
 
@@ -52,7 +64,23 @@ def append_increment(
     A batch thus writes only its own rows. Once ``max_increments`` have piled up, they are folded
     into the table, which keeps reads cheap.
     """
-    if store.current and len(store.current.folders) > max_increments:
-        store.publish(resolve(store.read().unionByName(increment)))
+    if store.current and store.current.writes > max_increments:
+        store.publish(resolve(store.read().unionByName(increment)), clustered=True)
     else:
-        store.publish(increment, beside=store.current)
+        store.publish(increment, beside=store.current, clustered=True)
+
+
+def append_in_tiers(store: Store, rows: DataFrame, fan_in: int = 4) -> None:
+    """Add rows that never change. Whenever ``fan_in`` folders of a tier are there, they become one.
+
+    The folders, and the times that a row is rewritten, thus grow with the logarithm of the batches.
+    """
+    state = store.current
+    batches = int(state.marks.get("batches", 0)) + 1 if state else 1
+    full_tiers = 0
+    while batches % fan_in ** (full_tiers + 1) == 0:
+        full_tiers += 1
+    if merged := full_tiers * (fan_in - 1):
+        rows = store.read(replace(state, folders=state.folders[-merged:])).unionByName(rows)
+        state = replace(state, folders=state.folders[:-merged])
+    store.publish(rows, beside=state, marks={"batches": str(batches)})

@@ -3,34 +3,58 @@
 from datetime import date
 from itertools import takewhile
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from annals.dimension import Dimension
-from annals.plans.file_runs import Intake, run_intake
+from annals.plans.file_runs import run_intakes
+from annals.plans.intake import Intake, intake_folder, read_lines, take_in, write_lines
 from annals.plans.runs import pending
 from annals.sources.deliveries import Landing
-from annals.sources.orc import ORC_OPTIONS
+from annals.sources.files import Entry, Location
 from annals.sources.store import Store
 from annals.streaming.batches import FILE_SOURCE_OPTIONS, drain
 
 
 def follow_deliveries(
-    landing: Landing, store: Store, dimension: Dimension, max_missing_share: float | None = None
+    landing: Landing,
+    store: Store,
+    dimension: Dimension,
+    max_missing_share: float | None = None,
+    *,
+    force: bool = False,
 ) -> list[date]:
     """Take in the files that have arrived since the last call, and run the complete deliveries.
 
     Files are parsed once, as they come and in any batches. A delivery is run only after it was
     sealed, and only after all earlier ones, so some of its files are never taken for the whole.
-    Returns the run dates that were published; see ``run_intake`` for ``max_missing_share``.
+    One that was refused can be sent again, under the same names or others, until a later one is
+    published. Returns the run dates that were published; see ``run_intakes`` for the options.
     """
     # Seals are read first: the stream then takes in at least the files that they vouch for.
     complete = list(takewhile(landing.is_sealed, pending(store, landing.deliveries())))
 
-    intake = stream_intake(landing, store)
-    records = Intake.slimmed(landing.stream(**FILE_SOURCE_OPTIONS))
-    writer = records.writeStream.format("orc").partitionBy(*Intake.PARTITIONS)
-    drain(writer.options(path=str(intake.records_folder), **ORC_OPTIONS), store)
-    return run_intake(intake, store, dimension, complete, max_missing_share)
+    def keep(batch: DataFrame, number: int) -> None:
+        write_lines(landing.parse(batch), _streamed(store) / f"_batch={number}")
+
+    _streamed(store).make_folder()
+    drain(landing.stream(**FILE_SOURCE_OPTIONS).writeStream.foreachBatch(keep), store)
+    intakes = [sealed_intake(landing, store, run_date) for run_date in complete]
+    return run_intakes(intakes, store, dimension, max_missing_share, force=force)
+
+
+def sealed_intake(landing: Landing, store: Store, run_date: date) -> Intake:
+    """The lines of the files that a delivery consists of now.
+
+    A stream reads a name only once and never forgets it. If files were replaced or withdrawn since,
+    which their sizes and times show, the delivery is taken in anew.
+    """
+    lines = read_lines(_streamed(store), landing.format).where(F.col("run_date") == run_date)
+    streamed = sorted(Entry(*row) for row in lines.select("_entry.*").distinct().collect())
+    if streamed != [entry for entry in landing.deliveries()[run_date] if entry.size]:
+        return take_in(landing, store, run_date)
+    return Intake(run_date, landing.format, intake_folder(landing, store, run_date), lines)
 
 
-def stream_intake(landing: Landing, store: Store) -> Intake:
-    """Where ``follow_deliveries`` keeps parsed and rejected records."""
-    return Intake(store.root / "intake" / "stream", landing.format.schema)
+def _streamed(store: Store) -> Location:
+    return store.root / "intake" / "stream"

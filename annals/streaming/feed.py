@@ -13,8 +13,9 @@ from annals.dimension import Dimension
 from annals.functions.rows import filled
 from annals.operators.feed import ORDER, is_delete, last_changes, with_validity
 from annals.operators.skew import HotKeys, lookup_join
+from annals.sources.files import unique_name
 from annals.sources.store import Store
-from annals.streaming.batches import append_increment, drain
+from annals.streaming.batches import append_increment, drain_batches
 from annals.workspace import materialize
 
 
@@ -31,7 +32,7 @@ class CurrentTable:
 
     def follow(self, changes: DataFrame) -> None:
         """Apply the part of the streamed feed that has arrived since the last call."""
-        drain(changes.writeStream.foreachBatch(lambda batch, _: self.apply(batch)), self.store)
+        drain_batches(changes, self.apply, self.store)
 
     def apply(self, changes: DataFrame) -> None:
         """Upsert and delete by one batch of changes."""
@@ -52,7 +53,9 @@ class ExactHistory:
 
     Every change is stored with its validity, those without effect too, because a late change can
     give them one. A batch revises each of its keys only from the version on that was valid at the
-    key's earliest new change. It retracts those rows (``_sign`` -1) and adds their successors.
+    key's earliest new change. It adds the revised rows, and retracts the outdated ones by their
+    ``change_id`` and ``_revision``. Rows that are still valid are stored apart from ended ones, so
+    the files' statistics let a batch skip whatever ended before it.
     """
 
     store: Store
@@ -61,18 +64,19 @@ class ExactHistory:
 
     def follow(self, changes: DataFrame) -> None:
         """Apply the part of the streamed feed that has arrived since the last call."""
-        drain(changes.writeStream.foreachBatch(lambda batch, _: self.apply(batch)), self.store)
+        drain_batches(changes, self.apply, self.store)
 
     def apply(self, changes: DataFrame) -> None:
         """Slot one batch of changes into the history."""
         keys = self.dimension.keys
         arrived = changes.where(filled(keys)).select(*ORDER, "op", *self.dimension.columns)
         if self.store.current is None:
-            self.store.publish(self._revised(arrived))
+            self.store.publish(self._revised(arrived), partition_by="_ended", clustered=True)
             return
         outdated = self._outdated_by(arrived)
         revised = self._revised(outdated.select(*arrived.columns).unionByName(arrived))
-        increment = revised.unionByName(outdated.withColumn("_sign", F.lit(-1)))
+        retractions = outdated.drop(*self.dimension.attributes).withColumn("_retracts", F.lit(True))
+        increment = revised.unionByName(retractions, allowMissingColumns=True)
         append_increment(self.store, increment, self._resolve, self.max_increments)
 
     def read(self) -> DataFrame:
@@ -83,7 +87,13 @@ class ExactHistory:
 
     def _revised(self, changes: DataFrame) -> DataFrame:
         hot = HotKeys.of(changes, self.dimension.keys)
-        return with_validity(changes, self.dimension, hot).withColumn("_sign", F.lit(1))
+        return with_validity(changes, self.dimension, hot).withColumns(
+            {
+                "_revision": F.lit(unique_name("revision")),
+                "_retracts": F.lit(False),
+                "_ended": F.expr("int(valid_to IS NOT NULL)"),
+            }
+        )
 
     def _outdated_by(self, arrived: DataFrame) -> DataFrame:
         keys = self.dimension.keys
@@ -92,12 +102,13 @@ class ExactHistory:
         recent = self.store.read().where(_lasts_until(arrived.agg(F.min("changed_at")).scalar()))
         touched = lookup_join(recent, earliest, keys, "inner")
         still_valid = touched.where(_lasts_until(F.col("_since"))).drop("_since")
-        return materialize(self._resolve(still_valid), "outdated_changes")
+        return self._resolve(materialize(still_valid, "outdated_changes"))
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         """Cancel each retraction against the row that it takes back."""
-        content = rows.drop("_sign").columns
-        return rows.groupBy(*content).agg(F.expr("int(sum(_sign)) AS _sign")).where("_sign > 0")
+        identified = rows.withColumn("_row", F.struct("change_id", "_revision"))
+        retracted = identified.where("_retracts").select("_row")
+        return identified.where("NOT _retracts").join(retracted, "_row", "left_anti").drop("_row")
 
 
 def _lasts_until(moment: Column) -> Column:

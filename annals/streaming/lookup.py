@@ -9,7 +9,7 @@ from annals.operators.reviews import review_day
 from annals.operators.skew import HotKeys, is_small
 from annals.operators.temporal_joins import as_of_join
 from annals.sources.store import Store
-from annals.streaming.batches import drain
+from annals.streaming.batches import append_in_tiers, drain_batches
 
 
 def follow_reviews(reviews: DataFrame, periods: DataFrame, output: Store) -> None:
@@ -17,10 +17,7 @@ def follow_reviews(reviews: DataFrame, periods: DataFrame, output: Store) -> Non
 
     ``periods`` are the history's effective periods. Every batch reads them, so store them first.
     """
-    writer = reviews.writeStream.foreachBatch(
-        lambda batch, _: append_stamped(batch, periods, output)
-    )
-    drain(writer, output)
+    drain_batches(reviews, lambda batch: append_stamped(batch, periods, output), output)
 
 
 def append_stamped(reviews: DataFrame, periods: DataFrame, output: Store) -> None:
@@ -29,9 +26,16 @@ def append_stamped(reviews: DataFrame, periods: DataFrame, output: Store) -> Non
     The output itself tells which reviews were seen, so repeats are dropped however far apart they
     come, and so is a batch that is run again after a stop.
     """
+    least_id, greatest_id, first_day, last_day = reviews.agg(
+        F.min("review_id"), F.max("review_id"), F.min(review_day()), F.max(review_day())
+    ).first()
+    # Whatever lies outside the batch's ids and days is left out at the scans, and never shuffled.
     unseen = reviews.select("review_id", "user_id", "written_at").distinct()
     if output.current:
-        unseen = unseen.join(_seen_before(output.read(), reviews), "review_id", "left_anti")
+        seen = output.read().where(F.col("review_id").between(least_id, greatest_id))
+        seen = _narrowed(seen.select("review_id"), reviews.select("review_id"))
+        unseen = unseen.join(seen, "review_id", "left_anti")
+    periods = periods.where((F.col("valid_from") <= last_day) & (F.col("valid_to") >= first_day))
     periods = _narrowed(periods, reviews.select("user_id"))
 
     status = (
@@ -44,15 +48,7 @@ def append_stamped(reviews: DataFrame, periods: DataFrame, output: Store) -> Non
     stamped = as_of_join(unseen, periods, ["user_id"], review_day(), hot)
     version = [column for column in stamped.columns if column not in unseen.columns]
     rows = stamped.select("review_id", "user_id", status.alias("status"), *version)
-    output.publish(rows, beside=output.current)
-
-
-def _seen_before(stored: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The stored ids that the batch may repeat. ORC statistics skip files outside its range."""
-    ids = reviews.select("review_id")
-    least, greatest = ids.agg(F.min("review_id"), F.max("review_id")).first()
-    seen = stored.select("review_id").where(F.col("review_id").between(least, greatest))
-    return _narrowed(seen, ids)
+    append_in_tiers(output, rows)
 
 
 def _narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:

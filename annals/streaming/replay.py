@@ -35,12 +35,12 @@ def deliver_in_waves(lines: DataFrame, watched: Landing, waves: int) -> Iterator
     waiting = Landing(watched.spark, new_folder(watched.spark, "waiting"), watched.format)
     restore_files(lines, waiting)
     deliveries = waiting.deliveries()
-    files = [(run_date, name) for run_date, names in deliveries.items() for name in names]
+    files = [(run_date, file.name) for run_date, own in deliveries.items() for file in own]
     watched.folder.make_folder()
     for wave, arriving in enumerate(_cut(files, waves)):
         for run_date, name in arriving:
             (waiting.folder / name).move_to(watched.folder / name)
-            if name == deliveries[run_date][-1]:
+            if name == deliveries[run_date][-1].name:
                 watched.seal(run_date)
         yield wave
     waiting.folder.remove()

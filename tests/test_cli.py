@@ -8,7 +8,7 @@ import pytest
 
 from annals import OPEN_END, Store
 from annals.cli import main
-from annals.profiles import FOLDER_PROFILES
+from annals.profiles import FOLDER_PROFILES, TRACKED_17
 from annals.queries.expected import expected_sql
 from annals.queries.index import all_queries
 from annals.sources.extracts import read_extract
@@ -26,6 +26,7 @@ from tests.support import (
     changes,
     deliver,
     frame,
+    history,
     reopened,
 )
 
@@ -98,17 +99,75 @@ def test_following_archiving_and_erasing(spark, annals, landing, tmp_path):
     annals("archive {tmp}/archive --before 2020-02-10 {store}")
     assert bag(Store(spark, f"{tmp_path}/archive").read()) == bag([(*VERSIONS[0], 2020)])
 
+    assert "archive" in annals("export {tmp}/january --as-of 2020-01-20 {store}", status=2)
+    annals("export {tmp}/january --as-of 2020-01-20 --orc --archive {tmp}/archive {store}")
+    assert bag(spark.read.orc(f"{tmp_path}/january").drop("as_of")) == bag(VERSIONS[:1])
+
     requests = frame(spark, [(1, "a", MAR)], "erasure_id INT, id STRING, requested_on DATE")
     requests.write.parquet(f"{tmp_path}/requests")
     assert "still to be deleted" in annals("erase {tmp}/requests --archive {tmp}/archive {store}")
     assert Store(spark, f"{tmp_path}/archive").read().isEmpty()
 
+    listing = "leftovers --side-outputs --archive {tmp}/archive {store}"
+    listed = tuple(annals(listing, status=1).splitlines())
+    files = (str(f) for name in ("store", "archive") for f in (tmp_path / name).rglob("*.orc"))
+    remaining = [file for file in files if not file.startswith(listed)]
+    assert spark.read.schema("id STRING").orc(remaining).where("id = 'a'").isEmpty()
+
 
 def test_a_check_counts_the_faults_of_a_delivery(annals, landing):
-    assert annals("check 20200110 {landing}") == "1 well_formed\n"
+    assert annals("check 20200110 {landing}") == "1 header\n1 well_formed\n"
     # These damaged records are made up for the test.
-    deliver(landing, JAN, "a,x,many", "b,x,few", "junk")
-    assert annals("check 20200110 {landing}", status=1) == "2 bad_value balance\n1 field_count\n"
+    deliver(landing, JAN, "a,x,many", "b,x,few", "junk", "")
+    counts = annals("check 20200110 {landing}", status=1).splitlines()
+    assert counts == ["2 bad_value balance", "1 blank", "1 field_count", "1 header"]
+    assert "no well-formed record" in annals("first-run 20200110 {store} {landing}", status=2)
+
+
+def test_runs_by_header_take_names_and_types_from_the_files(annals, landing, store, tmp_path):
+    (tmp_path / "accounts.json").write_text(json.dumps({"keys": ["id"]}))
+    (tmp_path / "landing/user_20200110_0.csv").write_text("id,funny,cool\na,1,2\nb,3,4\n")
+    (tmp_path / "landing/user_20200210_0.csv").write_text("id,cool,funny\na,2,1\nb,3,4\n")
+    annals("first-run 20200110 --by-header {store} {landing}")
+    assert "another order" in annals("monthly-run 20200210 {store} {landing}", status=2)
+    annals("monthly-run 20200210 --by-header {store} {landing}")
+    stored = reopened(store).read()
+    assert stored.dtypes[:3] == [("id", "string"), ("funny", "int"), ("cool", "int")]
+    assert bag(stored) == bag(
+        [("a", 1, 2, JAN, OPEN_END), ("b", 3, 4, JAN, FEB_9), ("b", 4, 3, FEB, OPEN_END)]
+    )
+
+
+def test_the_legacy_rules_of_a_folder_history_compare_fifteen_columns(spark, store, tmp_path):
+    def profile(user_id, **values):
+        blank = dict.fromkeys(FOLDER_PROFILES.snapshot_schema.names) | dict.fromkeys(TRACKED_17, 1)
+        return (blank | {"user_id": user_id, "name": "old"} | values).values()
+
+    delivered = [
+        profile("renamed", name="new"),
+        profile("untracked", compliment_note=2, compliment_plain=None),
+        profile("changed", fans=2),
+        profile("nulled", fans=None),
+    ]
+    stored = [(*profile(user_id), JAN, OPEN_END) for user_id, *_ in delivered]
+    store.publish(frame(spark, stored, FOLDER_PROFILES.schema), JAN)
+    lines = (",".join("" if value is None else str(value) for value in row) for row in delivered)
+    (tmp_path / "user_20200210_0.csv").write_text("\n".join(["header", *lines]))
+    places = f"{tmp_path}/differences --store {store.root} --landing {tmp_path}"
+    assert main(shlex.split(f"compare-legacy 20200210 {places} --dimension folder-profiles")) == 1
+    differences = spark.read.orc(f"{tmp_path}/differences")
+    assert bag(differences.select("user_id", "fans", "exp_dt", "effect", "copies")) == bag(
+        [("nulled", 1, FEB_9, "added", 1), ("nulled", None, OPEN_END, "added", 1)]
+    )
+
+
+def test_a_table_of_another_layout_is_copied_and_exported_as_plain_orc(spark, annals, tmp_path):
+    old, new = unique_name("old"), unique_name("new")
+    history(spark, ("a", "x", 1, JAN, OPEN_END)).write.saveAsTable(old, partitionBy="label")
+    annals(f"copy-table 20200110 {old} {{store}} --table {new} --partitioned")
+    annals(f"catch-up {{store}} --table {new} {{landing}}")
+    annals("export {tmp}/plain --orc {store}")
+    assert bag(spark.table(new)) == bag(spark.read.orc(f"{tmp_path}/plain")) == bag(VERSIONS)
 
 
 def test_a_run_from_a_feed(spark, annals, store, tmp_path):

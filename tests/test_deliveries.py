@@ -13,7 +13,7 @@ from annals import read_csv_snapshot
 from annals.sources.deliveries import DeliveryFormat, Landing
 from annals.sources.extracts import read_extract, write_extract
 from annals.sources.line_archive import restore_files
-from tests.support import ACCOUNTS, FEB, JAN, bag, deliver, frame
+from tests.support import ACCOUNTS, FEB, JAN, bag, deliver, frame, physical_plan
 
 TYPED = StructType().add("id", "string").add("n", "integer").add("x", "double").add("day", "date")
 LINES = "file_name STRING, line_no BIGINT, line STRING"
@@ -120,6 +120,25 @@ def test_a_large_file_is_read_in_parallel_without_losing_lines(spark, landing, s
     assert bag(rows.select("balance")) == bag(zip(range(2000)))
 
 
+def test_exactly_the_first_line_of_each_of_many_files_is_its_header(spark, landing):
+    texts = ["\na,x,1\n", " \n\t\n\n  \r\n", "a,x,1\na,x,1", "id,label,balance\n" * 2, ""]
+    for part, text in enumerate(texts * 12):
+        (landing.folder / f"user_20200110_{part}.csv").create(text)
+    records = landing.records([JAN])
+    assert records.sparkSession is spark
+    assert bag(records.select("record_status", "line")) == bag(
+        [
+            *[("header", ""), ("well_formed", "a,x,1")],
+            *[("header", " "), ("field_count", "\t"), ("blank", ""), ("blank", "  ")],
+            *[("header", "a,x,1"), ("well_formed", "a,x,1")],
+            *[("header", "id,label,balance"), ("bad_value", "id,label,balance")],
+        ]
+        * 12
+    )
+    assert landing.snapshots([JAN]).count() == 24
+    assert "Exchange" not in physical_plan(records)
+
+
 def test_archived_lines_are_restored_as_they_were(spark, landing, tmp_path):
     lines = ["\ufeffid,label,balance\r", ' a,"x",1', "", "junk"]
     rows = [("user_20200110_0.csv", number, line) for number, line in enumerate(lines, start=1)]
@@ -134,9 +153,30 @@ def test_a_long_file_is_restored_in_pieces(spark, landing):
     assert bag(landing.snapshots([JAN]).select("balance")) == bag(zip(range(2, 11)))
 
 
+def test_a_reject_far_down_a_long_file_names_the_delivered_file(spark, landing):
+    lines = {number: f"a,x,{number}" for number in range(1, 5000)} | {10: "early", 4500: "late"}
+    rows = [("user_20200110_0.csv", *line) for line in lines.items()]
+    restore_files(frame(spark, rows, LINES), landing)
+    assert len(landing.deliveries()[JAN]) == 2
+    assert bag(landing.records([JAN]).select("file_name", "record_status")) == {
+        ("user_20200110_0.csv", "header"): 1,
+        ("user_20200110_0.csv", "field_count"): 2,
+        ("user_20200110_0.csv", "well_formed"): 4996,
+    }
+
+
+def test_the_partitions_of_clean_csv_can_be_limited(spark, tmp_path, setting):
+    (tmp_path / "20200110.csv").write_text("id,n,x,day\n" + "a,1,4.5,2020-01-10\n" * 1000)
+    setting("spark.sql.files.maxPartitionBytes", "2048")
+    arguments = spark, f"{tmp_path}/{{run_date}}.csv", JAN, TYPED
+    limited = read_csv_snapshot(*arguments, partitions=2)
+    assert read_csv_snapshot(*arguments).rdd.getNumPartitions() > 2
+    assert (limited.rdd.getNumPartitions(), limited.count()) == (2, 1000)
+
+
 def test_clean_csv_can_be_read_with_inferred_types(spark, tmp_path):
     (tmp_path / "shop_20200110.csv").write_text('id,n,x,day\n "a, ""b""", 1,4.5,2020-01-10\n')
-    rows = read_csv_snapshot(spark, f"{tmp_path}/shop_{{run_date}}.csv", JAN, partitions=2)
+    rows = read_csv_snapshot(spark, f"{tmp_path}/shop_{{run_date}}.csv", JAN)
     assert rows.schema == TYPED
     assert bag(rows) == bag([('a, "b"', 1, 4.5, JAN)])
 

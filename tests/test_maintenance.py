@@ -1,9 +1,12 @@
 """Jobs that correct, shrink or rearrange a published history."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from annals import OPEN_END, Store, first_run, monthly_run
+from annals import OPEN_END, Dimension, Store, first_run, monthly_run
 from annals.plans import maintenance, runs
 from annals.profiles import FOLDER_PROFILES, PROFILES
 from tests.support import (
@@ -16,6 +19,7 @@ from tests.support import (
     MAR_9,
     archive,
     bag,
+    changes,
     data_files,
     frame,
     history,
@@ -70,6 +74,57 @@ def test_a_restatement_needs_the_run_and_the_snapshots_after_it(spark, live):
         maintenance.restate(live, incomplete, snapshot(spark), ACCOUNTS, JAN)
 
 
+@pytest.mark.parametrize("retain", [None, 1])
+def test_restating_the_same_data_replays_just_the_published_runs_as_they_were(spark, store, retain):
+    may, june, july = (date(2020, month, 10) for month in (5, 6, 7))
+    everyone = [(key, "x", 1) for key in "abcd"]
+    delivered = {
+        JAN: everyone,
+        FEB: [("a", "x", 2), *everyone[1:]],
+        MAR: everyone[:1],
+        APR: [("b", "x", 4)],
+        may: [("c", "x", 5)],
+        june: [(key, "renamed", 1) for key in "abcd"],
+        july: everyone[:1],
+    }
+    snapshots = archive(spark, delivered)
+    rows = {day: snapshot(spark, *delivered[day]) for day in delivered}
+    store = reopened(store, retain=retain)
+    first_run(store, rows[JAN], ACCOUNTS, JAN)
+    assert runs.catch_up(store, snapshots.where(F.col("run_date") <= MAR), ACCOUNTS, 0.5) == [FEB]
+    monthly_run(store, rows[APR], ACCOUNTS, APR, close_missing=False)
+    after_april = bag(store.read())
+    maintenance.rebuild(store, snapshots.where(F.col("run_date") <= APR), ACCOUNTS)
+    assert bag(store.read()) == after_april
+
+    runs.overwriting_run(store, rows[june], ACCOUNTS, june)
+    maintenance.insert_skipped_run(store, rows[may], ACCOUNTS, may, june)
+    assert runs.catch_up(store, snapshots, ACCOUNTS, 0.5) == []
+    assert maintenance.fast_forward(store, snapshots, ACCOUNTS).run_date == june
+
+    store, before = reopened(store, retain=retain), bag(store.read())
+    assert maintenance.restate(store, snapshots, rows[FEB], ACCOUNTS, FEB).isEmpty()
+    assert bag(store.read()) == before
+
+
+def test_a_run_from_a_feed_stops_a_restatement_until_it_is_undone(spark, store):
+    first_run(store, snapshot(spark, *SNAPSHOTS[JAN] * 2), ACCOUNTS, JAN)
+    published = runs.feed_run(store, changes(spark), ACCOUNTS, FEB)
+    same = snapshot(spark, *SNAPSHOTS[JAN] * 2)
+    arguments = store, archive(spark, SNAPSHOTS), same, ACCOUNTS, JAN
+    with pytest.raises(ValueError, match=r"2020-02-10 \(feed\)"):
+        maintenance.restate(*arguments)
+    assert reopened(store).current == published
+    maintenance.undo_runs(store, FEB)
+    assert maintenance.restate(*arguments).isEmpty()
+
+
+def test_the_runs_of_an_adopted_history_are_told_from_its_versions(spark, live):
+    never_run = {date(2020, 2, 20): [("stray", "x", 0)]}
+    snapshots, same = archive(spark, SNAPSHOTS | never_run), snapshot(spark, *SNAPSHOTS[JAN])
+    assert maintenance.restate(live, snapshots, same, ACCOUNTS, JAN).isEmpty()
+
+
 def test_undone_runs_become_pending_again(spark, live):
     maintenance.undo_runs(live, FEB)
     assert runs.pending(live, SNAPSHOTS) == [FEB, MAR]
@@ -121,6 +176,20 @@ def test_erasure_reaches_every_retained_state_and_leaves_a_receipt(spark, three_
     ]
 
 
+def test_an_erased_key_does_not_come_back(spark, live):
+    maintenance.erase(live, frame(spark, [(1, "a", JAN)], REQUESTS), ACCOUNTS)
+    store, snapshots = reopened(live), archive(spark, SNAPSHOTS)
+    erased = snapshot(spark, ("a", "x", 9))
+    for job in (
+        lambda: maintenance.restate(store, snapshots, erased, ACCOUNTS, FEB),
+        lambda: maintenance.rebuild(store, snapshots, ACCOUNTS),
+        lambda: maintenance.insert_skipped_run(store, erased, ACCOUNTS, MAR_9, MAR),
+        lambda: monthly_run(store, erased, ACCOUNTS, APR),
+    ):
+        job()
+        assert bag(store.read()) == bag([VERSIONS[3]])
+
+
 def test_erasure_names_the_files_that_earlier_runs_left(spark, live):
     erasure = maintenance.erase(reopened(live), frame(spark, [(1, "a", JAN)], REQUESTS), ACCOUNTS)
     assert erasure.leftover_paths == live.paths(live.current)
@@ -163,6 +232,29 @@ def test_runs_whose_versions_are_archived_cannot_be_undone(spark, live, cold):
         monthly_run(live, snapshot(spark), ACCOUNTS, MAR)
 
 
+def test_jobs_that_would_have_to_change_archived_versions_are_refused(spark, live, cold):
+    maintenance.archive_closed(live, cold, FEB)
+    with pytest.raises(ValueError, match="archive"):
+        maintenance.insert_skipped_run(live, snapshot(spark, ("a", "x", 1)), ACCOUNTS, FEB_9, FEB)
+    with pytest.raises(ValueError, match="archive"):
+        runs.overwriting_run(live, snapshot(spark, ("a", "renamed", 3)), ACCOUNTS, APR)
+    maintenance.insert_skipped_run(live, snapshot(spark, ("a", "x", 2)), ACCOUNTS, MAR_9, MAR)
+    assert bag(maintenance.whole_history(live, cold)) == bag(VERSIONS)
+
+
+def test_a_migration_takes_the_archive_along(spark, live, cold, tmp_path):
+    columns = StructType.fromDDL("id STRING, label STRING, balance BIGINT")
+    wider, target = Dimension.of(columns, ["id"]), Store(spark, str(tmp_path / "target"))
+    maintenance.archive_closed(live, cold, MAR)
+    with pytest.raises(ValueError, match="archive"):
+        maintenance.migrate(live, target, ACCOUNTS, wider)
+    maintenance.migrate(live, target, ACCOUNTS, wider, cold)
+    assert bag(maintenance.whole_history(target, cold)) == bag(VERSIONS)
+    assert dict(cold.read().dtypes)["balance"] == "bigint"
+    with pytest.raises(ValueError, match="archive"):
+        maintenance.erase(target, frame(spark, [(1, "a", JAN)], REQUESTS), wider)
+
+
 def test_a_rebuilt_history_has_no_archive(spark, live, cold):
     maintenance.archive_closed(live, cold, MAR)
     maintenance.rebuild(live, archive(spark, SNAPSHOTS), ACCOUNTS)

@@ -3,10 +3,11 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.types import StructType
 
 from annals import OPEN_END, Dimension, first_run, monthly_run
-from annals.plans import file_runs, maintenance, runs
+from annals.plans import file_runs, intake, maintenance, runs
 from annals.plans.current_table import upsert_pending
 from annals.sources.deliveries import DeliveryFormat, Landing
 from tests.support import (
@@ -24,6 +25,7 @@ from tests.support import (
     data_files,
     deliver,
     history,
+    physical_plan,
     reopened,
     snapshot,
 )
@@ -180,8 +182,10 @@ def test_nothing_is_published_unless_the_rejects_are_kept(landing, store, job, m
 
     published = run(store, JAN, ("a", "x", 1))
     deliver(landing, FEB, "a,x,2")
-    last_step = "slimmed" if job is file_runs.first_run_from_files else "set_aside_ignored"
-    monkeypatch.setattr(file_runs.Intake, last_step, fail)
+    if job is file_runs.first_run_from_files:
+        monkeypatch.setattr(intake, "write_lines", fail)
+    else:
+        monkeypatch.setattr(intake.Intake, "set_aside_ignored", fail)
     with pytest.raises(OSError, match="on purpose"):
         job(landing, store, ACCOUNTS, "20200210")
     assert reopened(store).current == published
@@ -196,6 +200,7 @@ def test_every_record_is_either_used_or_set_aside(landing, store):
     faults = ("record_status", "bad_column", "line")
     assert bag(first.malformed().select(*faults)) == bag([("field_count", None, "junk")])
     assert bag(second.malformed().select(*faults)) == bag([("bad_value", "balance", "b,x,many")])
+    assert second.line_counts() == {"header": 1, "well_formed": 3, "bad_value": 1, "blank": 1}
     assert bag(second.ignored().select("balance", "reason")) == bag(
         [(2, "superseded"), (4, "missing_key")]
     )
@@ -207,11 +212,46 @@ def test_a_delivery_in_another_format_closes_nobody_if_guarded(landing, store):
     deliver(landing, FEB, "a;x;1")
     with pytest.raises(ValueError, match="too many"):
         file_runs.monthly_run_from_files(
-            landing, store, ACCOUNTS, "20200210", max_missing_share=0.5
+            landing, store, ACCOUNTS, "20200210", max_missing_share=0.5, force=True
         )
     assert reopened(store).current == published
 
 
+def test_a_wholly_malformed_delivery_is_run_only_if_forced(landing, store):
+    published = run(store, JAN, ("a", "x", 1))
+    deliver(landing, FEB, "a;x;1")
+    for job in (file_runs.first_run_from_files, file_runs.monthly_run_from_files):
+        with pytest.raises(ValueError, match="no well-formed record"):
+            job(landing, store, ACCOUNTS, "20200210")
+    assert file_runs.run_pending_deliveries(landing, store, ACCOUNTS) == []
+    assert reopened(store).current == published
+    assert len((store.root / "intake").names()) == 1
+    file_runs.monthly_run_from_files(landing, store, ACCOUNTS, "20200210", force=True)
+    assert bag(store.read()) == bag([("a", "x", 1, JAN, FEB_9)])
+
+
+def test_runs_scan_their_files_once_and_shuffle_the_snapshot_once(landing, store, monkeypatch):
+    plans, write = [], DataFrameWriter.orc
+
+    def recording(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "orc", recording)
+    store = reopened(store, partition_by="exp_dt")
+    deliver(landing, JAN, "a,x,1")
+    deliver(landing, FEB, "a,x,2", "a,x,3")
+    file_runs.first_run_from_files(landing, store, ACCOUNTS, "20200110")
+    assert ("".join(plans).count("FileScan text"), "".join(plans).count("Exchange")) == (1, 0)
+
+    plans.clear()
+    file_runs.monthly_run_from_files(landing, store, ACCOUNTS, "20200210")
+    assert "".join(plans).count("FileScan text") == 1
+    (ignored,) = (plan for plan in plans if "superseded" in plan)
+    assert "LeftSemi" in ignored.partition("Exchange hashpartitioning")[2]
+    assert sum(plan.count("Exchange") for plan in plans if plan != ignored) == 1
+
+
 def test_everyday_column_names_do_not_clash_with_those_of_the_jobs(spark, store, tmp_path):
     columns = StructType.fromDDL("store INT, status STRING, count INT, copies INT, date DATE")
     orders = Dimension.of(columns, ["store"])

@@ -1,6 +1,7 @@
 """Publishing states in folders and as catalog tables."""
 
 import os
+import re
 from pathlib import Path
 
 import pytest
@@ -9,9 +10,22 @@ from pyarrow import orc
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from annals import OPEN_END, CatalogStore, Store
+from annals import OPEN_END, CatalogStore, Store, monthly_run
 from annals.sources.files import unique_name
-from tests.support import ACCOUNTS, FEB, FEB_9, JAN, MAR, bag, data_files, history, reopened
+from tests.support import (
+    ACCOUNTS,
+    FEB,
+    FEB_9,
+    JAN,
+    MAR,
+    MAR_9,
+    bag,
+    data_files,
+    history,
+    physical_plan,
+    reopened,
+    snapshot,
+)
 
 OLD = [("a", "x", 1, JAN, OPEN_END)]
 NEW = [("a", "x", 1, JAN, FEB_9), ("a", "x", 2, FEB, OPEN_END)]
@@ -22,7 +36,13 @@ def table(spark, tmp_path):
     return CatalogStore(spark, unique_name("accounts"), str(tmp_path / "table"))
 
 
-@pytest.fixture(params=["store", "table"])
+@pytest.fixture
+def partitioned_table(spark, tmp_path):
+    root = str(tmp_path / "it's partitioned")
+    return CatalogStore(spark, unique_name("accounts"), root, partition_by="exp_dt")
+
+
+@pytest.fixture(params=["store", "table", "partitioned_table"])
 def any_store(request):
     return request.getfixturevalue(request.param)
 
@@ -90,6 +110,38 @@ def test_the_number_of_files_can_be_fixed(spark, store):
     assert len(data_files(store)) == 2
 
 
+def test_a_partition_gets_files_by_its_size_and_not_by_the_number_of_tasks(spark, store):
+    rows = spark.range(0, 3200, 1, 16).selectExpr("id", "id % 18 AS day")
+    store.publish(rows, partition_by="day")
+    assert len(data_files(store)) == 18
+    store.publish(store.read(), files=2)
+    assert 18 < len(data_files(store)) <= 36
+    assert len({file.name.split("-")[1] for file in data_files(store)}) > 2
+
+
+def test_runs_into_a_partitioned_table_leave_closed_files_alone(spark, partitioned_table):
+    name = partitioned_table.name
+    odd = [("early", "x", 0, JAN, MAR_9), ("endless", "x", 0, JAN, None)]
+    partitioned_table.publish(history(spark, *NEW, *odd), FEB)
+    closed = {file for file in data_files(partitioned_table) if str(OPEN_END) not in str(file)}
+
+    table = CatalogStore(spark, name, str(partitioned_table.root))
+    monthly_run(table, snapshot(spark, ("a", "x", 3)), ACCOUNTS, MAR)
+    assert closed < set(data_files(table))
+    assert bag(spark.sql(f"SELECT * FROM {name}")) == bag(
+        [NEW[0], ("a", "x", 2, FEB, MAR_9), ("a", "x", 3, MAR, OPEN_END), *odd]
+    )
+    in_force = spark.sql(f"SELECT * FROM {name} WHERE exp_dt = '{OPEN_END}'")
+    assert re.search(r"PartitionFilters: \[[^]]*exp_dt", physical_plan(in_force))
+
+
+def test_a_partitioned_history_does_not_replace_another_table(spark, table, tmp_path):
+    table.publish(history(spark, *OLD), JAN)
+    for root in (table.root, tmp_path / "other"):
+        with pytest.raises(ValueError, match="partitioned"):
+            CatalogStore(spark, table.name, str(root), partition_by="exp_dt")
+
+
 def test_an_adopted_folder_is_read_in_place_and_never_removed(spark, store, tmp_path):
     folder = str(tmp_path / "existing")
     history(spark, *OLD).write.orc(folder)

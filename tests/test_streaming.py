@@ -9,12 +9,13 @@ from pyspark.errors import StreamingQueryException
 
 from annals import OPEN_END, Store
 from annals.operators.timeline import effective_periods
+from annals.plans.runs import decisions
 from annals.profiles import PROFILES
 from annals.queries import inputs
 from annals.queries.expected import expected_sql
 from annals.sources.tables import SCHEMAS, table_path
-from annals.streaming.batches import parquet_stream
-from annals.streaming.deliveries import follow_deliveries, stream_intake
+from annals.streaming.batches import append_in_tiers, parquet_stream
+from annals.streaming.deliveries import follow_deliveries, sealed_intake
 from annals.streaming.feed import CurrentTable, ExactHistory
 from annals.streaming.lookup import follow_reviews
 from annals.streaming.monitor import follow_daily_counts
@@ -81,7 +82,7 @@ def test_tables_from_the_feed_survive_stops_and_folding(rough_ride, hostile_dir,
         kind(store, PROFILES, max_increments=1).follow(stream)
 
     store = rough_ride("profile_changes", job)
-    assert len(store.current.folders) <= 2
+    assert store.current.writes <= 2
     assert_matches_sql(kind(store, PROFILES).read(), hostile_dir, expected_sql(query))
 
 
@@ -129,4 +130,37 @@ def test_a_delivery_waits_for_its_seal_and_for_those_before_it(spark, landing, s
     assert bag(reopened(store).read()) == bag(
         [("a", "x", 1, JAN, FEB_9), ("a", "x", 2, FEB, OPEN_END), ("b", "x", 1, JAN, MAR_9)]
     )
-    assert bag(stream_intake(landing, store).malformed().select("line")) == {("made-up junk",): 1}
+    malformed = sealed_intake(landing, store, FEB).malformed()
+    assert bag(malformed.select("line")) == {("made-up junk",): 1}
+    assert all("/intake/stream/" in path for path in malformed.inputFiles())
+
+
+def test_a_refused_delivery_can_be_sent_again_under_the_same_name(spark, landing, store):
+    def follow():
+        return follow_deliveries(landing, reopened(store), ACCOUNTS, max_missing_share=0.1)
+
+    store.publish(history(spark, ("a", "x", 1, JAN, OPEN_END), ("b", "x", 1, JAN, OPEN_END)), JAN)
+    deliver(landing, FEB, "a,x,0", ",x,0")
+    for part in range(1, 30):
+        deliver(landing, FEB, part=part)
+    landing.seal(FEB)
+    assert follow() == follow() == []
+    refused = sealed_intake(landing, store, FEB)
+    assert refused.ignored().count() == 1
+    assert refused.line_counts() == {"header": 30, "well_formed": 2}
+
+    deliver(landing, FEB, "a,x,1", "b,x,2", ",x,7")
+    assert (follow(), follow()) == ([FEB], [])
+    assert bag(reopened(store).read()) == bag(
+        [("a", "x", 1, JAN, OPEN_END), ("b", "x", 1, JAN, FEB_9), ("b", "x", 2, FEB, OPEN_END)]
+    )
+    assert bag(sealed_intake(landing, store, FEB).ignored().select("balance")) == {(7,): 1}
+    assert bag(decisions(store).select("accepted")) == {(False,): 1, (True,): 1}
+
+
+def test_fifty_batches_leave_few_folders(spark, store):
+    store = reopened(store, retain=1)
+    for batch in range(50):
+        append_in_tiers(store, spark.range(batch, batch + 1, numPartitions=1))
+        assert len((store.root / "data").names()) <= 8
+    assert bag(store.read()) == bag(zip(range(50)))
