@@ -1,8 +1,9 @@
 """A quality classifier on subword embeddings (after Joulin et al., "Bag of tricks", 2017).
 
-Words, pairs of words and runs of three to five characters are hashed into a table of vectors. A
+Runs of one to three words and of three to five characters are hashed into a table of vectors. A
 text is the average of its features' vectors, and a softmax over that gives its class. Case and
-punctuation are kept, since they tell much about quality.
+punctuation are kept, since they tell much about quality. So does repetition, whatever is repeated:
+all runs of several words that a text has had before share one vector.
 """
 
 from collections.abc import Iterator
@@ -14,7 +15,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from annals.llm.arrays import GOLDEN, chunks, flat_bytes, offsets_of, scramble, sums, word_hashes
+from annals.llm.arrays import (
+    GOLDEN,
+    changes,
+    chunks,
+    flat_bytes,
+    offsets_of,
+    scramble,
+    sums,
+    word_hashes,
+)
 from annals.llm.expressions import valid_text
 from annals.llm.frames import stored
 
@@ -32,14 +42,14 @@ class Training:
         most_examples: The bound on the labelled rows that are drawn for training.
         most_bytes: The bound on their text. Texts are taken whole, or not at all.
         hash_bits: The table has ``2 ** hash_bits`` vectors of ``dimensions`` numbers each.
-        steps: Examples are shown about so many times in all, in 5 to 50 epochs.
+        steps: Examples are shown about so many times in all, in 3 to 50 epochs.
     """
 
     most_examples: int = 4096
     most_bytes: int = 16 << 20
     hash_bits: int = 18
     dimensions: int = 8
-    steps: int = 8192
+    steps: int = 4096
     learning_rate: float = 0.3
     seed: int = 0
 
@@ -98,13 +108,12 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def hashed_features(texts: pa.Array, hash_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each kind of feature: the rows of the table that the texts use, and the texts' offsets."""
+    """For each kind of feature: the rows of the table that the texts use, and their offsets."""
     words, offsets = word_hashes(texts)
-    yield (words >> (64 - hash_bits)).astype(np.uint32), offsets
-    previous = np.concatenate([np.zeros(1, np.uint64), words])
-    previous[offsets] = 0
-    pairs = scramble(previous[:-1] * GOLDEN + words)
-    yield (pairs >> (64 - hash_bits)).astype(np.uint32), offsets
+    pairs = _extended(words, words, offsets)
+    triples = _extended(pairs, words, offsets)
+    for runs in (words, _repeats_as_zero(pairs, offsets), _repeats_as_zero(triples, offsets)):
+        yield (runs >> (64 - hash_bits)).astype(np.uint32), offsets
 
     # With this much space before each text, no run reaches from one text into the next.
     gap = " " * (_LONGEST_RUN - 1)
@@ -119,6 +128,21 @@ def hashed_features(texts: pa.Array, hash_bits: int) -> Iterator[tuple[np.ndarra
             yield runs >> (32 - hash_bits), offsets
 
 
+def _extended(runs: np.ndarray, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each word, a hash of it and of the run that ends just before it in its text."""
+    before = np.concatenate([np.zeros(1, np.uint64), runs])
+    before[offsets] = 0
+    return scramble(before[:-1] * GOLDEN + words)
+
+
+def _repeats_as_zero(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The leading bits of each text's hashes, in order, with 0 for all but the first of equals."""
+    text_bits = len(offsets).bit_length()
+    numbers = np.arange(len(offsets) - 1, dtype=np.uint64) << (64 - text_bits)
+    keys = np.sort(np.repeat(numbers, np.diff(offsets)) | hashes >> text_bits)
+    return (keys << text_bits) * changes(keys)
+
+
 def _draw_examples(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
     """The sample's ``text`` and ``label``. Ids are drawn first, so no other text is shuffled."""
     seed = F.lit(training.seed)
@@ -168,7 +192,7 @@ def _descend(
     output = random.normal(0, training.dimensions**-0.5, (training.dimensions, 2)).astype("f4")
     bias = np.zeros(2, np.float32)
 
-    epochs = np.clip(training.steps // max(len(examples), 1), 5, 50)
+    epochs = np.clip(training.steps // max(len(examples), 1), 3, 50)
     schedule = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])
     for step, number in enumerate(schedule):
         features, shares = examples[number]
