@@ -83,7 +83,7 @@ def contained_items(
 
 
 def _item_shingles(items: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
-    """Each distinct ``shingle`` of each ``item``, with their number and how many it ``may_lack``."""
+    """Each distinct ``shingle`` of each ``item``, with its ``size`` and what it ``may_lack``."""
     return stored(
         items.select("item_id", "text")
         .distinct()
@@ -148,7 +148,7 @@ def _shingles(width: int) -> Column:
     def of(words: Column) -> Column:
         firsts = F.slice(words, 1, F.greatest(F.size(words) - width + 1, F.lit(0)))
         return F.transform(
-            firsts, lambda first, at: F.concat_ws(" ", first, *(words[at + n] for n in range(1, width)))
+            firsts, lambda _, at: F.concat_ws(" ", *(words[at + n] for n in range(width)))
         )
 
     return let(matches(F.lower(whole_text()), _WORD), of)

@@ -35,11 +35,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def positions(values: Column) -> Column:
-    """The indexes of an array, from 0."""
-    return F.transform(values, lambda _, position: position)
-
-
 def total(values: Column, kind: str = "bigint") -> Column:
     """The sum of an array, as the type ``kind``."""
     return F.aggregate(values, F.lit(0).cast(kind), lambda so_far, value: so_far + value)

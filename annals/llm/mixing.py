@@ -46,7 +46,7 @@ def mix_sources(
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", whole_text()), 64 - _DRAW_BITS)
 
-    draws = stored(docs.select(source.alias("key"), size.alias("size"), draw.alias("draw")), "draws")
+    draws = stored(docs.select(source, size, draw).toDF("key", "size", "draw"), "draws")
     sizes = draws.groupBy("key").agg(F.sum("size").alias("source_size"))
     targets = stored(_targets(sizes, weights, budgets, max_repeats), "targets")
     quota = F.struct("budget", "source_size", "target", "passes", "threshold")
@@ -60,7 +60,8 @@ def mix_sources(
     own = F.col(name)
     copies = F.when(F.col("size") > 0, own["passes"] + (draw < own["threshold"]).cast("int"))
     return (
-        attach(docs, source, stored(quotas, "quotas"), lambda of: {name: of["quotas"], "size": size})
+        attach(docs, source, stored(quotas, "quotas"), lambda found: {name: found["quotas"]})
+        .withColumn("size", size)
         .withColumn(name, F.explode(own))
         .withColumns({field: own[field] for field in ("budget", "source_size", "target")})
         .withColumn("copies", copies.otherwise(0).cast("int"))
@@ -125,7 +126,7 @@ def _thresholds(draws: DataFrame, targets: DataFrame) -> DataFrame:
         histogram = (
             lookup_join(prefixed, boundaries.select(*within).distinct(), within, "left_semi")
             .groupBy(*within, F.shiftright("draw", shift).alias("bucket"))
-            .agg(F.sum("size").alias("words"), F.min("draw").alias("low"), F.max("draw").alias("high"))
+            .agg(*map(F.expr, ("sum(size) AS words", "min(draw) AS low", "max(draw) AS high")))
             .withColumn("below", F.sum("words").over(up_to_here) - F.col("words"))
         )
         boundaries = stored(

@@ -203,7 +203,9 @@ def _class_shares(text: Column) -> Column:
             return F.array(F.length(rest))
         return let(
             F.regexp_replace(rest, classes[0], ""),
-            lambda less: F.array_prepend(counts(less, classes[1:]), F.length(rest) - F.length(less)),
+            lambda less: F.array_prepend(
+                counts(less, classes[1:]), F.length(rest) - F.length(less)
+            ),
         )
 
     return let(counts(text, CHARACTER_CLASSES), _as_shares)
@@ -219,7 +221,7 @@ def _with_rest(shares: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting the runs of three words, each followed by its position, brings equal ones together."""
+    """Sorting the runs of three words, each followed by its position, puts equal ones together."""
     entries = F.transform(
         F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))),
         lambda word, at: F.concat_ws(" ", word, words[at + 1], words[at + 2], at.cast("string")),

@@ -130,7 +130,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all pages to a web archive in the shared folder, and list what reading it back gives."""
+    """Write all pages to a web archive in the shared folder, and list what is read back."""
     folder = new_folder(spark, "web_archive")
     index = warc.write_archive(read_corpus_table(spark, data_dir, "pages"), folder)
     Location(spark, folder).remove_on_exit()

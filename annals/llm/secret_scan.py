@@ -23,7 +23,7 @@ class Shape:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of ``alphabet`` is a secret if some ``window`` characters of it reach ``least_bits``."""
+    """A run of ``alphabet`` is a secret if ``window`` characters in a row reach ``least_bits``."""
 
     kind: str
     alphabet: str
@@ -34,7 +34,8 @@ class CharacterClass:
 SHAPES = (
     Shape(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         least_length=6,
     ),

@@ -82,7 +82,8 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     literals = matches(F.concat(host, F.when(path == "", "/").otherwise(path)), _WHOLE_TOKEN)
     options = stored(
         rules.where(F.col("rule").isNotNull() & F.col("verdict").isin(*VERDICTS))
-        .select("rule", "verdict", pattern.alias("pattern"), F.explode_outer(literals).alias("token"))
+        .select("rule", "verdict", pattern, F.explode_outer(literals))
+        .toDF("rule", "verdict", "pattern", "token")
         .fillna(_ANY_URL, "token"),
         "rule_tokens",
     )

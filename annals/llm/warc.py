@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from annals.llm.expressions import digest
 from annals.llm.frames import stored
 from annals.llm.seekable import FrameReader, FrameWriter
-from annals.operators.skew import lookup_join
+from annals.operators.skew import lookup_join, shuffle_partitions
 from annals.sources.files import Location
 
 _INDEX = pa.schema(
@@ -53,7 +53,9 @@ _RECORDS = pa.schema(
 )
 
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _NO_URL = "about:invalid#unknown"
 _BLANK_LINE = b"\r\n\r\n"
 
@@ -126,10 +128,9 @@ def read_records(entries: DataFrame, folder: str) -> DataFrame:
                     yield pa.RecordBatch.from_pylist(records, _RECORDS)
 
     # The entries are tiny beside their records, so Spark must not merge their partitions by size.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return (
         entries.select("bundle", "frame", "offset")
-        .repartition(tasks, "bundle", "frame")
+        .repartition(shuffle_partitions(spark), "bundle", "frame")
         .sortWithinPartitions("bundle", "frame", "offset")
         .mapInArrow(read, from_arrow_schema(_RECORDS))
     )
@@ -164,7 +165,8 @@ def parse_record(content: bytes, offset: int) -> dict:
     if not content.startswith(b"WARC/", offset):
         raise ValueError(f"no record begins at offset {offset}")
     head_end = content.index(_BLANK_LINE, offset)
-    fields = dict(line.split(": ", 1) for line in content[offset:head_end].decode().split("\r\n")[1:])
+    _, *lines = content[offset:head_end].decode().split("\r\n")
+    fields = dict(line.split(": ", 1) for line in lines)
     start = head_end + len(_BLANK_LINE)
     block = content[start : start + int(fields["Content-Length"])]
     record = {
@@ -204,7 +206,7 @@ def _with_responses(pages: DataFrame, revisit_from_bytes: int) -> DataFrame:
     responses = (
         keyed.where(F.length("payload") >= revisit_from_bytes)
         .groupBy("key")
-        .agg(F.max(F.struct("page_id", "record_id", "url")).alias("response"), F.count("*").alias("n"))
+        .agg(F.expr("max(struct(page_id, record_id, url)) AS response"), F.count("*").alias("n"))
         .where("n > 1")
         .drop("n")
     )

@@ -33,7 +33,7 @@ def automata(labelled):
 def test_the_automaton_finds_the_longest_matches(reference, text):
     phrases, at = 0, 0
     while at < len(text):
-        at += max((n for n in range(2, len(text) - at + 1) if text[at : at + n] in reference), default=1)
+        at += max(n for n in range(len(text) - at + 1) if text[at : at + n] in reference) or 1
         phrases += 1
     lane = np.frombuffer(text.encode().ljust(48, b"\0"), np.uint8)[:, None]
     assert Automaton.of("any", reference.encode()).count_phrases(lane) == [phrases]

@@ -60,7 +60,12 @@ def test_odd_rows(spark):
     rows = [(1, None, "a"), (2, " ", "a"), *[(None, "x y", "b")] * 2, (3, "w " * 500_000, None)]
     found = mix_sources(with_helper_names(documents(spark, rows, "source STRING")), [1]).collect()
     assert bag((r.doc_id, r.size, r.source_size, r.target, r.copies) for r in found) == bag(
-        [(1, 0, 0, 0, 0), (2, 0, 0, 0, 0), *[(None, 2, 4, 12, 3)] * 2, (3, 500_000, 500_000, 499_992, 1)]
+        [
+            (1, 0, 0, 0, 0),
+            (2, 0, 0, 0, 0),
+            *[(None, 2, 4, 12, 3)] * 2,
+            (3, 500_000, 500_000, 499_992, 1),
+        ]
     )
     assert_helper_names_untouched(found)
 

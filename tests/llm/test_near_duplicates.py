@@ -84,7 +84,8 @@ def test_no_link_is_lost_in_crowded_buckets(spark):
 
 def test_classes_of_odd_rows(spark):
     found = group_near_duplicates(with_helper_names(documents(spark, ODD_ROWS))).collect()
-    classes = [(1, 2)] * 2 + [(3, 3)] * 3 + [(3, 1), (9, 2), (9, 2), (None, 1), (10, 2), (10, 2), (12, 1)]
+    classes = [*[(1, 2)] * 2, *[(3, 3)] * 3, (3, 1), (9, 2), (9, 2), (None, 1)]
+    classes += [(10, 2), (10, 2), (12, 1)]
     assert bag((r.doc_id, r.text, r.class_id, r.class_size) for r in found) == bag(
         row + own for row, own in zip(ODD_ROWS, classes)
     )

@@ -38,7 +38,7 @@ def corpus(spark):
     ]
     docs = documents(spark, rows + rows[:2], "lang STRING, source STRING, n_chars BIGINT")
     docs = with_helper_names(docs)
-    return docs.withColumns({name: docs.key for name in ("score", "contaminated", "secrets", "size")})
+    return docs.withColumns(dict.fromkeys(("score", "contaminated", "secrets", "size"), docs.key))
 
 
 def data_folder(folder, docs):

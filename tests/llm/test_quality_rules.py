@@ -71,7 +71,8 @@ def test_distances_by_hand(spark):
 
 def test_prose_stays_and_junk_goes(spark, references):
     text = prose("new", 400)
-    good = [(prose(f"new{n}", 50 + n), lang) for n in range(20) for lang in ("north", None, "other")]
+    langs = ("north", None, "other")
+    good = [(prose(f"new{n}", 50 + n), lang) for n in range(20) for lang in langs]
     # Deliberately spoilt for the test.
     bad = [
         (text.upper(), "north"),

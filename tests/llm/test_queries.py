@@ -45,9 +45,10 @@ def test_against_sql(spark, sample_dir, query, sql):
 
 def test_repeated_passages(spark, small_dir):
     rows = table(small_dir, "documents", "doc_id", "text")
+    sizes = [len(text.encode()) for _, text in rows]
     assert bag(queries.repeated_passages(spark, small_dir)) == bag(
-        (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), sha256(kept).hexdigest())
-        for (doc_id, text), (_, spans, kept) in zip(rows, support.without_repeats(rows))
+        (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
+        for size, (doc_id, spans, kept) in zip(sizes, support.without_repeats(rows))
     )
 
 
@@ -69,7 +70,7 @@ def test_secret_spans(spark, sample_dir):
     for row in queries.secret_spans(spark, sample_dir).collect():
         spans = support.known_secrets(texts.pop(row.doc_id))
         listed, kinds = [":".join(map(str, span)) for span in spans], Counter(s[0] for s in spans)
-        assert (row.n_assign, row.n_access, row.n_hex) == (kinds["assign"], kinds["access"], kinds["hex"])
+        assert all(row[f"n_{kind}"] == kinds[kind] for kind in ("assign", "access", "hex"))
         assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
     assert not texts

@@ -66,7 +66,8 @@ def test_random_strings_are_found_unless_they_are_allowed(spark):
     ]
     hidden = "z" * 40 + RANDOM + "z" * 40
     found = spans(spark, [f"é {RANDOM}.", hidden, HEX.upper(), *harmless])
-    assert found[:3] == [[("random_base64", 2, 30)], [("random_base64", 0, 108)], [("random_hex", 0, 32)]]
+    assert found[:2] == [[("random_base64", 2, 30)], [("random_base64", 0, 108)]]
+    assert found[2] == [("random_hex", 0, 32)]
     assert found[3:] == [[]] * len(harmless)
     assert spans(spark, harmless[:1], allowed=()) == [[("random_base64", 0, 43)]]
     assert spans(spark, [HEX], allowed=["."]) == [[("hex", 0, 32)]]

@@ -33,7 +33,7 @@ def rules(spark, rows):
 def test_hosts_paths_ties_and_odd_rows(spark):
     long_path = "/en/1" + "/more" * 50_000
     expected = [
-        ("http://WWW.Example.ORG/en/17?x", "www.example.org", "/en/17", "example.org/en/1", "block"),
+        ("http://M.Example.ORG/en/17?x", "m.example.org", "/en/17", "example.org/en/1", "block"),
         ("http://example.org/EN/1", "example.org", "/EN/1", "org/", "allow"),
         ("http://notexample.org/en/1#a/b", "notexample.org", "/en/1", "org/", "allow"),
         ("http://example.org" + long_path, "example.org", long_path, "example.org/en/1", "block"),
@@ -83,7 +83,7 @@ def test_the_index_loses_no_rule(spark):
 
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     seen = frame(spark, [("example",)] * 9 + [("org",)] * 5 + [("en",)] * 2, "token STRING")
-    listed = rules(spark, [("example.org/en/1", "block"), ("*bet*/", "block"), ("example.org", "allow")])
+    listed = rules(spark, [(r, "block") for r in ("example.org/en/1", "*bet*/", "example.org")])
     assert dict(index_rules(listed, seen).select("rule", "token").collect()) == {
         "example.org/en/1": "en",
         "*bet*/": "",
