@@ -1,7 +1,7 @@
 """From raw documents to a training mix, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the tables. All but the
-last return the columns that they were given. An empty table passes through every stage.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the tables. All but
+the last return the columns that they were given. An empty table passes through every stage.
 """
 
 from collections.abc import Callable
