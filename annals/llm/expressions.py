@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+WHITE_SPACE = r"\x20\x09-\x0D"
+WORD = f"[^{WHITE_SPACE}]+"
 
 _BLOCK = 128
 
@@ -30,6 +31,11 @@ def matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def words_of(text: Column) -> Column:
+    """The runs of characters between ASCII white space."""
+    return F.array_remove(F.split(text, f"[{WHITE_SPACE}]+"), "")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once. Inside a lambda, Spark would repeat it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

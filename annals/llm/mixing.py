@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from annals.llm.expressions import WORD, whole_text
+from annals.llm.expressions import whole_text, words_of
 from annals.llm.frames import attach, free_name, stored
 from annals.operators.skew import lookup_join
 
@@ -43,7 +43,7 @@ def mix_sources(
     if not values or not budgets or min(*values, *budgets, max_repeats) < 0:
         raise ValueError("weights and budgets must be given, and nothing may be negative")
     source = F.struct(F.col("source").cast("string").alias("name"))
-    size = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint")
+    size = F.size(words_of(whole_text())).cast("bigint")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", whole_text()), 64 - _DRAW_BITS)
 
     draws = stored(docs.select(source, size, draw).toDF("key", "size", "draw"), "draws")
