@@ -74,6 +74,8 @@ def restate(
     kinds = {run_date: RunKind.FULL} | _runs_from(store, run_date)
     if stuck := [f"{day} ({kind})" for day, kind in kinds.items() if not kind.is_replayable]:
         raise ValueError(f"these runs cannot be replayed from snapshots: {', '.join(stuck)}")
+    if RunKind.OVERWRITING in kinds.values() and runs.archived_before(store):
+        raise ValueError(f"{store.root} has an archive, whose versions a run cannot overwrite")
     later = snapshots.where(F.col("run_date").isin(kinds.keys() - {run_date}))
     if lost := sorted(map(str, kinds.keys() - {run_date, *run_dates(later)})):
         raise ValueError(f"the archive lacks the snapshots of the published runs {lost}")

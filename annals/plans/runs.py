@@ -183,9 +183,9 @@ def affected_by(kinds: Mapping[date, RunKind]) -> Column:
 def recorded_runs(state: State) -> dict[date, RunKind]:
     """The runs that a state includes, in order.
 
-    If other jobs began the history, one unrecorded entry stands for all their runs up to its day.
+    Where other jobs kept the history, one unrecorded entry stands for all their runs up to its day.
     """
-    runs = state.runs or ({state.run_date: RunKind.UNRECORDED} if state.run_date else {})
+    runs = ({state.run_date: RunKind.UNRECORDED} if state.run_date else {}) | dict(state.runs)
     return {day: RunKind(runs[day]) for day in sorted(runs)}
 
 

@@ -63,9 +63,14 @@ def new_store(spark: SparkSession, purpose: str, **options) -> Store:
 
 
 def new_history_table(spark: SparkSession, name: str | None) -> CatalogStore:
-    """A partitioned history in the catalog. Without a name, it gets one that is not in use."""
-    name = name or unique_name("user_history")
-    table = CatalogStore(spark, name, new_folder(spark, "table"), partition_by="exp_dt")
+    """A history in the catalog. Without a name, it gets one that is not in use.
+
+    It is partitioned, unless the name is that of an existing table, which keeps its single folder.
+    """
+    catalog = spark.catalog
+    is_table = name and catalog.tableExists(name) and catalog.getTable(name).tableType != "VIEW"
+    name, layout = name or unique_name("user_history"), None if is_table else "exp_dt"
+    table = CatalogStore(spark, name, new_folder(spark, "table"), partition_by=layout)
     table.create(PROFILES.schema)
     return table
 

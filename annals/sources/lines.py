@@ -21,6 +21,7 @@ _ENTRY = """struct(
 )"""
 # The bits of Spark's increasing ids that count the rows of a task.
 _ROW_BITS = 33
+_DEARER_THAN_ANY_SPLIT = 2**36
 
 
 class LineReader:
@@ -37,6 +38,8 @@ class LineReader:
         for key, value in folder.spark.conf.getAll.items():
             if not key.startswith("spark.") or self._session.conf.isModifiable(key):
                 self._session.conf.set(key, value)
+        self._session.conf.set("spark.sql.files.openCostInBytes", _DEARER_THAN_ANY_SPLIT)
+        self._session.conf.set("spark.sql.files.maxPartitionNum", 2**31 - 1)
 
     def read(self, files: Sequence[Entry]) -> DataFrame:
         """The lines of some files, in the folder's own session."""
@@ -52,10 +55,8 @@ class LineReader:
         return _located(self._session.readStream.options(**options).text(str(self._folder)))
 
     def _split_at(self, size: int) -> None:
-        size = min(size, self._settings.filesMaxPartitionBytes())
+        size = min(size, self._settings.filesMaxPartitionBytes(), _DEARER_THAN_ANY_SPLIT)
         self._session.conf.set("spark.sql.files.maxPartitionBytes", size)
-        self._session.conf.set("spark.sql.files.openCostInBytes", size)
-        self._session.conf.set("spark.sql.files.maxPartitionNum", 2**31 - 1)
 
 
 def with_first_lines(lines: DataFrame) -> DataFrame:
