@@ -1,7 +1,9 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the tables. All but
-the last return the columns that they were given. An empty table passes through every stage.
+the last return just the columns that they were given, whatever those are called; the last adds or
+replaces ``copy``. Every stage reads texts of any length whole, and lets an empty table pass. Except
+in the stage that drops them, repeated rows and rows with a null id are treated like any others.
 """
 
 from collections.abc import Callable
