@@ -9,10 +9,19 @@ from pyspark.sql import SparkSession
 
 _STEPS_AT_ONCE = 8
 
+# Jobs run unattended, and plan many wide queries of the same few shapes. So they serve no web page,
+# don't record where each expression was written, and keep what they have compiled.
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def get_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The application's session. Jobs run unattended, so it serves no web page unless told to."""
-    config = {"spark.ui.enabled": "false", **(settings or {})}
+    """The application's session, with ``settings`` on top of the library's defaults."""
+    config = {**_DEFAULTS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=config).getOrCreate()
 
 
