@@ -135,11 +135,11 @@ def learn_languages(
 def identify_languages(docs: DataFrame, automata: Sequence[Automaton]) -> DataFrame:
     """Add ``lang_pred``, with its ``score`` and its ``margin``, from the whole ``text`` alone.
 
-    A phrase costs the logarithm of the reference's length, so that a longer reference has no
-    advantage. The cheapest language wins, and the first of ``automata`` among equals. The score is
-    the share of symbols that continue one of its phrases: about 0.8 for prose, under 0.5 for
-    random letters and 0 for another script. The margin is the share of the runner-up's cost that
-    the winner saves.
+    A phrase costs the bits of its place in the reference and a byte for its length, so neither a
+    long reference nor a tiny one has an advantage. The cheapest language wins, and the first of
+    ``automata`` among equals. The score is 1 less the estimated cross-entropy in bytes per symbol:
+    about 0.7 for prose, and near 0 for random letters or another script. The margin is the share of
+    the runner-up's cost that the winner saves.
 
     A text that is null or has no letter is ``und``, with score and margin 0; so is every text if
     there are no automata. Rows are judged one by one without a shuffle, so ids, repeated rows and
@@ -181,9 +181,10 @@ def _identify(texts: pa.Array, automata: Sequence[Automaton]) -> pa.Array:
     least, next_least = np.full((2, len(texts)), np.inf)
     for number, automaton in enumerate(automata, 1):
         phrases = sums(automaton.count_phrases(lanes), lane_offsets)
-        cost = phrases * math.log2(automaton.length + 1)
+        place_bytes = math.log2(automaton.length) / 8
+        cost, entropy = phrases * (place_bytes + 1), (phrases - 1) * place_bytes / lengths
         better = (cost < least) & (lengths > 1)
-        winner[better], score[better] = number, (1 - phrases / lengths)[better]
+        winner[better], score[better] = number, np.maximum(1 - entropy[better], 0)
         least, next_least = np.minimum(least, cost), np.minimum(next_least, np.maximum(least, cost))
     decided = winner > 0
     margin[decided] = 1 - least[decided] / next_least[decided]

@@ -1,5 +1,8 @@
 """Cross-parsing against substring search, and languages of held-out texts."""
 
+import random
+import string
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -42,7 +45,7 @@ def test_the_automaton_finds_the_longest_matches(reference, text):
 def test_held_out_texts_of_large_and_small_languages(spark, automata):
     rows = [(n, prose(f"new{n}", 3 + n, lang), lang) for lang in SYLLABLES for n in range(40)]
     found = identify_languages(documents(spark, rows, "truth STRING"), automata).collect()
-    assert all(row.lang_pred == row.truth and 0.6 < row.score <= 1 for row in found)
+    assert all(row.lang_pred == row.truth and 0.4 < row.score <= 1 for row in found)
 
 
 def test_references_are_bounded_and_do_not_depend_on_partitions(labelled, automata):
@@ -67,6 +70,14 @@ def test_odd_rows(spark, automata):
     assert_helper_names_untouched(found)
 
 
+def test_a_language_with_a_tiny_reference_does_not_win_by_its_size(spark, automata):
+    noise = "".join(random.Random(1).choices(string.ascii_lowercase + " ", k=500))
+    docs = documents(spark, [(1, prose("new", 100)), (2, noise)])
+    text, _ = identify_languages(docs, [Automaton.of("rare", b" a "), *automata]).collect()
+    assert text.lang_pred == "north"
+    assert identify_languages(docs, automata).collect()[1].score < 0.1
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = [Automaton.of(lang, b" same words ") for lang in ("first", "second")]
     (row,) = identify_languages(documents(spark, [(1, "words")]), twins).collect()
