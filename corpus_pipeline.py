@@ -19,8 +19,8 @@ from annals.llm.near_duplicates import drop_near_duplicates
 from annals.llm.queries import SOURCE_WEIGHTS, read_corpus_table
 from annals.llm.secret_scan import redact_secrets, scan_secrets
 
-# Below this score, a text's phrases in the best language are under two symbols long on average.
-LEAST_LANGUAGE_SCORE = 0.5
+# Below this score, even the best language saves under a fifth of a text's bytes.
+LEAST_LANGUAGE_SCORE = 0.2
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
