@@ -120,16 +120,20 @@ def redact_secrets(scanned: DataFrame, marker: str = "[SECRET]") -> DataFrame:
     return scanned.withColumn("text", redacted.otherwise(F.col("text")))
 
 
-def peak_entropy(run: Column, kind: CharacterClass) -> Column:
+def peak_entropy(run: Column, kind: CharacterClass, enough: float = math.inf) -> Column:
     """The highest Shannon entropy, in bits per character, of any window over a run of ``kind``.
 
     With the counts ``c`` of a window of ``w`` characters, it is ``log2(w) - sum(c * log2(c)) / w``.
     A step of the window changes two counts, so the sum is kept up to date and never recomputed.
+    The search ends at the first window that has ``enough``.
     """
     window = kind.window
     weighted = [0.0, *(count * math.log2(count) for count in range(1, window + 1))]
     growth = F.lit([more - less for less, more in zip(weighted, weighted[1:])])
 
+    def bits(mass: Column) -> Column:
+        return math.log2(window) - mass / window
+
     def state(counts: Column, mass: Column, least: Column) -> Column:
         return F.struct(counts.alias("counts"), mass.alias("mass"), least.alias("least"))
 
@@ -145,13 +149,14 @@ def peak_entropy(run: Column, kind: CharacterClass) -> Column:
                 return state(_changed(counts, entering, 1), mass, least)
 
             lessened = F.when(was_full, _changed(old["counts"], leaving, -1))
-            return let(lessened.otherwise(old["counts"]), admit)
+            moved = let(lessened.otherwise(old["counts"]), admit)
+            return F.when(bits(old["least"]) >= enough, old).otherwise(moved)
 
         empty = state(F.lit([0] * len(kind.alphabet)), F.lit(0.0), F.lit(weighted[window]))
         return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), empty, step)["least"]
 
     places = F.transform(F.split(run, ""), lambda char: F.position(char, F.lit(kind.alphabet)) - 1)
-    return math.log2(window) - let(places, slide) / window
+    return bits(let(places, slide))
 
 
 def _of_shape(text: Column, shape: Shape) -> Column:
@@ -165,11 +170,15 @@ def _of_shape(text: Column, shape: Shape) -> Column:
 def _random_runs(text: Column, kind: CharacterClass, allowed: Sequence[str]) -> Column:
     members = "".join(f"\\x{{{ord(char):x}}}" for char in kind.alphabet)
     harmless = "|".join(f"(?:{pattern})" for pattern in allowed) or "(?!)"
-    return F.filter(
-        _located(text, f"(?<![{members}])[{members}]{{{kind.window},}}"),
-        lambda hit: ~hit["match"].rlike(harmless)
-        & (peak_entropy(hit["match"], kind) >= kind.least_bits - 1e-9),
-    )
+    least_bits = kind.least_bits - 1e-9
+
+    def is_secret(hit: Column) -> Column:
+        run = hit["match"]
+        # No window has more bits than the run's number of different characters allows.
+        varied = F.log2(F.size(F.array_distinct(F.split(run, "")))) >= least_bits
+        return ~run.rlike(harmless) & varied & (peak_entropy(run, kind, least_bits) >= least_bits)
+
+    return F.filter(_located(text, f"(?<![{members}])[{members}]{{{kind.window},}}"), is_secret)
 
 
 def _located(text: Column, pattern: str) -> Column:

@@ -65,7 +65,7 @@ def test_random_strings_are_found_unless_they_are_allowed(spark):
         prose(1, 500),
     ]
     hidden = "z" * 40 + RANDOM + "z" * 40
-    found = spans(spark, [f"é {RANDOM}.", hidden, HEX.upper(), *harmless])
+    found = spans(spark, [f"é {RANDOM}.", hidden, HEX.upper(), *harmless], shapes=())
     assert found[:2] == [[("random_base64", 2, 30)], [("random_base64", 0, 108)]]
     assert found[2] == [("random_hex", 0, 32)]
     assert found[3:] == [[]] * len(harmless)
@@ -79,6 +79,7 @@ def test_redaction_of_odd_rows(spark):
         (None, None),
         ("", ""),
         (HEX, "[SECRET]"),
+        ("z" * 300_000 + " " + RANDOM * 10_000, "z" * 300_000 + " [SECRET]"),
         *[(f'😀 token = "{HEX}" and {ACCESS}!', '😀 [SECRET]" and [SECRET]!')] * 2,
         (f"{filler} password=hunter22 " * 2000, f"{filler} [SECRET] " * 2000),
     ]
