@@ -3,7 +3,7 @@
 Copies are first collapsed into one *node*. Nodes whose signatures agree in a band share a *bucket*.
 They are linked if they are truly alike, and a class is all that links join. A bucket may hold a
 third of the corpus, so its pairs are never listed. Instead nodes meet at *tables*, where a task
-holds a bounded number of hosts and lets any number of guests stream past them:
+holds a bounded number of hosts and lets a bounded number of guests stream past them:
 
 1. Each node visits the first node of each of its buckets. That takes linear work, and joins most
    of any group of near copies.
@@ -29,7 +29,7 @@ from annals.llm.expressions import digest, valid_text, whole_text
 from annals.llm.frames import attach, free_name, stored
 from annals.llm.probminhash import Bag, Bags, band_hashes, signatures, similarity, similarity_bounds
 from annals.operators.identity import connected_components
-from annals.operators.skew import lookup_join
+from annals.operators.skew import lookup_join, shuffle_partitions
 
 _CHUNK_BYTES, _ROW_BYTES = 256 << 10, 2 << 10
 # The hosts of a table have about so many bytes of text, and each counts for a seat at least.
@@ -45,14 +45,15 @@ class Likeness:
         shingle_words: Shingles are runs of so many lower-case words between white space.
         bands: With ``band_size``, the signature's shape. Two texts of similarity ``s`` are missed
             with the probability ``(1 - s ** band_size) ** bands``: 6 in 100,000 at 0.8.
-        table_seats: About the most hosts of a table. It doesn't change the result.
+        table_seats: About the most hosts of a table, and the most guests. It doesn't change the
+            result. More seats move less text, and fewer spread the work more evenly.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     bands: int = 32
     band_size: int = 6
-    table_seats: int = 512
+    table_seats: int = 128
 
 
 def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -112,11 +113,12 @@ def _nodes(keyed: DataFrame, likeness: Likeness) -> DataFrame:
     @F.arrow_udf("array<bigint>")
     def sign(texts: pa.Array) -> pa.Array:
         size = likeness.bands * likeness.band_size
-        parts = [band_hashes(signatures(bags, size), likeness.bands) for bags in _bags(texts, likeness)]
+        signed = (signatures(bags, size) for bags in _bags(texts, likeness))
+        parts = [band_hashes(some, likeness.bands) for some in signed]
         return as_lists(np.concatenate(parts).ravel(), np.arange(len(texts) + 1) * likeness.bands)
 
     return (
-        keyed.select("key", "doc_id", F.octet_length("text").alias("bytes"), sign("text").alias("bands"))
+        keyed.withColumns({"bytes": F.octet_length("text"), "bands": sign("text")})
         .groupBy("key", "bytes", "bands")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
@@ -126,7 +128,9 @@ def _nodes(keyed: DataFrame, likeness: Likeness) -> DataFrame:
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """The nodes of each ``bucket`` that has several, with its ``size`` and its ``first`` node."""
     entries = nodes.select("node", "bytes", F.explode("bands").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("first"))
+    buckets = entries.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.min("node").alias("first")
+    )
     return lookup_join(entries, stored(buckets.where("size > 1"), "buckets"), ["bucket"], "inner")
 
 
@@ -138,7 +142,7 @@ def _texts_of(nodes: DataFrame, keyed: DataFrame) -> DataFrame:
 
 
 def _seats_with_firsts(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """Seat each node with the first of each of its buckets, who hosts as many tables as it takes."""
+    """Seat each node with the first of each of its buckets, who hosts as many tables as needed."""
     share = F.pmod(F.xxhash64("node"), F.ceil(F.max("size") / likeness.table_seats))
     return (
         members.where("node != first")
@@ -189,17 +193,27 @@ def _seats_for_the_rest(members: DataFrame, labels: DataFrame, likeness: Likenes
         .select(*hosts.columns)
         .distinct()
     )
-    return hosts.withColumn("is_host", F.lit(True)).unionByName(
-        guests.withColumn("is_host", F.lit(False))
+    return _in_sittings(hosts, stored(guests, "guests"), likeness)
+
+
+def _in_sittings(hosts: DataFrame, guests: DataFrame, likeness: Likeness) -> DataFrame:
+    """Lay a table as often as its guests need: each comes to one sitting, and the hosts to all."""
+    needed = F.ceil(F.count("*") / likeness.table_seats).alias("sittings")
+    every, one = "sequence(0, sittings - 1)", "array(pmod(xxhash64(table, node), sittings))"
+    return (
+        hosts.withColumn("is_host", F.lit(True))
+        .unionByName(guests.withColumn("is_host", F.lit(False)))
+        .join(stored(guests.groupBy("table").agg(needed), "sittings"), "table")
+        .withColumn("sitting", F.expr(f"explode(IF(is_host, {every}, {one}))"))
+        .select(F.xxhash64("table", "sitting").alias("table"), "is_host", "node", "label")
     )
 
 
 def _linked(seats: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Compare guests with hosts. Labels that this joins (``node``) get a common ``label``."""
-    tasks = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     links = (
         seats.join(texts, "node")
-        .repartition(tasks, "table")
+        .repartition(shuffle_partitions(seats.sparkSession), "table")
         .sortWithinPartitions("table", F.desc("is_host"))
         .mapInArrow(partial(_link_batches, likeness), "label BIGINT, other BIGINT")
     )
@@ -228,7 +242,9 @@ def _bags(texts: pa.Array, likeness: Likeness) -> Iterator[Bags]:
         yield Bags.of(part, likeness.shingle_words)
 
 
-def _link_batches(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _link_batches(
+    likeness: Likeness, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     def seats() -> Iterator[_Seat]:
         for batch in batches:
             fields = (batch[name].to_pylist() for name in ("table", "is_host", "label"))
