@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from annals.dimension import Dimension
 from annals.functions.dates import is_open
-from annals.operators.skew import HotKeys, lookup_join
+from annals.operators.skew import HotKeys, is_small, lookup_join
 from annals.operators.timeline import by_start, one_per_start
 from annals.workspace import materialize
 
@@ -86,7 +86,8 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     edges = _stored_edges(pairs.toDF("node", "neighbour"))
     steps = []
     while not edges.isEmpty():
-        hot = HotKeys.of(edges, ["node"])
+        # The joins of a small graph are broadcasts, and need not know its hot nodes.
+        hot = None if is_small(edges) else HotKeys.of(edges, ["node"])
         leaders = materialize(_leaders(edges, hot, seed=len(steps)), "leaders")
         steps.append(leaders)
         contracted = edges.where("node < neighbour")
@@ -110,13 +111,14 @@ def _stored_edges(pairs: DataFrame) -> DataFrame:
     return materialize(pairs.where("node != neighbour").selectExpr(both_ways).distinct(), "edges")
 
 
-def _leaders(edges: DataFrame, hot: HotKeys, seed: int) -> DataFrame:
+def _leaders(edges: DataFrame, hot: HotKeys | None, seed: int) -> DataFrame:
     """Label each node with its best-ranked neighbour or with that one's, whichever ranks better."""
 
     def ranked(node: str) -> Column:
         return F.expr(f"struct(xxhash64({seed}, {node}) AS rank, {node} AS id)")
 
-    best = edges.groupBy("node").agg(F.min(ranked("neighbour"))["id"].alias("_best"))
+    best_neighbour = F.min(ranked("neighbour"))["id"].alias("_best")
+    best = materialize(edges.groupBy("node").agg(best_neighbour), "best_neighbours")
     followers = best.selectExpr("node AS _follower", "_best AS node")
     return lookup_join(followers, best, ["node"], hot=hot).select(
         F.col("_follower").alias("node"),
