@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHITE_SPACE = r"\x20\x09-\x0D"
-WORD = f"[^{WHITE_SPACE}]+"
 
 _BLOCK = 128
 

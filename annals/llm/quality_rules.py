@@ -7,13 +7,13 @@ text are compared with its language's by the Jensen-Shannon distance, which runs
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from annals.llm.expressions import WORD, let, matches, total, whole_text
+from annals.llm.expressions import WHITE_SPACE, let, total, whole_text, words_of
 from annals.llm.frames import collect_at_most, with_fields
 
 # Small and caseless letters, white space, capitals, the marks of plain prose, and digits. All
@@ -71,18 +71,14 @@ def learn_references(
         .groupBy("lang")
         .agg(let(F.array(*medians), _as_shares).alias("class_shares"))
     )
-    # The null word carries a text's number of words, and so sums to that of the language.
-    tallied = let(
-        matches(F.col("text"), WORD),
-        lambda words: F.arrays_zip(
-            F.array_prepend(words, F.lit(None).cast("string")), F.array(F.size(words))
-        ),
-    )
     by_count = Window.partitionBy("lang").orderBy(F.desc("n"), F.asc_nulls_first("word"))
     vocabulary = (
-        texts.select("lang", F.inline(tallied).alias("word", "n"))
+        texts.select("lang", words_of(F.col("text")).alias("words"))
+        # The null word counts for all of a text's, and so sums to the size of the language.
+        .selectExpr("lang", "size(words) AS size", "array_append(words, string(NULL)) AS words")
+        .selectExpr("lang", "size", "explode_outer(words) AS word")
         .groupBy("lang", "word")
-        .agg(F.sum(F.coalesce("n", F.lit(1))).alias("n"))
+        .agg(F.expr("sum(IF(word IS NULL, size, 1)) AS n"))
         .withColumn("n", F.when(F.isnull("word") | F.col("word").rlike(r"^\p{L}+\z"), F.col("n")))
         .withColumn("rank", F.row_number().over(by_count))
         .where(F.col("rank") <= common_words + 1)
@@ -119,7 +115,7 @@ def judge_quality(
     text = whole_text()
 
     def measures(words: Column) -> Column:
-        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
@@ -150,7 +146,7 @@ def judge_quality(
             .dropFields("from")
         )
 
-    return with_fields(docs, let(let(matches(text, WORD), measures), verdict))
+    return with_fields(docs, let(let(words_of(text), measures), verdict))
 
 
 def jensen_shannon(shares: Column, others: Column) -> Column:
@@ -196,7 +192,10 @@ def _divergences(text: Column, words: Column, references: Sequence[Reference]) -
 
 
 def _class_shares(text: Column) -> Column:
-    """Each class is counted by deleting it, which leaves little for the later ones to read."""
+    """Each class is counted by deleting it, which leaves little for the later ones to read.
+
+    Plain small letters and spaces go first and together, because that takes far fewer matches.
+    """
 
     def counts(rest: Column, classes: Sequence[str]) -> Column:
         if not classes:
@@ -208,7 +207,12 @@ def _class_shares(text: Column) -> Column:
             ),
         )
 
-    return let(counts(text, CHARACTER_CLASSES), _as_shares)
+    def with_bulk(rest: Column) -> Column:
+        unspaced = F.length(F.replace(text, F.lit(" ")))
+        bulk = let(unspaced, lambda n: F.array(n - F.length(rest), F.length(text) - n))
+        return F.zip_with(counts(rest, CHARACTER_CLASSES), bulk, lambda a, b: a + F.zeroifnull(b))
+
+    return let(let(F.regexp_replace(text, "[a-z ]+", ""), with_bulk), _as_shares)
 
 
 def _as_shares(amounts: Column) -> Column:
@@ -221,24 +225,35 @@ def _with_rest(shares: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting the runs of three words, each followed by its position, puts equal ones together."""
-    entries = F.transform(
-        F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))),
-        lambda word, at: F.concat_ws(" ", word, words[at + 1], words[at + 2], at.cast("string")),
-    )
+    """Runs of three words are matched by a short hash, and those that agree by their words."""
 
-    def repeated(ordered: Column) -> Column:
-        return let(
-            F.transform(ordered, lambda entry: F.substring_index(entry, " ", 3)),
-            lambda runs: F.filter(
-                ordered,
-                lambda _, n: (runs[n] == F.get(runs, n - 1)) | (runs[n] == F.get(runs, n + 1)),
-            ),
-        )
+    def run_at(at: Column) -> list[Column]:
+        return [words[at], words[at + 1], words[at + 2]]
 
-    starts = F.transform(
-        let(F.sort_array(entries), repeated),
-        lambda entry: F.substring_index(entry, " ", -1).cast("int"),
+    hashed = F.transform(
+        F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))),
+        lambda _, at: F.shiftleft(F.xxhash64(*run_at(at)), 32) + at,
+    )
+    suspects = F.transform(
+        _with_equals(hashed, lambda entry: F.shiftright(entry, 32)),
+        lambda entry: entry.bitwiseAND(2**32 - 1).cast("int"),
     )
+    spelled = F.transform(
+        suspects, lambda at: F.struct(F.concat_ws(" ", *run_at(at)).alias("run"), at.alias("at"))
+    )
+    starts = _with_equals(spelled, lambda entry: entry["run"])["at"]
     covered = F.flatten(F.transform(starts, lambda start: F.sequence(start, start + 2)))
     return F.size(F.array_distinct(covered))
+
+
+def _with_equals(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their ``key`` with another. It must be what they sort by first."""
+
+    def shared(ordered: Column) -> Column:
+        return F.filter(
+            ordered,
+            lambda entry, n: (key(entry) == key(F.get(ordered, n - 1)))
+            | (key(entry) == key(F.get(ordered, n + 1))),
+        )
+
+    return let(F.sort_array(entries), shared)
