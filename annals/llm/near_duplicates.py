@@ -12,6 +12,7 @@ holds a bounded number of hosts and lets a bounded number of guests stream past
    stand for many pairs, and no link is lost.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -34,6 +35,7 @@ from annals.operators.skew import lookup_join, shuffle_partitions
 _CHUNK_BYTES, _ROW_BYTES = 256 << 10, 2 << 10
 # The hosts of a table have about so many bytes of text, and each counts for a seat at least.
 _TABLE_BYTES = 4 << 20
+_TABLES_PER_PAGE = 1024
 
 
 @dataclass(frozen=True)
@@ -104,7 +106,8 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     labelled = stored(_relabel(_labelled(nodes.drop("bands"), labels), later), "labelled_nodes")
     head = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "key"))
     heads = labelled.groupBy("label").agg(head.alias("head"), F.sum("copies").alias("class_size"))
-    return lookup_join(labelled, heads, ["label"]).select("key", "head", "class_size")
+    classes = lookup_join(labelled, stored(heads, "heads"), ["label"])
+    return classes.select("key", "head", "class_size")
 
 
 def _nodes(keyed: DataFrame, likeness: Likeness) -> DataFrame:
@@ -157,12 +160,13 @@ def _seats_with_firsts(members: DataFrame, likeness: Likeness) -> DataFrame:
 def _seats_for_the_rest(members: DataFrame, labels: DataFrame, likeness: Likeness) -> DataFrame:
     """Seat nodes so that all bucket mates of different labels meet. Buckets of two have met."""
     labelled = stored(_labelled(members.where("size > 2"), labels), "labelled_members")
-    split_buckets = (
+    split_buckets = stored(
         labelled.groupBy("bucket", "label")
         .count()
         .groupBy("bucket")
         .agg(F.max(F.struct("count", "label"))["label"].alias("largest"), F.count("*").alias("n"))
-        .where("n > 1")
+        .where("n > 1"),
+        "split_buckets",
     )
     undecided = stored(
         lookup_join(labelled, split_buckets, ["bucket"], "inner").selectExpr(
@@ -181,19 +185,29 @@ def _seats_for_the_rest(members: DataFrame, labels: DataFrame, likeness: Likenes
     hosts = stored(
         lookup_join(homes, loads, ["home"]).select("node", "label", table.alias("table")), "hosts"
     )
+    guests = _guests(undecided.join(hosts.select("node", "table"), "node"))
+    return _in_sittings(hosts, stored(guests, "guests"), likeness)
+
 
-    seated = undecided.join(hosts.select("node", "table"), "node")
-    tables = seated.groupBy("bucket", "table").agg(F.max("stays").alias("some_stay"))
-    guests = (
+def _guests(seated: DataFrame) -> DataFrame:
+    """Each node that doesn't stay, once for every ``table`` at which a bucket mate is a host.
+
+    A node's buckets mostly lead to the same tables, so their lists are merged before any row is
+    made of them. Tables are dealt into pages, so that no list gets long.
+    """
+    tables = stored(seated.groupBy("bucket", "table").agg(F.max("stays").alias("stays")), "tables")
+    most = tables.groupBy("bucket").count().agg(F.max("count")).first()[0] or 1
+    page = F.pmod("table", F.lit(math.ceil(most / _TABLES_PER_PAGE))).alias("page")
+    lists = tables.groupBy("bucket", page).agg(F.expr("collect_list(struct(table, stays)) AS list"))
+    # Two nodes that both travel need to meet at only one of their tables.
+    wanted = F.expr("filter(list, other -> other.stays OR other.table <= table).table")
+    return (
         seated.where("NOT stays")
-        .selectExpr("bucket", "node", "label", "table AS own_table")
-        .join(tables, "bucket")
-        # Two nodes that both travel need to meet at only one of their tables.
-        .where("some_stay OR table <= own_table")
-        .select(*hosts.columns)
-        .distinct()
+        .join(lists, "bucket")
+        .groupBy("node", "label", "page")
+        .agg(F.array_distinct(F.flatten(F.collect_list(wanted))).alias("tables"))
+        .select("node", "label", F.explode("tables").alias("table"))
     )
-    return _in_sittings(hosts, stored(guests, "guests"), likeness)
 
 
 def _in_sittings(hosts: DataFrame, guests: DataFrame, likeness: Likeness) -> DataFrame:
