@@ -49,7 +49,7 @@ class Limits:
 
     least_words: int = 50
     repeated_percent: int = 50
-    class_distance: float = 0.15
+    class_distance: float = 0.17
     word_distance: float = 0.25
 
 
