@@ -122,8 +122,8 @@ def _nodes(keyed: DataFrame, likeness: Likeness) -> DataFrame:
 
     return (
         keyed.withColumns({"bytes": F.octet_length("text"), "bands": sign("text")})
-        .groupBy("key", "bytes", "bands")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+        .groupBy("key", "bytes")
+        .agg(*map(F.expr, ("min(bands) AS bands", "min(doc_id) AS doc_id", "count(*) AS copies")))
         .withColumn("node", F.monotonically_increasing_id())
     )
 
@@ -145,8 +145,11 @@ def _texts_of(nodes: DataFrame, keyed: DataFrame) -> DataFrame:
 
 
 def _seats_with_firsts(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """Seat each node with the first of each of its buckets, who hosts as many tables as needed."""
-    share = F.pmod(F.xxhash64("node"), F.ceil(F.max("size") / likeness.table_seats))
+    """Seat each node with the first of each of its buckets, who hosts as many tables as needed.
+
+    A single host is cheap to copy, so these tables are a quarter full, which spreads them better.
+    """
+    share = F.pmod(F.xxhash64("node"), F.ceil(4 * F.max("size") / likeness.table_seats))
     return (
         members.where("node != first")
         .groupBy("first", "node")
@@ -168,25 +171,28 @@ def _seats_for_the_rest(members: DataFrame, labels: DataFrame, likeness: Likenes
         .where("n > 1"),
         "split_buckets",
     )
-    undecided = stored(
-        lookup_join(labelled, split_buckets, ["bucket"], "inner").selectExpr(
-            "bucket", "size", "node", "bytes", "label", "label = largest AS stays"
-        ),
-        "undecided_members",
-    )
+    undecided = lookup_join(labelled, split_buckets, ["bucket"], "inner")
+    hosts = stored(_hosts(undecided, likeness), "hosts")
+    guests = _guests(hosts.select("node", "label", "table", F.inline("buckets")))
+    return _in_sittings(hosts.drop("buckets"), stored(guests, "guests"), likeness)
+
 
-    # A node is a host in its largest bucket, which is where texts like it are hosts too.
-    homes = undecided.groupBy("node", "label", "bytes").agg(
-        F.max(F.struct("size", "bucket"))["bucket"].alias("home")
+def _hosts(undecided: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each node's own ``table``, and its ``buckets`` with whether it ``stays`` in each.
+
+    A node is a host in its largest bucket, which is where texts like it are hosts too.
+    """
+    homes = stored(
+        undecided.groupBy("node", "label", "bytes").agg(
+            F.expr("max(struct(size, bucket)).bucket AS home"),
+            F.expr("collect_list(struct(bucket, label = largest AS stays)) AS buckets"),
+        ),
+        "homes",
     )
     room = F.greatest(F.col("bytes") / _TABLE_BYTES, F.lit(1 / likeness.table_seats))
-    loads = homes.groupBy("home").agg(F.ceil(F.sum(room)).alias("tables"))
-    table = F.xxhash64("home", F.pmod(F.xxhash64("node"), "tables"))
-    hosts = stored(
-        lookup_join(homes, loads, ["home"]).select("node", "label", table.alias("table")), "hosts"
-    )
-    guests = _guests(undecided.join(hosts.select("node", "table"), "node"))
-    return _in_sittings(hosts, stored(guests, "guests"), likeness)
+    loads = stored(homes.groupBy("home").agg(F.ceil(F.sum(room)).alias("tables")), "loads")
+    table = F.xxhash64("home", F.pmod(F.xxhash64("node"), "tables")).alias("table")
+    return lookup_join(homes, loads, ["home"]).select("node", "label", table, "buckets")
 
 
 def _guests(seated: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ corpus would fit no machine, so the suffixes are dealt out by their content:
    have equal anchors. Neighbouring windows mostly do too, and travel together as one *segment*.
 2. Anchors are counted over the corpus. A segment whose anchor occurs once can't match anything,
    and is left out.
-3. The other segments are shuffled by anchor. Each task sorts their suffixes blockwise, a few
-   megabytes at a time. Equal windows are then neighbours, and all but the first document's go.
+3. The other segments are shuffled by anchor. Each task sorts their suffixes blockwise, a
+   portion at a time. Equal windows are then neighbours, and all but the first document's go.
 
 The segments of a *crowded* anchor, as in boilerplate, are first suffix-sorted within their block
 of the corpus. A window moves on only from the first document that has it there, and under a hash
@@ -19,11 +19,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -65,7 +65,11 @@ _SPANS = "ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 50, sort_bytes: int = 2 << 20, crowded_from: int | None = None
+    docs: DataFrame,
+    window: int = 50,
+    sort_bytes: int = 512 << 10,
+    crowded_from: int | None = None,
+    waves: int = 2,
 ) -> DataFrame:
     """Cut each byte that lies in ``window`` bytes which a document with a smaller id has too.
 
@@ -76,14 +80,15 @@ def remove_repeated_passages(
 
     A task sorts about ``sort_bytes`` at once, and an anchor is crowded from ``crowded_from``
     segments on. By default that is between 4,096 and 65,536, where reducing them in their blocks
-    begins to pay. Neither setting changes the result.
+    begins to pay. Segments are shuffled in ``waves``, each of which frees its disk space for the
+    next. None of these settings changes the result.
 
     A null text counts as empty, and a long one is spread over tasks. Rows with the same id take
     nothing from each other, so repeated rows get the same result. A row with a null id has no place
     in the order: it stays whole and takes nothing from others. An empty table gives an empty one.
     """
-    if window < 8:
-        raise ValueError("a window needs 8 bytes at least")
+    if window < 8 or waves < 1:
+        raise ValueError("a window needs 8 bytes at least, and there must be a wave")
     content = whole_text().cast("binary")
     key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.hash(content).alias("variant"))
     texts = (
@@ -95,25 +100,35 @@ def remove_repeated_passages(
     if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
         texts = texts.distinct()
     stretches = stored(_shared_stretches(texts, window, crowded_from), "segments")
+    found = [_runs_by_text(stretches.where("route IS NULL"))]
+    for wave in range(waves):
+        runs = (
+            stretches.where(F.pmod("route", F.lit(waves)) == wave)
+            .drop("length")
+            .repartition("route")
+            .sortWithinPartitions("route", "doc_id")
+            .mapInArrow(partial(_sort_segments, window, sort_bytes), from_arrow_schema(_RUNS))
+        )
+        found.append(stored(_runs_by_text(runs), "repeated_runs"))
     repeated = (
-        stretches.where("route IS NOT NULL")
-        .drop("length")
-        .repartition("route")
-        .sortWithinPartitions("route", "doc_id")
-        .mapInArrow(partial(_sort_segments, window, sort_bytes), from_arrow_schema(_RUNS))
-        .unionByName(stretches.where("route IS NULL").select(*_RUNS.names))
-        .groupBy("doc_id", "variant")
-        .agg(F.collect_list(F.expr("shiftleft(bigint(start), 32) + length")).alias("runs"))
-        .select(F.struct("doc_id", "variant").alias("key"), "runs")
+        reduce(DataFrame.unionByName, found)
+        .groupBy(F.struct("doc_id", "variant").alias("key"))
+        .agg(F.flatten(F.collect_list("runs")).alias("runs"))
     )
     cut = F.arrow_udf(_cut, f"kept BINARY, spans {_SPANS}")
 
-    def results(found):
+    def results(own: Column) -> dict[str, Column]:
         # Texts without repeats need not pass through Python.
-        done = cut(F.when(found.isNotNull(), content), found["runs"])
+        done = cut(F.when(own.isNotNull(), content), own["runs"])
         return {"removed_spans": done["spans"], "kept": F.coalesce(done["kept"], content)}
 
-    return attach(docs, key, stored(repeated, "repeated_runs"), results)
+    return attach(docs, key, repeated, results)
+
+
+def _runs_by_text(runs: DataFrame) -> DataFrame:
+    """Each text's runs, as start and length in one integer. It has fewer of them than bytes."""
+    packed = F.expr("shiftleft(bigint(start), 32) + length")
+    return runs.groupBy("doc_id", "variant").agg(F.collect_list(packed).alias("runs"))
 
 
 def _shared_stretches(texts: DataFrame, window: int, crowded_from: int | None) -> DataFrame:
@@ -125,7 +140,7 @@ def _shared_stretches(texts: DataFrame, window: int, crowded_from: int | None) -
     starts = F.sequence(F.lit(0), F.length("content") - window, F.lit(_PIECE_BYTES))
     pieces = (
         texts.withColumn("start", F.explode(starts))
-        .withColumn("content", F.substring("content", F.col("start") + 1, _PIECE_BYTES + window - 1))
+        .withColumn("content", F.expr(f"substr(content, start + 1, {_PIECE_BYTES + window - 1})"))
         .withColumn("block", F.pmod(F.xxhash64("doc_id", "variant", "start"), F.lit(blocks)))
     )
     by_block = pieces.groupBy("block")
@@ -208,7 +223,7 @@ def _find_shared(shard: pa.Table, crowded_from: int) -> pa.Table:
     return pa.table(
         {
             "asker": shard["asker"],
-            "tags": as_lists(tags[shared].astype(np.int64) | shard["shard"][0].as_py() << 32, offsets),
+            "tags": as_lists(tags[shared] | np.int64(shard["shard"][0].as_py() << 32), offsets),
             "crowded": as_lists(totals[shared] >= crowded_from, offsets),
         }
     ).filter(np.diff(offsets) > 0)
@@ -237,7 +252,7 @@ def _select_segments(block: pa.Table, answers: pa.Table, window: int, shards: in
 def _reduce_crowded(segments: _Stretches, window: int) -> list[pa.Table]:
     """The runs that are repeats even among these segments, and the rest routed window by window."""
     is_repeat, _ = segments.compare_windows(window)
-    undecided = segments.window_starts(window)
+    undecided = _window_starts(segments.offsets, window)
     undecided = undecided[~is_repeat[undecided]]
     routes = np.zeros(len(undecided), np.uint64)
     for word in _window_words(eight_bytes(segments.text), undecided, window):
@@ -260,12 +275,10 @@ def _sort_segments(
     carried = []
     for portion in _portions(batches, sort_bytes):
         segments = _Stretches(pa.concat_tables([*carried, portion]))
-        is_repeat, originals = segments.compare_windows(window)
+        is_repeat, is_first = segments.compare_windows(window)
         yield from segments.covered_runs(is_repeat, window).to_batches()
         routes = segments.rows["route"].to_numpy()
-        last_route_at = segments.offsets[np.searchsorted(routes, routes[-1])]
-        unfinished = np.unique(segments.row_at(originals[originals >= last_route_at]))
-        carried = [segments.rows.take(unfinished)]
+        carried = [segments.rows.filter(is_first & (routes == routes[-1]))]
 
 
 def _portions(batches: Iterator[pa.RecordBatch], portion_bytes: int) -> Iterator[pa.Table]:
@@ -304,37 +317,50 @@ class _Stretches:
         contents = pa.array([text[start:end] for start, end in bounds], pa.binary())
         return pa.table([*self.runs(starts, lengths).columns, routes, contents], schema=_STRETCHES)
 
-    def window_starts(self, window: int) -> np.ndarray:
-        """The positions at which a window fits into its stretch."""
-        return ranges(self.offsets[:-1], np.diff(self.offsets) - window + 1)
-
     def covered_runs(self, is_start: np.ndarray, window: int) -> pa.Table:
         """The ``runs`` that the windows at the flagged positions cover."""
         first, end = true_runs(is_start)
         return self.runs(first, end - first + window - 1)
 
     def compare_windows(self, window: int) -> tuple[np.ndarray, np.ndarray]:
-        """Whether a smaller id has the window at each position, and where each is first seen.
+        """Per position, if a smaller id has its window; per stretch, if it is first with any.
 
-        Stretches that share a window must be in the order of their ids.
+        Stretches that share a window must be in the order of their ids. Equal ones are sorted once.
         """
-        owner = np.repeat(self.rows["doc_id"].to_numpy(), np.diff(self.offsets))
-        words = eight_bytes(self.text)
-        is_repeat, is_original = np.zeros((2, len(self.text)), bool)
-        for suffixes in sorted_buckets(self.text, self.window_starts(window), depth=window):
-            differs = [changes(word) for word in _window_words(words, suffixes, window)]
-            firsts = np.flatnonzero(np.logical_or.reduce(differs))
-            originals = np.minimum.reduceat(suffixes, firsts)
-            first_owner = np.repeat(owner[originals], np.diff(firsts, append=len(suffixes)))
-            is_repeat[suffixes] = first_owner < owner[suffixes]
-            is_original[originals] = True
-        return is_repeat, np.flatnonzero(is_original)
+        encoded = self.rows["content"].combine_chunks().dictionary_encode()
+        text, offsets = flat_bytes(encoded.dictionary)
+        kind = encoded.indices.to_numpy()
+        row_of = np.repeat(np.unique(kind, return_index=True)[1], np.diff(offsets))
+        earliest = _earliest_equals(text, _window_starts(offsets, window), window)
+
+        ids, counts = self.rows["doc_id"].to_numpy(), np.diff(self.offsets) - window + 1
+        first_row = row_of[earliest[ranges(offsets[kind], counts)]]
+        is_repeat, is_first = np.zeros(len(self.text), bool), np.zeros(len(ids), bool)
+        is_repeat[_window_starts(self.offsets, window)] = ids[first_row] < np.repeat(ids, counts)
+        is_first[first_row] = True
+        return is_repeat, is_first
+
+
+def _earliest_equals(text: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
+    """At each of ``starts``, the least one with the same window. Their suffixes are neighbours."""
+    words, earliest = eight_bytes(text).copy(), np.zeros(len(text), np.int64)
+    for suffixes in sorted_buckets(text, starts, depth=window):
+        differs = [changes(word) for word in _window_words(words, suffixes, window)]
+        firsts = np.flatnonzero(np.logical_or.reduce(differs))
+        sizes = np.diff(firsts, append=len(suffixes))
+        earliest[suffixes] = np.repeat(np.minimum.reduceat(suffixes, firsts), sizes)
+    return earliest
+
+
+def _window_starts(offsets: np.ndarray, window: int) -> np.ndarray:
+    """The positions at which a window fits into its stretch."""
+    return ranges(offsets[:-1], np.diff(offsets) - window + 1)
 
 
 def _window_words(words: np.ndarray, starts: np.ndarray, window: int) -> Iterator[np.ndarray]:
     """The bytes of the windows, eight at a time."""
     for offset in range(0, window, 8):
-        yield words[starts + min(offset, window - 8)]
+        yield words[min(offset, window - 8) :][starts]
 
 
 def _cut(contents: pa.Array, runs: pa.Array) -> pa.Array:

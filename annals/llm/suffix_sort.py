@@ -21,9 +21,10 @@ _KEY_BYTES = 5
 _MOST_TIES = 2 ** (64 - 8 * _KEY_BYTES)
 
 _REACHES_COVER = np.isin((np.arange(PERIOD)[:, None] + np.arange(PERIOD)) % PERIOD, COVER)
-# For two residues, the least shift that takes both into the cover.
+_PLACE_IN_COVER = np.searchsorted(np.add.outer([0, PERIOD], COVER).ravel(), np.arange(2 * PERIOD))
+# For two residues, the least shift that takes both into the cover, and where the first one lands.
 _SHIFT = (_REACHES_COVER[:, None] & _REACHES_COVER).argmax(axis=2)
-_PLACE_IN_COVER = np.searchsorted(COVER, np.arange(PERIOD))
+_MEETING = _PLACE_IN_COVER[np.arange(PERIOD)[:, None] + _SHIFT]
 
 
 def sorted_buckets(
@@ -35,9 +36,10 @@ def sorted_buckets(
     followed by zeros. Those that begin with the same two bytes are in the same piece; beyond that,
     a piece has about ``bucket_size``.
     """
-    words = eight_bytes(text, beyond=4 * PERIOD)
+    # For each position, the next bytes as a number that sorts as they do.
+    words = eight_bytes(text, beyond=4 * PERIOD).view(">u8") >> (64 - 8 * _KEY_BYTES)
     ranks = _rank_sample(words, len(text), depth)
-    opening = words[starts].astype(np.uint16).byteswap()
+    opening = (words[starts] >> 8 * (_KEY_BYTES - 2)).view(np.int64)
     bucket_of = np.cumsum(np.bincount(opening)) // bucket_size
     buckets = bucket_of.astype(np.int32)[opening]
     for bucket in np.flatnonzero(np.bincount(buckets)):
@@ -54,32 +56,33 @@ class _Order:
         starts: The suffixes, sorted as far as they have been compared.
         is_first: Whether each differs from the one before, as far as that.
         tied: The places of those that still equal a neighbour.
+        members: The suffixes in those places.
     """
 
     def __init__(self, starts: np.ndarray):
         if len(starts) >= 2 * _MOST_TIES:
             raise ValueError("too many suffixes to sort at once")
-        self.starts = starts
+        self.starts = self.members = starts
         self.is_first = np.arange(len(starts)) == 0
         self.tied = np.arange(len(starts))
 
     def sort_ties(self, keys: np.ndarray, is_final: np.ndarray | None = None) -> None:
         """Sort each tie by its members' keys. Members that are final need no more comparing."""
-        ties = np.cumsum(self.is_first[self.tied], dtype=np.uint64)
+        ties = self.is_first.take(self.tied).astype(np.uint64).cumsum()
         keys = ties << (8 * _KEY_BYTES) | keys
         # Among small ties the keys are nearly in order, which the stable sort makes use of.
         moved = np.argsort(keys, stable=len(keys) < 32 * int(ties[-1]))
-        self.starts[self.tied] = self.starts[self.tied][moved]
-        self.is_first[self.tied] = is_first = changes(keys[moved])
+        self.starts[self.tied] = members = self.members.take(moved)
+        self.is_first[self.tied] = is_first = changes(keys.take(moved))
         done = is_first & np.append(is_first[1:], True)
-        self.tied = self.tied[~(done if is_final is None else done | is_final[moved])]
+        left = np.flatnonzero(~(done if is_final is None else done | is_final.take(moved)))
+        self.tied, self.members = self.tied.take(left), members.take(left)
 
     def sort_by_bytes(self, words: np.ndarray, count: int) -> None:
         """Sort by the first ``count`` bytes at least."""
         for offset in range(0, count, _KEY_BYTES):
             if len(self.tied):
-                following = words[self.starts[self.tied] + offset].byteswap()
-                self.sort_ties(following >> (64 - 8 * _KEY_BYTES))
+                self.sort_ties(words[offset:].take(self.members))
 
 
 def _rank_sample(words: np.ndarray, length: int, depth: int) -> np.ndarray:
@@ -104,14 +107,15 @@ def _rank_sample(words: np.ndarray, length: int, depth: int) -> np.ndarray:
 def _settle_by_sample(suffixes: _Order, ranks: np.ndarray) -> None:
     """Quicksort all ties at once. Their first bytes are equal, so sample ranks decide alone."""
     while len(suffixes.tied):
-        members = suffixes.starts[suffixes.tied]
+        members = suffixes.members
         firsts = np.flatnonzero(suffixes.is_first[suffixes.tied])
         sizes = np.diff(firsts, append=len(members))
-        pivots = np.repeat(members[firsts + sizes // 2], sizes)
-        shift = _SHIFT[members % PERIOD, pivots % PERIOD]
-        side = np.sign(
-            ranks[_place_in_sample(members + shift)] - ranks[_place_in_sample(pivots + shift)]
-        )
+        pivots = np.repeat(firsts + sizes // 2, sizes)
+        periods = members // PERIOD
+        residues, base = members - periods * PERIOD, periods * len(COVER)
+        pair = residues * PERIOD + residues.take(pivots)
+        own = ranks.take(base + _MEETING.take(pair))
+        side = np.sign(own - ranks.take(base.take(pivots) + _MEETING.T.take(pair)))
         suffixes.sort_ties((side + 1).astype(np.uint64), is_final=side == 0)
 
 
