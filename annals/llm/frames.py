@@ -1,13 +1,14 @@
 """Storing intermediate tables, and adding results to rows whose other columns are unknown."""
 
 from collections.abc import Callable, Mapping
+from contextvars import copy_context
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from annals.operators.skew import lookup_join
 from annals.session import preferring
-from annals.workspace import materialize
+from annals.workspace import materialize, passing_tables
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -18,6 +19,13 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
+def stored_alone(compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Store the rows that ``compute`` returns, and remove the tables that it stored on the way."""
+    outside = copy_context()
+    with passing_tables():
+        return outside.run(stored, compute(), purpose)
+
+
 def free_name(rows: DataFrame, stem: str) -> str:
     """A name for a helper column that ``rows`` doesn't use."""
     taken = {column.lower() for column in rows.columns}

@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annals.llm.decontamination import flag_contaminated
-from annals.llm.frames import stored
+from annals.llm.frames import stored_alone
 from annals.llm.language import identify_languages, learn_languages
 from annals.llm.mixing import mix_sources, repeat_copies
 from annals.llm.near_duplicates import drop_near_duplicates
 from annals.llm.queries import SOURCE_WEIGHTS, read_corpus_table
 from annals.llm.secret_scan import redact_secrets, scan_secrets
 
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
 # Below this score, even the best language saves under a fifth of a text's bytes.
 LEAST_LANGUAGE_SCORE = 0.2
 
@@ -69,7 +71,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return repeat_copies(mixed).select(row.alias("row")).select("row.*")
 
 
-STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+STAGES: list[Stage] = [
     ("language_id", keep_known_languages),
     ("near_dedup", keep_one_of_each_group),
     ("decontamination", drop_benchmark_leaks),
@@ -79,11 +81,19 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``, each to its predecessor's Parquet output."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply the stages to the table ``documents``, each to its predecessor's Parquet output.
+
+    That output and the stage's working tables are removed once its own is written, so the shared
+    folder never holds the corpus more than twice.
+    """
+
+    def after(stages: list[Stage]) -> DataFrame:
+        if not stages:
+            return read_corpus_table(spark, sf_dir, "documents")
+        *earlier, (name, stage) = stages
+        return stored_alone(lambda: stage(spark, after(earlier), sf_dir), name)
+
+    return after(STAGES)
 
 
 def _wrapped(docs: DataFrame, *more: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The pipeline on a corpus with one planted case for each stage, and odd rows."""
 
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
@@ -78,6 +80,11 @@ def test_without_labels_every_text_with_a_letter_stays(spark):
     assert corpus_pipeline.keep_known_languages(spark, docs, "").collect() == [(1, "words", None)]
 
 
-def test_an_empty_corpus(spark, corpus, tmp_path):
+def test_an_empty_corpus_passes_and_only_the_last_output_is_kept(spark, corpus, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
     mixed = corpus_pipeline.run(spark, data_folder(tmp_path, corpus.limit(0)))
     assert (mixed.columns, mixed.count()) == ([*corpus.columns, "copy"], 0)
+    (output,) = set(shared.iterdir()) - before
+    assert output.name.startswith("source_mix")
+    assert (tmp_path / "documents.parquet").exists()
