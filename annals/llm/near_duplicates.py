@@ -30,7 +30,7 @@ from annals.llm.expressions import digest, valid_text, whole_text
 from annals.llm.frames import attach, free_name, stored
 from annals.llm.probminhash import Bag, Bags, band_hashes, signatures, similarity, similarity_bounds
 from annals.operators.identity import connected_components
-from annals.operators.skew import lookup_join, shuffle_partitions
+from annals.operators.skew import HotKeys, lookup_join, shuffle_partitions
 
 _CHUNK_BYTES, _ROW_BYTES = 256 << 10, 2 << 10
 # The hosts of a table have about so many bytes of text, and each counts for a seat at least.
@@ -85,11 +85,12 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     heads = _classes(docs, likeness).where("key = head.key")
     own_key = F.struct(digest(whole_text()).alias("key"), "doc_id")
     among_equals = Window.partitionBy(key).orderBy(F.xxhash64(F.struct("*").cast("string")))
+    # Ranking first lets Spark drop repeated rows before the shuffle, which the join then shares.
     return (
         docs.withColumn(key, own_key)
-        .join(heads.select(F.struct("key", "head.doc_id").alias(key)), key, "left_semi")
         .withColumn(rank, F.row_number().over(among_equals))
         .where(F.col(rank) == 1)
+        .join(heads.select(F.struct("key", "head.doc_id").alias(key)), key)
         .drop(key, rank)
     )
 
@@ -199,7 +200,8 @@ def _guests(seated: DataFrame) -> DataFrame:
     """Each node that doesn't stay, once for every ``table`` at which a bucket mate is a host.
 
     A node's buckets mostly lead to the same tables, so their lists are merged before any row is
-    made of them. Tables are dealt into pages, so that no list gets long.
+    made of them. Tables are dealt into pages, so that no list gets long, and a bucket with many
+    travellers is sliced over tasks.
     """
     tables = stored(seated.groupBy("bucket", "table").agg(F.max("stays").alias("stays")), "tables")
     most = tables.groupBy("bucket").count().agg(F.max("count")).first()[0] or 1
@@ -207,9 +209,11 @@ def _guests(seated: DataFrame) -> DataFrame:
     lists = tables.groupBy("bucket", page).agg(F.expr("collect_list(struct(table, stays)) AS list"))
     # Two nodes that both travel need to meet at only one of their tables.
     wanted = F.expr("filter(list, other -> other.stays OR other.table <= table).table")
+    travellers = seated.where("NOT stays")
+    crowded = HotKeys.of(travellers, ["bucket"])
     return (
-        seated.where("NOT stays")
-        .join(lists, "bucket")
+        crowded.scatter(travellers)
+        .join(crowded.replicate(lists), crowded.columns)
         .groupBy("node", "label", "page")
         .agg(F.array_distinct(F.flatten(F.collect_list(wanted))).alias("tables"))
         .select("node", "label", F.explode("tables").alias("table"))

@@ -1,5 +1,7 @@
 """Signatures against the similarity that they estimate, and classes against all pairs."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -18,7 +20,7 @@ from tests.llm.support import (
     shingle_counts,
     with_helper_names,
 )
-from tests.support import bag
+from tests.support import bag, physical_plan
 
 REPETITIVE = st.lists(st.sampled_from(["a ", "A\n", "ééééé\t "]), max_size=60).map("".join)
 LONG = prose("long", 60_000)
@@ -92,12 +94,13 @@ def test_classes_of_odd_rows(spark):
     assert_helper_names_untouched(found)
 
 
-def test_one_row_of_each_class_stays(spark):
+def test_one_row_of_each_class_stays_and_repeated_rows_go_before_the_shuffle(spark):
     docs = with_helper_names(documents(spark, ODD_ROWS))
     kept = drop_near_duplicates(docs)
     found = kept.collect()
     assert kept.columns == docs.columns
     assert bag([row.doc_id] for row in found) == bag([n] for n in (1, 3, 3, 9, None, 10, 12))
+    assert re.search(r"(?s)Join.*Exchange.*WindowGroupLimit[^\n]*Partial", physical_plan(kept))
     assert_helper_names_untouched(found)
 
 
