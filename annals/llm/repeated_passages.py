@@ -196,8 +196,9 @@ def _segments(pieces: pa.Array, window: int, shards: int) -> tuple[np.ndarray, .
 def _count_anchors(block: pa.Table, window: int, shards: int) -> pa.Table:
     """For each shard, its tags in the block with their numbers of occurrences."""
     starts, counts, tags = _segments(block["content"].combine_chunks(), window, shards)
-    # A segment that was cut only for its length is no new occurrence.
-    is_new = changes(tags)
+    # What a cut for length leaves over is no new occurrence. A full segment is, so that long
+    # periodic stretches make their anchor crowded.
+    is_new = changes(tags) | (counts == _MOST_SEGMENT_WINDOWS)
     is_new[1:] |= starts[1:] != (starts + counts)[:-1]
     tags, counts = np.unique(tags[is_new], return_counts=True)
     firsts = np.flatnonzero(changes(tags >> 32))

@@ -94,5 +94,11 @@ def test_boilerplate_in_routes_that_span_many_portions(spark, setting, window, c
     assert_like_brute_force(found.collect(), rows, window)
 
 
+def test_long_periodic_stretches_that_crowd_one_anchor(spark):
+    rows = [(n * 5 % 7, f"{prose(n, 9)} {'buy now ' * (300 + n)}{'-' * 2000}") for n in range(7)]
+    found = remove_repeated_passages(documents(spark, rows), crowded_from=30)
+    assert_like_brute_force(found.collect(), rows)
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
