@@ -56,11 +56,16 @@ class ExactHistory:
     key's earliest new change. It adds the revised rows, and retracts the outdated ones by their
     ``change_id`` and ``_revision``. Rows that are still valid are stored apart from ended ones, so
     the files' statistics let a batch skip whatever ended before it.
+
+    A batch with at least ``rewrite_share`` times the stored rows would retract much of the table,
+    and every later batch and reader would have to join those retractions. It writes the table anew
+    instead. That costs a bounded multiple of the batch, so all rewrites together grow as the feed.
     """
 
     store: Store
     dimension: Dimension
     max_increments: int = 16
+    rewrite_share: float = 0.25
 
     def follow(self, changes: DataFrame) -> None:
         """Apply the part of the streamed feed that has arrived since the last call."""
@@ -73,18 +78,38 @@ class ExactHistory:
         if self.store.current is None:
             self.store.publish(self._revised(arrived), partition_by="_ended", clustered=True)
             return
-        outdated = self._outdated_by(arrived)
-        revised = self._revised(outdated.select(*arrived.columns).unionByName(arrived))
-        retractions = outdated.drop(*self.dimension.attributes).withColumn("_retracts", F.lit(True))
-        increment = revised.unionByName(retractions, allowMissingColumns=True)
-        append_increment(self.store, increment, self._resolve, self.max_increments)
+        start = arrived.agg(F.min("changed_at")).scalar()
+        if arrived.count() >= self.rewrite_share * max(self.store.read().count(), 1):
+            self._rewrite(arrived, start)
+        else:
+            self._append(arrived, start)
 
     def read(self) -> DataFrame:
         """One row per version, valid from ``valid_from`` until just before ``valid_to``."""
-        starts = self._resolve(self.store.read().where(F.col("effective") & ~is_delete()))
+        starts = self._stored(F.col("effective") & ~is_delete())
         valid_from = F.col("changed_at").alias("valid_from")
         return starts.select("change_id", *self.dimension.columns, valid_from, "valid_to")
 
+    def _rewrite(self, arrived: DataFrame, start: Column) -> None:
+        # Whatever ended before the whole batch is copied as it is.
+        lasting = _lasts_until(start)
+        settled, recent = self._stored(~lasting.eqNullSafe(True)), self._stored(lasting)
+        revised = self._revised(recent.select(*arrived.columns).unionByName(arrived))
+        self.store.publish(revised.unionByName(settled), clustered=True)
+
+    def _append(self, arrived: DataFrame, start: Column) -> None:
+        outdated = self._outdated_by(arrived, start)
+        revised = self._revised(outdated.select(*arrived.columns).unionByName(arrived))
+        retractions = outdated.drop(*self.dimension.attributes).withColumn("_retracts", F.lit(True))
+        increment = revised.unionByName(retractions, allowMissingColumns=True)
+        append_increment(self.store, increment, self._resolve, self.max_increments)
+
+    def _stored(self, condition: Column) -> DataFrame:
+        """The rows in force that meet a condition, which must not depend on their attributes."""
+        rows = self.store.read().where(condition)
+        # Retractions take back rows of earlier writes, so a single write has none.
+        return self._resolve(rows) if self.store.published().writes > 1 else rows
+
     def _revised(self, changes: DataFrame) -> DataFrame:
         hot = HotKeys.of(changes, self.dimension.keys)
         return with_validity(changes, self.dimension, hot).withColumns(
@@ -95,11 +120,11 @@ class ExactHistory:
             }
         )
 
-    def _outdated_by(self, arrived: DataFrame) -> DataFrame:
+    def _outdated_by(self, arrived: DataFrame, start: Column) -> DataFrame:
         keys = self.dimension.keys
         earliest = arrived.groupBy(*keys).agg(F.min("changed_at").alias("_since"))
         # Whatever ended before the whole batch is left out at the scan, and never shuffled.
-        recent = self.store.read().where(_lasts_until(arrived.agg(F.min("changed_at")).scalar()))
+        recent = self.store.read().where(_lasts_until(start))
         touched = lookup_join(recent, earliest, keys, "inner")
         still_valid = touched.where(_lasts_until(F.col("_since"))).drop("_since")
         return self._resolve(materialize(still_valid, "outdated_changes"))

@@ -1,7 +1,7 @@
 """Streaming jobs give the same tables however their input is batched, ordered or repeated."""
 
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -31,6 +31,7 @@ from tests.support import (
     changes,
     deliver,
     history,
+    physical_plan,
     reopened,
 )
 
@@ -107,6 +108,47 @@ def test_a_late_change_gives_effect_to_one_that_had_none(spark, store):
     )
 
 
+def hour(number):
+    return ONE + timedelta(hours=number)
+
+
+def hourly_changes(spark, hours):
+    return changes(spark, *((n, "U", hour(n), "a", "x", n) for n in hours))
+
+
+def hourly_versions(hours):
+    hours = sorted(hours)
+    ends = [*map(hour, hours[1:]), None]
+    return [(n, "a", "x", n, hour(n), end) for n, end in zip(hours, ends)]
+
+
+@pytest.mark.usefixtures("any_size")
+def test_large_late_batches_store_each_change_once_and_are_read_without_a_shuffle(spark, store):
+    table = ExactHistory(store, ACCOUNTS)
+    for hours in ([0, 1, 2, 8, 9], [5, 7, 8], [3, 4, 6]):
+        table.apply(hourly_changes(spark, hours))
+    assert bag(table.read()) == bag(hourly_versions(range(10)))
+    assert store.read().count() == 10
+    assert "Exchange" not in physical_plan(table.read())
+
+
+def test_a_small_batch_is_appended_and_a_large_one_settles_its_retractions(spark, store):
+    table, seen = ExactHistory(store, ACCOUNTS), set()
+    for hours, writes in (([], 0), (range(0, 20, 2), 1), ([13], 2), (range(17, 30), 1), ([], 1)):
+        table.apply(hourly_changes(spark, hours))
+        seen.update(hours)
+        assert store.current.writes == writes
+        assert bag(table.read()) == bag(hourly_versions(seen))
+
+
+def test_an_appended_history_survives_stops_and_folding(rough_ride, hostile_dir):
+    def job(stream, store):
+        ExactHistory(store, PROFILES, max_increments=1, rewrite_share=100).follow(stream)
+
+    versions = ExactHistory(rough_ride("profile_changes", job), PROFILES).read()
+    assert_matches_sql(versions, hostile_dir, expected_sql("stream_changes_to_history"))
+
+
 def test_a_late_change_revives_nobody(spark, store):
     table = CurrentTable(store, ACCOUNTS, max_increments=0)
     table.apply(changes(spark, (2, "D", TWO, "a", None, None)))
