@@ -10,9 +10,10 @@ from pyspark.sql import SparkSession
 
 from annals.session import get_session
 from annals.sources.deliveries import DeliveryFormat, Landing
+from annals.sources.orc import write_orc
 from annals.sources.store import Store
 from tests.hostile import write_hostile_tables
-from tests.support import ACCOUNTS
+from tests.support import ACCOUNTS, physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -87,6 +88,20 @@ def store(spark: SparkSession, tmp_path: Path) -> Store:
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The physical plans of the rows that are written as ORC during the test."""
+    plans = []
+
+    def write(rows, *args) -> None:
+        plans.append(physical_plan(rows))
+        write_orc(rows, *args)
+
+    for module in ("orc", "store"):
+        monkeypatch.setattr(f"annals.sources.{module}.write_orc", write)
+    return plans
+
+
 @pytest.fixture(params=[None, "exp_dt"], ids=["flat", "partitioned"])
 def any_layout(spark: SparkSession, tmp_path: Path, request: pytest.FixtureRequest) -> Store:
     return Store(spark, str(tmp_path / "store"), partition_by=request.param)

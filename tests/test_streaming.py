@@ -29,6 +29,7 @@ from tests.support import (
     assert_matches_sql,
     bag,
     changes,
+    data_files,
     deliver,
     history,
     physical_plan,
@@ -92,6 +93,16 @@ def test_daily_counts_survive_stops(rough_ride, hostile_dir):
     assert_matches_sql(counts, hostile_dir, expected_sql("stream_daily_change_counts"))
 
 
+def test_daily_counts_are_not_summed_by_the_writing_task(spark, store, tmp_path, written_plans):
+    feed = changes(spark, (1, "I", ONE, "a", "x", 1), (2, "U", TWO, "a", "x", 2))
+    feed.write.parquet(str(tmp_path / "inbox"))
+    follow_daily_counts(parquet_stream(spark, str(tmp_path / "inbox"), feed.schema), store)
+    assert bag(store.read()) == bag([(JAN, 2, 1, 1, 0, 0)])
+    assert len(data_files(store)) == 1
+    (plan,) = written_plans
+    assert "Aggregate" not in plan.partition("Exchange")[0]
+
+
 def test_stamped_reviews_survive_stops(spark, rough_ride, hostile_dir):
     periods = effective_periods(inputs.history(spark, hostile_dir), PROFILES, ["name"])
     store = rough_ride("reviews", lambda stream, store: follow_reviews(stream, periods, store))
