@@ -3,12 +3,12 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from annals.dimension import Dimension
 from annals.functions.dates import day_before
-from annals.functions.rows import conform, packed
+from annals.functions.rows import conform, packed, text_literal
 from annals.operators.audits import unsound_starts
 from annals.operators.corrections import (
     RunKind,
@@ -23,6 +23,7 @@ from annals.operators.skew import lookup_join
 from annals.operators.snapshots import run_dates
 from annals.plans import runs
 from annals.plans.suppression import suppress, without_erased
+from annals.session import STEPS_AT_ONCE
 from annals.sources.files import unique_name
 from annals.sources.orc import write_orc
 from annals.sources.store import State, Store
@@ -224,8 +225,29 @@ def whole_history(live: Store, archive: Store | None = None, since: date = date.
 
 
 def compact(store: Store, files: int) -> State:
-    """Publish the same rows in ``files`` files of equal size, or at most so many per partition."""
-    return store.publish(store.read(), files=files)
+    """Publish the same rows in ``files`` files of like size, or at most so many per partition.
+
+    A shuffle into few files would push the table, in its bulkier row form, through as few tasks.
+    So if the old files can be dealt out evenly, each new one is copied straight from its share.
+    """
+    stored, state = store.read(), store.current
+    direct = state and not state.partition_by and 0 < files <= STEPS_AT_ONCE
+    return store.publish(stored, files=files, shares=_even_shares(stored, files) if direct else ())
+
+
+def _even_shares(stored: DataFrame, count: int, tolerance: float = 0.1) -> list[Column]:
+    """Conditions that pick whole files with about equal rows in all. Empty if there are none."""
+    file_name = "_metadata.file_name"
+    counted = stored.groupBy(F.col(file_name)).count().collect()
+    shares, sizes = [[] for _ in range(count)], [0] * count
+    for name, rows in sorted(counted, key=lambda file: (-file[1], file[0])):
+        lightest = sizes.index(min(sizes))
+        shares[lightest].append(text_literal(name))
+        sizes[lightest] += rows
+    mean = sum(sizes) / count
+    if not all(shares) or any(abs(size - mean) > tolerance * mean for size in sizes):
+        return []
+    return [F.expr(f"{file_name} IN ({', '.join(names)})") for names in shares]
 
 
 def with_file_numbers(stored: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """The one way in which jobs write ORC."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from annals.sources.files import Location
+from annals.session import side_by_side
+from annals.sources.files import Location, unique_name
 
 # Hashing builds the dictionaries of text columns faster than ORC's default, a sorted tree.
 ORC_OPTIONS = {"compression": "snappy", "orc.dictionary.implementation": "hash"}
@@ -15,6 +17,21 @@ def write_orc(rows: DataFrame, folder: Location, partition_by: Sequence[str] = (
     rows.write.options(**ORC_OPTIONS).orc(str(folder), partitionBy=list(partition_by))
 
 
+def write_orc_files(parts: Sequence[DataFrame], folder: Location) -> None:
+    """Like ``write_orc``, with one file per part. They are written side by side, unshuffled."""
+
+    def write(number: int, draft: Location) -> None:
+        own = draft / unique_name("_part")
+        write_orc(parts[number].coalesce(1), own)
+        for name in own.names():
+            (own / name).move_to(draft / name.replace("part-00000", f"part-{number:05d}"))
+        own.remove()
+
+    with folder.drafted() as draft:
+        side_by_side(folder.spark, *(partial(write, n, draft) for n in range(len(parts))))
+        (draft / "_SUCCESS").create("")
+
+
 def write_orc_once(
     rows: Callable[[], DataFrame], folder: Location, partition_by: Sequence[str] = ()
 ) -> None:

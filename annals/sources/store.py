@@ -16,14 +16,14 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from annals.functions.rows import packed
 from annals.operators.skew import shuffle_partitions
 from annals.sources.files import Location, unique_name
-from annals.sources.orc import write_orc
+from annals.sources.orc import write_orc, write_orc_files
 
 log = logging.getLogger(__name__)
 
@@ -173,6 +173,7 @@ class Store:
         runs: Mapping[date, str] | None = None,
         files: int | None = None,
         clustered: bool = False,
+        shares: Sequence[Column] = (),
     ) -> State:
         """Write the next state without making it visible.
 
@@ -188,6 +189,8 @@ class Store:
             files: The number of files, by default the store's.
             clustered: A promise that each task's rows fall into few partitions. Other rows are
                 gathered by partition first, or every task would write a file into each.
+            shares: A condition for each of the ``files``, of which every row meets exactly one.
+                Unless the state is partitioned, the rows then reach their files without a shuffle.
         """
         parent = parent or self.current
         partition_by = partition_by or self._partition_by
@@ -196,7 +199,7 @@ class Store:
             partition_by = partition_by or parent.partition_by
             marks = parent.marks if marks is None else marks
             runs = parent.runs if runs is None else runs
-        written = self._write(rows, partition_by, files, clustered)
+        written = self._write(rows, partition_by, files, clustered, shares)
         return State(
             id=unique_name("state"),
             parent=parent and parent.id,
@@ -281,15 +284,19 @@ class Store:
         partition_by: str | None,
         files: int | None = None,
         clustered: bool = False,
+        shares: Sequence[Column] = (),
     ) -> list[str]:
         name = unique_name(f"write={self._sequence + 1:06d}")
         target = self.root / "data" / name
-        if files := files or self._files:
-            rows = _dealt_into_files(rows, files, partition_by)
-        elif partition_by and not clustered:
-            # Unlike a repartition, this splits a large partition, such as that of the open rows.
-            rows = rows.hint("rebalance", F.col(partition_by))
-        write_orc(rows, target, [partition_by] if partition_by else [])
+        if shares and not partition_by:
+            write_orc_files([rows.where(share) for share in shares], target)
+        else:
+            if files := files or self._files:
+                rows = _dealt_into_files(rows, files, partition_by)
+            elif partition_by and not clustered:
+                # Unlike a repartition, this splits a large partition, such as that of open rows.
+                rows = rows.hint("rebalance", F.col(partition_by))
+            write_orc(rows, target, [partition_by] if partition_by else [])
         self._own_writes.add(name)
         folders = [f"{name}/{part}" for part in target.names()] if partition_by else [name]
         if not folders:

@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 from annals import OPEN_END, Dimension, Store, first_run, monthly_run
 from annals.plans import maintenance, runs
 from annals.profiles import FOLDER_PROFILES, PROFILES
+from annals.sources.catalog import CatalogStore
+from annals.sources.files import unique_name
 from tests.support import (
     ACCOUNTS,
     APR,
@@ -269,6 +271,28 @@ def test_compaction_gives_equal_files_even_of_identical_rows(spark, store):
     assert sizes.total() == 400 and min(sizes[1,], sizes[2,]) >= 180
 
 
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_small_files_are_compacted_without_a_shuffle(spark, tmp_path, written_plans, in_catalog):
+    root = str(tmp_path / "small files")
+    store = CatalogStore(spark, unique_name("small"), root) if in_catalog else Store(spark, root)
+    rows = spark.range(0, 600, 1, 12).selectExpr("nullif(id % 7, 0) AS id")
+    store.publish(rows, JAN)
+    maintenance.compact(store, files=3)
+    assert not any("Exchange" in plan for plan in written_plans)
+    assert bag(store.read()) == bag(rows)
+    assert [file.suffixes[-2:] for file in data_files(store)] == [[".snappy", ".orc"]] * 3
+    sizes = bag(maintenance.with_file_numbers(store.read()).select("file_no"))
+    assert sizes == {(1,): 200, (2,): 200, (3,): 200}
+
+
+def test_compaction_splits_a_file_that_holds_most_rows(spark, store):
+    store.publish(spark.range(0, 380, 1, 1).union(spark.range(380, 400, 1, 5)), JAN)
+    maintenance.compact(store, files=2)
+    assert bag(store.read()) == bag(zip(range(400)))
+    sizes = bag(maintenance.with_file_numbers(store.read()).select("file_no"))
+    assert sizes == {(1,): 200, (2,): 200}
+
+
 def test_a_migration_refuses_a_source_that_lacks_a_column(spark, store, cold):
     store.publish(frame(spark, [], FOLDER_PROFILES.schema).drop("fans"), JAN)
     with pytest.raises(ValueError, match="fans"):
